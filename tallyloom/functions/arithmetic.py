@@ -15,7 +15,7 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division that, unlike ``floor(a / b)``, is exact for all 64 bits."""
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
 

@@ -25,7 +25,11 @@ class Model(NamedTuple):
     orders: Orders
     coefficients: np.ndarray
     variance: float
-    aic: float
+    deviance: float
+
+    @property
+    def aic(self) -> float:
+        return self.deviance + 2 * (len(self.coefficients) + 1)
 
 
 class Stretch:
@@ -77,9 +81,17 @@ class Stretch:
                 if (trial_squares := trial_errors @ trial_errors) < squares:
                     coefficients, errors, slopes = trial, trial_errors, trial_slopes
                     squares, damping = trial_squares, damping / 24
+        return self._model(orders, coefficients, squares)
+
+    def assess(self, orders: Orders, coefficients: np.ndarray) -> Model:
+        """How well given coefficients suit this stretch."""
+        errors, _ = self.shocks(orders, coefficients)
+        return self._model(orders, coefficients, errors @ errors)
+
+    def _model(self, orders: Orders, coefficients: np.ndarray, squares: float) -> Model:
         variance = float(squares / self.count)
         deviance = self.count * (math.log(2 * math.pi * max(variance, 1e-12)) + 1)
-        return Model(orders, coefficients, variance, deviance + 2 * (sum(orders) + 1))
+        return Model(orders, coefficients, variance, deviance)
 
     def search(self, max_fits: int) -> tuple[Model, int, int]:
         """The best model found, the number of candidates tried, and how many of them failed."""
@@ -135,7 +147,7 @@ def _is_stable(orders: Orders, coefficients: np.ndarray) -> bool:
     return True
 
 
-def recursion(
+def _recursion(
     values: np.ndarray, season: int, orders: Orders, coefficients: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A matrix and a state whose repeated product has the next forecast as its first entry.
@@ -167,8 +179,16 @@ def recursion(
     return step, state
 
 
-def forecast(step: np.ndarray, state: np.ndarray, skipped: int, count: int) -> np.ndarray:
+def forecast(
+    values: np.ndarray,
+    orders: Orders,
+    coefficients: np.ndarray,
+    skipped: int,
+    count: int,
+    season: int,
+) -> np.ndarray:
     """``count`` forecasts after the first ``skipped``, which are jumped over and not computed."""
+    step, state = _recursion(values, season, orders, coefficients)
     if skipped:
         state = np.linalg.matrix_power(step, skipped) @ state
     forecasts = np.empty(count)

@@ -14,14 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyloom import limits
 from tallyloom.kernels.bitmaps import ItemsetFinder, RuleMatcher
 from tallyloom.operators.relational import count_by, stack
 from tallyloom.operators.skew import salted_join
 from tallyloom.workspace import Stored, materialize
 
-CANDIDATES_PER_PASS = 1_000_000
-BROADCAST_RULE_BYTES = 16 * 2**20
-
 
 def build_baskets(purchases: DataFrame, owner: str, item: str) -> DataFrame:
     """Each ``owner``'s distinct items as a sorted ``basket``. Nulls in either column are left out.
@@ -90,7 +88,7 @@ def mine_itemsets(
         in_order = levels[-1].select("itemset").orderBy("itemset").toLocalIterator()
         candidates = _candidates(row["itemset"] for row in in_order)
         passes = []
-        while chunk := list(islice(candidates, CANDIDATES_PER_PASS)):
+        while chunk := list(islice(candidates, limits.CANDIDATES_PER_PASS.of(baskets.rows))):
             passes.append(_count_candidates(baskets.rows, chunk, frequent))
         if not passes:
             break
@@ -106,21 +104,22 @@ def _candidates(sorted_itemsets: Iterable[list]) -> Iterator[list]:
 
 
 def _count_candidates(baskets: DataFrame, candidates: list[list], frequent: Column) -> DataFrame:
-    finder = baskets.sparkSession.sparkContext.broadcast(ItemsetFinder(pa.array(candidates)))
+    shared = baskets.sparkSession.sparkContext.broadcast(pa.array(candidates))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, list_type = np.zeros(len(finder.value.itemsets), np.int64), None
+        finder = ItemsetFinder(shared.value)
+        counts, list_type = np.zeros(len(finder.itemsets), np.int64), None
         for batch in batches:
-            counts += finder.value.counts(batch["basket"])
+            counts += finder.counts(batch["basket"])
             list_type = batch["basket"].type
         if len(seen := np.flatnonzero(counts)):
-            itemsets = finder.value.itemsets.take(seen).cast(list_type)
+            itemsets = finder.itemsets.take(seen).cast(list_type)
             yield pa.record_batch({"itemset": itemsets, "freq": counts[seen]})
 
     schema = T.StructType().add("itemset", baskets.schema["basket"].dataType).add("freq", "long")
     partial = baskets.select("basket").mapInArrow(count, schema)
     found = materialize(partial.groupBy("itemset").agg(F.sum("freq").alias("freq")).where(frequent))
-    finder.destroy()
+    shared.destroy()
     return found
 
 
@@ -135,11 +134,11 @@ class Suggester:
         text_size = F.octet_length(F.to_json(F.struct("antecedent", "consequent")))
         self._rules = Stored(rules.select("antecedent", "consequent", "confidence"), size=F.sum(text_size))
         self._matcher = None
-        if (self._rules.figures["size"] or 0) <= BROADCAST_RULE_BYTES:
+        if (self._rules.figures["size"] or 0) <= limits.BROADCAST_RULE_BYTES.of(rules):
             best_first = self._rules.rows.toArrow().sort_by(
                 [("confidence", "descending"), ("consequent", "ascending")]
             )
-            matcher = RuleMatcher(*(column.combine_chunks() for column in best_first.columns))
+            matcher = [column.combine_chunks() for column in best_first.columns]
             self._matcher = rules.sparkSession.sparkContext.broadcast(matcher)
 
     def suggest(self, baskets: DataFrame, key: str, limit: int | None = None) -> DataFrame:
@@ -156,7 +155,7 @@ class Suggester:
 
         @F.arrow_udf(T.ArrayType(T.StructType().add("item", item_type).add("confidence", "double")))
         def suggestions(basket: pa.Array) -> pa.Array:
-            return matcher.value.suggestions(basket, limit)
+            return RuleMatcher(*matcher.value).suggestions(basket, limit)
 
         return baskets.select(key, suggestions("basket").alias("suggestions"))
 

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.functions.arithmetic import quotient
 from tallyloom.kernels.scoring import Shard
 from tallyloom.operators.ranking import top_per_group, with_position
 from tallyloom.operators.skew import lookup_join
 from tallyloom.workspace import materialize, partitions_for
 
-TARGETS_PER_SHARD = 200_000
 SEEKERS_PER_VISIT = 20_000
 MATCHES = "seeker bigint, place int, target bigint, score double"
 
@@ -33,13 +33,14 @@ def best_matches(
     The inputs have ``factors`` and a 64-bit id named ``seeker`` or ``target``. ``excluded`` lists
     pairs of those ids that must not match.
     """
-    head = targets.limit(TARGETS_PER_SHARD + 1).toArrow()
-    if len(head) <= TARGETS_PER_SHARD:
+    shard_size = limits.TARGETS_PER_SHARD.of(targets)
+    head = targets.limit(shard_size + 1).toArrow()
+    if len(head) <= shard_size:
         barred = _exclusion_lists(excluded, targets.withColumn("shard", F.lit(0)))
         return _match_first_shard(seekers, head, barred, count)
 
     ranked = with_position(targets.withColumn("length", _length()), [F.desc("length"), "target"], "rank")
-    sharded = ranked.withColumn("shard", quotient(F.col("rank") - 1, TARGETS_PER_SHARD).cast("int"))
+    sharded = ranked.withColumn("shard", quotient(F.col("rank") - 1, shard_size).cast("int"))
     barred = _exclusion_lists(excluded, sharded)
     head = sharded.where(F.col("shard") == 0).toArrow()
     first = materialize(_match_first_shard(seekers, head, barred, count))
@@ -71,10 +72,11 @@ def _match_first_shard(
 ) -> DataFrame:
     if not len(head):
         return seekers.sparkSession.createDataFrame([], MATCHES)
-    shard = seekers.sparkSession.sparkContext.broadcast(Shard(head))
+    shard = seekers.sparkSession.sparkContext.broadcast(head)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (shard.value.best(batch, count) for batch in batches if len(batch))
+        searched = Shard(shard.value)
+        return (searched.best(batch, count) for batch in batches if len(batch))
 
     visits = seekers.withColumns({"shard": F.lit(0), "floor": F.lit(float("-inf"))})
     return _with_exclusions(visits, barred).mapInArrow(match, MATCHES)

@@ -17,13 +17,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.functions.arithmetic import total
 from tallyloom.operators.features import sample_deviations, scaled_features
 from tallyloom.operators.relational import count_by
 from tallyloom.workspace import Stored, concurrently, materialize, partitions_for
 
-CLUSTERS_PER_PASS = 2_000
-
 
 @dataclass(frozen=True)
 class Points:
@@ -93,7 +92,7 @@ def silhouettes(points: Points, cluster: str) -> DataFrame:
     a, b, unknown = F.col("a"), F.col("b"), F.lit(None).cast("double")
     measured = start = points.rows.withColumns({"a": unknown, "b": unknown})
     remaining = (row.asDict() for row in profiles.toLocalIterator())
-    while chunk := list(islice(remaining, CLUSTERS_PER_PASS)):
+    while chunk := list(islice(remaining, limits.CLUSTERS_PER_PASS.of(profiles))):
         known = F.from_json(F.lit(json.dumps(chunk)), f"array<{profiles.schema.simpleString()}>")
         own = F.transform(known, lambda profile: F.when(is_own(profile), to_rest(profile)))
         other = F.transform(known, lambda profile: F.when(~is_own(profile), to_all(profile)))

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators import skew
+from tallyloom import limits
 from tallyloom.operators.ranking import with_position
 from tallyloom.operators.relational import count_by
-from tallyloom.workspace import Stored
+from tallyloom.operators.skew import lookup_join
+from tallyloom.workspace import Stored, estimated_bytes
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ class FrequencyIndex:
             spare = F.raise_error(F.concat(F.lit(f"unseen value in {self.column}: "), shown))
         keyed = rows.withColumn("_value", F.col(self.column))
         # Spark broadcasts a numbering that is small on disk, and then hot values do no harm.
-        hot = {} if self.size <= skew.ROWS_PER_SLICE else None
-        indexed = skew.lookup_join(keyed, self.numbering, "_value", "left", hot)
+        hot = {} if estimated_bytes(self.numbering) <= limits.SMALL_INPUT_BYTES.of(rows) else None
+        indexed = lookup_join(keyed, self.numbering, "_value", "left", hot)
         return indexed.select(*rows.columns, F.coalesce("_index", spare).alias(name))
 
     def one_hot(self, index: Column) -> Column:

@@ -13,12 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.kernels.small_graphs import strong_roots
-from tallyloom.operators.graph import links
-from tallyloom.operators.graph.links import Links, hot_keys_of, pass_minimum, with_self_loops
+from tallyloom.operators.graph.links import Links, pass_minimum, with_self_loops
 from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends, degrees_of
 from tallyloom.operators.relational import count_by
-from tallyloom.operators.skew import lookup_join, with_group_figures
+from tallyloom.operators.skew import hot_keys, lookup_join, with_group_figures
 from tallyloom.workspace import Stored, materialize, partitions_for
 
 
@@ -59,9 +59,7 @@ def _components(graph: Graph, directed: bool) -> DataFrame:
     roots = _roots(_distinct_edges(coded), directed)
 
     placed = Stored(codes.join(roots.withColumnRenamed("id", "code"), "code").select("id", "root"))
-    named = with_group_figures(
-        placed.rows, "root", hot_keys_of(placed, "root"), smallest=F.min("id"), size=F.count("*")
-    )
+    named = with_group_figures(placed.rows, ["root"], smallest=F.min("id"), size=F.count("*"))
     return (
         graph.vertices.select("id")
         .join(named, "id", "left")
@@ -102,7 +100,7 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     merged = F.when(F.col("ancestor") == F.col("descendant"), F.col("ancestor"))
     labels = labels.withColumn("root", F.coalesce(merged, "id"))
 
-    ends = at_both_ends(edges.rows, labels, hot_keys_of(edges, *ENDS))
+    ends = at_both_ends(edges.rows, labels, hot_keys(edges.rows, *ENDS))
     if settled:
         ends = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
         ends = ends.withColumn("piece", F.xxhash64("src_ancestor", "src_descendant"))
@@ -153,15 +151,15 @@ def _lowest_ancestors(edges: DataFrame, steps: int) -> tuple[DataFrame, bool]:
 def _jump(state: Stored) -> DataFrame:
     """Adopt the ancestor's own ancestor, which crosses long paths in few steps."""
     older = state.rows.select(F.col("id").alias("value"), F.col("value").alias("older"))
-    return lookup_join(state.rows, older, "value", hot=hot_keys_of(state, "value")).selectExpr(
+    return lookup_join(state.rows, older, "value", hot=hot_keys(state.rows, "value")).selectExpr(
         "id", "older AS value", "fresh OR older < value AS fresh"
     )
 
 
 def _pieces_are_small(edges: Stored) -> bool:
-    if edges.count <= links.PIECE_EDGES:
+    if edges.count <= limits.PIECE_EDGES.of(edges.rows):
         return True
-    return count_by(edges.rows, ["piece"]).where(F.col("count") > links.PIECE_EDGES).isEmpty()
+    return count_by(edges.rows, ["piece"]).where(F.col("count") > limits.PIECE_EDGES.of(edges.rows)).isEmpty()
 
 
 def _finish_pieces(edges: Stored, directed: bool) -> DataFrame:
@@ -170,6 +168,6 @@ def _finish_pieces(edges: Stored, directed: bool) -> DataFrame:
         roots = strong_roots(pairs if directed else pairs + [pair[::-1] for pair in pairs])
         return pd.DataFrame({"id": list(roots), "root": list(roots.values())})
 
-    buckets = partitions_for(edges.rows.sparkSession, edges.count, 20_000, links.PIECE_EDGES)
+    buckets = partitions_for(edges.rows.sparkSession, edges.count, 20_000, limits.PIECE_EDGES.of(edges.rows))
     bucketed = edges.rows.withColumn("piece", F.pmod("piece", F.lit(buckets)))
     return bucketed.groupBy("piece").applyInPandas(finish, "id bigint, root bigint")

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.operators import skew
 from tallyloom.workspace import Stored, shuffle_partitions
 
 # Steps that run in one plan before its result is written down.
 HOPS_PER_STEP = 4
-# The most edges that a single task may be given to finish a traversal.
-PIECE_EDGES = 200_000
-
-
-def hot_keys_of(table: Stored, *columns: str) -> skew.HotKeys:
-    """The hot keys of a stored table, without a look at it if it is too small to have any."""
-    return skew.hot_keys(table.rows, *columns) if table.count > skew.ROWS_PER_SLICE else {}
 
 
 class Links:
@@ -27,14 +21,12 @@ class Links:
     blocks lost with an executor are rebuilt from the stored table.
     """
 
-    CACHED_ABOVE = 500_000
-
     def __init__(self, edges: DataFrame):
         self._stored = Stored(edges)
         self.rows, self._keys, self._hubs = self._stored.rows, ["src"], {}
-        if self._stored.count <= self.CACHED_ABOVE:
+        if self._stored.count <= limits.UNCACHED_EDGES.of(edges):
             return
-        self._hubs = hot_keys_of(self._stored, "src")
+        self._hubs = skew.hot_keys(self.rows, "src")
         if self._hubs:
             slices = skew.deal_into_slices(self.rows, "src", self._hubs)
             self.rows, self._keys = self.rows.withColumn(skew.SLICE, slices), ["src", skew.SLICE]

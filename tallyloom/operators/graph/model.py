@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arithmetic import count_sum
 from tallyloom.operators.relational import count_by, side_by_side
 from tallyloom.operators.skew import HotKeys, hot_keys, lookup_join
 from tallyloom.workspace import materialize
@@ -83,11 +84,10 @@ class Graph:
         """The subgraph of the edges that touch one vertex, with all vertices kept."""
         return self.keep_edges((F.col("src") == F.lit(vertex)) | (F.col("dst") == F.lit(vertex)))
 
-    def size(self) -> DataFrame:
-        """One row with ``vertex_count`` and ``edge_count``."""
-        return side_by_side(
-            count_by(self.vertices, [], "vertex_count"), count_by(self.edges, [], "edge_count")
-        )
+    def size(self, weight: str | None = None) -> DataFrame:
+        """One row with ``vertex_count`` and ``edge_count``; an edge may count ``weight`` times."""
+        edges = self.edges.agg((count_sum(weight) if weight else F.count("*")).alias("edge_count"))
+        return side_by_side(count_by(self.vertices, [], "vertex_count"), edges)
 
     def pair_counts(self) -> DataFrame:
         """The ``edge_count`` of each ordered pair of vertices that an edge joins."""

@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.kernels.small_graphs import further_distances
-from tallyloom.operators.graph import links
-from tallyloom.operators.graph.links import Links, hot_keys_of, pass_minimum, with_self_loops
+from tallyloom.operators.graph.links import HOPS_PER_STEP, Links, pass_minimum, with_self_loops
 from tallyloom.operators.graph.model import ENDS, Graph
 from tallyloom.operators.relational import stack
-from tallyloom.operators.skew import lookup_join, salted_join
+from tallyloom.operators.skew import hot_keys, lookup_join, salted_join
 from tallyloom.workspace import Stored
 
 
@@ -31,16 +31,16 @@ def hop_distances(graph: Graph, start: Any) -> DataFrame:
     while True:
         with Links(with_self_loops(edges.rows)) as looped:
             state = pass_minimum(looped, frontier, edge_cost=1)
-        depth = len(reached) * links.HOPS_PER_STEP
+        depth = len(reached) * HOPS_PER_STEP
         reached.append(state.rows.where(F.col("value") > depth).drop("fresh"))
         if not state.figures["fresh"]:
             break
         frontier = state.rows.where("fresh")
         closed = state.rows.select(F.col("id").alias("dst"))
-        rest = Stored(lookup_join(edges.rows, closed, "dst", "left_anti", hot_keys_of(edges, "dst")))
+        rest = Stored(lookup_join(edges.rows, closed, "dst", "left_anti", hot_keys(edges.rows, "dst")))
         edges.discard()
         edges = rest
-        if edges.count <= links.PIECE_EDGES:
+        if edges.count <= limits.PIECE_EDGES.of(edges.rows):
             reached.append(_finish_search(edges.rows, frontier))
             break
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.links import hot_keys_of
 from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends
 from tallyloom.operators.relational import count_by
+from tallyloom.operators.skew import hot_keys
 from tallyloom.workspace import Stored, materialize
 
 
@@ -60,7 +60,7 @@ def detour_counts(graph: Graph) -> DataFrame:
 
 def _with_higher_neighbours(pairs: Stored) -> DataFrame:
     """Distinct edges with each end's higher successors (``*_out``) and predecessors (``*_in``)."""
-    edges, hubs = pairs.rows.select(*ENDS), hot_keys_of(pairs, *ENDS)
+    edges, hubs = pairs.rows.select(*ENDS), hot_keys(pairs.rows, *ENDS)
     ends = edges.select(F.explode(F.array(*ENDS)).alias("id"))
     degrees = materialize(count_by(ends, ["id"], "degree"))
 

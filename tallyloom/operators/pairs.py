@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, quotient
 from tallyloom.operators.ranking import with_running_count
 from tallyloom.operators.relational import count_by
@@ -16,7 +17,6 @@ from tallyloom.operators.skew import salted_join, with_group_figures
 from tallyloom.workspace import Stored, materialize
 
 PAIR = ["key", "value"]
-SORTED_PAIRS_PER_TASK = 4_000_000
 
 
 def as_pairs(rows: DataFrame, key: str, value: str, *carried: str) -> DataFrame:
@@ -38,7 +38,7 @@ def reduce_by_key(pairs: DataFrame, **reducers: Callable[[Column], Column]) -> D
 def occurrence_counts(pairs: DataFrame) -> DataFrame:
     """Each distinct pair with its ``pair_count`` and its key's ``key_count``."""
     counts = materialize(count_by(pairs, PAIR, "pair_count"))
-    return with_group_figures(counts, "key", key_count=F.sum("pair_count"))
+    return with_group_figures(counts, ["key"], key_count=F.sum("pair_count"))
 
 
 def value_lists(pairs: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def value_pages(pairs: DataFrame, page_size: int) -> DataFrame:
     """
     runs = with_running_count(materialize(count_by(pairs, PAIR)), PAIR, "count", "stop")
     runs = runs.withColumn("start", F.col("stop") - F.col("count"))
-    runs = with_group_figures(runs, "key", base=F.min("start"))
+    runs = with_group_figures(runs, ["key"], base=F.min("start"))
     in_key = runs.withColumns({edge: F.col(edge) - F.col("base") for edge in ("start", "stop")})
     pieces = _cut_runs(in_key, page_size).withColumns(
         {"page_no": F.col("part") + 1, "count": F.col("stop") - F.col("start")}
@@ -92,7 +92,7 @@ def sort_pairs(pairs: DataFrame, *, descending: bool = False, ranges: int = 5) -
     order = [F.desc(name) if descending else F.asc(name) for name in PAIR]
     counts = Stored(count_by(pairs, PAIR), pairs=count_sum("count"))
     size = max(1, counts.figures["pairs"])
-    tasks_per_range = math.ceil(size / ranges / SORTED_PAIRS_PER_TASK)
+    tasks_per_range = math.ceil(size / ranges / limits.SORTED_PAIRS_PER_TASK.of(pairs))
     tasks = ranges * tasks_per_range
 
     runs = with_running_count(counts.rows, order, "count", "stop")
@@ -142,7 +142,7 @@ def join_pairs(left: DataFrame, right: DataFrame, *modes: str) -> DataFrame:
     how = "full" if len(outer) == 2 else next(iter(outer), "inner")
 
     def marked(side: DataFrame, name: str) -> DataFrame:
-        return side.select("key", F.col("value").alias(f"{name}_value"), F.lit(1).alias(f"in_{name}"))
+        return side.select(*PAIR, F.lit(True)).toDF("key", f"{name}_value", f"in_{name}")
 
     joined = salted_join(marked(left, "left"), marked(right, "right"), "key", how)
     join_types = F.array(*(F.when(belongs[mode], mode) for mode in modes))

@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, dot_product
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.ranking import with_position
@@ -21,7 +22,6 @@ from tallyloom.workspace import Stored, materialize
 
 SIDES = ("user", "item")
 FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
-RATINGS_PER_BLOCK = 2_000_000
 FEWEST_BLOCKS = 4
 
 
@@ -67,38 +67,45 @@ class FactorModel:
         return best.toDF("item", "place", "user", "score")
 
 
-def fit_factors(
-    ratings: DataFrame, rank: int = 10, penalty: float = 0.1, iterations: int = 10, seed: int = 42
-) -> FactorModel:
-    """Learn the vectors. Each is penalised by its squared length times its number of ratings."""
-    ratings = materialize(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
-    entities = Stored(
-        count_by(ratings.unpivot([], list(SIDES), "side", "id"), ["side", "id"], "rating_count"),
-        mentions=count_sum("rating_count"),
-    )
-    if not entities.count:
-        return FactorModel(entities.rows.withColumn("factors", F.lit(None).cast("array<float>")), rank)
-
-    # MLlib takes 32-bit ids. Numbering them in order keeps a seeded fit repeatable.
-    codes = with_position(entities.rows, ["side", "id"], "code")
-    coded, hot = ratings, hot_keys(ratings, *SIDES)
-    for side in SIDES:
-        own = codes.where(F.col("side") == side).select("id", "code").toDF(side, f"{side}_code")
-        coded = lookup_join(coded, own, side, hot=hot)
-    blocks = max(FEWEST_BLOCKS, math.ceil(entities.figures["mentions"] / 2 / RATINGS_PER_BLOCK))
-    model = ALS(
-        userCol="user_code",
-        itemCol="item_code",
-        rank=rank,
-        regParam=penalty,
-        maxIter=iterations,
-        seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(coded)
-    learned = model.userFactors.union(model.itemFactors).toDF("code", "factors")
-    return FactorModel(materialize(codes.join(learned, "code").drop("code")), rank)
+@dataclass(frozen=True)
+class Factorization:
+    """How vectors are learned. The ``penalty`` on a vector grows with its number of ratings."""
+
+    rank: int = 10
+    penalty: float = 0.1
+    iterations: int = 10
+    seed: int = 42
+
+    def fit(self, ratings: DataFrame) -> FactorModel:
+        """Learn a vector for every user and item of ratings without nulls."""
+        ratings = materialize(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
+        entities = Stored(
+            count_by(ratings.unpivot([], list(SIDES), "side", "id"), ["side", "id"], "rating_count"),
+            mentions=count_sum("rating_count"),
+        )
+        if not entities.count:
+            return FactorModel(entities.rows.withColumn("factors", F.lit(None).cast("array<float>")), self.rank)
+
+        # MLlib takes 32-bit ids. Numbering them in order keeps a seeded fit repeatable.
+        codes = with_position(entities.rows, ["side", "id"], "code")
+        coded, hot = ratings, hot_keys(ratings, *SIDES)
+        for side in SIDES:
+            own = codes.where(F.col("side") == side).select("id", "code").toDF(side, f"{side}_code")
+            coded = lookup_join(coded, own, side, hot=hot)
+        blocks = max(FEWEST_BLOCKS, math.ceil(entities.figures["mentions"] / 2 / limits.RATINGS_PER_BLOCK.of(ratings)))
+        model = ALS(
+            userCol="user_code",
+            itemCol="item_code",
+            rank=self.rank,
+            regParam=self.penalty,
+            maxIter=self.iterations,
+            seed=self.seed,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            checkpointInterval=5,
+        ).fit(coded)
+        learned = model.userFactors.union(model.itemFactors).toDF("code", "factors")
+        return FactorModel(materialize(codes.join(learned, "code").drop("code")), self.rank)
 
 
 def predict_item_means(training: DataFrame, pairs: DataFrame) -> DataFrame:

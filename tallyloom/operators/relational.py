@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.holdout import is_training
@@ -29,7 +29,7 @@ def holdout_split(rows: DataFrame, *keys: str, tenths: int) -> tuple[DataFrame,
     return rows.where(trains), rows.where(~trains)
 
 
-def count_by(rows: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str = "count") -> DataFrame:
     """The number of rows for each combination of ``keys``; null is a value like any other."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 

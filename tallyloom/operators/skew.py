@@ -7,41 +7,45 @@ whichever keys it names.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import shuffle_partitions
+from tallyloom import limits
+from tallyloom.workspace import estimated_bytes, shuffle_partitions
 
 # Each hot key with the number of slices that its rows are dealt into.
 HotKeys = Mapping[Any, int]
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 100_000
 # Any further key holds under 0.4% of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 256
 SAMPLED_ROWS_PER_SLICE = 50
 
 
-def hot_keys(rows: DataFrame, *columns: str, rows_per_slice: int | None = None) -> HotKeys:
+def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """The values of ``columns`` that occur more often than one task should have to handle."""
-    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+    if estimated_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows):
+        return {}
+    return _sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
+
+
+def _sampled_hot_keys(keys: DataFrame, rows_per_slice: int) -> HotKeys:
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     sampled_slice = rows_per_slice * fraction
     hottest = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
-        .select(F.explode(F.array(*columns)).alias("key"))
+        keys.sample(fraction, seed=0)
+        .select(F.explode(F.array(*keys.columns)).alias("key"))
         .groupBy("key")
         .count()
         .where(F.col("count") > sampled_slice)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .take(MAX_HOT_KEYS)
     )
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
+    # Slices are hashed to partitions, so several small ones balance better than one full one.
+    most_slices = 4 * shuffle_partitions(keys.sparkSession)
     return {key: min(most_slices, 4 * math.ceil(count / sampled_slice)) for key, count in hottest}
 
 
@@ -88,22 +92,21 @@ def lookup_join(
     return dealt.join(copied, [key, SLICE], how).drop(SLICE)
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_slice: int = 2_000
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or outer equi-join in which ``key`` may repeat, and be hot, on either side.
 
     For each hot key the heavier side is dealt into slices and the other is copied to all of
-    them. Slices are small by default because repeats on both sides multiply.
+    them. Slices are small because repeats on both sides multiply.
     """
     tagged = [
         side.select(F.struct(F.lit(is_left).alias("is_left"), key).alias("tagged"))
         for side, is_left in ((left, True), (right, False))
     ]
-    hot = hot_keys(tagged[0].union(tagged[1]), "tagged", rows_per_slice=rows_per_slice)
+    hot = _sampled_hot_keys(tagged[0].union(tagged[1]), limits.JOIN_ROWS_PER_SLICE.of(left))
     if not hot:
         return left.join(right, key, how)
 
+    # The hottest entries come first, so a key that is hot on both sides goes to the heavier.
     dealt: dict[bool, dict[Any, int]] = {True: {}, False: {}}
     for (is_left, value), slices in hot.items():
         if value is None or value not in dealt[not is_left]:
@@ -127,25 +130,25 @@ def salted_join(
 
 
 def with_group_figures(
-    rows: DataFrame, key: str, hot: HotKeys | None = None, **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], *, small_groups: bool = False, **aggregates: Column
 ) -> DataFrame:
-    """Add aggregates over each row's group to the row. A null key is a group of its own.
+    """Add aggregates over each row's group to the row. Null is a key like any other.
 
-    Without hot keys this is one window. With them no task may hold a whole group, so the
-    aggregates are combined from partial results and joined back slice by slice.
+    If the caller knows of ``small_groups``, or no hot one is found, this is one window. Otherwise
+    no task may hold a whole group, so the aggregates are combined from partial results and joined
+    back slice by slice.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    # Structs compare equal even when their fields are null.
+    keyed = rows.withColumns({"_group": F.struct(*keys), "_hash": F.xxhash64(*keys)})
+    hot = {} if small_groups else hot_keys(keyed.drop("_group"), "_hash")
     if not hot:
-        group = Window.partitionBy(key)
+        group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
-    figures = rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
-    slices = F.when(F.col(key).isNull(), hot.get(None, 1)).otherwise(_slice_count(key, hot))
-    # Structs compare equal even when their fields are null.
-    copied = figures.select(
-        F.struct(key).alias("_group"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias(SLICE),
-        *aggregates,
+    copied = (
+        keyed.groupBy("_group", "_hash")
+        .agg(*(value.alias(name) for name, value in aggregates.items()))
+        .withColumn(SLICE, copy_to_slices("_hash", hot))
     )
-    dealt = rows.withColumns({"_group": F.struct(key), SLICE: deal_into_slices(rows, key, hot)})
-    return dealt.join(copied, ["_group", SLICE]).drop("_group", SLICE)
+    dealt = keyed.withColumn(SLICE, deal_into_slices(keyed, "_hash", hot))
+    return dealt.join(copied, ["_hash", SLICE, "_group"]).drop("_hash", SLICE, "_group")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyloom.filesystem import list_names, touch
 from tallyloom.sources.readers import CSV_DIALECT
 from tallyloom.workspace import concurrently
 
+# The tables that a job has delivered, by name.
+Outputs = dict[str, DataFrame]
+
 # Files with quoted line breaks can't be split when they are read, so none may grow large.
 ROWS_PER_CSV_FILE = 2_000_000
+COMPLETE = ".complete"
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite") -> None:
@@ -37,13 +43,29 @@ def write_text(rows: DataFrame, line: Column, path: str, *, mode: str = "overwri
     rows.select(line).write.mode(mode).text(path)
 
 
-def write_table(rows: DataFrame, path: str, *, mode: str = "overwrite") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, *, mode: str = "overwrite", partition_by: str | None = None
+) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    rows.write.parquet(path, mode)
+    rows.write.parquet(path, mode, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The path of something that ``write`` stores in ``folder`` unless an earlier run has.
+
+    Each attempt gets a fresh path, so what a crash leaves behind is never mistaken for a result.
+    """
+    for name in list_names(spark, folder):
+        if name.endswith(COMPLETE):
+            return f"{folder}/{name.removesuffix(COMPLETE)}"
+    path = f"{folder}/{uuid4().hex}"
+    write(path)
+    touch(spark, path + COMPLETE)
+    return path
+
+
+def publish(output_dir: str, **tables: DataFrame) -> Outputs:
     """Write a job's tables side by side under their names and return scans of them."""
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in tables.items()]

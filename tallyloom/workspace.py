@@ -20,10 +20,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.filesystem import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,27 +49,20 @@ def _temporary_folder(master: str) -> str:
     return folder
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a folder that this run makes and removes again when it ends."""
-    shared = shared_folder(spark)
+    shared = shared_folder(spark).rstrip("/")
+    run = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if shared not in _run_folders:
-            folder = f"{shared.rstrip('/')}/tallyloom-{uuid4().hex}"
-            file_system, location = hadoop_path(spark, folder)
-            file_system.mkdirs(location)
-            file_system.deleteOnExit(location)
-            _run_folders[shared] = folder
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+        if run not in _run_folders:
+            _run_folders[run] = OwnFolder(spark, f"{shared}/tallyloom-{uuid4().hex}")
+            _run_folders[run].remove_on_exit()
+    return f"{_run_folders[run].path}/{label}-{uuid4().hex}"
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -80,18 +75,22 @@ class Stored:
     """A materialized table with its row count and other aggregates taken while it was written."""
 
     def __init__(self, rows: DataFrame, **figures: Column):
-        seen = Observation()
+        spark, seen = rows.sparkSession, Observation()
         measures = [figure.alias(name) for name, figure in figures.items()]
         observed = rows.observe(seen, F.count("*").alias("count"), *measures)
-        self._path = scratch_path(rows.sparkSession, "table")
-        self.rows = _write_and_read(observed, self._path)
+        self._folder = OwnFolder(spark, scratch_path(spark, "table"))
+        self.rows = _write_and_read(observed, self._folder.path)
         self.figures: dict[str, Any] = seen.get
         self.count: int = self.figures["count"]
 
     def discard(self) -> None:
         """Free the space of a table that nothing will read again."""
-        file_system, location = hadoop_path(self.rows.sparkSession, self._path)
-        file_system.delete(location, True)
+        self._folder.remove()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which rests on the sizes of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -107,7 +106,6 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's short stages fill the gaps of another's."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
