@@ -8,9 +8,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Space, tab, line feed, vertical tab, form feed and carriage return.
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
-
 
 @cache
 def stop_words() -> tuple[str, ...]:
@@ -23,12 +20,6 @@ def space_separated(text: Column) -> Column:
     return F.split(text, " ")
 
 
-def tokens(text: Column) -> Column:
-    """The lower-cased pieces between single white-space characters, less empty ones at the end."""
-    body = F.rtrim(F.lower(text), F.lit(ASCII_WHITE_SPACE))
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\s"))
-
-
 def is_stop_word(word: Column) -> Column:
     """Whether a lower-cased word is on the English stop list."""
     return word.isin(*stop_words())

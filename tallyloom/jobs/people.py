@@ -97,5 +97,5 @@ def connect_people(
 
     Both sets are SQL conditions such as ``age < 18``. Delivers ``paths``.
     """
-    graph = _read_graph(spark, people_path, relations_path, input_format)
+    graph = _read_graph(spark, people_path, relations_path, input_format).materialized("relation")
     return publish(output_dir, paths=nearest_paths(graph, sources, targets, max_hops))

@@ -9,7 +9,7 @@ from tallyloom.functions.holdout import is_training
 from tallyloom.functions.parsing import is_blank, stars
 from tallyloom.operators.classification import Classifier
 from tallyloom.operators.metrics import classification_scores
-from tallyloom.operators.relational import holdout_split
+from tallyloom.operators.relational import holdout_split, typed
 from tallyloom.operators.text import fit_text_classifier, with_hashed_terms, with_words
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import RATED_REVIEWS
@@ -17,6 +17,7 @@ from tallyloom.sources.sinks import Outputs, publish, write_once
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import table_stream
 from tallyloom.streaming.tables import StreamTable
+from tallyloom.workspace import spread
 
 
 def written_reviews(reviews: DataFrame) -> DataFrame:
@@ -33,13 +34,17 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     return written_reviews(reviews).where(F.col("label").isNotNull())
 
 
+def _read_reviews(spark: SparkSession, path: str, input_format: str | None) -> DataFrame:
+    return spread(read_table(spark, path, RATED_REVIEWS, input_format), "review_id")
+
+
 def _with_terms(reviews: DataFrame) -> DataFrame:
     return with_hashed_terms(with_words(reviews, "review_text"))
 
 
 def _predicted(model: Classifier, reviews: DataFrame) -> DataFrame:
-    scored = model.predict(_with_terms(reviews), "prediction")
-    return scored.select("review_id", "label", F.col("prediction").cast("int"), "meaningful_words")
+    scored = typed(model.predict(_with_terms(reviews), "prediction"), {"prediction": "int"})
+    return scored.select("review_id", "label", "prediction", "meaningful_words")
 
 
 def classify_reviews(
@@ -55,7 +60,7 @@ def classify_reviews(
 
     Delivers their ``predictions``, each with its meaningful words, and the ``scores``.
     """
-    reviews = labelled_reviews(read_table(spark, reviews_path, RATED_REVIEWS, input_format))
+    reviews = labelled_reviews(_read_reviews(spark, reviews_path, input_format))
     training, test = holdout_split(reviews, "review_id", tenths=training_tenths)
     model = fit_text_classifier(_with_terms(training), "label", max_iterations)
     outputs = publish(output_dir, predictions=_predicted(model, test))
@@ -84,7 +89,7 @@ def score_arriving_reviews(
     trains = F.col("label").isNotNull() & is_training("review_id", tenths=training_tenths)
 
     def train(path: str) -> None:
-        reviews = written_reviews(read_table(spark, reviews_path, RATED_REVIEWS, input_format))
+        reviews = written_reviews(_read_reviews(spark, reviews_path, input_format))
         fit_text_classifier(_with_terms(reviews.where(trains)), "label", max_iterations).save(path)
 
     model = Classifier.load(write_once(spark, f"{output_dir}/model", train))

@@ -30,14 +30,14 @@ ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 100_000)
 JOIN_ROWS_PER_SLICE = Limit("spark.tallyloom.joinRowsPerSlice", 2_000)
 # The most sorted pairs that one task delivers.
 SORTED_PAIRS_PER_TASK = Limit("spark.tallyloom.sortedPairsPerTask", 4_000_000)
-# Iterative graph algorithms partition and cache edge tables with more rows than this.
-UNCACHED_EDGES = Limit("spark.tallyloom.uncachedEdges", 500_000)
+# The most edges that one task of an iterative graph algorithm is given, on average.
+EDGES_PER_TASK = Limit("spark.tallyloom.edgesPerTask", 2_000_000)
 # The most edges in a left-over piece of a graph that one task may finish.
 PIECE_EDGES = Limit("spark.tallyloom.pieceEdges", 200_000)
 # The most candidate itemsets that are broadcast for one pass over the baskets.
 CANDIDATES_PER_PASS = Limit("spark.tallyloom.candidatesPerPass", 1_000_000)
 # Larger sets of association rules are joined to the baskets instead of being broadcast.
-BROADCAST_RULE_BYTES = Limit("spark.tallyloom.broadcastRuleBytes", 16 * 2**20)
+BROADCAST_RULES = Limit("spark.tallyloom.broadcastRules", 100_000)
 # The most clusters that one pass over the points measures distances to.
 CLUSTERS_PER_PASS = Limit("spark.tallyloom.clustersPerPass", 2_000)
 # The ratings in one block of a matrix factorisation.

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations, groupby, islice
+from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,27 +83,35 @@ def mine_itemsets(
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
     frequent = F.col("freq") >= math.ceil(Fraction(str(min_support)) * baskets.count)
     items = count_by(baskets.rows.select(F.explode("basket").alias("item")), ["item"], "freq")
-    levels = [materialize(items.where(frequent).select(F.array("item").alias("itemset"), "freq"))]
-    while len(levels) != max_size:
-        in_order = levels[-1].select("itemset").orderBy("itemset").toLocalIterator()
-        candidates = _candidates(row["itemset"] for row in in_order)
-        passes = []
-        while chunk := list(islice(candidates, limits.CANDIDATES_PER_PASS.of(baskets.rows))):
+    # At most the mean basket size over ``min_support`` items can be frequent.
+    levels = [[Stored(items.where(frequent).select(F.array("item").alias("itemset"), "freq"))]]
+    per_pass = limits.CANDIDATES_PER_PASS.of(baskets.rows)
+    while levels[-1] and len(levels) != max_size:
+        candidates, passes = _candidates(levels[-1]), []
+        while chunk := list(islice(candidates, per_pass)):
             passes.append(_count_candidates(baskets.rows, chunk, frequent))
-        if not passes:
-            break
-        levels.append(stack(passes))
-    return FrequentItemsets(stack(levels), baskets.count)
+        levels.append(passes)
+    return FrequentItemsets(stack([part.rows for part in chain(*levels)]), baskets.count)
 
 
-def _candidates(sorted_itemsets: Iterable[list]) -> Iterator[list]:
-    """The unions of two frequent sets that differ only in their last items."""
-    for stem, siblings in groupby(sorted_itemsets, key=lambda itemset: itemset[:-1]):
+def _candidates(level: Sequence[Stored]) -> Iterator[tuple]:
+    """In order, the unions of two frequent sets that differ only in their last items.
+
+    The sets are fetched one pass at a time. If one pass found them all, unions with a subset that
+    isn't among them are spared from being counted.
+    """
+    in_order = chain.from_iterable(
+        sorted(tuple(row["itemset"]) for row in part.rows.collect()) for part in level if part.count
+    )
+    known = dict.fromkeys(in_order) if len(level) == 1 else None
+    for stem, siblings in groupby(known or in_order, key=lambda itemset: itemset[:-1]):
         for ending in combinations([itemset[-1] for itemset in siblings], 2):
-            yield [*stem, *ending]
+            subsets = combinations(stem + ending, len(stem) + 1)
+            if known is None or all(subset in known for subset in subsets):
+                yield stem + ending
 
 
-def _count_candidates(baskets: DataFrame, candidates: list[list], frequent: Column) -> DataFrame:
+def _count_candidates(baskets: DataFrame, candidates: list[tuple], frequent: Column) -> Stored:
     shared = baskets.sparkSession.sparkContext.broadcast(pa.array(candidates))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +126,7 @@ def _count_candidates(baskets: DataFrame, candidates: list[list], frequent: Colu
 
     schema = T.StructType().add("itemset", baskets.schema["basket"].dataType).add("freq", "long")
     partial = baskets.select("basket").mapInArrow(count, schema)
-    found = materialize(partial.groupBy("itemset").agg(F.sum("freq").alias("freq")).where(frequent))
+    found = Stored(partial.groupBy("itemset").agg(F.sum("freq").alias("freq")).where(frequent))
     shared.destroy()
     return found
 
@@ -126,20 +134,19 @@ def _count_candidates(baskets: DataFrame, candidates: list[list], frequent: Colu
 class Suggester:
     """Association rules made ready to be applied to any number of basket tables or batches.
 
-    Rules up to a measured size are broadcast and matched where the baskets lie, without a
+    Up to a set number of rules are broadcast and matched where the baskets lie, without a
     shuffle. Larger rule sets are joined to the baskets instead.
     """
 
     def __init__(self, rules: DataFrame):
-        text_size = F.octet_length(F.to_json(F.struct("antecedent", "consequent")))
-        self._rules = Stored(rules.select("antecedent", "consequent", "confidence"), size=F.sum(text_size))
-        self._matcher = None
-        if (self._rules.figures["size"] or 0) <= limits.BROADCAST_RULE_BYTES.of(rules):
-            best_first = self._rules.rows.toArrow().sort_by(
-                [("confidence", "descending"), ("consequent", "ascending")]
-            )
-            matcher = [column.combine_chunks() for column in best_first.columns]
-            self._matcher = rules.sparkSession.sparkContext.broadcast(matcher)
+        self._rules, self._shared = rules.select("antecedent", "consequent", "confidence"), None
+        most = limits.BROADCAST_RULES.of(rules)
+        best_first = self._rules.orderBy(F.desc("confidence"), "consequent").limit(most + 1)
+        if len(fetched := best_first.toArrow()) <= most:
+            columns = [column.combine_chunks() for column in fetched.columns]
+            self._shared = rules.sparkSession.sparkContext.broadcast(columns)
+        else:
+            self._rules = materialize(self._rules)
 
     def suggest(self, baskets: DataFrame, key: str, limit: int | None = None) -> DataFrame:
         """The ``suggestions`` for each ``basket`` of a table with a unique ``key``.
@@ -148,20 +155,21 @@ class Suggester:
         basket has it already, with the highest ``confidence`` of such rules. The best ``limit``
         are listed, by falling confidence and then by item. A list may be empty but not null.
         """
-        if self._matcher is None:
+        if self._shared is None:
             return self._suggest_by_join(baskets, key, limit)
-        matcher = self._matcher
-        item_type = self._rules.rows.schema["consequent"].dataType
+        shared = self._shared
+        item_type = self._rules.schema["consequent"].dataType
 
         @F.arrow_udf(T.ArrayType(T.StructType().add("item", item_type).add("confidence", "double")))
         def suggestions(basket: pa.Array) -> pa.Array:
-            return RuleMatcher(*matcher.value).suggestions(basket, limit)
+            return RuleMatcher(*shared.value).suggestions(basket, limit)
 
         return baskets.select(key, suggestions("basket").alias("suggestions"))
 
     def _suggest_by_join(self, baskets: DataFrame, key: str, limit: int | None) -> DataFrame:
-        entries = baskets.select(key, "basket", F.explode(F.array_distinct("basket")).alias("entry"))
-        rules = self._rules.rows.withColumn("entry", F.get("antecedent", 0))
+        entry = F.explode(F.array_distinct("basket"))
+        entries = baskets.select(key, "basket", entry.alias("entry"))
+        rules = self._rules.withColumn("entry", F.get("antecedent", 0))
         offers = (
             salted_join(entries, rules, "entry")
             .where(F.size(F.array_except("antecedent", "basket")) == 0)
@@ -169,10 +177,12 @@ class Suggester:
             .groupBy(key, F.col("consequent").alias("item"))
             .agg((-F.max("confidence")).alias("rank"))
         )
+
+        def as_suggestion(offer: Column) -> Column:
+            return F.struct(offer["item"].alias("item"), (-offer["rank"]).alias("confidence"))
+
         ranked = F.sort_array(F.collect_list(F.struct("rank", "item")))
-        listed = F.transform(
-            ranked if limit is None else F.slice(ranked, 1, limit),
-            lambda offer: F.struct(offer["item"].alias("item"), (-offer["rank"]).alias("confidence")),
-        )
-        found = baskets.select(key).join(offers.groupBy(key).agg(listed.alias("found")), key, "left")
-        return found.select(key, F.coalesce("found", F.array()).alias("suggestions"))
+        best = ranked if limit is None else F.slice(ranked, 1, limit)
+        found = offers.groupBy(key).agg(F.transform(best, as_suggestion).alias("found"))
+        answered = baskets.select(key).join(found, key, "left")
+        return answered.select(key, F.coalesce("found", F.array()).alias("suggestions"))

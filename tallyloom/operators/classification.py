@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.relational import count_by
+from tallyloom.workspace import Stored, partitions_for
 
 # Every task holds parameters for every class, so a label that is really an id must be refused.
 MAX_CLASSES = 10_000
@@ -42,13 +43,15 @@ def fit_classifier(
     label: str,
     preparation: Sequence[Estimator | Transformer],
     learner: LogisticRegression | DecisionTreeClassifier,
+    fewest_rows_per_task: int = 12_000,
 ) -> Classifier:
     """Fit ``preparation``, whose last stage makes ``_features``, and then ``learner`` on top.
 
     Classes are numbered by falling frequency. With a single class there is nothing to learn.
+    The rows are written down first, since every stage and every iteration reads them again.
     """
-    training = training.where(F.col(label).isNotNull())
-    names = training.select(F.col(label).cast("string").alias("name"))
+    examples = Stored(training.where(F.col(label).isNotNull()))
+    names = examples.rows.select(F.col(label).cast("string").alias("name"))
     commonest = count_by(names, ["name"]).orderBy(F.desc("count"), "name").take(MAX_CLASSES + 1)
     classes = [row["name"] for row in commonest]
     if len(classes) > MAX_CLASSES:
@@ -61,7 +64,8 @@ def fit_classifier(
     # The metadata tells the learner the number of classes, which saves it a pass.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     number = F.array_position(F.lit(classes), F.col(label).cast("string")) - 1.0
-    numbered = training.select("*", number.alias("_label", metadata=nominal))
+    tasks = partitions_for(training.sparkSession, examples.count, fewest_rows_per_task, 2_000_000)
+    numbered = examples.rows.repartition(tasks).select("*", number.alias("_label", metadata=nominal))
     learner = learner.copy().setParams(
         featuresCol="_features",
         labelCol="_label",
@@ -81,7 +85,7 @@ def fit_logistic(
         StandardScaler(inputCol="_unscaled", outputCol="_features"),
     ]
     learner = LogisticRegression(family="multinomial", maxIter=max_iterations)
-    return fit_classifier(training, label, preparation, learner)
+    return fit_classifier(training.select(label, *features), label, preparation, learner)
 
 
 def fit_tree(
@@ -95,4 +99,4 @@ def fit_tree(
     """One decision tree, split by Gini impurity, on unscaled columns."""
     preparation = [VectorAssembler(inputCols=list(features), outputCol="_features")]
     learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    return fit_classifier(training, label, preparation, learner)
+    return fit_classifier(training.select(label, *features), label, preparation, learner)

@@ -21,6 +21,7 @@ from tallyloom import limits
 from tallyloom.functions.arithmetic import total
 from tallyloom.operators.features import sample_deviations, scaled_features
 from tallyloom.operators.relational import count_by
+from tallyloom.operators.skew import lookup_join
 from tallyloom.workspace import Stored, concurrently, materialize, partitions_for
 
 
@@ -72,7 +73,7 @@ def silhouettes(points: Points, cluster: str) -> DataFrame:
     centre = F.array(*(_weighted_mean(F.col(name)) for name in points.deviations))
     centres = points.rows.groupBy(cluster).agg(centre.alias("centre"))
     profiles = (
-        points.rows.join(materialize(centres), cluster)
+        lookup_join(points.rows, centres, cluster)
         .groupBy(F.col(cluster).cast("string").alias("label"), "centre")
         .agg(
             F.sum("point_count").alias("size"),
@@ -143,7 +144,8 @@ def sweep_kmeans(
     spark = points.rows.sparkSession
     tasks = partitions_for(spark, points.distinct_count, 50_000, 2_000_000)
     # A fixed layout makes the seeded choice of starting centres repeatable.
-    laid_out = points.rows.repartition(tasks, *points.deviations).sortWithinPartitions(*points.deviations)
+    axes = list(points.deviations)
+    laid_out = points.rows.repartition(tasks, *axes).sortWithinPartitions(*axes)
     vectors = laid_out.select(
         array_to_vector(scaled_features(points.deviations)).alias("features"), "point_count"
     ).persist()

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.operators.ranking import with_position
+from tallyloom.operators.ranking import numbered
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, estimated_bytes
+from tallyloom.workspace import estimated_bytes
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,10 @@ class FrequencyIndex:
     def fit(cls, rows: DataFrame, column: str) -> FrequencyIndex:
         """Number the non-null values of ``column``."""
         values = rows.select(F.col(column).alias("_value")).where("_value IS NOT NULL")
-        counts = Stored(count_by(values, ["_value"]))
         order = [F.desc("count"), F.col("_value").cast("string")]
-        ranked = with_position(counts.rows, order, "position")
+        ranked, size = numbered(count_by(values, ["_value"]), order, "position")
         index = (F.col("position") - 1).cast("int")
-        return cls(column, ranked.select("_value", index.alias("_index")), counts.count)
+        return cls(column, ranked.select("_value", index.alias("_index")), size)
 
     def apply(self, rows: DataFrame, name: str, strict: bool = False) -> DataFrame:
         """Add each row's index as ``name``.
@@ -54,9 +53,8 @@ class FrequencyIndex:
     def one_hot(self, index: Column) -> Column:
         """An index as a list of zeros with a single 1. The last value is coded as all zeros."""
         width = max(self.size - 1, 0)
-        zero = F.lit(0.0)
-        padded = F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, width))
-        return F.slice(padded, 1, width)
+        before, after = F.array_repeat(F.lit(0.0), index), F.array_repeat(F.lit(0.0), width)
+        return F.slice(F.concat(before, F.array(F.lit(1.0)), after), 1, width)
 
 
 def fill_missing(rows: DataFrame, columns: Sequence[str], value: int | float = 0) -> DataFrame:
@@ -71,7 +69,7 @@ def sample_deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, floa
 
 
 def scaled_features(deviations: Mapping[str, float]) -> Column:
-    """The columns as one list, each divided by its deviation without centring, or 0 if that is 0."""
+    """The columns as one list, each divided by its deviation, or 0 if that is 0."""
     return F.array(
         *(F.col(name) / spread if spread else F.lit(0.0) for name, spread in deviations.items())
     )

@@ -9,17 +9,24 @@ side by side. There is no limit on the length of paths or the number of phases.
 
 from __future__ import annotations
 
-import pandas as pd
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.kernels.small_graphs import strong_roots
+from tallyloom.operators.graph.codes import VertexCodes
 from tallyloom.operators.graph.links import Links, pass_minimum, with_self_loops
-from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends, degrees_of
+from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import hot_keys, lookup_join, with_group_figures
-from tallyloom.workspace import Stored, materialize, partitions_for
+from tallyloom.workspace import Stored, concurrently, materialize, partitions_for
+
+# The hops that run in one plan. Without direction, even a short search merges most vertices.
+DIRECTED_HOPS = 6
+UNDIRECTED_HOPS = 3
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -28,12 +35,16 @@ def strong_components(graph: Graph) -> DataFrame:
     A component is a largest set of vertices that all reach one another. Its id is the smallest
     id in it, and a vertex on no cycle is a component alone.
     """
-    return _components(graph, directed=True)
+    graph = graph.without_loose_edges()
+    codes, pivot = concurrently(
+        graph.edges.sparkSession, lambda: VertexCodes.of(graph.vertices), lambda: _pivot(graph)
+    )
+    return _components(graph, codes if pivot is None else codes.with_lowest(pivot), directed=True)
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each vertex's ``component_id`` and ``component_size``, following edges either way."""
-    return _components(graph, directed=False)
+    return _components(graph.without_loose_edges(), VertexCodes.of(graph.vertices), directed=False)
 
 
 def component_edge_counts(graph: Graph, components: DataFrame) -> DataFrame:
@@ -52,51 +63,30 @@ def component_edge_counts(graph: Graph, components: DataFrame) -> DataFrame:
     )
 
 
-def _components(graph: Graph, directed: bool) -> DataFrame:
-    pairs = graph.edges.where(F.col("src") != F.col("dst")).select(*ENDS)
-    codes = _vertex_codes(graph.vertices, pairs, directed)
-    coded = at_both_ends(pairs, codes, graph.hubs).select("src_code", "dst_code", F.lit(0))
-    roots = _roots(_distinct_edges(coded), directed)
+def _pivot(graph: Graph) -> Any:
+    """The vertex best connected both ways. With the lowest code it gathers a giant component."""
+    ends = graph.edges.select(F.posexplode(F.array(*ENDS)).alias("end", "id"))
+    smaller_degree = F.least(F.sum("end"), F.sum(1 - F.col("end"))).alias("degree")
+    best = ends.groupBy("id").agg(smaller_degree).orderBy(F.desc("degree"), "id").first()
+    return best["id"] if best else None
 
-    placed = Stored(codes.join(roots.withColumnRenamed("id", "code"), "code").select("id", "root"))
-    named = with_group_figures(placed.rows, ["root"], smallest=F.min("id"), size=F.count("*"))
-    return (
-        graph.vertices.select("id")
-        .join(named, "id", "left")
-        .select(
-            "id",
-            F.coalesce("smallest", "id").alias("component_id"),
-            F.coalesce("size", F.lit(1)).alias("component_size"),
-        )
-    )
 
-
-def _vertex_codes(vertices: DataFrame, pairs: DataFrame, directed: bool) -> DataFrame:
-    """A unique number for each vertex that may share a component with another.
-
-    Codes follow a hash of the id, so that no order of ids along a path can slow their spread.
-    The best-connected vertex gets the lowest, which gathers a giant component in one phase.
-    """
-    smaller_degree = F.least("in_degree", "out_degree")
-    linked = degrees_of(pairs).join(vertices, "id", "left_semi")
-    shuffled = (linked.where(smaller_degree > 0) if directed else linked).sortWithinPartitions(
-        F.xxhash64("id")
-    )
-    codes = Stored(
-        shuffled.withColumn("code", F.monotonically_increasing_id()),
-        pivot=F.max_by("code", smaller_degree),
-    )
-    code = F.when(F.col("code") == F.lit(codes.figures["pivot"]), -1).otherwise(F.col("code"))
-    return codes.rows.select("id", code.alias("code"))
+def _components(graph: Graph, codes: VertexCodes, directed: bool) -> DataFrame:
+    roots = _roots(_distinct_edges(graph.edges.select(*map(codes.code, ENDS), F.lit(0))), directed)
+    coded = graph.vertices.select("id", codes.code("id").alias("code"))
+    placed = coded.join(roots.toDF("code", "root"), "code", "left")
+    members = materialize(placed.select("id", F.coalesce("root", "code").alias("root")))
+    figures = {"component_id": F.min("id"), "component_size": F.count("*")}
+    return with_group_figures(members, ["root"], **figures).drop("root")
 
 
 def _distinct_edges(edges: DataFrame) -> Stored:
-    return Stored(edges.toDF("src", "dst", "piece").distinct())
+    return Stored(edges.toDF(*ENDS, "piece").where("src != dst").distinct())
 
 
 def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     """For each ``id`` at the end of an edge, the ``root`` code that stands for its component."""
-    labels, settled = _labels(edges.rows, directed, steps)
+    labels, settled = _directed_labels(edges, steps) if directed else _undirected_labels(edges)
     merged = F.when(F.col("ancestor") == F.col("descendant"), F.col("ancestor"))
     labels = labels.withColumn("root", F.coalesce(merged, "id"))
 
@@ -104,7 +94,7 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     if settled:
         ends = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
         ends = ends.withColumn("piece", F.xxhash64("src_ancestor", "src_descendant"))
-    rest = _distinct_edges(ends.where("src_root != dst_root").select("src_root", "dst_root", "piece"))
+    rest = _distinct_edges(ends.select("src_root", "dst_root", "piece"))
     edges.discard()
 
     if not rest.count:
@@ -113,61 +103,72 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
         later = _finish_pieces(rest, directed)
     else:
         # Acyclic parts go only once the codes settle, so each phase may search twice as far.
-        later = _roots(rest, directed, 2 * steps if directed else 1)
-    chained = lookup_join(labels, materialize(later.toDF("root", "final")), "root", "left")
+        later = materialize(_roots(rest, directed, 2 * steps))
+    chained = lookup_join(labels, later.toDF("root", "final"), "root", "left")
     return chained.select("id", F.coalesce("final", "root").alias("root"))
 
 
-def _labels(edges: DataFrame, directed: bool, steps: int) -> tuple[DataFrame, bool]:
+def _undirected_labels(edges: Stored) -> tuple[DataFrame, bool]:
+    """Like ``_directed_labels``, where a vertex's ancestors are its descendants too."""
+
+    def both_ways(rows: DataFrame) -> DataFrame:
+        return with_self_loops(rows).union(rows.select("dst", "src"))
+
+    with Links(edges, both_ways) as links:
+        state = pass_minimum(links, _own_codes(links), UNDIRECTED_HOPS)
+    labels = state.rows.selectExpr("id", "value AS ancestor", "value AS descendant")
+    return labels, not state.figures["fresh"]
+
+
+def _directed_labels(edges: Stored, steps: int) -> tuple[DataFrame, bool]:
     """Each vertex's lowest known ``ancestor`` and ``descendant``, and whether they are final."""
-    src, dst = F.col("src"), F.col("dst")
-    if not directed:
-        lowest, settled = _lowest_ancestors(edges.select(src, dst).union(edges.select(dst, src)), steps)
-        return lowest.selectExpr("id", "value AS ancestor", "value AS descendant"), settled
 
     # Even numbers form the graph and odd ones its mirror image, so one search goes both ways.
-    forwards, backwards = edges.select(2 * src, 2 * dst), edges.select(2 * dst + 1, 2 * src + 1)
-    lowest, settled = _lowest_ancestors(forwards.union(backwards).toDF(*ENDS), steps)
+    def with_mirror_image(rows: DataFrame) -> DataFrame:
+        src, dst = 2 * F.col("src"), 2 * F.col("dst")
+        copies = F.arrays_zip(F.array(src, dst + 1), F.array(dst, src + 1))
+        return with_self_loops(rows).select(F.inline(copies).alias(*ENDS))
+
+    with Links(edges, with_mirror_image) as links:
+        state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS)
+        for _ in range(steps - 1):
+            if not state.figures["fresh"]:
+                break
+            previous, state = state, pass_minimum(links, _jump(state.rows), DIRECTED_HOPS)
+            previous.discard()
+
     mirrored, code = F.col("id").bitwiseAND(1) == 1, F.shiftright("value", 1)
-    labels = lowest.groupBy(F.shiftright("id", 1).alias("id")).agg(
+    labels = state.rows.groupBy(F.shiftright("id", 1).alias("id")).agg(
         F.min(F.when(~mirrored, code)).alias("ancestor"),
         F.min(F.when(mirrored, code)).alias("descendant"),
     )
-    return materialize(labels), settled
+    return materialize(labels), not state.figures["fresh"]
 
 
-def _lowest_ancestors(edges: DataFrame, steps: int) -> tuple[DataFrame, bool]:
-    with Links(with_self_loops(edges)) as looped:
-        start = looped.rows.where("src = dst").selectExpr("src AS id", "src AS value", "true AS fresh")
-        state = pass_minimum(looped, start, edge_cost=0)
-        for _ in range(steps - 1):
-            if not state.figures["fresh"]:
-                break
-            previous, state = state, pass_minimum(looped, _jump(state), edge_cost=0)
-            previous.discard()
-    return state.rows, not state.figures["fresh"]
+def _own_codes(links: Links) -> DataFrame:
+    return links.rows.where("src = dst").selectExpr("src AS id", "dst AS value", "true AS fresh")
 
 
-def _jump(state: Stored) -> DataFrame:
+def _jump(state: DataFrame) -> DataFrame:
     """Adopt the ancestor's own ancestor, which crosses long paths in few steps."""
-    older = state.rows.select(F.col("id").alias("value"), F.col("value").alias("older"))
-    return lookup_join(state.rows, older, "value", hot=hot_keys(state.rows, "value")).selectExpr(
-        "id", "older AS value", "fresh OR older < value AS fresh"
-    )
+    older = state.select(F.col("id").alias("value"), F.col("value").alias("older"))
+    jumped = lookup_join(state, older, "value")
+    return jumped.selectExpr("id", "older AS value", "fresh OR older < value AS fresh")
 
 
 def _pieces_are_small(edges: Stored) -> bool:
-    if edges.count <= limits.PIECE_EDGES.of(edges.rows):
-        return True
-    return count_by(edges.rows, ["piece"]).where(F.col("count") > limits.PIECE_EDGES.of(edges.rows)).isEmpty()
+    most = limits.PIECE_EDGES.of(edges.rows)
+    too_large = count_by(edges.rows, ["piece"]).where(F.col("count") > most)
+    return edges.count <= most or too_large.isEmpty()
 
 
 def _finish_pieces(edges: Stored, directed: bool) -> DataFrame:
-    def finish(bucket: pd.DataFrame) -> pd.DataFrame:
-        pairs = list(zip(bucket["src"].tolist(), bucket["dst"].tolist(), strict=True))
+    def finish(bucket: pa.Table) -> pa.Table:
+        pairs = list(zip(bucket["src"].to_pylist(), bucket["dst"].to_pylist(), strict=True))
         roots = strong_roots(pairs if directed else pairs + [pair[::-1] for pair in pairs])
-        return pd.DataFrame({"id": list(roots), "root": list(roots.values())})
+        return pa.table({"id": list(roots), "root": list(roots.values())})
 
-    buckets = partitions_for(edges.rows.sparkSession, edges.count, 20_000, limits.PIECE_EDGES.of(edges.rows))
+    most = limits.PIECE_EDGES.of(edges.rows)
+    buckets = partitions_for(edges.rows.sparkSession, edges.count, 20_000, most)
     bucketed = edges.rows.withColumn("piece", F.pmod("piece", F.lit(buckets)))
-    return bucketed.groupBy("piece").applyInPandas(finish, "id bigint, root bigint")
+    return bucketed.groupBy("piece").applyInArrow(finish, "id bigint, root bigint")

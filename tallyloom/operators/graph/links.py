@@ -2,52 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.operators import skew
-from tallyloom.workspace import Stored, shuffle_partitions
+from tallyloom.workspace import Stored, partitions_for, session_with
 
-# Steps that run in one plan before its result is written down.
-HOPS_PER_STEP = 4
+FEWEST_EDGES_PER_TASK = 15_000
+LOOP_SETTINGS = {
+    # Sizes and hubs are known beforehand, so there is nothing to re-plan after each step.
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.constraintPropagation.enabled": False,
+    # Equal steps then share one generated class, which is compiled only once.
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
 class Links:
-    """Edges prepared for being joined to the state of their sources again and again.
+    """Stored edges, as ``arrange`` lists them, ready to meet their sources' state again and again.
 
-    A large edge table is partitioned, sorted and cached once, with the edges of hubs dealt into
-    slices, so that later steps shuffle only vertex state and pre-aggregated messages. Cached
-    blocks lost with an executor are rebuilt from the stored table.
+    They are partitioned by source and cached once, with the edges of hubs dealt into slices. A
+    step then shuffles only pre-aggregated messages, which arrive where the next step needs them.
+    Cached blocks lost with an executor are rebuilt from the stored table.
     """
 
-    def __init__(self, edges: DataFrame):
-        self._stored = Stored(edges)
-        self.rows, self._keys, self._hubs = self._stored.rows, ["src"], {}
-        if self._stored.count <= limits.UNCACHED_EDGES.of(edges):
-            return
-        self._hubs = skew.hot_keys(self.rows, "src")
+    def __init__(self, edges: Stored, arrange: Callable[[DataFrame], DataFrame] | None = None):
+        self._caller = edges.rows.sparkSession
+        most = limits.EDGES_PER_TASK.of(edges.rows)
+        tasks = partitions_for(self._caller, edges.count, FEWEST_EDGES_PER_TASK, most)
+        settings = LOOP_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
+        rows = edges.read_by(session_with(self._caller, settings)).rows
+        rows = arrange(rows) if arrange else rows
+        self._hubs, self._keys = skew.hot_keys(rows, "src"), ["src"]
         if self._hubs:
-            slices = skew.deal_into_slices(self.rows, "src", self._hubs)
-            self.rows, self._keys = self.rows.withColumn(skew.SLICE, slices), ["src", skew.SLICE]
-        partitioned = self.rows.repartition(shuffle_partitions(edges.sparkSession), *self._keys)
-        self.rows = partitioned.sortWithinPartitions(*self._keys).persist()
-        # Spark relies on the layout of a cache only once it is filled.
-        self.rows.count()
+            rows = rows.withColumn(skew.SLICE, skew.deal_into_slices(rows, "src", self._hubs))
+            self._keys.append(skew.SLICE)
+        self.rows = rows.repartition(*self._keys).persist()
 
     def __enter__(self) -> Links:
         return self
 
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
-        self._stored.discard()
 
     def leaving(self, state: DataFrame) -> DataFrame:
         """The edges whose source has a row, by ``id``, in ``state``, with that row's columns."""
         state = state.withColumnRenamed("id", "src")
         if self._hubs:
             state = state.withColumn(skew.SLICE, skew.copy_to_slices("src", self._hubs))
-        return self.rows.join(state, self._keys)
+        return self.rows.join(state.hint("shuffle_hash"), self._keys)
+
+    def store(self, state: DataFrame, **figures: Column) -> Stored:
+        """Write down the state after some steps, which cuts its lineage."""
+        return Stored(state, **figures).read_by(self._caller)
 
 
 def with_self_loops(edges: DataFrame) -> DataFrame:
@@ -56,8 +66,8 @@ def with_self_loops(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").union(vertices.select("src", F.col("src").alias("dst")))
 
 
-def pass_minimum(links: Links, state: DataFrame, edge_cost: int) -> Stored:
-    """Let values travel ``HOPS_PER_STEP`` edges while each vertex keeps the lowest that it sees.
+def pass_minimum(links: Links, state: DataFrame, hops: int, edge_cost: int = 0) -> Stored:
+    """Let values travel ``hops`` edges while each vertex keeps the lowest that it sees.
 
     ``state`` has ``id``, ``value`` and ``fresh``. Only fresh values travel, so when the result's
     ``fresh`` figure is 0, nothing will change any more.
@@ -65,11 +75,8 @@ def pass_minimum(links: Links, state: DataFrame, edge_cost: int) -> Stored:
     stays, value = F.col("src") == F.col("dst"), F.col("value")
     kept, offered = F.min(F.when(stays, value)), F.min(F.when(~stays, value + edge_cost))
     lowest = F.least(kept, offered)
-    for _ in range(HOPS_PER_STEP):
-        state = (
-            links.leaving(state)
-            .where(stays | F.col("fresh"))
-            .groupBy(F.col("dst").alias("id"))
-            .agg(lowest.alias("value"), (~lowest.eqNullSafe(kept)).alias("fresh"))
-        )
-    return Stored(state, fresh=F.count_if("fresh"))
+    travels, receiver = stays | F.col("fresh"), F.col("dst").alias("id")
+    updated = lowest.alias("value"), (~lowest.eqNullSafe(kept)).alias("fresh")
+    for _ in range(hops):
+        state = links.leaving(state).where(travels).groupBy(receiver).agg(*updated)
+    return links.store(state, fresh=F.count_if("fresh"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ ENDS = ("src", "dst")
 
 
 def at_both_ends(edges: DataFrame, by_id: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The edges whose ends both have a row in ``by_id``, with its columns as ``src_*``, ``dst_*``."""
+    """The edges whose ends both have a row in ``by_id``, its columns as ``src_*`` and ``dst_*``."""
     extra = [name for name in by_id.columns if name != "id"]
     for end in ENDS:
         renamed = by_id.withColumnsRenamed({"id": end} | {name: f"{end}_{name}" for name in extra})
@@ -25,26 +26,24 @@ def at_both_ends(edges: DataFrame, by_id: DataFrame, hubs: HotKeys) -> DataFrame
     return edges
 
 
-def degrees_of(edges: DataFrame) -> DataFrame:
-    """``out_degree`` and ``in_degree`` of every ``id`` at either end of an edge."""
-    ends = edges.select(F.posexplode(F.array(*ENDS)).alias("end", "id"))
-    return ends.groupBy("id").agg(
-        F.count_if(F.col("end") == 0).alias("out_degree"),
-        F.count_if(F.col("end") == 1).alias("in_degree"),
-    )
-
-
+@dataclass
 class Graph:
     """Vertices with a unique ``id`` and directed edges from ``src`` to ``dst``.
 
-    Other columns are properties and are carried along. Parallel edges and self-loops count.
+    Other columns are properties and are carried along. Parallel edges and self-loops count. An
+    edge is loose if one of its ends is no vertex; a graph known to have none is ``closed``.
     """
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame, hubs: HotKeys | None = None):
-        for role, table, needed in (("vertices", vertices, ("id",)), ("edges", edges, ENDS)):
-            if missing := [name for name in needed if name not in table.columns]:
-                raise ValueError(f"{role} lack the columns {missing}; they have {table.columns}")
-        self.vertices, self.edges, self._hubs = vertices, edges, hubs
+    vertices: DataFrame
+    edges: DataFrame
+    closed: bool = False
+    known_hubs: HotKeys | None = None
+
+    def __post_init__(self) -> None:
+        for role, needed in (("vertices", ("id",)), ("edges", ENDS)):
+            columns = getattr(self, role).columns
+            if missing := [name for name in needed if name not in columns]:
+                raise ValueError(f"{role} lack the columns {missing}; they have {columns}")
 
     @classmethod
     def from_edges(cls, edges: DataFrame, both_ends: bool = True) -> Graph:
@@ -54,31 +53,34 @@ class Graph:
         """
         edges = edges.dropna(subset=list(ENDS))
         ids = F.explode(F.array(*ENDS)) if both_ends else F.col("src")
-        return cls(edges.select(ids.alias("id")).distinct(), edges)
+        return cls(edges.select(ids.alias("id")).distinct(), edges, closed=both_ends)
 
     @property
     def hubs(self) -> HotKeys:
         """The vertices with so many edges that joins must spread them out."""
-        if self._hubs is None:
-            self._hubs = hot_keys(self.edges, *ENDS)
-        return self._hubs
+        if self.known_hubs is None:
+            self.known_hubs = hot_keys(self.edges, *ENDS)
+        return self.known_hubs
 
     def without_loose_edges(self) -> Graph:
-        """The graph without edges that have a null end or one that is no vertex."""
+        """The graph with only the edges between two of its vertices."""
+        if self.closed:
+            return self
         known = at_both_ends(self.edges, self.vertices.select("id"), self.hubs)
-        return Graph(self.vertices, known, self.hubs)
+        return replace(self, edges=known, closed=True)
 
     def materialized(self, *properties: str) -> Graph:
         """The graph with its edges and the named edge properties written down for repeated use."""
-        return Graph(self.vertices, materialize(self.edges.select(*ENDS, *properties)), self._hubs)
+        return replace(self, edges=materialize(self.edges.select(*ENDS, *properties)))
 
     def keep_edges(self, condition: Column | str) -> Graph:
         """The subgraph of the edges that meet a condition, with all vertices kept."""
-        return Graph(self.vertices, self.edges.where(condition), self._hubs)
+        return replace(self, edges=self.edges.where(condition))
 
     def keep_vertices(self, condition: Column | str) -> Graph:
         """The subgraph of the vertices that meet a condition and the edges among them."""
-        return Graph(self.vertices.where(condition), self.edges, self._hubs).without_loose_edges()
+        fewer = replace(self, vertices=self.vertices.where(condition), closed=False)
+        return fewer.without_loose_edges()
 
     def around(self, vertex: Any) -> Graph:
         """The subgraph of the edges that touch one vertex, with all vertices kept."""
@@ -94,12 +96,23 @@ class Graph:
         return count_by(self.edges, ENDS, "edge_count")
 
     def degrees(self) -> DataFrame:
-        """``out_degree`` and ``in_degree`` of the vertices that have any edge."""
-        return degrees_of(self.edges)
+        """``out_degree``, ``in_degree`` and ``successor_count`` of the vertices with any edge."""
+        ends = F.posexplode(F.array(*ENDS)).alias("end", "id")
+        leaves, edge_count = F.col("end") == 0, F.col("edge_count")
+        return (
+            self.pair_counts()
+            .select(ends, edge_count)
+            .groupBy("id")
+            .agg(
+                count_sum(F.when(leaves, edge_count)).alias("out_degree"),
+                count_sum(F.when(~leaves, edge_count)).alias("in_degree"),
+                F.count_if(leaves).alias("successor_count"),
+            )
+        )
 
     def in_degrees(self) -> DataFrame:
         """The ``in_degree`` of the vertices that have incoming edges."""
-        return count_by(self.edges.select(F.col("dst").alias("id")), ["id"], "in_degree")
+        return count_by(self.edges, [F.col("dst").alias("id")], "in_degree")
 
     def busiest(self, *ends: str) -> Any:
         """The vertex at the given ``ends`` of most edges, the smallest on ties, or None."""

@@ -48,7 +48,9 @@ def _id(vertex_name: str) -> str:
 def _step_matches(graph: Graph, step: Step) -> DataFrame:
     src, edge, dst = step
     edges = graph.edges.where("src = dst") if src == dst else graph.edges
-    columns = {_id(src): F.col("src"), _id(dst): F.col("dst")} | ({edge: F.struct("*")} if edge else {})
+    columns = {_id(src): F.col("src"), _id(dst): F.col("dst")}
+    if edge:
+        columns[edge] = F.struct("*")
     return edges.select(*(column.alias(name) for name, column in columns.items()))
 
 
@@ -58,8 +60,9 @@ def mutual_pairs(graph: Graph) -> DataFrame:
     Both directions meet in one aggregation on the unordered pair, which needs no self-join.
     """
     rises = F.col("src") < F.col("dst")
+    edges = graph.without_loose_edges().edges
     return (
-        graph.edges.where("src != dst")
+        edges.where("src != dst")
         .groupBy(F.least("src", "dst").alias("a_id"), F.greatest("src", "dst").alias("b_id"))
         .agg(F.count_if(rises).alias("a_to_b"), F.count_if(~rises).alias("b_to_a"))
         .where("a_to_b > 0 AND b_to_a > 0")

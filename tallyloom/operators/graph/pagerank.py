@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arithmetic import total
 from tallyloom.operators.graph.links import Links
 from tallyloom.operators.graph.model import Graph
-from tallyloom.workspace import Stored, materialize
+from tallyloom.workspace import Stored
 
 # Iterations that run in one plan before its result is written down.
 ITERATIONS_PER_STEP = 8
+# The columns that hold the iterates of one step, oldest first.
+ITERATES = [*(f"score_{done}" for done in range(ITERATIONS_PER_STEP)), "score"]
 
 
 def page_rank(graph: Graph, reset: float = 0.15, iterations: int = 5) -> DataFrame:
@@ -22,15 +26,14 @@ def page_rank(graph: Graph, reset: float = 0.15, iterations: int = 5) -> DataFra
     shares its score equally among its outgoing edges, and one without any passes nothing on.
     ``pagerank_scaled`` is the score scaled to average 1.
     """
-    with _weighted_links(graph) as links:
+    with Links(_weighted_edges(graph)) as links:
         state = _start(links)
-        for done in range(iterations):
-            if done and done % ITERATIONS_PER_STEP == 0:
-                state = materialize(state)
-            state = _iterate(links, state, reset)
-        scores = Stored(state.select("id", F.col("score").alias("pagerank")), mean=F.avg("pagerank"))
-    scaled = F.try_divide("pagerank", F.lit(scores.figures["mean"]).cast("double"))
-    return scores.rows.withColumn("pagerank_scaled", scaled)
+        for done in range(0, iterations, ITERATIONS_PER_STEP):
+            state = links.store(state).rows if done else state
+            state = _iterate(links, state, reset, min(ITERATIONS_PER_STEP, iterations - done))
+        scores = links.store(state.select("id", "score"), mean=F.avg("score"))
+    scaled = F.try_divide("score", F.lit(scores.figures["mean"]).cast("double"))
+    return scores.rows.select("id", "score", scaled).toDF("id", "pagerank", "pagerank_scaled")
 
 
 def settled_page_rank(graph: Graph, reset: float = 0.15, tolerance: float = 0.001) -> DataFrame:
@@ -38,89 +41,80 @@ def settled_page_rank(graph: Graph, reset: float = 0.15, tolerance: float = 0.00
 
     If one more update would move no score by more than ``tolerance * reset``, every score is
     within the tolerance, because the error spreads through the graph just as ``reset`` does.
-    To get there in about half the passes over the edges, each step ends with the mix of its
+    To get there in under half the passes over the edges, each step ends with the mix of its
     iterates that moves least (reduced rank extrapolation; Sidi, 2008).
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("reset must lie in (0, 1] and the tolerance must be positive")
-    iterates = [f"score_{done}" for done in range(ITERATIONS_PER_STEP)] + ["score"]
-    with _weighted_links(graph) as links:
+    with Links(_weighted_edges(graph)) as links:
         state, previous, largest_move = _start(links), None, np.inf
         while largest_move > tolerance * reset:
-            for iterate in iterates[:-1]:
-                state = _iterate(links, state.withColumn(iterate, F.col("score")), reset)
-            history = Stored(state)
+            history = links.store(_iterate(links, state, reset, ITERATIONS_PER_STEP, ITERATES))
             if previous:
                 previous.discard()
             previous = history
-            score, largest_move = _best_mix(history, [F.col(name) for name in iterates])
+            score, largest_move = _best_mix(history)
             state = history.rows.select("id", "out_degree", score.alias("score"))
     return state.select("id", F.col("score").alias("pagerank"))
 
 
-def _weighted_links(graph: Graph) -> Links:
-    """Parallel edges as one link with a ``weight``, and a loop per vertex with its edge count."""
-
-    def link(dst: str, weight: int) -> Column:
-        return F.struct(F.col(dst).alias("dst"), F.lit(weight).alias("weight"))
-
-    edges = graph.edges.select("src", F.inline(F.array(link("dst", 1), link("src", 0))))
-    loops = graph.vertices.select("id", "id", F.lit(None))
-    return Links(
-        edges.union(loops)
+def _weighted_edges(graph: Graph) -> Stored:
+    """Parallel edges as one with a ``weight``, and per vertex a ``loop`` with its edge count."""
+    edges = graph.without_loose_edges().edges
+    mentions = edges.select("src", F.posexplode(F.array("dst", "src")).alias("role", "dst"))
+    return Stored(
+        mentions.union(graph.vertices.select("id", F.lit(None), "id"))
         .groupBy("src", "dst")
-        .agg(
-            F.count_if(F.col("weight") == 1).alias("weight"),
-            F.count_if(F.col("weight") == 0).alias("outgoing"),
-        )
+        .agg(F.expr("count_if(role = 0) AS weight"), F.expr("count_if(role = 1) AS outgoing"))
+        .withColumn("loop", F.expr("src = dst"))
     )
 
 
 def _start(links: Links) -> DataFrame:
-    return links.rows.where(F.col("src") == F.col("dst")).select(
-        F.col("src").alias("id"), F.col("outgoing").alias("out_degree"), F.lit(1.0).alias("score")
-    )
+    return links.rows.where("loop").selectExpr("src AS id", "outgoing AS out_degree", "1D AS score")
 
 
-def _iterate(links: Links, state: DataFrame, reset: float) -> DataFrame:
-    """Update ``score``. The other columns of a vertex travel along its loop, saving a join."""
-    own = F.col("src") == F.col("dst")
-    arriving = F.sum(F.col("score") * F.col("weight") / F.greatest("out_degree", F.lit(1)))
-    carried = [name for name in state.columns if name not in ("id", "score")]
-    return (
-        links.leaving(state)
-        .groupBy(F.col("dst").alias("id"))
-        .agg(
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in carried),
-            (reset + (1 - reset) * arriving).alias("score"),
-        )
-    )
-
+def _iterate(
+    links: Links, state: DataFrame, reset: float, times: int, kept: Sequence[str] = ("score",)
+) -> DataFrame:
+    """Update ``score`` several times, keeping its latest values in the columns ``kept``.
 
-def _best_mix(history: Stored, iterates: list[Column]) -> tuple[Column, float]:
+    What a vertex has to remember travels along its loop, which saves a second join.
+    """
+    arriving = F.expr("sum(score * weight / greatest(out_degree, 1))")
+    updated = [(reset + (1 - reset) * arriving).alias("score")]
+    for older, newer in [("out_degree", "out_degree"), *pairwise(kept)]:
+        updated.append(F.expr(f"max({newer}) FILTER (WHERE loop) AS {older}"))
+    receiver = F.col("dst").alias("id")
+    state = state.selectExpr("id", "out_degree", *(f"score AS {name}" for name in kept))
+    for _ in range(times):
+        state = links.leaving(state).groupBy(receiver).agg(*updated)
+    return state
+
+
+def _best_mix(history: Stored) -> tuple[Column, float]:
     """The best score that the iterates offer, and a bound on what an update still moves it by."""
-    if not history.count:
-        return iterates[-1], 0.0
-    moves = [after - before for before, after in zip(iterates, iterates[1:], strict=False)]
+    moves = [f"({after} - {before})" for before, after in pairwise(ITERATES)]
     rows, columns = np.triu_indices(len(moves))
-    products = [F.sum(moves[i] * moves[j]) for i, j in zip(rows, columns, strict=True)]
+    products = [f"sum({moves[i]} * {moves[j]})" for i, j in zip(rows, columns, strict=True)]
     gram = np.zeros((len(moves), len(moves)))
-    gram[rows, columns] = gram[columns, rows] = history.rows.agg(*products).first()
+    if history.count:
+        gram[rows, columns] = gram[columns, rows] = history.rows.selectExpr(*products).first()
     if not gram.diagonal().all():
-        return iterates[-1], 0.0
+        return F.col("score"), 0.0
     weights = np.linalg.solve(gram + 1e-12 * np.diag(gram.diagonal()), np.ones(len(moves)))
-    # As one array constant, the weights leave the generated code the same in every step.
-    mix = F.lit((weights / weights.sum()).tolist())
+    weights /= weights.sum()
 
-    def mixed(terms: list[Column]) -> Column:
-        return terms[-1] + total(mix[i] * (term - terms[-1]) for i, term in enumerate(terms[:-1]))
+    def mixed(terms: Sequence[str]) -> str:
+        weighted = zip(weights, terms, strict=True)
+        return terms[-1] + "".join(f" + {w:.17e} * ({term} - {terms[-1]})" for w, term in weighted)
 
-    def size(move: Column) -> Column:
-        noise = 1e-12 * F.abs(iterates[-1])
-        return F.struct(F.sum(F.abs(move)).alias("sum"), F.max(F.abs(move) - noise).alias("max"))
+    def size(move: str) -> str:
+        # A move below a trillionth of its score is within the noise of double precision.
+        return f"struct(sum(abs({move})) AS sum, max(abs({move}) - 1e-12 * score) AS max)"
 
-    plain, extrapolated = history.rows.agg(size(moves[-1]), size(mixed(moves))).first()
+    plain, extrapolated = history.rows.selectExpr(size(moves[-1]), size(mixed(moves))).first()
     # Plain updates always shrink the sum of all moves, so this choice guarantees convergence.
     if extrapolated["sum"] <= plain["sum"]:
-        return mixed(iterates[1:]), extrapolated["max"]
-    return iterates[-1], plain["max"]
+        return F.expr(mixed(ITERATES[1:])), extrapolated["max"]
+    return F.col("score"), plain["max"]

@@ -11,56 +11,52 @@ from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.kernels.small_graphs import further_distances
-from tallyloom.operators.graph.links import HOPS_PER_STEP, Links, pass_minimum, with_self_loops
+from tallyloom.operators.graph.links import Links, pass_minimum, with_self_loops
 from tallyloom.operators.graph.model import ENDS, Graph
 from tallyloom.operators.relational import stack
-from tallyloom.operators.skew import hot_keys, lookup_join, salted_join
+from tallyloom.operators.skew import lookup_join, salted_join
 from tallyloom.workspace import Stored
 
+# The hops that run in one plan before its result is written down.
+HOPS_PER_STEP = 8
+
 
 def hop_distances(graph: Graph, start: Any) -> DataFrame:
     """Each vertex's fewest ``hops`` from ``start`` along directed edges, null if there is no path.
 
     After every few levels the edges into reached vertices are dropped, so the long tail of a
-    search reads ever less, and a remainder that has become small is finished in one task.
+    search reads ever less, and a remainder that has become small is finished in a single step.
     """
-    edges = Stored(graph.edges.where("src != dst").select(*ENDS).distinct())
-    origin = graph.vertices.where(F.col("id") == F.lit(start))
-    frontier = origin.select("id", F.lit(0).alias("value"), F.lit(True).alias("fresh"))
-    reached = []
+    edges = Stored(graph.without_loose_edges().edges.where("src != dst").select(*ENDS).distinct())
+    is_start = F.col("id") == F.lit(start)
+    frontier = graph.vertices.where(is_start).selectExpr("id", "0 AS value", "true AS fresh")
+    reached: list[DataFrame] = []
     while True:
-        with Links(with_self_loops(edges.rows)) as looped:
-            state = pass_minimum(looped, frontier, edge_cost=1)
+        with Links(edges, with_self_loops) as links:
+            state = pass_minimum(links, frontier, HOPS_PER_STEP, edge_cost=1)
         depth = len(reached) * HOPS_PER_STEP
         reached.append(state.rows.where(F.col("value") > depth).drop("fresh"))
         if not state.figures["fresh"]:
             break
-        frontier = state.rows.where("fresh")
-        closed = state.rows.select(F.col("id").alias("dst"))
-        rest = Stored(lookup_join(edges.rows, closed, "dst", "left_anti", hot_keys(edges.rows, "dst")))
-        edges.discard()
-        edges = rest
+        frontier, closed = state.rows.where("fresh"), state.rows.selectExpr("id AS dst")
+        searched, edges = edges, Stored(lookup_join(edges.rows, closed, "dst", "left_anti"))
+        searched.discard()
         if edges.count <= limits.PIECE_EDGES.of(edges.rows):
-            reached.append(_finish_search(edges.rows, frontier))
+            reached.append(_finish_search(edges.rows, frontier, depth + HOPS_PER_STEP))
             break
 
-    hops = F.when(F.col("id") == F.lit(start), 0).otherwise(F.col("value"))
     distances = graph.vertices.select("id").join(stack(reached), "id", "left")
-    return distances.select("id", hops.alias("hops"))
+    return distances.select("id", F.when(is_start, 0).otherwise(F.col("value")).alias("hops"))
 
 
-def _finish_search(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if parts := list(batches):
-            rest = pd.concat(parts)
-            entries = rest.dropna(subset="value")
-            further = further_distances(zip(rest["src"], rest["dst"], strict=True), entries["src"])
-            if further:
-                depths = pd.Series(list(further.values())) + int(entries["value"].iloc[0])
-                yield pd.DataFrame({"id": list(further), "value": depths})
+def _finish_search(edges: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    def finish(rest: pd.DataFrame) -> pd.DataFrame:
+        entries = rest.dropna(subset="fresh")["src"]
+        further = further_distances(zip(rest["src"], rest["dst"], strict=True), entries)
+        return pd.DataFrame([(vertex, depth + hops) for vertex, hops in further.items()])
 
-    marked = edges.join(frontier.select(F.col("id").alias("src"), "value"), "src", "left")
-    return marked.repartition(1).mapInPandas(finish, frontier.drop("fresh").schema)
+    marked = edges.join(frontier.selectExpr("id AS src", "fresh"), "src", "left")
+    return marked.groupBy().applyInPandas(finish, frontier.drop("fresh").schema)
 
 
 def shortest_paths(graph: Graph, start: Any, max_hops: int) -> DataFrame:
@@ -69,7 +65,6 @@ def shortest_paths(graph: Graph, start: Any, max_hops: int) -> DataFrame:
     Rows have ``from_id``, ``to_id``, ``hops`` and ``path``, the list of whole edges. Parallel
     edges give separate paths.
     """
-    graph = graph.materialized(*(name for name in graph.edges.columns if name not in ENDS))
     by_length: list[DataFrame] = []
     for level in _levels(graph, F.col("id") == F.lit(start), max_hops):
         steps = _as_paths(level)
@@ -86,7 +81,6 @@ def nearest_paths(
     Columns are those of ``shortest_paths``. The search itself moves only vertices, and paths are
     put together backwards from the targets found, so dead ends are never spelled out.
     """
-    graph = graph.materialized(*(name for name in graph.edges.columns if name not in ENDS))
     goals = graph.vertices.where(targets)
     no_edges = F.array().cast(_as_paths(graph.edges).schema["path"].dataType)
     paths = goals.where(sources).select(
@@ -109,6 +103,7 @@ def _levels(graph: Graph, sources: Column | str, max_hops: int) -> Iterator[Data
     """The edges that lead from each distance from the sources to the next."""
     if max_hops < 1:
         raise ValueError("a search needs at least one hop")
+    graph = graph.without_loose_edges()
     frontier = visited = graph.vertices.where(sources).select("id")
     for _ in range(max_hops):
         leaving = lookup_join(graph.edges, frontier.toDF("src"), "src", "left_semi", graph.hubs)
@@ -123,11 +118,12 @@ def _levels(graph: Graph, sources: Column | str, max_hops: int) -> Iterator[Data
 
 def _as_paths(edges: DataFrame) -> DataFrame:
     path = F.array(F.struct(*edges.columns))
-    return edges.select(F.col("src").alias("from_id"), F.col("dst").alias("to_id"), path.alias("path"))
+    return edges.select(*ENDS, path).toDF("from_id", "to_id", "path")
 
 
 def _concatenated(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    joined = salted_join(heads.toDF("from_id", "via", "head"), tails.toDF("via", "to_id", "tail"), "via")
+    heads, tails = heads.toDF("from_id", "via", "head"), tails.toDF("via", "to_id", "tail")
+    joined = salted_join(heads, tails, "via")
     return joined.select("from_id", "to_id", F.concat("head", "tail").alias("path"))
 
 

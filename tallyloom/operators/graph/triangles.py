@@ -22,11 +22,11 @@ def cycle_counts(graph: Graph) -> DataFrame:
 
     Parallel edges add no cycles, but the two directions around a triangle count separately.
     """
-    edges = _with_higher_neighbours(Stored(graph.keep_edges("src != dst").pair_counts()))
+    edges = _with_higher_neighbours(_linked_pairs(graph))
     cycles = edges.select(*ENDS, F.explode(F.array_intersect("dst_out", "src_in")).alias("top"))
-    members = cycles.select(F.explode(F.array(*cycles.columns)).alias("id"), F.lit(1).alias("cycles"))
-    everyone = graph.vertices.select("id", F.lit(0))
-    return members.union(everyone).groupBy("id").agg(F.sum("cycles").alias("cycle_count"))
+    members = cycles.select(F.explode(F.array(*cycles.columns)), F.lit(1))
+    everyone = graph.vertices.select("id", F.lit(0).alias("cycles"))
+    return everyone.union(members).groupBy("id").agg(F.sum("cycles").alias("cycle_count"))
 
 
 def detour_counts(graph: Graph) -> DataFrame:
@@ -34,7 +34,7 @@ def detour_counts(graph: Graph) -> DataFrame:
 
     That is the number of other vertices with an edge from ``src`` and an edge to ``dst``.
     """
-    pairs = Stored(graph.keep_edges("src != dst").pair_counts())
+    pairs = _linked_pairs(graph)
     src, dst, top, role = F.col("src"), F.col("dst"), F.col("top"), F.col("role")
     # The top vertex of a triangle is the middle, the end or the start of the detour.
     tops = F.array(
@@ -42,11 +42,12 @@ def detour_counts(graph: Graph) -> DataFrame:
         F.array_intersect("src_out", "dst_out"),
         F.array_intersect("src_in", "dst_in"),
     )
+    start, end = F.when(role == 2, top).otherwise(src), F.when(role == 1, top).otherwise(dst)
     bypassed = (
         _with_higher_neighbours(pairs)
         .select(*ENDS, F.posexplode(tops).alias("role", "tops"))
         .select(*ENDS, "role", F.explode("tops").alias("top"))
-        .select(F.when(role == 2, top).otherwise(src), F.when(role == 1, top).otherwise(dst), F.lit(0))
+        .select(start, end, F.lit(0))
     )
     return (
         pairs.rows.union(bypassed)
@@ -58,6 +59,10 @@ def detour_counts(graph: Graph) -> DataFrame:
     )
 
 
+def _linked_pairs(graph: Graph) -> Stored:
+    return Stored(graph.without_loose_edges().keep_edges("src != dst").pair_counts())
+
+
 def _with_higher_neighbours(pairs: Stored) -> DataFrame:
     """Distinct edges with each end's higher successors (``*_out``) and predecessors (``*_in``)."""
     edges, hubs = pairs.rows.select(*ENDS), hot_keys(pairs.rows, *ENDS)

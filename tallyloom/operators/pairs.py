@@ -55,7 +55,7 @@ def value_pages(pairs: DataFrame, page_size: int) -> DataFrame:
 
     No task holds more than a page of any key, so a key may have any number of values.
     """
-    runs = with_running_count(materialize(count_by(pairs, PAIR)), PAIR, "count", "stop")
+    runs = with_running_count(count_by(pairs, PAIR), PAIR, "count", "stop")
     runs = runs.withColumn("start", F.col("stop") - F.col("count"))
     runs = with_group_figures(runs, ["key"], base=F.min("start"))
     in_key = runs.withColumns({edge: F.col(edge) - F.col("base") for edge in ("start", "stop")})

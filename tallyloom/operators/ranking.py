@@ -33,27 +33,38 @@ def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> Data
     return rows.select(group, place.alias("place"), *others).where(F.col("place") <= count)
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which should leave no large ties."""
+def row_in_partition() -> Column:
+    """The number of a row within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+
+
+def numbered(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """All rows numbered from 1 in ``order``, which should leave no large ties, and their count."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
-    return _across_ranges(ranged.withColumns({"_range": F.spark_partition_id(), name: in_range}), name)
+    counted = ranged.withColumns({"_range": F.spark_partition_id(), name: row_in_partition() + 1})
+    stored = Stored(counted, last_range=F.max("_range"))
+    return _across_ranges(stored, name), stored.count
+
+
+def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Just the rows of ``numbered``."""
+    return numbered(rows, order, name)[0]
 
 
 def with_running_count(rows: DataFrame, order: Order, counts: str, name: str) -> DataFrame:
     """Add up the non-negative column ``counts`` in ``order``, each row's own value included."""
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return _across_ranges(ranged.withColumn(name, F.sum(counts).over(so_far)), name)
+    counted = ranged.withColumn(name, F.sum(counts).over(so_far))
+    return _across_ranges(Stored(counted, last_range=F.max("_range")), name)
 
 
-def _across_ranges(ranged: DataFrame, name: str) -> DataFrame:
+def _across_ranges(stored: Stored, name: str) -> DataFrame:
     """Turn a count that restarts in each sorted range into one that runs through all of them.
 
     Range bounds come from a sample, so the ranges are written down before anything relies on
     them. Only one total per range is fetched.
     """
-    stored = Stored(ranged, last_range=F.max("_range"))
     if not stored.figures["last_range"]:
         return stored.rows.drop("_range")
     totals = np.zeros(stored.figures["last_range"] + 2, dtype=np.int64)

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.arithmetic import count_sum, dot_product
+from tallyloom.functions.arithmetic import dot_product
 from tallyloom.operators.best_matches import best_matches
-from tallyloom.operators.ranking import with_position
+from tallyloom.operators.ranking import row_in_partition
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import hot_keys, lookup_join
 from tallyloom.workspace import Stored, materialize
 
 SIDES = ("user", "item")
 FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
-FEWEST_BLOCKS = 4
+# Few ratings are still cut into up to this many small blocks, to keep several cores busy.
+SMALL_BLOCKS = 8
+RATINGS_PER_SMALL_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ class FactorModel:
         return cls(vectors, example[0] if example else 1)
 
     def _side(self, side: str, id_name: str, factors_name: str = "factors") -> DataFrame:
-        return self.vectors.where(F.col("side") == side).select("id", "factors").toDF(id_name, factors_name)
+        own = self.vectors.where(F.col("side") == side)
+        return own.select("id", "factors").toDF(id_name, factors_name)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each ``user`` and ``item``. Unknown ones drop their row."""
@@ -55,16 +58,16 @@ class FactorModel:
         return scored.select(*pairs.columns, prediction.alias("prediction"))
 
     def top_items(self, count: int, excluded: DataFrame | None = None) -> DataFrame:
-        """Each ``user``'s best items by ``score`` with their ``place``, less ``excluded`` pairs."""
+        """Each ``user``'s best items by ``score`` and ``place``, less ``excluded`` pairs."""
         if excluded is not None:
             excluded = excluded.select(*SIDES).toDF("seeker", "target")
-        best = best_matches(self._side("user", "seeker"), self._side("item", "target"), count, excluded)
-        return best.toDF("user", "place", "item", "score")
+        users, items = self._side("user", "seeker"), self._side("item", "target")
+        return best_matches(users, items, count, excluded).toDF("user", "place", "item", "score")
 
     def top_users(self, count: int) -> DataFrame:
-        """Each ``item``'s best users by ``score`` with their ``place``."""
-        best = best_matches(self._side("item", "seeker"), self._side("user", "target"), count)
-        return best.toDF("item", "place", "user", "score")
+        """Each ``item``'s best users by ``score`` and ``place``."""
+        items, users = self._side("item", "seeker"), self._side("user", "target")
+        return best_matches(items, users, count).toDF("item", "place", "user", "score")
 
 
 @dataclass(frozen=True)
@@ -78,21 +81,20 @@ class Factorization:
 
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls."""
-        ratings = materialize(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
-        entities = Stored(
-            count_by(ratings.unpivot([], list(SIDES), "side", "id"), ["side", "id"], "rating_count"),
-            mentions=count_sum("rating_count"),
+        stored = Stored(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
+        if not stored.count:
+            return FactorModel(ratings.sparkSession.createDataFrame([], FACTORS), self.rank)
+
+        # The blocks follow from the data alone, so a seeded fit is the same on any cluster.
+        blocks = max(
+            min(SMALL_BLOCKS, math.ceil(stored.count / RATINGS_PER_SMALL_BLOCK)),
+            math.ceil(stored.count / limits.RATINGS_PER_BLOCK.of(ratings)),
         )
-        if not entities.count:
-            return FactorModel(entities.rows.withColumn("factors", F.lit(None).cast("array<float>")), self.rank)
-
-        # MLlib takes 32-bit ids. Numbering them in order keeps a seeded fit repeatable.
-        codes = with_position(entities.rows, ["side", "id"], "code")
-        coded, hot = ratings, hot_keys(ratings, *SIDES)
+        entities = _coded_entities(stored.rows, blocks)
+        coded, hot = stored.rows, hot_keys(stored.rows, *SIDES)
         for side in SIDES:
-            own = codes.where(F.col("side") == side).select("id", "code").toDF(side, f"{side}_code")
-            coded = lookup_join(coded, own, side, hot=hot)
-        blocks = max(FEWEST_BLOCKS, math.ceil(entities.figures["mentions"] / 2 / limits.RATINGS_PER_BLOCK.of(ratings)))
+            own = entities.where(F.col("side") == side).select("id", "code")
+            coded = lookup_join(coded, own.toDF(side, f"{side}_code"), side, hot=hot)
         model = ALS(
             userCol="user_code",
             itemCol="item_code",
@@ -105,7 +107,16 @@ class Factorization:
             checkpointInterval=5,
         ).fit(coded)
         learned = model.userFactors.union(model.itemFactors).toDF("code", "factors")
-        return FactorModel(materialize(codes.join(learned, "code").drop("code")), self.rank)
+        return FactorModel(materialize(entities.join(learned, "code").drop("code")), self.rank)
+
+
+def _coded_entities(ratings: DataFrame, blocks: int) -> DataFrame:
+    """Users and items with the 32-bit ``code`` that MLlib needs, the same in every run."""
+    mentions = ratings.unpivot([], list(SIDES), "side", "id")
+    entities = count_by(mentions, ["side", "id"], "rating_count")
+    laid_out = entities.repartition(blocks, "side", "id").sortWithinPartitions("side", "id")
+    code = row_in_partition() * blocks + F.spark_partition_id()
+    return materialize(laid_out.withColumn("code", code))
 
 
 def predict_item_means(training: DataFrame, pairs: DataFrame) -> DataFrame:

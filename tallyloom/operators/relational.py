@@ -90,7 +90,8 @@ def latest_versions(
     As an aggregate rather than a window, it sends one row per key from each input partition.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(
+    # Spark sorts for this aggregate, and a leading hash spares it comparing long, similar ids.
+    latest = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), F.count("*").alias("_count")
     )
     columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]

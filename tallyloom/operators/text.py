@@ -3,38 +3,51 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import is_meaningful, tokens, without_stop_words
+from tallyloom.functions.text import is_meaningful, without_stop_words
 from tallyloom.operators.classification import Classifier, fit_classifier
 
 HASH_SLOTS = 262_144
+TERMS = "array<struct<slot: int, term_count: int>>"
+FEWEST_TEXTS_PER_TASK = 5_000
 
 
 def with_words(rows: DataFrame, text: str) -> DataFrame:
-    """Add a text's lower-cased ``words`` and its ``meaningful_words``, which lack the stop words."""
-    split = rows.withColumn("words", tokens(F.col(text)))
+    """Add a text's ``words`` and its ``meaningful_words``, which lack the English stop words.
+
+    Words are the lower-cased pieces between single white-space characters, less empty ones at the
+    end. Unpack either list with an outer generator: for a plain one, Spark splits each text again
+    just to filter out empty lists.
+    """
+    filled = rows.withColumn("_text", F.coalesce(text, F.lit("")))
+    split = Tokenizer(inputCol="_text", outputCol="words").transform(filled).drop("_text")
     return split.withColumn("meaningful_words", without_stop_words(F.col("words")))
 
 
 def with_hashed_terms(rows: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
-    """Add ``terms``: each ``slot`` that the ``meaningful_words`` hash to, with its ``term_count``."""
+    """Add ``terms``: each ``slot`` that ``meaningful_words`` hash to, with its ``term_count``."""
     hasher = HashingTF(inputCol="meaningful_words", outputCol="terms", numFeatures=slots)
     sparse = F.unwrap_udt(F.col("terms"))
-    terms = F.arrays_zip(sparse["indices"], sparse["values"])
-    return hasher.transform(rows).withColumn("terms", terms.cast("array<struct<slot:int,term_count:int>>"))
+    terms = F.arrays_zip(sparse["indices"], sparse["values"]).cast(TERMS)
+    return hasher.transform(rows).withColumn("terms", terms)
+
+
+def term_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` and entry of its ``terms``."""
+    return rows.select(key, F.inline_outer("terms")).where(F.col("slot").isNotNull())
 
 
 def word_usage(rows: DataFrame, text: str, group: str) -> DataFrame:
     """Per ``group`` and meaningful ``word``, its ``occurrences`` and the ``text_count`` with it."""
     # In a sorted list a word's first occurrence is the one that differs from its predecessor,
     # so texts are counted without shuffling their ids.
-    in_order = rows.select(group, F.sort_array(tokens(F.col(text))).alias("words"))
-    previous = F.array_prepend("words", "").alias("previous")
+    in_order = with_words(rows, text).select(group, F.sort_array("words").alias("word"))
+    previous = F.array_prepend("word", "").alias("previous")
     return (
-        in_order.select(group, F.inline(F.arrays_zip(F.col("words").alias("word"), previous)))
+        in_order.select(group, F.inline_outer(F.arrays_zip("word", previous)))
         .where(is_meaningful(F.col("word")))
         .groupBy(group, "word")
         .agg(
@@ -51,9 +64,12 @@ def fit_text_classifier(training: DataFrame, label: str, max_iterations: int = 1
     model, with far fewer weights to send to the tasks and back in every iteration.
     """
     spelled_out = "flatten(transform(terms, t -> array_repeat(string(t.slot), t.term_count)))"
+    # A feature that never varies has no effect, but leaves something to fit if no text has a word.
+    slots = f"array_append({spelled_out}, 'constant')"
     preparation = [
-        SQLTransformer(statement=f"SELECT *, {spelled_out} AS _slots FROM __THIS__"),
-        CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=HASH_SLOTS),
+        SQLTransformer(statement=f"SELECT *, {slots} AS _slots FROM __THIS__"),
+        CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=HASH_SLOTS + 1),
     ]
     learner = LogisticRegression(family="multinomial", maxIter=max_iterations)
-    return fit_classifier(training, label, preparation, learner)
+    examples = training.select(label, "terms")
+    return fit_classifier(examples, label, preparation, learner, FEWEST_TEXTS_PER_TASK)

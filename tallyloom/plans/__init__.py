@@ -3,13 +3,3 @@
 Queries that stand for a whole job run that job into a scratch folder. Where SQL can state a
 query's result, ``sql/`` holds that statement under the query's name, in DuckDB's dialect.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def sql_statements() -> dict[str, str]:
-    """The SQL statement of each query that has one, by the query's name."""
-    files = sorted(resources.files(__name__).joinpath("sql").iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

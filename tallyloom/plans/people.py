@@ -91,7 +91,7 @@ def person_shortest_paths(
     spark: SparkSession, data_dir: str, *, person: str | None = None
 ) -> DataFrame:
     """All shortest paths of up to two edges from a person, by default the most outgoing one."""
-    graph = _graph(spark, data_dir)
+    graph = _graph(spark, data_dir).materialized("relation")
     start = graph.busiest("src") if person is None else person
     return _two_hop_columns(graphs.shortest_paths(graph, start, max_hops=2))
 
@@ -100,5 +100,5 @@ def generation_bridge_paths(
     spark: SparkSession, data_dir: str, *, sources: str = "age < 25", targets: str = "age >= 65"
 ) -> DataFrame:
     """The shortest chains, of up to two edges, from any young person to any old one."""
-    paths = graphs.nearest_paths(_graph(spark, data_dir), sources, targets, max_hops=2)
-    return _two_hop_columns(paths)
+    graph = _graph(spark, data_dir).materialized("relation")
+    return _two_hop_columns(graphs.nearest_paths(graph, sources, targets, max_hops=2))

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import reviews
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.relational import with_summary
-from tallyloom.operators.text import with_hashed_terms, with_words, word_usage
+from tallyloom.operators.text import term_rows, with_hashed_terms, with_words, word_usage
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import RATED_REVIEWS
 from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import scratch_path, spread
+
+
+def _spread_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, RATED_REVIEWS), "review_id")
 
 
 def _split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_words(reviews.written_reviews(load(spark, data_dir, RATED_REVIEWS)), "review_text")
+    return with_words(reviews.written_reviews(_spread_reviews(spark, data_dir)), "review_text")
 
 
 def review_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +36,13 @@ def review_meaningful_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_hashed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's meaningful words as counts per hashed slot, which needs no vocabulary."""
-    return with_hashed_terms(_split_reviews(spark, data_dir)).select("review_id", F.inline("terms"))
+    return term_rows(with_hashed_terms(_split_reviews(spark, data_dir)), "review_id")
 
 
 def top_words_per_rating(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
     """The most used meaningful words for each number of stars."""
-    usage = word_usage(review_cleaning(spark, data_dir), "review_text", "label")
+    labelled = reviews.labelled_reviews(_spread_reviews(spark, data_dir))
+    usage = word_usage(labelled, "review_text", "label")
     best = top_per_group(usage, "label", [F.desc("occurrences"), "word"], count)
     return best.withColumnRenamed("text_count", "review_count")
 

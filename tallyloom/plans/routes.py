@@ -30,9 +30,8 @@ def stream_lane_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport with its degrees and its number of different destinations."""
-    return _graph(spark, data_dir).degrees().toDF(
-        "airport", "out_degree", "in_degree", "destination_count"
-    )
+    degrees = _graph(spark, data_dir).degrees()
+    return degrees.withColumnsRenamed({"id": "airport", "successor_count": "destination_count"})
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import is_meaningful, space_separated, tokens
+from tallyloom.functions.text import is_meaningful, space_separated
 from tallyloom.operators.relational import count_by
+from tallyloom.operators.text import with_words
 from tallyloom.streaming.runner import Pace, run_stream
 from tallyloom.streaming.tables import StreamTable
 
@@ -33,7 +34,7 @@ def windowed_word_counts(lines: DataFrame, time: str, length: str, slide: str) -
 
 def meaningful_words_per_minute(lines: DataFrame, time: str) -> DataFrame:
     """The ``word_count`` of each lower-cased word, stop words aside, per ``minute_start``."""
-    words = lines.select(time, F.explode(tokens(F.col("line_text"))).alias("word"))
+    words = with_words(lines, "line_text").select(time, F.explode_outer("words").alias("word"))
     minute_start = F.window(time, "1 minute")["start"].alias("minute_start")
     return count_by(words.where(is_meaningful(F.col("word"))), [minute_start, "word"], "word_count")
 

@@ -7,11 +7,12 @@ written table has a measured size, so Spark broadcasts it only when it really is
 from __future__ import annotations
 
 import atexit
+import copy
 import math
 import shutil
 import tempfile
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from uuid import uuid4
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from tallyloom.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FEWEST_BYTES_PER_TASK = 256 * 2**10
+# About the least that a task reads of a Parquet file, which can be split only between row groups.
+SPLIT_BYTES = 8 * 2**20
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -83,6 +87,12 @@ class Stored:
         self.figures: dict[str, Any] = seen.get
         self.count: int = self.figures["count"]
 
+    def read_by(self, spark: SparkSession) -> Stored:
+        """The same table as another session of this application sees it."""
+        seen = copy.copy(self)
+        seen.rows = spark.read.schema(self.rows.schema).parquet(self._folder.path)
+        return seen
+
     def discard(self) -> None:
         """Free the space of a table that nothing will read again."""
         self._folder.remove()
@@ -93,6 +103,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's as they are."""
+    changed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        changed.conf.set(name, value)
+    return changed
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,6 +122,16 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows:
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores, by ``keys``, before costly work on each of its rows.
+
+    A large input is read by enough tasks as it is, and isn't shuffled.
+    """
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(cores, size // FEWEST_BYTES_PER_TASK)
+    return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * SPLIT_BYTES else scan
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's short stages fill the gaps of another's."""
     with ThreadPoolExecutor(len(steps)) as pool:
