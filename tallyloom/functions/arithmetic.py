@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -10,14 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A list of any length and nesting as one literal, where ``lit`` would make one per entry."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of several expressions within a row."""
     return reduce(operator.add, terms)
 
 
+def widened(number: Column) -> Column:
+    """A whole number in a type in which its product with another is exact."""
+    return number.cast("decimal(20, 0)")
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division that, unlike ``floor(a / b)``, is exact for all 64 bits."""
-    return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
 def dot_product(left: Column, right: Column, length: int) -> Column:

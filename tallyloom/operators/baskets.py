@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom import limits
+from tallyloom.functions.arithmetic import widened
 from tallyloom.kernels.bitmaps import ItemsetFinder, RuleMatcher
 from tallyloom.operators.relational import count_by, stack
 from tallyloom.operators.skew import salted_join
@@ -54,10 +55,9 @@ class FrequentItemsets:
         )
         singles = sets.where(F.size("itemset") == 1).select(F.get("itemset", 0), "freq")
         freq, given = F.col("freq"), F.col("antecedent_freq")
-        wide = "decimal(20, 0)"
         return (
             splits.join(sets.toDF("antecedent", "antecedent_freq"), "antecedent")
-            .where(freq.cast(wide) * least.denominator >= given.cast(wide) * least.numerator)
+            .where(widened(freq) * least.denominator >= widened(given) * least.numerator)
             .join(singles.toDF("consequent", "consequent_freq"), "consequent")
             .select(
                 "antecedent",
@@ -101,7 +101,7 @@ def _candidates(level: Sequence[Stored]) -> Iterator[tuple]:
     isn't among them are spared from being counted.
     """
     in_order = chain.from_iterable(
-        sorted(tuple(row["itemset"]) for row in part.rows.collect()) for part in level if part.count
+        sorted(tuple(row["itemset"]) for row in part.rows.collect()) for part in level
     )
     known = dict.fromkeys(in_order) if len(level) == 1 else None
     for stem, siblings in groupby(known or in_order, key=lambda itemset: itemset[:-1]):

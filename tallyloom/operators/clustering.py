@@ -6,19 +6,19 @@ every iteration reads without changing any result.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.arithmetic import total
+from tallyloom.functions.arithmetic import constant, total
 from tallyloom.operators.features import sample_deviations, scaled_features
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import lookup_join
@@ -94,7 +94,7 @@ def silhouettes(points: Points, cluster: str) -> DataFrame:
     measured = start = points.rows.withColumns({"a": unknown, "b": unknown})
     remaining = (row.asDict() for row in profiles.toLocalIterator())
     while chunk := list(islice(remaining, limits.CLUSTERS_PER_PASS.of(profiles))):
-        known = F.from_json(F.lit(json.dumps(chunk)), f"array<{profiles.schema.simpleString()}>")
+        known = constant(chunk, f"array<{profiles.schema.simpleString()}>")
         own = F.transform(known, lambda profile: F.when(is_own(profile), to_rest(profile)))
         other = F.transform(known, lambda profile: F.when(~is_own(profile), to_all(profile)))
         measured = (measured if measured is start else materialize(measured)).withColumns(
@@ -150,9 +150,14 @@ def sweep_kmeans(
         array_to_vector(scaled_features(points.deviations)).alias("features"), "point_count"
     ).persist()
 
+    def find_centres(k: int) -> list[np.ndarray]:
+        if points.distinct_count <= k:
+            return [row["features"].toArray() for row in vectors.take(k)]
+        learner = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="point_count")
+        return learner.fit(vectors).clusterCenters()
+
     def segment(k: int) -> Segmentation:
-        model = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="point_count").fit(vectors)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        centres = sorted(centre.tolist() for centre in find_centres(k))
         assigned = points.labelled("cluster", _nearest(points.deviations, centres))
         used, sizes, scores = zip(*sorted(silhouettes(assigned, "cluster").collect()), strict=True)
         mean = None

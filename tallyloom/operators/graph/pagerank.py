@@ -53,7 +53,7 @@ def settled_page_rank(graph: Graph, reset: float = 0.15, tolerance: float = 0.00
             if previous:
                 previous.discard()
             previous = history
-            score, largest_move = _best_mix(history)
+            score, largest_move = _best_mix(history.rows)
             state = history.rows.select("id", "out_degree", score.alias("score"))
     return state.select("id", F.col("score").alias("pagerank"))
 
@@ -92,14 +92,13 @@ def _iterate(
     return state
 
 
-def _best_mix(history: Stored) -> tuple[Column, float]:
+def _best_mix(history: DataFrame) -> tuple[Column, float]:
     """The best score that the iterates offer, and a bound on what an update still moves it by."""
     moves = [f"({after} - {before})" for before, after in pairwise(ITERATES)]
     rows, columns = np.triu_indices(len(moves))
     products = [f"sum({moves[i]} * {moves[j]})" for i, j in zip(rows, columns, strict=True)]
     gram = np.zeros((len(moves), len(moves)))
-    if history.count:
-        gram[rows, columns] = gram[columns, rows] = history.rows.selectExpr(*products).first()
+    gram[rows, columns] = gram[columns, rows] = history.selectExpr(*products).fillna(0).first()
     if not gram.diagonal().all():
         return F.col("score"), 0.0
     weights = np.linalg.solve(gram + 1e-12 * np.diag(gram.diagonal()), np.ones(len(moves)))
@@ -113,7 +112,7 @@ def _best_mix(history: Stored) -> tuple[Column, float]:
         # A move below a trillionth of its score is within the noise of double precision.
         return f"struct(sum(abs({move})) AS sum, max(abs({move}) - 1e-12 * score) AS max)"
 
-    plain, extrapolated = history.rows.selectExpr(size(moves[-1]), size(mixed(moves))).first()
+    plain, extrapolated = history.selectExpr(size(moves[-1]), size(mixed(moves))).first()
     # Plain updates always shrink the sum of all moves, so this choice guarantees convergence.
     if extrapolated["sum"] <= plain["sum"]:
         return F.expr(mixed(ITERATES[1:])), extrapolated["max"]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.arithmetic import count_sum, quotient
+from tallyloom.functions.arithmetic import count_sum, quotient, widened
 from tallyloom.operators.ranking import with_running_count
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import salted_join, with_group_figures
@@ -71,12 +72,19 @@ def _spelled_out(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
     return runs.groupBy(*groups).agg(F.flatten(repeats).alias("values"))
 
 
-def _cut_runs(runs: DataFrame, size: int) -> DataFrame:
+def _cut_runs(runs: DataFrame, size: Fraction | int) -> DataFrame:
     """Cut runs from ``start`` up to ``stop`` wherever they cross a multiple of ``size``."""
+
+    def part_of(position: Column) -> Column:
+        return quotient(widened(position) * size.denominator, size.numerator)
+
+    def start_of(part: Column) -> Column:
+        return quotient(widened(part) * size.numerator + (size.denominator - 1), size.denominator)
+
     start, stop, part = F.col("start"), F.col("stop"), F.col("part")
-    parts = F.sequence(quotient(start, size), quotient(stop - 1, size))
+    parts = F.sequence(part_of(start), part_of(stop - 1))
     return runs.withColumn("part", F.explode(parts)).withColumns(
-        {"start": F.greatest(start, part * size), "stop": F.least(stop, (part + 1) * size)}
+        {"start": F.greatest(start, start_of(part)), "stop": F.least(stop, start_of(part + 1))}
     )
 
 
@@ -98,7 +106,7 @@ def sort_pairs(pairs: DataFrame, *, descending: bool = False, ranges: int = 5) -
     runs = with_running_count(counts.rows, order, "count", "stop")
     runs = runs.withColumn("start", F.col("stop") - F.col("count"))
     return (
-        _cut_runs(runs, math.ceil(size / tasks))
+        _cut_runs(runs, max(1, Fraction(size, tasks)))
         .repartitionById(tasks, F.col("part").cast("int"))
         .sortWithinPartitions("start")
         .select(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import Stored
+from tallyloom.functions.arithmetic import constant
+from tallyloom.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -42,8 +43,7 @@ def numbered(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """All rows numbered from 1 in ``order``, which should leave no large ties, and their count."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     counted = ranged.withColumns({"_range": F.spark_partition_id(), name: row_in_partition() + 1})
-    stored = Stored(counted, last_range=F.max("_range"))
-    return _across_ranges(stored, name), stored.count
+    return _across_ranges(counted, name)
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -56,19 +56,18 @@ def with_running_count(rows: DataFrame, order: Order, counts: str, name: str) ->
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     counted = ranged.withColumn(name, F.sum(counts).over(so_far))
-    return _across_ranges(Stored(counted, last_range=F.max("_range")), name)
+    return _across_ranges(counted, name)[0]
 
 
-def _across_ranges(stored: Stored, name: str) -> DataFrame:
+def _across_ranges(ranged: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Turn a count that restarts in each sorted range into one that runs through all of them.
 
     Range bounds come from a sample, so the ranges are written down before anything relies on
-    them. Only one total per range is fetched.
+    them. Only one total per range is fetched, and their sum is returned too.
     """
-    if not stored.figures["last_range"]:
-        return stored.rows.drop("_range")
-    totals = np.zeros(stored.figures["last_range"] + 2, dtype=np.int64)
-    for range_no, size in stored.rows.groupBy("_range").agg(F.max(name)).collect():
-        totals[range_no + 1] = size
-    earlier = F.from_json(F.lit(str(totals.cumsum().tolist())), "array<bigint>")
-    return stored.rows.withColumn(name, F.col(name) + earlier[F.col("_range")]).drop("_range")
+    stored = materialize(ranged)
+    totals = dict(stored.groupBy("_range").agg(F.max(name)).collect())
+    in_order = (totals.get(range_no, 0) for range_no in range(max(totals, default=0) + 1))
+    earlier = list(accumulate(in_order, initial=0))
+    shift = constant(earlier, "array<bigint>")[F.col("_range")]
+    return stored.withColumn(name, F.col(name) + shift).drop("_range"), earlier[-1]

@@ -14,11 +14,12 @@ import tempfile
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.filesystem import OwnFolder
@@ -76,16 +77,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Stored:
-    """A materialized table with its row count and other aggregates taken while it was written."""
+    """A materialized table that can be discarded. Its ``count`` and ``figures`` share one pass."""
 
     def __init__(self, rows: DataFrame, **figures: Column):
-        spark, seen = rows.sparkSession, Observation()
-        measures = [figure.alias(name) for name, figure in figures.items()]
-        observed = rows.observe(seen, F.count("*").alias("count"), *measures)
-        self._folder = OwnFolder(spark, scratch_path(spark, "table"))
-        self.rows = _write_and_read(observed, self._folder.path)
-        self.figures: dict[str, Any] = seen.get
-        self.count: int = self.figures["count"]
+        self._folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "table"))
+        self._figures = [figure.alias(name) for name, figure in figures.items()]
+        self.rows = _write_and_read(rows, self._folder.path)
+
+    @cached_property
+    def figures(self) -> dict[str, Any]:
+        """The values of the aggregates that were named when the table was stored."""
+        # An Observation would save this pass, but in Spark 4.1 it leaves the session
+        # unserializable, which breaks MLlib's binary classifiers.
+        return self.rows.agg(F.expr("count(*) AS count"), *self._figures).first().asDict()
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.figures["count"]
 
     def read_by(self, spark: SparkSession) -> Stored:
         """The same table as another session of this application sees it."""
