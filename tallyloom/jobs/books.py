@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.metrics import regression_scores
-from tallyloom.operators.recommend import FactorModel, Factorization
+from tallyloom.operators.recommend import SIDES, Factorization, FactorModel
 from tallyloom.operators.relational import holdout_split
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import BOOK_RATINGS
@@ -14,6 +14,7 @@ from tallyloom.sources.sinks import Outputs, publish
 # What the recommender's two sides are called in the table of book ratings.
 BOOK_NAMES = {"user": "user_id", "item": "book_id"}
 LIST_LENGTH = 5
+TRAINING_TENTHS = 8
 STANDARD_FIT = Factorization()
 
 
@@ -22,9 +23,11 @@ def as_ratings(book_ratings: DataFrame) -> DataFrame:
     return book_ratings.select(*BOOK_NAMES.values(), "rating").toDF(*BOOK_NAMES, "rating")
 
 
-def split_ratings(book_ratings: DataFrame, tenths: int = 8) -> tuple[DataFrame, DataFrame]:
+def split_ratings(
+    book_ratings: DataFrame, tenths: int = TRAINING_TENTHS
+) -> tuple[DataFrame, DataFrame]:
     """The complete training and test ratings. All ratings of one user and book stay together."""
-    return holdout_split(as_ratings(book_ratings).dropna(), "user", "item", tenths=tenths)
+    return holdout_split(as_ratings(book_ratings).dropna(), *SIDES, tenths=tenths)
 
 
 def train_book_model(
@@ -33,7 +36,7 @@ def train_book_model(
     output_dir: str,
     *,
     input_format: str | None = None,
-    training_tenths: int = 8,
+    training_tenths: int = TRAINING_TENTHS,
     factorization: Factorization = STANDARD_FIT,
 ) -> Outputs:
     """Learn and store a taste vector for every user and book.
@@ -52,7 +55,7 @@ def recommend_books(
     output_dir: str,
     *,
     input_format: str | None = None,
-    training_tenths: int = 8,
+    training_tenths: int = TRAINING_TENTHS,
     list_length: int = LIST_LENGTH,
     factorization: Factorization = STANDARD_FIT,
 ) -> Outputs:

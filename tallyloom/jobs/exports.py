@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import date_text, field
-from tallyloom.operators.csv_lines import data_lines, has_field, line_summary, parse_lines
+from tallyloom.operators import csv_lines
 from tallyloom.operators.relational import count_by, latest_versions
 from tallyloom.sources.readers import partition_count, read_line_texts, read_lines
 from tallyloom.sources.schemas import POST_EXPORT, POST_LINES
@@ -22,7 +22,7 @@ ORIGIN = ["file_name", "line_no"]
 
 def is_link_line() -> Column:
     """Whether a raw line is that of a link post."""
-    return has_field(POST_EXPORT.names.index("status_type"), "link")
+    return csv_lines.has_field(POST_EXPORT.names.index("status_type"), "link")
 
 
 def profile_lines(
@@ -33,17 +33,18 @@ def profile_lines(
     Delivers them as the one row of ``summary``, along with the number of ``input_partitions``.
     """
     lines = read_line_texts(spark, lines_path, input_format)
-    summary = line_summary(lines, link_lines=is_link_line())
+    summary = csv_lines.line_summary(lines, link_lines=is_link_line())
     partitions = F.lit(partition_count(lines))
     return publish(output_dir, summary=summary.withColumn("input_partitions", partitions))
 
 
-def _accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reject_reason").isNull()).select(*POST_EXPORT.names, *ORIGIN)
+def _accepted(checked: DataFrame) -> DataFrame:
+    sound = checked.where(F.col("reject_reason").isNull())
+    return csv_lines.with_typed_fields(sound, POST_EXPORT).select(*POST_EXPORT.names, *ORIGIN)
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    rejected = parsed.where(F.col("reject_reason").isNotNull())
+def _rejected(checked: DataFrame) -> DataFrame:
+    rejected = checked.where(F.col("reject_reason").isNotNull())
     return rejected.select(*ORIGIN, "reject_reason", "line_text")
 
 
@@ -54,8 +55,8 @@ def ingest_posts(
 
     Delivers ``posts`` and ``quarantine``. A rerun replaces both, so it leaves no duplicates.
     """
-    parsed = parse_lines(read_lines(spark, lines_path, input_format), POST_EXPORT)
-    return publish(output_dir, posts=_accepted(parsed), quarantine=_rejected(parsed))
+    checked = csv_lines.check_lines(read_lines(spark, lines_path, input_format), POST_EXPORT)
+    return publish(output_dir, posts=_accepted(checked), quarantine=_rejected(checked))
 
 
 def count_posts_per_date(
@@ -76,7 +77,7 @@ def count_posts_per_date(
         posts = export_rows(spark, source, pace)
     else:
         published = field(F.col("line_text"), POST_EXPORT.names.index("status_published"))
-        lines = data_lines(export_lines(spark, source, source_format, pace))
+        lines = csv_lines.data_lines(export_lines(spark, source, source_format, pace))
         posts = lines.select(F.nullif(published, F.lit("")).alias("status_published"))
     post_date = date_text(F.col("status_published")).alias("post_date")
     counts = count_by(posts, [post_date], "post_count")
@@ -84,8 +85,9 @@ def count_posts_per_date(
 
 
 def _identified(lines: DataFrame) -> DataFrame:
-    reason = F.coalesce("reject_reason", F.when(F.col("status_id").isNull(), "missing_id"))
-    return parse_lines(lines, POST_EXPORT).withColumn("reject_reason", reason)
+    lacks_id = F.col("line_text").startswith(",")
+    reason = F.coalesce("reject_reason", F.when(lacks_id, "missing_id"))
+    return csv_lines.check_lines(lines, POST_EXPORT).withColumn("reject_reason", reason)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -110,11 +112,11 @@ def upsert_posts(
     quarantine = StreamTable(spark, f"{output_dir}/quarantine", _rejected(no_lines).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = _identified(numbered(batch))
+        checked = _identified(numbered(batch))
         concurrently(
             batch.sparkSession,
-            lambda: posts.add(_newest(_accepted(parsed)), batch_id),
-            lambda: quarantine.add(_rejected(parsed), batch_id),
+            lambda: posts.add(_newest(_accepted(checked)), batch_id),
+            lambda: quarantine.add(_rejected(checked), batch_id),
         )
 
     run_stream(export_lines(spark, source, source_format, pace), output_dir, on_batch, pace)

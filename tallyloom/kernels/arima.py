@@ -1,4 +1,4 @@
-"""Fit and continue one stretch of a series with a seasonal ARIMA(p,1,q)(P,1,Q) model.
+"""Fit seasonal ARIMA(p,1,q)(P,1,Q) models to a batch of stretches of series, and continue them.
 
 Coefficients minimise the conditional sum of squares (Box and Jenkins, 1970). Orders are searched
 stepwise by AIC (Hyndman and Khandakar, 2008).
@@ -6,8 +6,11 @@ stepwise by AIC (Hyndman and Khandakar, 2008).
 
 from __future__ import annotations
 
-import math
 import warnings
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +20,16 @@ Orders = tuple[int, int, int, int]
 
 # Autoregressive polynomials are 1 - a*B - ..., moving-average ones 1 + m*B + ...
 SIGNS = np.array([-1.0, 1.0, -1.0, 1.0])
-FIRST_CANDIDATES = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1))
+NO_TERMS = (0, 0, 0, 0)
+FIRST_CANDIDATES = ((1, 0, 1, 0), (0, 1, 0, 1))
 ORDER_STEPS = ((0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1), (1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0))
+MAX_FIT_STEPS = 50
+TRANSFORM_POINTS_IN_MEMORY = 2**16
 
 
 class Model(NamedTuple):
+    """A fitted model with the ``variance`` of its errors and twice its negative log-likelihood."""
+
     orders: Orders
     coefficients: np.ndarray
     variance: float
@@ -32,119 +40,170 @@ class Model(NamedTuple):
         return self.deviance + 2 * (len(self.coefficients) + 1)
 
 
-class Stretch:
-    """Consecutive values of a series, ready to be filtered by lag polynomials.
+@dataclass
+class Search:
+    """How far the order search of one stretch has come."""
+
+    best: Model
+    tried: set[Orders] = field(default_factory=lambda: {NO_TERMS})
+    failures: int = 0
+
+    def next_candidates(self, highest: Orders, max_fits: int) -> list[Orders]:
+        """Take the orders next to the best ones that haven't been tried."""
+        near = [np.add(self.best.orders, np.multiply(ORDER_STEPS, sign)) for sign in (-1, 1)]
+        offered = np.concatenate(near) if len(self.tried) > 1 else np.array(FIRST_CANDIDATES)
+        allowed = map(tuple, offered[((offered >= 0) & (offered <= highest)).all(axis=1)].tolist())
+        fresh = [orders for orders in allowed if orders not in self.tried]
+        del fresh[max(0, max_fits - len(self.tried)) :]
+        self.tried.update(fresh)
+        return fresh
+
+
+class Stretches:
+    """Stretches of consecutive values, ready to be filtered by lag polynomials side by side.
 
     Filtering is a product of Fourier transforms. They are taken on a circle slightly inside the
     unit circle, which damps the wrap-around of the discrete transform to nothing.
     """
 
-    def __init__(self, values: np.ndarray, season: int, max_order: int):
-        self.season, self.max_order = season, max_order
-        changes = np.diff(values)
-        self.differences = changes[season:] - changes[:-season]
-        self.count = len(self.differences)
-        size = 1 << (3 * self.count - 1).bit_length()
-        radius = 1e-12 ** (1 / size)
-        self._damping = radius ** np.arange(self.count)
-        self._transform = np.fft.rfft(self.differences * self._damping, size)
+    def __init__(self, stretches: Sequence[np.ndarray], season: int, max_order: int):
+        self._season, self._max_order = season, max_order
+        self._counts = np.array([len(values) - season - 1 for values in stretches])
+        size = _transform_size(int(self._counts.max()))
+        times, radius = np.arange(size // 3), 1e-12 ** (1 / size)
+        differences = np.zeros((len(stretches), len(times)))
+        for row, changes in enumerate(map(np.diff, stretches)):
+            differences[row, : self._counts[row]] = changes[season:] - changes[:-season]
+        self._transforms = np.fft.rfft(differences * radius**times, size)
+        self._undamping = (times < self._counts[:, None]) / radius**times
         circle = radius * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
         lags = np.outer([1, 1, season, season], np.arange(1, max_order + 1))
         self._terms = SIGNS[:, None, None] * circle ** lags[:, :, None]
 
-    def shocks(self, orders: Orders, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The one-step errors of a model and their derivatives by each coefficient."""
-        part, power = np.nonzero(np.arange(self.max_order) < np.array(orders)[:, None])
-        terms = self._terms[part, power]
-        polynomials = 1 + ((part == np.arange(4)[:, None]) * coefficients) @ terms
-        ar, ma, seasonal_ar, seasonal_ma = polynomials
-        errors = self._transform * ar * seasonal_ar / (ma * seasonal_ma)
-        slopes = terms * (-SIGNS[:, None] * errors / polynomials)[part]
-        in_time = np.fft.irfft(np.vstack([errors, slopes]))[:, : self.count] / self._damping
-        return in_time[0], in_time[1:]
-
-    def fit(self, orders: Orders, start: Model | None = None) -> Model:
-        """Damped Gauss-Newton steps that keep the model stationary and invertible."""
-        coefficients = _carried_over(start, orders)
-        errors, slopes = self.shocks(orders, coefficients)
-        squares, damping = errors @ errors, 1e-3
-        for _ in range(50 if sum(orders) and squares else 0):
-            curvature = slopes @ slopes.T + damping * squares * np.eye(sum(orders))
-            gradient = slopes @ errors
-            step = np.linalg.solve(curvature, gradient)
-            if step @ gradient < 1e-5 * squares:
+    def _in_use(self, orders: Orders) -> np.ndarray:
+        return np.arange(self._max_order) < np.array(orders)[:, None]
+
+    def shocks(self, rows: Sequence[int], orders: Orders, coefficients: np.ndarray) -> np.ndarray:
+        """For each row, its model's one-step errors and their derivatives by each coefficient."""
+        errors = self._transforms[rows]
+        filters = [np.ones_like(errors)]
+        for sign, terms, part in zip(SIGNS, self._terms, _parts(orders, coefficients), strict=True):
+            if order := part.shape[1]:
+                polynomial = 1 + part @ terms[:order]
+                inverse = np.reciprocal(polynomial)
+                errors *= inverse if sign > 0 else polynomial
+                filters += [-sign * term * inverse for term in terms[:order]]
+        filtered = np.array(filters)
+        filtered *= errors
+        in_time = np.fft.irfft(filtered)[:, :, : self._undamping.shape[1]]
+        return (in_time * self._undamping[rows]).swapaxes(0, 1)
+
+    def assess(self, rows: Sequence[int], orders: Orders, coefficients: np.ndarray) -> list[Model]:
+        """How well each row's given coefficients suit it."""
+        counts = self._counts[rows]
+        variances = (self.shocks(rows, orders, coefficients)[:, 0] ** 2).sum(axis=1) / counts
+        deviances = counts * (np.log(2 * np.pi * np.maximum(variances, 1e-12)) + 1)
+        return [Model(orders, *fit) for fit in zip(coefficients, variances, deviances, strict=True)]
+
+    def fit(self, rows: Sequence[int], orders: Orders, starts: Sequence[Model] = ()) -> list[Model]:
+        """Damped Gauss-Newton steps that keep each row's model stationary and invertible."""
+        rows, carried = np.array(rows), np.zeros((len(rows), 4, self._max_order))
+        for padded, start in zip(carried, starts, strict=False):
+            padded[self._in_use(start.orders)] = start.coefficients
+        coefficients = carried[:, self._in_use(orders)]
+        coefficients[~_are_stable(orders, coefficients)] = 0.0
+
+        def cross_products(which: np.ndarray, at: np.ndarray) -> np.ndarray:
+            shocks = self.shocks(which, orders, at)
+            return shocks @ shocks.mT
+
+        products, damping = cross_products(rows, coefficients), np.full(len(rows), 1e-3)
+        moving = np.flatnonzero(products[:, 0, 0])
+        for _ in range(MAX_FIT_STEPS):
+            squares, gradients = products[moving, 0, 0], products[moving, 1:, :1]
+            ridges = np.multiply.outer(damping[moving] * squares, np.eye(sum(orders)))
+            steps = np.linalg.solve(products[moving, 1:, 1:] + ridges, gradients)
+            promising = (steps * gradients).sum(axis=(1, 2)) >= 1e-5 * squares
+            if not promising.any():
                 break
-            trial = coefficients - step
-            damping *= 8
-            if _is_stable(orders, trial):
-                trial_errors, trial_slopes = self.shocks(orders, trial)
-                if (trial_squares := trial_errors @ trial_errors) < squares:
-                    coefficients, errors, slopes = trial, trial_errors, trial_slopes
-                    squares, damping = trial_squares, damping / 24
-        return self._model(orders, coefficients, squares)
-
-    def assess(self, orders: Orders, coefficients: np.ndarray) -> Model:
-        """How well given coefficients suit this stretch."""
-        errors, _ = self.shocks(orders, coefficients)
-        return self._model(orders, coefficients, errors @ errors)
-
-    def _model(self, orders: Orders, coefficients: np.ndarray, squares: float) -> Model:
-        variance = float(squares / self.count)
-        deviance = self.count * (math.log(2 * math.pi * max(variance, 1e-12)) + 1)
-        return Model(orders, coefficients, variance, deviance)
-
-    def search(self, max_fits: int) -> tuple[Model, int, int]:
-        """The best model found, the number of candidates tried, and how many of them failed."""
-        ordinary = min(self.max_order, self.count // 6)
-        seasonal = min(self.max_order, max(1, self.count // (2 * self.season)))
-        limits = (ordinary, ordinary, seasonal, seasonal)
-        best, failures = self.fit(FIRST_CANDIDATES[0]), 0
-        tried, candidates = {best.orders}, FIRST_CANDIDATES
-        while fresh := [
-            orders
-            for orders in candidates
-            if orders not in tried and all(0 <= a <= b for a, b in zip(orders, limits, strict=True))
-        ][: max_fits - len(tried)]:
-            for orders in fresh:
-                tried.add(orders)
-                try:
-                    best = min(best, self.fit(orders, best), key=lambda model: model.aic)
-                except (np.linalg.LinAlgError, ArithmeticError) as error:
-                    warnings.warn(f"ARIMA orders {orders} failed to fit: {error}", stacklevel=2)
-                    failures += 1
-            candidates = [
-                tuple(order + sign * change for order, change in zip(best.orders, step, strict=True))
-                for step in ORDER_STEPS
-                for sign in (-1, 1)
-            ]
-        return best, len(tried), failures
-
-
-def split_coefficients(orders: Orders, coefficients: np.ndarray) -> list[list[float]]:
-    """The AR, MA, seasonal AR and seasonal MA coefficients as four lists."""
-    remaining = iter(coefficients.tolist())
-    return [[next(remaining) for _ in range(order)] for order in orders]
-
-
-def _carried_over(start: Model | None, orders: Orders) -> np.ndarray:
-    if start is not None:
-        parts = zip(split_coefficients(start.orders, start.coefficients), orders, strict=True)
-        kept = np.array([value for part, order in parts for value in (part + [0.0] * order)[:order]])
-        if _is_stable(orders, kept):
-            return kept
-    return np.zeros(sum(orders))
-
-
-def _is_stable(orders: Orders, coefficients: np.ndarray) -> bool:
-    """Whether all roots of the four polynomials lie outside the unit circle (Schur-Cohn test)."""
-    for sign, part in zip(SIGNS.tolist(), split_coefficients(orders, coefficients), strict=True):
-        rest = [sign * value for value in part]
-        while rest:
-            last = rest.pop()
-            if not abs(last) < 0.999:
-                return False
-            rest = [(a - last * b) / (1 - last**2) for a, b in zip(rest, rest[::-1], strict=True)]
-    return True
+            moving, trials = moving[promising], (coefficients[moving] - steps[:, :, 0])[promising]
+            stable = _are_stable(orders, trials)
+            outcomes = cross_products(rows[moving[stable]], trials[stable])
+            better = outcomes[:, 0, 0] < products[moving[stable], 0, 0]
+            improved = moving[stable][better]
+            coefficients[improved], products[improved] = trials[stable][better], outcomes[better]
+            damping[moving] *= 8
+            damping[improved] /= 24
+        return self.assess(rows, orders, coefficients)
+
+    def search(self, max_fits: int) -> list[Search]:
+        """Search all stretches in step, fitting together those that want to try the same orders."""
+        everything = np.arange(len(self._counts))
+        searches = [Search(model) for model in self.fit(everything, NO_TERMS)]
+        ordinary = np.minimum(self._counts // 6, self._max_order)
+        seasonal = np.clip(self._counts // (2 * self._season), 1, self._max_order)
+        highest = np.column_stack([ordinary, ordinary, seasonal, seasonal])
+        while True:
+            wanted = defaultdict(list)
+            for row, search in enumerate(searches):
+                for orders in search.next_candidates(highest[row], max_fits):
+                    wanted[orders].append(row)
+            if not wanted:
+                return searches
+            for orders, rows in sorted(wanted.items()):
+                self._try_orders(orders, rows, searches)
+
+    def _try_orders(self, orders: Orders, rows: list[int], searches: list[Search]) -> None:
+        try:
+            models = self.fit(rows, orders, [searches[row].best for row in rows])
+        except (np.linalg.LinAlgError, ArithmeticError) as error:
+            if len(rows) == 1:
+                warnings.warn(f"ARIMA orders {orders} failed to fit: {error}", stacklevel=2)
+                searches[rows[0]].failures += 1
+            else:
+                for row in rows:
+                    self._try_orders(orders, [row], searches)
+            return
+        for row, model in zip(rows, models, strict=True):
+            if model.aic < searches[row].best.aic:
+                searches[row].best = model
+
+
+def _transform_size(count: int) -> int:
+    return max(256, 1 << (3 * count - 1).bit_length())
+
+
+def _parts(orders: Orders, coefficients: np.ndarray) -> list[np.ndarray]:
+    return [coefficients[..., a:b] for a, b in pairwise(accumulate(orders, initial=0))]
+
+
+def _are_stable(orders: Orders, coefficients: np.ndarray) -> np.ndarray:
+    """For each row, whether all roots lie outside the unit circle (Schur-Cohn test)."""
+    stable = np.full(len(coefficients), True)
+    for sign, part in zip(SIGNS, _parts(orders, coefficients), strict=True):
+        rest = sign * part
+        for order in reversed(range(part.shape[1])):
+            stable &= np.abs(rest[:, order]) < 0.999
+            if order:
+                rest, last = rest[:, :order], (rest[:, order] * stable)[:, None]
+                rest = (rest - last * rest[:, ::-1]) / (1 - last**2)
+    return stable
+
+
+def search_orders(
+    stretches: Sequence[np.ndarray], season: int, max_order: int, max_fits: int
+) -> list[Search]:
+    """The finished search of each stretch. Stretches of similar length are searched together."""
+    by_size, found = defaultdict(list), {}
+    for row, values in enumerate(stretches):
+        by_size[_transform_size(len(values) - season - 1)].append(row)
+    for size, rows in by_size.items():
+        at_once = max(1, TRANSFORM_POINTS_IN_MEMORY // size)
+        for first in range(0, len(rows), at_once):
+            batch = rows[first : first + at_once]
+            together = Stretches([stretches[row] for row in batch], season, max_order)
+            found.update(zip(batch, together.search(max_fits), strict=True))
+    return [found[row] for row in range(len(stretches))]
 
 
 def _recursion(
@@ -160,19 +219,18 @@ def _recursion(
         spaced[::lag] = [1.0, *terms]
         return spaced
 
-    ar, ma, seasonal_ar, seasonal_ma = map(np.array, split_coefficients(orders, coefficients))
+    def latest(past: np.ndarray, count: int) -> np.ndarray:
+        return np.concatenate([past[::-1], np.zeros(count)])[:count]
+
+    ar, ma, seasonal_ar, seasonal_ma = _parts(orders, coefficients)
     differencing = np.convolve(polynomial(-np.ones(1), 1), polynomial(-np.ones(1), season))
     stationary = np.convolve(polynomial(-ar, 1), polynomial(-seasonal_ar, season))
     on_values = -np.convolve(differencing, stationary)[1:]
     on_errors = np.convolve(polynomial(ma, 1), polynomial(seasonal_ma, season))[1:]
-    errors, _ = Stretch(values, season, max(orders)).shocks(orders, coefficients)
-
-    state = np.concatenate(
-        [
-            np.pad(past[::-1], (0, len(weights)))[: len(weights)]
-            for past, weights in ((values, on_values), (errors, on_errors))
-        ]
-    )
+    shocks = Stretches([values], season, max(orders)).shocks([0], orders, coefficients[None])
+    errors = shocks[0, 0, : len(values) - season - 1]
+
+    state = np.concatenate([latest(values, len(on_values)), latest(errors, len(on_errors))])
     step = np.eye(len(state), k=-1)
     step[len(on_values) : len(on_values) + 1] = 0.0
     step[0] = np.concatenate([on_values, on_errors])

@@ -53,7 +53,7 @@ class RuleMatcher:
             np.arange(len(consequents) + 1), consequents, antecedents.type
         )
         self._finder = ItemsetFinder(pa.concat_arrays([antecedents, singletons]))
-        self._offers = pa.StructArray.from_arrays([consequents, confidences], ["item", "confidence"])
+        self._offers = pc.make_struct(consequents, confidences, field_names=["item", "confidence"])
         codes = consequents.dictionary_encode().indices.to_numpy()
         self._rivals = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum()[:-1])
 
@@ -63,14 +63,23 @@ class RuleMatcher:
         for first, found in self._finder.bitmaps(baskets):
             fired = found[: len(self._offers)] & ~found[len(self._offers) :]
             for rivals in self._rivals:
-                fired[rivals[1:]] &= ~np.bitwise_or.accumulate(fired[rivals[:-1]])
+                fired[rivals] = _first_bits(fired[rivals], 1)
+            if limit is not None:
+                fired = _first_bits(fired, limit)
             rule, word = np.nonzero(fired)
-            bits = np.flatnonzero(np.unpackbits(fired[rule, word].view(np.uint8), bitorder="little"))
+            (bits,) = np.unpackbits(fired[rule, word].view(np.uint8), bitorder="little").nonzero()
             rows.append(first + 64 * word[bits // 64] + bits % 64)
             rules.append(rule[bits // 64])
         row, rule = np.concatenate(rows), np.concatenate(rules)
         ends = np.bincount(row + 1, minlength=len(baskets) + 1).cumsum()
-        ranked = pa.ListArray.from_arrays(ends, rule[np.argsort(row, kind="stable")])
-        if limit is not None:
-            ranked = pc.list_slice(ranked, 0, limit)
-        return pa.ListArray.from_arrays(ranked.offsets, self._offers.take(ranked.values))
+        by_basket = rule[np.argsort(row, kind="stable")]
+        return pa.ListArray.from_arrays(ends, self._offers.take(by_basket))
+
+
+def _first_bits(bitmaps: np.ndarray, count: int) -> np.ndarray:
+    """The bitmaps with each basket kept only in the first ``count`` of them that have it."""
+    later = bitmaps.copy()
+    for _ in range(count):
+        later[1:] &= np.bitwise_or.accumulate(later[:-1])
+        later[:1] = 0
+    return bitmaps & ~later

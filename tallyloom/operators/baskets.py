@@ -158,13 +158,16 @@ class Suggester:
         if self._shared is None:
             return self._suggest_by_join(baskets, key, limit)
         shared = self._shared
-        item_type = self._rules.schema["consequent"].dataType
 
-        @F.arrow_udf(T.ArrayType(T.StructType().add("item", item_type).add("confidence", "double")))
-        def suggestions(basket: pa.Array) -> pa.Array:
-            return RuleMatcher(*shared.value).suggestions(basket, limit)
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = RuleMatcher(*shared.value)
+            for batch in batches:
+                found = matcher.suggestions(batch["basket"], limit)
+                yield pa.record_batch({key: batch[key], "suggestions": found})
 
-        return baskets.select(key, suggestions("basket").alias("suggestions"))
+        offer = self._rules.selectExpr("consequent AS item", "confidence").schema.toNullable()
+        schema = T.StructType([baskets.schema[key]]).add("suggestions", T.ArrayType(offer))
+        return baskets.select(key, "basket").mapInArrow(match, schema)
 
     def _suggest_by_join(self, baskets: DataFrame, key: str, limit: int | None) -> DataFrame:
         entry = F.explode(F.array_distinct("basket"))

@@ -8,6 +8,7 @@ two lengths, so afterwards a seeker visits only the shards that could still impr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.arithmetic import quotient
+from tallyloom.functions.arithmetic import constant, quotient
 from tallyloom.kernels.scoring import Shard
 from tallyloom.operators.ranking import top_per_group, with_position
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import materialize, partitions_for
+from tallyloom.workspace import materialize, shuffle_partitions
 
-SEEKERS_PER_VISIT = 20_000
+SEEKERS_PER_PARTY = 20_000
 MATCHES = "seeker bigint, place int, target bigint, score double"
 
 
@@ -39,13 +40,15 @@ def best_matches(
         barred = _exclusion_lists(excluded, targets.withColumn("shard", F.lit(0)))
         return _match_first_shard(seekers, head, barred, count)
 
-    ranked = with_position(targets.withColumn("length", _length()), [F.desc("length"), "target"], "rank")
+    measured = targets.withColumn("length", _length())
+    ranked = with_position(measured, [F.desc("length"), "target"], "rank")
     sharded = ranked.withColumn("shard", quotient(F.col("rank") - 1, shard_size).cast("int"))
     barred = _exclusion_lists(excluded, sharded)
-    head = sharded.where(F.col("shard") == 0).toArrow()
+    head = sharded.where("shard = 0").toArrow()
     first = materialize(_match_first_shard(seekers, head, barred, count))
-    further = _match_further_shards(seekers, sharded.where("shard > 0"), barred, first, count)
-    found = first.union(further).drop("place")
+    floors = first.where(F.col("place") == count).select("seeker", F.col("score").alias("floor"))
+    visits = _worthwhile_visits(seekers, floors, sharded)
+    found = first.union(_match_visited_shards(visits, sharded, barred, count)).drop("place")
     return top_per_group(found, "seeker", [F.desc("score"), "target"], count)
 
 
@@ -72,39 +75,49 @@ def _match_first_shard(
 ) -> DataFrame:
     if not len(head):
         return seekers.sparkSession.createDataFrame([], MATCHES)
-    shard = seekers.sparkSession.sparkContext.broadcast(head)
+    shared = seekers.sparkSession.sparkContext.broadcast(head)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searched = Shard(shard.value)
-        return (searched.best(batch, count) for batch in batches if len(batch))
+        shard = Shard(shared.value)
+        return (shard.best(batch, count) for batch in batches if len(batch))
 
-    visits = seekers.withColumns({"shard": F.lit(0), "floor": F.lit(float("-inf"))})
+    visits = seekers.withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)})
     return _with_exclusions(visits, barred).mapInArrow(match, MATCHES)
 
 
-def _match_further_shards(
-    seekers: DataFrame, sharded: DataFrame, barred: DataFrame | None, first: DataFrame, count: int
-) -> DataFrame:
-    longest = sharded.groupBy("shard").agg(F.max("length").alias("length")).collect()
-    lengths = F.from_json(F.lit(str([row["length"] for row in sorted(longest)])), "array<double>")
-    floors = first.where(F.col("place") == count).select("seeker", F.col("score").alias("floor"))
-    groups = partitions_for(seekers.sparkSession, seekers.count(), SEEKERS_PER_VISIT, SEEKERS_PER_VISIT)
-    visits = (
+def _worthwhile_visits(seekers: DataFrame, floors: DataFrame, sharded: DataFrame) -> DataFrame:
+    """Each seeker with each further ``shard`` whose longest vector could beat its ``floor``."""
+    longest = sorted(sharded.groupBy("shard").agg(F.max("length")).collect())
+    by_shard = constant([length for _, length in longest], "array<double>")
+    return (
         seekers.join(floors, "seeker", "left")
-        .withColumns({"floor": F.coalesce("floor", F.lit(float("-inf"))), "length": _length()})
-        .select("*", F.posexplode(lengths).alias("shard", "longest"))
-        .where(F.col("length") * F.col("longest") > F.col("floor"))
-        .withColumns({"shard": F.col("shard") + 1, "group": F.pmod(F.hash("seeker"), F.lit(groups))})
+        .withColumns({"floor": F.coalesce("floor", F.lit(-math.inf)), "length": _length()})
+        .select("*", F.posexplode(by_shard).alias("shard", "longest"))
+        .where("shard > 0 AND length * longest > floor")
+        .drop("length", "longest")
     )
-    # A shard is copied only for the groups of seekers that come to it.
-    copies = sharded.join(visits.select("shard", "group").distinct(), "shard")
 
-    def match(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([Shard(shard).best(visitors, count)])
 
-    return (
-        _with_exclusions(visits, barred)
-        .groupBy("shard", "group")
-        .cogroup(copies.select("shard", "group", "target", "factors").toDF("at", "by", "target", "factors").groupBy("at", "by"))
-        .applyInArrow(match, MATCHES)
+def _match_visited_shards(
+    visits: DataFrame, sharded: DataFrame, barred: DataFrame | None, count: int
+) -> DataFrame:
+    """Split the visitors of each shard into bounded parties, and give each a copy of the shard."""
+    visits = materialize(_with_exclusions(visits, barred))
+    parties = visits.groupBy("shard").agg(F.ceil(F.count("*") / SEEKERS_PER_PARTY).alias("parties"))
+    visitors = lookup_join(visits, parties, "shard").withColumn(
+        "party", F.pmod(F.xxhash64("seeker"), "parties")
+    )
+    copies = sharded.join(parties, "shard").selectExpr(
+        "shard AS copy_of", "explode(sequence(0, parties - 1)) AS copy_for", "target", "factors"
+    )
+
+    def match(party: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([Shard(shard).best(party, count)])
+
+    # Few bytes mean much work here, so the partitions must not be coalesced by size.
+    tasks = shuffle_partitions(visits.sparkSession)
+    left, right = (
+        side.repartition(tasks, *keys).groupBy(*keys)
+        for side, keys in ((visitors, ["shard", "party"]), (copies, ["copy_of", "copy_for"]))
     )
+    return left.cogroup(right).applyInArrow(match, MATCHES)

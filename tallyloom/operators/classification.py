@@ -11,6 +11,7 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StandardScaler, Ve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arithmetic import constant
 from tallyloom.operators.relational import count_by
 from tallyloom.workspace import Stored, partitions_for
 
@@ -63,9 +64,10 @@ def fit_classifier(
 
     # The metadata tells the learner the number of classes, which saves it a pass.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    number = F.array_position(F.lit(classes), F.col(label).cast("string")) - 1.0
+    position = F.array_position(constant(classes, "array<string>"), F.col(label).cast("string"))
+    number = (position - 1.0).alias("_label", metadata=nominal)
     tasks = partitions_for(training.sparkSession, examples.count, fewest_rows_per_task, 2_000_000)
-    numbered = examples.rows.repartition(tasks).select("*", number.alias("_label", metadata=nominal))
+    numbered = examples.rows.repartition(tasks).select("*", number)
     learner = learner.copy().setParams(
         featuresCol="_features",
         labelCol="_label",

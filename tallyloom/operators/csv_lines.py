@@ -13,6 +13,9 @@ from tallyloom.functions import parsing
 from tallyloom.functions.arithmetic import count_sum
 from tallyloom.operators.relational import count_by
 
+# The fields that certainly fit a type. Longer numbers may fit too.
+SURELY_SOUND = {T.StringType(): "[^,]*+", T.IntegerType(): "(?:[+-]?[0-9]{1,9}+)?"}
+
 
 def has_field(index: int, text: str) -> Column:
     """Whether a line's field at ``index``, from 0, is exactly ``text``."""
@@ -42,39 +45,36 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~parsing.is_blank(F.col("line_text")))
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Check each data line against a schema of text and whole-number columns.
+def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The data lines with a ``reject_reason`` under a schema of text and 32-bit columns.
 
-    Adds ``reject_reason`` and the schema's columns. The reason is ``field_count``, ``bad_number``
-    or null for a sound line. Empty fields are null, as are all columns of a rejected line.
+    The reason is ``field_count``, ``bad_number``, or null for a sound line.
     """
-    texts = {name: F.get("_fields", index) for index, name in enumerate(schema.names)}
-    values, misfit = {}, F.lit(False)
-    for column in schema:
-        text = texts[column.name]
-        if isinstance(column.dataType, T.IntegralType):
-            values[column.name] = parsing.whole_number(text, column.dataType.simpleString())
-            misfit |= (text != "") & F.col(column.name).isNull()
-        elif isinstance(column.dataType, T.StringType):
-            values[column.name] = F.when(text != "", text)
-        else:
-            raise ValueError(f"{column.name} is neither text nor a whole number")
-
-    reason = F.when(F.size("_fields") != len(schema), "field_count").when(misfit, "bad_number")
-    # As a generator, the split runs once per line instead of once per mention in later filters.
-    split_once = F.explode(F.array(parsing.fields(F.col("line_text"))))
-    sound = F.col("reject_reason").isNull()
-    return (
-        data_lines(lines)
-        .withColumn("_fields", split_once)
-        .withColumns(values)
-        .withColumn("reject_reason", reason)
-        .select(
-            *lines.columns,
-            "reject_reason",
-            *(F.when(sound, F.col(name)).alias(name) for name in schema.names),
-        )
+    if not {column.dataType for column in schema} <= set(SURELY_SOUND):
+        raise ValueError(f"{schema.simpleString()} has columns other than string and int")
+    line, is_number = F.col("line_text"), [column.dataType == T.IntegerType() for column in schema]
+
+    def is_misfit(text: Column, index: Column) -> Column:
+        return F.lit(is_number)[index] & (text != "") & parsing.whole_number(text).isNull()
+
+    # One pattern clears nearly all lines, so that only the rest is taken apart field by field.
+    usual_line = "^" + ",".join(SURELY_SOUND[column.dataType] for column in schema) + r"\z"
+    reason = (
+        F.when(line.rlike(usual_line), None)
+        .when(F.size(parsing.fields(line)) != len(schema), "field_count")
+        .when(F.size(F.filter(parsing.fields(line), is_misfit)) > 0, "bad_number")
     )
+    return data_lines(lines).withColumn("reject_reason", reason)
+
+
+def with_typed_fields(sound_lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the schema's columns to lines that passed ``check_lines``. Empty fields are null."""
+    split = sound_lines.withColumn("_fields", parsing.fields(F.col("line_text")))
+    values = {
+        column.name: F.nullif(F.get("_fields", index), F.lit("")).try_cast(column.dataType)
+        for index, column in enumerate(schema)
+    }
+    return split.withColumns(values).drop("_fields")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -94,13 +94,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.count_if(is_value).alias("value_count"),
         F.max(F.when(is_value, parsing.narrowest_type(text))).alias("widest"),
     )
-    inferred = F.coalesce(F.get(F.lit(list(parsing.INFERRED_TYPES)), F.max("widest")), F.lit("string"))
+    widest = F.get(F.lit(list(parsing.INFERRED_TYPES)), F.max("widest"))
     return (
         tallies.groupBy("file_name", (F.col("index") + 1).alias("column_position"))
         .agg(
             F.max("column_name").alias("column_name"),
             F.sum("value_count").alias("value_count"),
-            inferred.alias("inferred_type"),
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
         )
         .where(F.col("column_name").isNotNull())
     )

@@ -8,11 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom import limits
 from tallyloom.operators.ranking import numbered
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import estimated_bytes
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,7 @@ class FrequencyIndex:
             shown = F.coalesce(F.col(self.column).cast("string"), F.lit("null"))
             spare = F.raise_error(F.concat(F.lit(f"unseen value in {self.column}: "), shown))
         keyed = rows.withColumn("_value", F.col(self.column))
-        # Spark broadcasts a numbering that is small on disk, and then hot values do no harm.
-        hot = {} if estimated_bytes(self.numbering) <= limits.SMALL_INPUT_BYTES.of(rows) else None
-        indexed = lookup_join(keyed, self.numbering, "_value", "left", hot)
+        indexed = lookup_join(keyed, self.numbering, "_value", "left")
         return indexed.select(*rows.columns, F.coalesce("_index", spare).alias(name))
 
     def one_hot(self, index: Column) -> Column:

@@ -75,7 +75,7 @@ def shortest_paths(graph: Graph, start: Any, max_hops: int) -> DataFrame:
 def nearest_paths(
     graph: Graph, sources: Column | str, targets: Column | str, max_hops: int
 ) -> DataFrame:
-    """All paths of the least length from a vertex that meets ``sources`` to one meeting ``targets``.
+    """All paths of the least length from a vertex among ``sources`` to one among ``targets``.
 
     There are none if that length exceeds ``max_hops``; it is 0 if a vertex meets both conditions.
     Columns are those of ``shortest_paths``. The search itself moves only vertices, and paths are

@@ -43,14 +43,11 @@ def overall_scores(per_class: DataFrame) -> DataFrame:
     """One row of accuracy, error and the measures of ``class_scores`` weighted by class size."""
     size = F.col("actual_count")
     accuracy = F.try_divide(F.sum("correct_count"), F.sum(size))
-    return per_class.agg(
-        accuracy.alias("accuracy"),
-        (1 - accuracy).alias("test_error"),
-        *(
-            F.try_divide(F.sum(size * F.col(f"class_{name}")), F.sum(size)).alias(f"weighted_{name}")
-            for name in ("precision", "recall", "f1")
-        ),
-    )
+    weighted = [
+        F.try_divide(F.sum(size * F.col(f"class_{name}")), F.sum(size)).alias(f"weighted_{name}")
+        for name in ("precision", "recall", "f1")
+    ]
+    return per_class.agg(accuracy.alias("accuracy"), (1 - accuracy).alias("test_error"), *weighted)
 
 
 def classification_scores(rows: DataFrame, actual: str, predicted: str) -> DataFrame:

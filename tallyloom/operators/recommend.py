@@ -9,11 +9,11 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.arithmetic import dot_product
+from tallyloom.functions.arithmetic import count_sum, dot_product
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.ranking import row_in_partition
 from tallyloom.operators.relational import count_by
@@ -51,7 +51,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each ``user`` and ``item``. Unknown ones drop their row."""
-        scored, hot = pairs, hot_keys(pairs, *SIDES)
+        scored, hot = pairs, hot_keys(pairs, *SIDES, joined_to=self.vectors)
         for side in SIDES:
             scored = lookup_join(scored, self._side(side, side, f"_{side}"), side, hot=hot)
         prediction = dot_product(F.col("_user"), F.col("_item"), self.rank)
@@ -91,7 +91,7 @@ class Factorization:
             math.ceil(stored.count / limits.RATINGS_PER_BLOCK.of(ratings)),
         )
         entities = _coded_entities(stored.rows, blocks)
-        coded, hot = stored.rows, hot_keys(stored.rows, *SIDES)
+        coded, hot = stored.rows, hot_keys(stored.rows, *SIDES, joined_to=entities)
         for side in SIDES:
             own = entities.where(F.col("side") == side).select("id", "code")
             coded = lookup_join(coded, own.toDF(side, f"{side}_code"), side, hot=hot)
@@ -114,12 +114,36 @@ def _coded_entities(ratings: DataFrame, blocks: int) -> DataFrame:
     """Users and items with the 32-bit ``code`` that MLlib needs, the same in every run."""
     mentions = ratings.unpivot([], list(SIDES), "side", "id")
     entities = count_by(mentions, ["side", "id"], "rating_count")
-    laid_out = entities.repartition(blocks, "side", "id").sortWithinPartitions("side", "id")
-    code = row_in_partition() * blocks + F.spark_partition_id()
-    return materialize(laid_out.withColumn("code", code))
-
-
-def predict_item_means(training: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add each item's mean training rating as ``prediction``, null for an unknown item."""
-    means = training.groupBy("item").agg(F.avg("rating").alias("prediction"))
-    return lookup_join(pairs, means, "item", "left")
+    block = F.pmod(F.hash("id"), F.lit(blocks))
+    laid_out = entities.repartitionById(blocks, block).sortWithinPartitions("side", "id")
+    return materialize(laid_out.withColumn("code", row_in_partition() * blocks + block))
+
+
+def item_mean_errors(ratings: DataFrame, trains: Column) -> DataFrame:
+    """The ``regression_scores`` of predicting test ratings by their item's mean training rating.
+
+    Rows train where ``trains`` holds. The squared errors of an item follow from the count, mean
+    and variance of its test ratings, so the ratings are read once and never joined.
+    """
+    known, unknown = (F.when(F.col("trains") == side, F.col("rating")) for side in (True, False))
+    per_item = (
+        ratings.withColumn("trains", trains)
+        .groupBy("item")
+        .agg(F.avg(known), F.count(unknown), F.avg(unknown), F.var_pop(unknown))
+        .toDF("item", "prediction", "count", "mean", "variance")
+    )
+    prediction, count, mean, variance = (F.col(name) for name in per_item.columns[1:])
+    scored = F.when(prediction.isNotNull() & (count > 0), count)
+
+    def over_scored_rows(value: Column) -> Column:
+        return F.sum(scored * value) / F.sum(scored)
+
+    mse = over_scored_rows(variance + (mean - prediction) ** 2)
+    spread = over_scored_rows(variance + mean**2) - over_scored_rows(mean) ** 2
+    return per_item.agg(
+        count_sum(scored).alias("scored_rows"),
+        (count_sum(count) - count_sum(scored)).alias("dropped_rows"),
+        mse.alias("mse"),
+        F.sqrt(mse).alias("rmse"),
+        (1 - F.try_divide(mse, spread)).alias("r2"),
+    )

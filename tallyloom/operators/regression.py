@@ -61,7 +61,8 @@ class Moments:
         """The line with the least squared error in y. There is none if x doesn't vary."""
         if not self.variance_x:
             return None
-        return Line(float(self.covariance / self.variance_x), float(self.mean_x), float(self.mean_y))
+        slope = float(self.covariance / self.variance_x)
+        return Line(slope, float(self.mean_x), float(self.mean_y))
 
     def elastic_net(self, penalty: float, l1_share: float) -> Line:
         """The line that MLlib's elastic net on a standardised feature converges to.
@@ -99,16 +100,18 @@ class OneHotTree:
                 F.count("*").alias("size"), F.sum(F.col(target).cast(EXACT)).alias("total")
             ),
             size=F.sum("size"),
-            total=F.sum("total").cast("string"),
+            total=F.sum("total"),
         )
         if not groups.count:
             return None
         size, total, leaves = groups.figures["size"], int(groups.figures["total"]), {}
         while len(leaves) < max_depth:
-            gap = (F.col("total") * size - F.lit(str(total)).cast(EXACT) * F.col("size")).cast("double")
-            gain = F.try_divide(gap * gap, F.col("size").cast("double") * (size - F.col("size")))
+            # The drop in squared error times the number of rows left, exact up to the squaring.
+            gap = F.expr(f"double(total * {size}BD - size * {total}BD)")
+            gain = F.try_divide(gap * gap, F.expr(f"double(size) * ({size} - size)"))
             separable = (F.col("category") < categories - 1) & ~F.col("category").isin(list(leaves))
-            best = groups.rows.where(separable & (gain > 0)).orderBy(gain.desc(), "category").first()
+            splits = groups.rows.where(separable & (gain > 0))
+            best = splits.orderBy(gain.desc(), "category").first()
             if best is None:
                 break
             leaves[best["category"]] = int(best["total"]) / best["size"]

@@ -25,9 +25,13 @@ MAX_HOT_KEYS = 256
 SAMPLED_ROWS_PER_SLICE = 50
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """The values of ``columns`` that occur more often than one task should have to handle."""
-    if estimated_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows):
+def hot_keys(rows: DataFrame, *columns: str, joined_to: DataFrame | None = None) -> HotKeys:
+    """The values of ``columns`` that occur more often than one task should have to handle.
+
+    None matter in a small input, or in one that is ``joined_to`` a table that Spark broadcasts.
+    """
+    sizes = (estimated_bytes(side) for side in (rows, joined_to) if side is not None)
+    if any(size <= limits.SMALL_INPUT_BYTES.of(rows) for size in sizes):
         return {}
     return _sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
 
@@ -84,7 +88,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how!r} join")
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot = hot_keys(rows, key, joined_to=table) if hot is None else hot
     if not hot:
         return rows.join(table, key, how)
     dealt = rows.withColumn(SLICE, deal_into_slices(rows, key, hot))

@@ -12,7 +12,7 @@ from tallyloom.operators.classification import Classifier, fit_classifier
 
 HASH_SLOTS = 262_144
 TERMS = "array<struct<slot: int, term_count: int>>"
-FEWEST_TEXTS_PER_TASK = 5_000
+FEWEST_TEXTS_PER_TASK = 20_000
 
 
 def with_words(rows: DataFrame, text: str) -> DataFrame:

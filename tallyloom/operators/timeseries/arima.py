@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import quotient, total
-from tallyloom.kernels.arima import Stretch, forecast
+from tallyloom.kernels.arima import Stretches, forecast, search_orders
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.relational import latest_versions
 from tallyloom.operators.skew import lookup_join
@@ -36,8 +36,8 @@ def fit_arima(split: Series, season: int, max_order: int = 5, max_fits: int = 50
 
     @F.pandas_udf(SEARCH_RESULT)
     def search(blocks: pd.Series) -> pd.DataFrame:
-        found = (Stretch(values, season, max_order).search(max_fits) for values in blocks)
-        return pd.DataFrame([(*model, tried, failed) for model, tried, failed in found])
+        searches = search_orders(blocks.tolist(), season, max_order, max_fits)
+        return pd.DataFrame([(*done.best, len(done.tried), done.failures) for done in searches])
 
     searched = _training_blocks(split, season).withColumn("model", search("values"))
     fits = materialize(searched.select("series_id", "training_count", "block", "values", "model.*"))
@@ -70,8 +70,8 @@ def _best_on_all_blocks(fits: DataFrame, season: int, max_order: int, max_fits:
     @F.pandas_udf("variance double, deviance double")
     def assess(blocks: pd.Series, orders: pd.Series, coefficients: pd.Series) -> pd.DataFrame:
         models = (
-            Stretch(values, season, max_order).assess(*proposal)
-            for values, *proposal in zip(blocks, orders, coefficients, strict=True)
+            Stretches([values], season, max_order).assess([0], proposed, terms[None])[0]
+            for values, proposed, terms in zip(blocks, orders, coefficients, strict=True)
         )
         return pd.DataFrame([(model.variance, model.deviance) for model in models])
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.holdout import is_training
 from tallyloom.jobs import books
-from tallyloom.jobs.books import BOOK_NAMES, LIST_LENGTH, STANDARD_FIT
+from tallyloom.jobs.books import BOOK_NAMES, LIST_LENGTH, STANDARD_FIT, TRAINING_TENTHS
 from tallyloom.operators.baskets import build_baskets, mine_itemsets
-from tallyloom.operators.metrics import regression_scores
 from tallyloom.operators.ranking import with_position
-from tallyloom.operators.recommend import FactorModel, predict_item_means
+from tallyloom.operators.recommend import SIDES, FactorModel, item_mean_errors
 from tallyloom.operators.relational import with_summary
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import BOOK_RATINGS
@@ -71,7 +71,8 @@ def single_user_predictions(spark: SparkSession, data_dir: str, *, user_id: int
 
 def rating_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting each book's mean rating, which a recommender has to beat."""
-    return regression_scores(predict_item_means(*_split(spark, data_dir)), "rating", "prediction")
+    ratings = books.as_ratings(load(spark, data_dir, BOOK_RATINGS)).dropna()
+    return item_mean_errors(ratings, is_training(*SIDES, tenths=TRAINING_TENTHS))
 
 
 def books_liked_together(

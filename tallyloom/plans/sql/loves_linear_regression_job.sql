@@ -3,7 +3,9 @@ WITH posts AS (
     FROM page_posts
     WHERE num_reactions IS NOT NULL AND num_loves IS NOT NULL
 ), reactions AS (
-    SELECT num_reactions, row_number() OVER (ORDER BY count(*) DESC, num_reactions::varchar) - 1 AS n
+    SELECT
+        num_reactions,
+        row_number() OVER (ORDER BY count(*) DESC, num_reactions::varchar) - 1 AS n
     FROM (FROM posts WHERE NOT is_test)
     GROUP BY num_reactions
 ), loves AS (

@@ -11,16 +11,31 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Models and graph algorithms cycle through more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, Hadoop starts a process for every checksum file and every atomic rename.
+ONE_MACHINE_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     name: str = "tallyloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=ONE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

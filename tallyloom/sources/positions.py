@@ -54,7 +54,8 @@ def with_positions(records: DataFrame) -> DataFrame:
     """Add ``line_no`` and also ``file_no`` and ``row_no``, which count through files by path."""
     numbered = with_line_numbers(records)
     files = numbered.groupBy("_file").agg(F.count("*").alias("_size"))
-    files = with_running_count(with_position(files, ["_file"], "file_no"), ["_file"], "_size", "_end")
+    files = with_position(files, ["_file"], "file_no")
+    files = with_running_count(files, ["_file"], "_size", "_end")
     return (
         numbered.join(files, "_file")
         .withColumn("row_no", F.col("_end") - F.col("_size") + F.col("line_no"))

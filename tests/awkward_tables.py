@@ -17,7 +17,7 @@ LONG_MAX, LONG_MIN = 2**63 - 1, -(2**63)
 ODD_TEXTS = [
     *("", " ", " padded ", "_", "no-underscore", "a_b_c", "null", "#hash", "back\\slash\\"),
     *('say "hi"', '"', '""', "one,two", "line\nfeed", "end\n", "cr\rlf\r\n", "\ttab", "nul\x00"),
-    *("﻿mark", "é", "é", "～", "\U0001f600"),
+    *("\ufeffmark", "e\u0301", "\u00e9", "\uff5e", "\U0001f600"),
 ]
 ODD_TIMES = [
     *("2/29/2020 0:00", "2/29/2021 0:00", "02/03/2020 07:05", "13/1/2020 1:00", "0/1/2020 1:00"),
@@ -26,7 +26,7 @@ ODD_TIMES = [
 ]
 ODD_NUMBERS = [
     *("+7", "-0", "007", "2147483647", "2147483648", "-2147483648", "0" * 30 + "1", "9" * 19),
-    *("1e3", "1.", ".5", "1.5E-3", "-", " 1", "1 ", "١٢", "0x1F", "1_000", "NaN", ""),
+    *("1e3", "1.", ".5", "1.5E-3", "-", " 1", "1 ", "\u0661\u0662", "0x1F", "1_000", "NaN", ""),
 ]
 
 
@@ -43,7 +43,7 @@ def _page_posts():
 def _post_lines():
     sound = "7_7,link,1/2/2020 3:04,1,2,3,4,5,6,7,8,9"
     texts = ["", "   ", "\t", ",", ",link", "link", "," * 11, '"a,b",link', sound + ",", sound[3:]]
-    texts += ["x,y, lead", "x,y,,z", "x,y, ", " ", *[sound] * 150]
+    texts += ["x,y, lead", "x,y,,z", "x,y, ", "\u00a0", *[sound] * 150]
     return [
         ("odd/_name.csv", 1, "id,,id"),
         *(("odd/_name.csv", 3 * n + 2, text) for n, text in enumerate(texts)),
@@ -52,7 +52,7 @@ def _post_lines():
         ("blank header", 2, "5"),
         ("numbers", 1, ",".join(f"c{n}" for n in range(len(ODD_NUMBERS)))),
         ("numbers", 2, ",".join(ODD_NUMBERS)),
-        *(("～", n + 2, f"n_{n},,,{text},,,,,,,,") for n, text in enumerate(ODD_NUMBERS)),
+        *(("\uff5e", n + 2, f"n_{n},,,{text},,,,,,,,") for n, text in enumerate(ODD_NUMBERS)),
         ("\U0001f600", 2, "n_0,later,,,,,,,,,,"),
     ]
 
@@ -71,7 +71,7 @@ def _chat_lines():
     limit, before_1970 = noon - timedelta(seconds=600), datetime(1969, 12, 31, 23, 59, 57)
     times = [(noon, limit), (noon, limit - tick), (noon, None), (noon, datetime(2200, 1, 1))]
     times += [(before_1970, before_1970), (noon - tick, noon), (datetime(2024, 3, 10, 2, 30),) * 2]
-    texts = ["", "  ", "The the THE the,", "a\tb\x0bc\x0cd e ", "～ \U0001f600"] * 7
+    texts = ["", "  ", "The the THE the,", "a\tb\x0bc\x0cd\u00a0e ", "\uff5e \U0001f600"] * 7
     texts += ["wow wow"] * 150
     return [(-n - 1, *time, text) for n, (time, text) in enumerate(zip(cycle(times), texts))]
 
@@ -101,12 +101,12 @@ def _airline_routes():
 
 def _grocery_purchases():
     members = [LONG_MAX, LONG_MIN, None, *range(-9, 0)]
-    odd = [(member, None, item) for member in members for item in ("", "～", "\U0001f600", None)]
+    odd = [(member, None, item) for member in members for item in ("", *ODD_TEXTS[-2:], None)]
     return odd + [(1000, date(2024, 12, 31), item) for item in ODD_TEXTS] * 120
 
 
 def _new_baskets():
-    baskets = [None, [], [None], ["", None, ""], ["～"], ODD_TEXTS]
+    baskets = [None, [], [None], ["", None, ""], ["\uff5e"], ODD_TEXTS]
     return list(zip([LONG_MAX, LONG_MIN, -1, -2, -3, -4], baskets, strict=True))
 
 
@@ -117,8 +117,8 @@ def _book_ratings():
 
 
 def _rated_reviews():
-    texts = [None, "\t", " \t a  B\t\n", "the THE", " ", "ÉCOLE don't", *ODD_TEXTS]
-    ratings = ["0", "9", "10", "4.", "4.99", " 5 ", "5\n", "\t5", "-1", "٥", "", None]
+    texts = [None, "\t", " \t a  B\t\n", "the THE", "\u00a0", "\u00c9COLE don't", *ODD_TEXTS]
+    ratings = ["0", "9", "10", "4.", "4.99", " 5 ", "5\n", "\t5", "-1", "\u0665", "", None]
     pairs = [(text, "3") for text in texts] + [("fine fine", rating) for rating in ratings]
     pairs += [("long " * 5_000 + "end", "5")] + [("great", "5")] * 60
     ids = [LONG_MAX, LONG_MIN, *range(-1000, 0)]

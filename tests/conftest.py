@@ -33,7 +33,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         # The optimizing compiler doesn't pay off on tables this small.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -37,7 +37,8 @@ def test_results_equal_those_of_fp_growth(spark):
     assert_rows(frequent.itemsets, itemsets)
 
     rules = frequent.rules(0.645).drop("freq")
-    assert_rows(rules, [(sorted(a), c, *rest) for a, (c,), *rest in model.associationRules.collect()])
+    mined = model.associationRules.collect()
+    assert_rows(rules, [(sorted(items), item, *measures) for items, (item,), *measures in mined])
 
     suggested = Suggester(rules).suggest(baskets, "basket_id")
     expected = [(row[0], sorted(row.prediction)) for row in model.transform(baskets).collect()]

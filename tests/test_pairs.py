@@ -38,7 +38,8 @@ def test_mapping_and_looking_up(letters):
 
 
 def test_the_last_value_wins_even_if_it_is_null(spark):
-    rows = from_rows(spark, [("a", 5, 2), ("a", 9, 1), ("b", 1, 3), ("b", None, 4)], SCHEMA + ", n int")
+    numbered = [("a", 5, 2), ("a", 9, 1), ("b", 1, 3), ("b", None, 4)]
+    rows = from_rows(spark, numbered, SCHEMA + ", n int")
     assert_rows(pairs.last_values(rows, "n"), [("a", 5), ("b", None)])
     assert_rows(pairs.extremes(rows.dropna(), "n"), [("a", 9, "a", 5, "b", 1)])
 
@@ -76,7 +77,8 @@ def test_a_second_summary_replaces_the_saved_pairs(spark, tmp_path):
     header, output_dir = "book_id,user_id,rating", str(tmp_path / "out")
     summarize_pairs(spark, write_lines(tmp_path / "old.csv", header, "17,1,1"), output_dir)
     ratings = write_lines(tmp_path / "new.csv", header, "17,1,4", "17,,4", "-2,1,0", "3,1,")
-    assert_rows(summarize_pairs(spark, ratings, output_dir)["summary"], [(17, 8, 2, 2), (-2, 0, 1, 1)])
+    summary = summarize_pairs(spark, ratings, output_dir)["summary"]
+    assert_rows(summary, [(17, 8, 2, 2), (-2, 0, 1, 1)])
     assert saved_parts(f"{output_dir}/pairs") == [["(17, 4)", "(17, 4)", "(-2, 0)"]]
 
 

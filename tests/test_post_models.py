@@ -94,7 +94,8 @@ def test_the_silhouette_equals_mllib(noisy_line):
 
 
 def test_the_sweep_finds_three_blobs(spark):
-    blobs = spark.range(300).selectExpr("id % 3 * 100 + id % 5 AS x", "id % 3 % 2 * 90 + id % 7 AS y")
+    coordinates = "id % 3 * 100 + id % 5 AS x", "id % 3 % 2 * 90 + id % 7 AS y"
+    blobs = spark.range(300).selectExpr(*coordinates)
     tried = clustering.sweep_kmeans(Points.of(blobs, ["x", "y"]), [2, 3, 4])
     assert list(clustering.best_segmentation(tried).sizes) == [100, 100, 100]
 

@@ -115,7 +115,8 @@ def test_best_matches_are_exact(spark, target_count):
     chance = np.random.default_rng(4)
 
     def random_vectors(count, name):
-        factors = (chance.normal(size=(count, 4)) * chance.exponential(size=(count, 1))).astype("f4")
+        lengths = chance.exponential(size=(count, 1))
+        factors = (chance.normal(size=(count, 4)) * lengths).astype(np.float32)
         factors[0] = 0
         rows = list(enumerate(factors.tolist()))
         table = spark.createDataFrame(rows, f"{name} bigint, factors array<float>")

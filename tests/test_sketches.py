@@ -54,7 +54,8 @@ def test_counter_bins(spark, data_dir):
 
 def assert_dominant_values(found, counts):
     total = counts.total()
-    assert {value for value in counts if counts[value] >= 0.002 * total} <= {row[0] for row in found}
+    dominant = {value for value in counts if counts[value] >= 0.002 * total}
+    assert dominant <= {row[0] for row in found}
     for value, estimate, reported_total in found:
         assert reported_total == total
         assert counts[value] >= 0.001 * total >= abs(estimate - counts[value])

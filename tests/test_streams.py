@@ -4,6 +4,7 @@ import shutil
 import threading
 import time
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def lose_last_commit(output_dir):
 )
 def test_counts_survive_a_crash(spark, awkward_tables, tmp_path, statement, table, job, settings):
     feed = Feed(awkward_tables, table, tmp_path)
-    outputs = feed.interrupted(lambda *paths: job(spark, *paths, source_format="parquet", **settings))
+    outputs = feed.interrupted(partial(job, spark, source_format="parquet", **settings))
     assert commits(feed.output_dir) == [0, 1, 2]
     assert_matches_sql(*outputs.values(), awkward_tables, STATEMENTS[statement])
 
@@ -71,8 +72,9 @@ def test_counts_survive_a_crash(spark, awkward_tables, tmp_path, statement, tabl
 def test_late_lines_are_set_aside_in_any_time_zone(spark, configure, awkward_tables, tmp_path):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
     feed = Feed(awkward_tables, "chat_lines", tmp_path)
-    outputs = feed.interrupted(lambda *paths: chat.count_words_by_send_time(spark, *paths))
-    assert_matches_sql(outputs["counts"], awkward_tables, STATEMENTS["stream_event_time_word_count"])
+    outputs = feed.interrupted(partial(chat.count_words_by_send_time, spark))
+    in_time = STATEMENTS["stream_event_time_word_count"]
+    assert_matches_sql(outputs["counts"], awkward_tables, in_time)
     late = "FROM chat_lines WHERE sent_at IS NULL OR received_at > sent_at + INTERVAL 10 MINUTE"
     assert_matches_sql(outputs["set_aside"], awkward_tables, late)
 

@@ -23,7 +23,8 @@ def murmur3(data, seed=42):
     state = seed
     for start in range(0, len(data), 4):
         chunk = data[start : start + 4]
-        state ^= rotated(int.from_bytes(chunk, "little") * 0xCC9E2D51 & MASK, 15) * 0x1B873593 & MASK
+        word = int.from_bytes(chunk, "little") * 0xCC9E2D51 & MASK
+        state ^= rotated(word, 15) * 0x1B873593 & MASK
         if len(chunk) == 4:
             state = (rotated(state, 13) * 5 + 0xE6546B64) & MASK
     state ^= len(data)

@@ -63,26 +63,35 @@ def simulated(shocks, ar=0.5, ma=0.3, seasonal_ma=-0.6):
     return y
 
 
-TRUE_MODEL = (1, 1, 0, 1), np.array([0.5, 0.3, -0.6])
+ORDERS, COEFFICIENTS = (1, 1, 0, 1), np.array([0.5, 0.3, -0.6])
 SHOCKS = np.random.default_rng(7).normal(size=2000)
 
 
 def test_the_true_model_recovers_the_shocks_and_continues_without_them():
-    series = simulated(SHOCKS[:90])
-    assert arima.Stretch(series, 12, 5).shocks(*TRUE_MODEL)[0] == pytest.approx(SHOCKS[:90])
+    series, model = simulated(SHOCKS[:90]), (ORDERS, COEFFICIENTS)
+    recovered = arima.Stretches([series], 12, 5).shocks([0], ORDERS, COEFFICIENTS[None])[0, 0, :90]
+    assert recovered == pytest.approx(SHOCKS[:90])
     calm_future = simulated(np.pad(SHOCKS[:90], (0, 30)))[-30:]
-    assert arima.forecast(series, *TRUE_MODEL, 0, 30, 12) == pytest.approx(calm_future)
-    assert arima.forecast(series, *TRUE_MODEL, 20, 10, 12) == pytest.approx(calm_future[20:])
+    assert arima.forecast(series, *model, 0, 30, 12) == pytest.approx(calm_future)
+    assert arima.forecast(series, *model, 20, 10, 12) == pytest.approx(calm_future[20:])
 
 
 def test_fitting_finds_the_true_coefficients():
-    stretch = arima.Stretch(simulated(SHOCKS), 12, 5)
-    fitted = stretch.fit(TRUE_MODEL[0])
-    assert fitted.coefficients == pytest.approx(TRUE_MODEL[1], abs=0.06)
+    stretches = arima.Stretches([simulated(SHOCKS)], 12, 5)
+    (fitted,) = stretches.fit([0], ORDERS)
+    assert fitted.coefficients == pytest.approx(COEFFICIENTS, abs=0.06)
     assert fitted.variance == pytest.approx(1, abs=0.1)
-    best, tried, failed = stretch.search(max_fits=50)
-    assert best.aic <= fitted.aic + 0.1 and tried <= 50 and not failed
-    assert stretch.search(max_fits=2)[1] == 2
+    (search,) = stretches.search(max_fits=50)
+    assert search.best.aic <= fitted.aic + 0.1 and len(search.tried) <= 50 and not search.failures
+    assert len(stretches.search(max_fits=2)[0].tried) == 2
+
+
+def test_a_model_does_not_depend_on_the_series_searched_with_it():
+    stretches = [simulated(SHOCKS[start : 2 * start]) for start in (40, 300, 70, 55)]
+    for values, together in zip(stretches, arima.search_orders(stretches, 12, 5, 50), strict=True):
+        (alone,) = arima.search_orders([values], 12, 5, 50)
+        assert alone.tried == together.tried
+        assert alone.best.coefficients == pytest.approx(together.best.coefficients)
 
 
 def test_a_failed_fit_warns_and_the_search_goes_on(monkeypatch):
@@ -91,8 +100,8 @@ def test_a_failed_fit_warns_and_the_search_goes_on(monkeypatch):
 
     monkeypatch.setattr(np.linalg, "solve", singular)
     with pytest.warns(UserWarning, match="failed to fit"):
-        best, tried, failed = arima.Stretch(simulated(SHOCKS[:90]), 12, 5).search(max_fits=50)
-    assert best.orders == (0, 0, 0, 0) and failed == tried - 1 > 0
+        _, search = arima.search_orders([simulated(SHOCKS[:90])] * 2, 12, 5, max_fits=50)
+    assert search.best.orders == (0, 0, 0, 0) and search.failures == len(search.tried) - 1 > 0
 
 
 def forecast_ratios(found, series):
@@ -117,7 +126,8 @@ def forecast_ratios(found, series):
 
 
 def test_forecasts_beat_the_baseline_on_held_out_months(spark, tables):
-    ratios = forecast_ratios(plans.sales_forecast_job(spark, tables).toPandas(), sales_series(tables))
+    found = plans.sales_forecast_job(spark, tables).toPandas()
+    ratios = forecast_ratios(found, sales_series(tables))
     assert len(ratios) >= 30 and np.median(list(ratios.values())) < 0.95
 
 
@@ -130,14 +140,16 @@ def test_a_series_of_many_blocks_is_forecast_well(spark, awkward_tables):
 def test_the_summary_describes_each_model(spark, tables):
     series = {id_: y[: len(y) * 8 // 10] for id_, y in sales_series(tables).items()}
     models = plans.sales_model_summary(spark, tables).collect()
-    assert {model.series_id for model in models} == {id_ for id_ in series if len(series[id_]) >= 36}
+    long_enough = {id_ for id_ in series if len(series[id_]) >= 36}
+    assert {model.series_id for model in models} == long_enough
     for model in models:
         parts = model.ar, model.ma, model.seasonal_ar, model.seasonal_ma
         orders = model.ar_order, model.ma_order, model.seasonal_ar_order, model.seasonal_ma_order
         assert tuple(map(len, parts)) == orders and max(orders) <= 5
-        stretch = arima.Stretch(series[model.series_id], 12, 5)
-        assert model.aic == pytest.approx(stretch.assess(orders, np.concatenate(parts)).aic)
-        assert model.aic <= stretch.fit((0, 0, 0, 0)).aic
+        stretches = arima.Stretches([series[model.series_id]], 12, 5)
+        (described,) = stretches.assess([0], orders, np.concatenate(parts)[None])
+        assert model.aic == pytest.approx(described.aic)
+        assert described.aic <= stretches.fit([0], arima.NO_TERMS)[0].aic
 
 
 def test_a_plain_file_of_trend_and_season_is_forecast_exactly(spark, tmp_path):
@@ -150,7 +162,9 @@ def test_a_plain_file_of_trend_and_season_is_forecast_exactly(spark, tmp_path):
 
 
 def test_the_calendar_reports_unreadable_months(spark, tmp_path):
-    path = write_lines(tmp_path / "s.csv", "Year,Sales", "2019-12,1", "2019/04,2", "2020-02,3", ",4")
+    lines = "Year,Sales", "2019-12,1", "2019/04,2", "2020-02,3", ",4"
+    path = write_lines(tmp_path / "sales.csv", *lines)
     outputs = build_sales_calendar(spark, path, str(tmp_path / "out"))
-    assert_rows(outputs["calendar"].select("report_count", "total_sales"), [(1, 1), (0, None), (1, 3)])
+    months = outputs["calendar"].select("report_count", "total_sales")
+    assert_rows(months, [(1, 1), (0, None), (1, 3)])
     assert_rows(outputs["unreadable"].select("sales"), [(2,), (4,)])
