@@ -90,9 +90,9 @@ def classify_post_types(
     labelled = fill_missing(posts.dropna(subset="status_type"), COUNTERS)
     training, test = holdout_split(labelled, "row_no", tenths=training_tenths)
     if method == "logistic":
-        model = fit_logistic(training, "status_type", COUNTERS, max_iterations)
+        model = fit_logistic(training, "row_no", "status_type", COUNTERS, max_iterations)
     elif method == "tree":
-        model = fit_tree(training, "status_type", COUNTERS, max_depth, max_bins)
+        model = fit_tree(training, "row_no", "status_type", COUNTERS, max_depth, max_bins)
     else:
         raise ValueError(f"the method is either 'logistic' or 'tree', not {method!r}")
     outputs = publish(output_dir, predictions=model.predict(test, "predicted_type").drop(*COUNTERS))

@@ -42,6 +42,10 @@ def _with_terms(reviews: DataFrame) -> DataFrame:
     return with_hashed_terms(with_words(reviews, "review_text"))
 
 
+def _trained(reviews: DataFrame, max_iterations: int) -> Classifier:
+    return fit_text_classifier(_with_terms(reviews), "review_id", "label", max_iterations)
+
+
 def _predicted(model: Classifier, reviews: DataFrame) -> DataFrame:
     scored = typed(model.predict(_with_terms(reviews), "prediction"), {"prediction": "int"})
     return scored.select("review_id", "label", "prediction", "meaningful_words")
@@ -62,7 +66,7 @@ def classify_reviews(
     """
     reviews = labelled_reviews(_read_reviews(spark, reviews_path, input_format))
     training, test = holdout_split(reviews, "review_id", tenths=training_tenths)
-    model = fit_text_classifier(_with_terms(training), "label", max_iterations)
+    model = _trained(training, max_iterations)
     outputs = publish(output_dir, predictions=_predicted(model, test))
     scores = classification_scores(outputs["predictions"], "label", "prediction")
     return outputs | publish(output_dir, scores=scores)
@@ -90,7 +94,7 @@ def score_arriving_reviews(
 
     def train(path: str) -> None:
         reviews = written_reviews(_read_reviews(spark, reviews_path, input_format))
-        fit_text_classifier(_with_terms(reviews.where(trains)), "label", max_iterations).save(path)
+        _trained(reviews.where(trains), max_iterations).save(path)
 
     model = Classifier.load(write_once(spark, f"{output_dir}/model", train))
     arriving = written_reviews(table_stream(spark, source, RATED_REVIEWS, source_format, pace))

@@ -6,11 +6,11 @@ stepwise by AIC (Hyndman and Khandakar, 2008).
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,8 @@ NO_TERMS = (0, 0, 0, 0)
 FIRST_CANDIDATES = ((1, 0, 1, 0), (0, 1, 0, 1))
 ORDER_STEPS = ((0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1), (1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0))
 MAX_FIT_STEPS = 50
-TRANSFORM_POINTS_IN_MEMORY = 2**16
+LEAST_GAIN = 1e-5
+TRANSFORM_POINTS_IN_MEMORY = 2**14
 
 
 class Model(NamedTuple):
@@ -40,6 +41,14 @@ class Model(NamedTuple):
         return self.deviance + 2 * (len(self.coefficients) + 1)
 
 
+class Trial(NamedTuple):
+    """Orders to fit to the stretch in one row, starting from an earlier model's coefficients."""
+
+    row: int
+    orders: Orders
+    start: Model
+
+
 @dataclass
 class Search:
     """How far the order search of one stretch has come."""
@@ -58,6 +67,13 @@ class Search:
         self.tried.update(fresh)
         return fresh
 
+    def consider(self, model: Model | None) -> None:
+        """Take note of a candidate's model, or of its failure."""
+        if model is None:
+            self.failures += 1
+        elif model.aic < self.best.aic:
+            self.best = model
+
 
 class Stretches:
     """Stretches of consecutive values, ready to be filtered by lag polynomials side by side.
@@ -77,117 +93,129 @@ class Stretches:
         self._transforms = np.fft.rfft(differences * radius**times, size)
         self._undamping = (times < self._counts[:, None]) / radius**times
         circle = radius * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
-        lags = np.outer([1, 1, season, season], np.arange(1, max_order + 1))
-        self._terms = SIGNS[:, None, None] * circle ** lags[:, :, None]
-
-    def _in_use(self, orders: Orders) -> np.ndarray:
-        return np.arange(self._max_order) < np.array(orders)[:, None]
-
-    def shocks(self, rows: Sequence[int], orders: Orders, coefficients: np.ndarray) -> np.ndarray:
-        """For each row, its model's one-step errors and their derivatives by each coefficient."""
-        errors = self._transforms[rows]
-        filters = [np.ones_like(errors)]
-        for sign, terms, part in zip(SIGNS, self._terms, _parts(orders, coefficients), strict=True):
-            if order := part.shape[1]:
-                polynomial = 1 + part @ terms[:order]
-                inverse = np.reciprocal(polynomial)
-                errors *= inverse if sign > 0 else polynomial
-                filters += [-sign * term * inverse for term in terms[:order]]
-        filtered = np.array(filters)
-        filtered *= errors
-        in_time = np.fft.irfft(filtered)[:, :, : self._undamping.shape[1]]
-        return (in_time * self._undamping[rows]).swapaxes(0, 1)
-
-    def assess(self, rows: Sequence[int], orders: Orders, coefficients: np.ndarray) -> list[Model]:
-        """How well each row's given coefficients suit it."""
-        counts = self._counts[rows]
-        variances = (self.shocks(rows, orders, coefficients)[:, 0] ** 2).sum(axis=1) / counts
-        deviances = counts * (np.log(2 * np.pi * np.maximum(variances, 1e-12)) + 1)
-        return [Model(orders, *fit) for fit in zip(coefficients, variances, deviances, strict=True)]
-
-    def fit(self, rows: Sequence[int], orders: Orders, starts: Sequence[Model] = ()) -> list[Model]:
-        """Damped Gauss-Newton steps that keep each row's model stationary and invertible."""
-        rows, carried = np.array(rows), np.zeros((len(rows), 4, self._max_order))
-        for padded, start in zip(carried, starts, strict=False):
-            padded[self._in_use(start.orders)] = start.coefficients
-        coefficients = carried[:, self._in_use(orders)]
-        coefficients[~_are_stable(orders, coefficients)] = 0.0
-
-        def cross_products(which: np.ndarray, at: np.ndarray) -> np.ndarray:
-            shocks = self.shocks(which, orders, at)
-            return shocks @ shocks.mT
-
-        products, damping = cross_products(rows, coefficients), np.full(len(rows), 1e-3)
+        self._lags = np.outer([1, 1, season, season], np.arange(1, max_order + 1))
+        self._terms = SIGNS[:, None, None] * circle ** self._lags[:, :, None]
+
+    def _in_use(self, orders: Orders | Sequence[Orders]) -> np.ndarray:
+        """Which places of a table of four polynomials by ``max_order`` lags hold a coefficient."""
+        return np.arange(self._max_order) < np.array(orders)[..., None]
+
+    def _table(self, orders: Orders, coefficients: np.ndarray) -> np.ndarray:
+        table = np.zeros(self._lags.shape)
+        table[self._in_use(orders)] = coefficients
+        return table
+
+    def _filtered(self, rows: Sequence[int], tables: np.ndarray) -> np.ndarray:
+        """The one-step errors, then their derivatives by the constant of each polynomial.
+
+        The derivative by any other coefficient is that by the constant, delayed by its lag.
+        """
+        polynomials = 1 + tables.swapaxes(0, 1) @ self._terms
+        inverses = np.reciprocal(polynomials)
+        stationary = self._transforms[rows] * polynomials[0] * polynomials[2]
+        errors = stationary * inverses[1] * inverses[3]
+        in_time = np.fft.irfft(np.concatenate([errors[None], errors * inverses]))
+        return in_time[:, :, : self._undamping.shape[1]] * self._undamping[rows]
+
+    def _cross_products(self, rows: np.ndarray, tables: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """The products among each row's errors and their derivatives by the places in ``used``."""
+        filtered, (part, power) = self._filtered(rows, tables), np.nonzero(used)
+        columns = np.zeros((1 + len(part), *filtered.shape[1:]))
+        columns[0] = filtered[0]
+        for column, polynomial, lag in zip(columns[1:], part, self._lags[part, power], strict=True):
+            column[:, lag:] = -SIGNS[polynomial] * filtered[1 + polynomial, :, :-lag]
+        return columns.transpose(1, 0, 2) @ columns.transpose(1, 2, 0)
+
+    def _model(self, row: int, orders: Orders, coefficients: np.ndarray, squares: float) -> Model:
+        count = int(self._counts[row])
+        deviance = count * (math.log(2 * math.pi * max(squares / count, 1e-12)) + 1)
+        return Model(orders, coefficients, squares / count, deviance)
+
+    def errors(self, row: int, orders: Orders, coefficients: np.ndarray) -> np.ndarray:
+        """The one-step errors of a model on one stretch."""
+        filtered = self._filtered([row], self._table(orders, coefficients)[None])
+        return filtered[0, 0, : self._counts[row]]
+
+    def assess(self, row: int, orders: Orders, coefficients: np.ndarray) -> Model:
+        """How well given coefficients suit one stretch."""
+        errors = self.errors(row, orders, coefficients)
+        return self._model(row, orders, coefficients, errors @ errors)
+
+    def fit(self, trials: Sequence[Trial]) -> list[Model]:
+        """Damped Gauss-Newton steps that keep each model stationary and invertible."""
+        rows = np.array([trial.row for trial in trials])
+        own = self._in_use([trial.orders for trial in trials])
+        used = own.any(axis=0)
+        tables = own * [self._table(start.orders, start.coefficients) for _, _, start in trials]
+        tables[~_are_stable(tables)] = 0.0
+        products, damping = self._cross_products(rows, tables, used), np.full(len(rows), 1e-3)
         moving = np.flatnonzero(products[:, 0, 0])
         for _ in range(MAX_FIT_STEPS):
-            squares, gradients = products[moving, 0, 0], products[moving, 1:, :1]
-            ridges = np.multiply.outer(damping[moving] * squares, np.eye(sum(orders)))
-            steps = np.linalg.solve(products[moving, 1:, 1:] + ridges, gradients)
-            promising = (steps * gradients).sum(axis=(1, 2)) >= 1e-5 * squares
-            if not promising.any():
+            steps, gains = _steps(products[moving], own[moving][:, used], damping[moving])
+            moving, steps = moving[gains >= LEAST_GAIN], steps[gains >= LEAST_GAIN]
+            if not len(moving):
                 break
-            moving, trials = moving[promising], (coefficients[moving] - steps[:, :, 0])[promising]
-            stable = _are_stable(orders, trials)
-            outcomes = cross_products(rows[moving[stable]], trials[stable])
+            proposed = tables[moving]
+            proposed[:, used] -= steps
+            stable = _are_stable(proposed)
+            outcomes = self._cross_products(rows[moving[stable]], proposed[stable], used)
             better = outcomes[:, 0, 0] < products[moving[stable], 0, 0]
             improved = moving[stable][better]
-            coefficients[improved], products[improved] = trials[stable][better], outcomes[better]
+            tables[improved], products[improved] = proposed[stable][better], outcomes[better]
             damping[moving] *= 8
             damping[improved] /= 24
-        return self.assess(rows, orders, coefficients)
+        return [
+            self._model(row, orders, tables[n][own[n]], products[n, 0, 0])
+            for n, (row, orders, _) in enumerate(trials)
+        ]
 
     def search(self, max_fits: int) -> list[Search]:
-        """Search all stretches in step, fitting together those that want to try the same orders."""
-        everything = np.arange(len(self._counts))
-        searches = [Search(model) for model in self.fit(everything, NO_TERMS)]
+        """Search the orders of all stretches in step, fitting each step's candidates together."""
+        rows = range(len(self._counts))
+        searches = [Search(self.assess(row, NO_TERMS, np.zeros(0))) for row in rows]
         ordinary = np.minimum(self._counts // 6, self._max_order)
         seasonal = np.clip(self._counts // (2 * self._season), 1, self._max_order)
         highest = np.column_stack([ordinary, ordinary, seasonal, seasonal])
-        while True:
-            wanted = defaultdict(list)
-            for row, search in enumerate(searches):
-                for orders in search.next_candidates(highest[row], max_fits):
-                    wanted[orders].append(row)
-            if not wanted:
-                return searches
-            for orders, rows in sorted(wanted.items()):
-                self._try_orders(orders, rows, searches)
-
-    def _try_orders(self, orders: Orders, rows: list[int], searches: list[Search]) -> None:
+        while trials := [
+            Trial(row, orders, searches[row].best)
+            for row in rows
+            for orders in searches[row].next_candidates(highest[row], max_fits)
+        ]:
+            for trial, model in zip(trials, self._fit_or_warn(trials), strict=True):
+                searches[trial.row].consider(model)
+        return searches
+
+    def _fit_or_warn(self, trials: Sequence[Trial]) -> list[Model | None]:
         try:
-            models = self.fit(rows, orders, [searches[row].best for row in rows])
+            return self.fit(trials)
         except (np.linalg.LinAlgError, ArithmeticError) as error:
-            if len(rows) == 1:
-                warnings.warn(f"ARIMA orders {orders} failed to fit: {error}", stacklevel=2)
-                searches[rows[0]].failures += 1
-            else:
-                for row in rows:
-                    self._try_orders(orders, [row], searches)
-            return
-        for row, model in zip(rows, models, strict=True):
-            if model.aic < searches[row].best.aic:
-                searches[row].best = model
+            if len(trials) > 1:
+                return [self._fit_or_warn([trial])[0] for trial in trials]
+            warnings.warn(f"ARIMA orders {trials[0].orders} failed to fit: {error}", stacklevel=2)
+            return [None]
 
 
 def _transform_size(count: int) -> int:
     return max(256, 1 << (3 * count - 1).bit_length())
 
 
-def _parts(orders: Orders, coefficients: np.ndarray) -> list[np.ndarray]:
-    return [coefficients[..., a:b] for a, b in pairwise(accumulate(orders, initial=0))]
+def _steps(products: np.ndarray, free: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each model's step in its ``free`` coefficients, and the share of error it promises to cut."""
+    squares, gradients = products[:, 0, 0], products[:, 1:, 0] * free
+    curvatures = products[:, 1:, 1:] * free[:, :, None] * free[:, None, :]
+    ridges = np.multiply.outer(damping * squares, np.eye(free.shape[1]))
+    steps = np.linalg.solve(curvatures + ridges, gradients[:, :, None])[:, :, 0]
+    return steps, (steps * gradients).sum(axis=1) / squares
 
 
-def _are_stable(orders: Orders, coefficients: np.ndarray) -> np.ndarray:
-    """For each row, whether all roots lie outside the unit circle (Schur-Cohn test)."""
-    stable = np.full(len(coefficients), True)
-    for sign, part in zip(SIGNS, _parts(orders, coefficients), strict=True):
-        rest = sign * part
-        for order in reversed(range(part.shape[1])):
-            stable &= np.abs(rest[:, order]) < 0.999
-            if order:
-                rest, last = rest[:, :order], (rest[:, order] * stable)[:, None]
-                rest = (rest - last * rest[:, ::-1]) / (1 - last**2)
-    return stable
+def _are_stable(tables: np.ndarray) -> np.ndarray:
+    """Whether all roots of a model's polynomials lie outside the unit circle (Schur-Cohn test)."""
+    rest, stable = SIGNS[:, None] * tables, np.full((*tables.shape[:2], 1), True)
+    while rest.shape[2]:
+        stable &= np.abs(rest[:, :, -1:]) < 0.999
+        rest, last = rest[:, :, :-1], rest[:, :, -1:] * stable
+        rest = (rest - last * rest[:, :, ::-1]) / (1 - last**2)
+    return stable.all(axis=(1, 2))
 
 
 def search_orders(
@@ -222,13 +250,12 @@ def _recursion(
     def latest(past: np.ndarray, count: int) -> np.ndarray:
         return np.concatenate([past[::-1], np.zeros(count)])[:count]
 
-    ar, ma, seasonal_ar, seasonal_ma = _parts(orders, coefficients)
+    ar, ma, seasonal_ar, seasonal_ma = np.split(coefficients, np.cumsum(orders)[:-1])
     differencing = np.convolve(polynomial(-np.ones(1), 1), polynomial(-np.ones(1), season))
     stationary = np.convolve(polynomial(-ar, 1), polynomial(-seasonal_ar, season))
     on_values = -np.convolve(differencing, stationary)[1:]
     on_errors = np.convolve(polynomial(ma, 1), polynomial(seasonal_ma, season))[1:]
-    shocks = Stretches([values], season, max(orders)).shocks([0], orders, coefficients[None])
-    errors = shocks[0, 0, : len(values) - season - 1]
+    errors = Stretches([values], season, max(orders)).errors(0, orders, coefficients)
 
     state = np.concatenate([latest(values, len(on_values)), latest(errors, len(on_errors))])
     step = np.eye(len(state), k=-1)

@@ -17,6 +17,8 @@ from tallyloom.workspace import Stored, partitions_for
 
 # Every task holds parameters for every class, so a label that is really an id must be refused.
 MAX_CLASSES = 10_000
+FEWEST_ROWS_PER_TASK = 15_000
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -41,33 +43,30 @@ class Classifier:
 
 def fit_classifier(
     training: DataFrame,
+    key: str,
     label: str,
     preparation: Sequence[Estimator | Transformer],
     learner: LogisticRegression | DecisionTreeClassifier,
-    fewest_rows_per_task: int = 12_000,
 ) -> Classifier:
     """Fit ``preparation``, whose last stage makes ``_features``, and then ``learner`` on top.
 
-    Classes are numbered by falling frequency. With a single class there is nothing to learn.
-    The rows are written down first, since every stage and every iteration reads them again.
+    The rows are written down first, since every stage reads them again, and are laid out by their
+    unique ``key``, so that the model doesn't depend on the order in which they were stored.
     """
     examples = Stored(training.where(F.col(label).isNotNull()))
-    names = examples.rows.select(F.col(label).cast("string").alias("name"))
-    commonest = count_by(names, ["name"]).orderBy(F.desc("count"), "name").take(MAX_CLASSES + 1)
-    classes = [row["name"] for row in commonest]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    classes = _classes(examples.rows, label)
     answer = IndexToString(inputCol="_class", outputCol="_answer", labels=classes or [""])
     if len(classes) < 2:
-        constant = f"SELECT *, 0D AS _class FROM __THIS__ WHERE {bool(classes)}"
-        return Classifier(PipelineModel([SQLTransformer(statement=constant), answer]))
+        nothing_to_learn = f"SELECT *, 0D AS _class FROM __THIS__ WHERE {bool(classes)}"
+        return Classifier(PipelineModel([SQLTransformer(statement=nothing_to_learn), answer]))
 
+    spark = training.sparkSession
+    tasks = partitions_for(spark, examples.count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    laid_out = examples.rows.repartition(tasks, key).sortWithinPartitions(key)
     # The metadata tells the learner the number of classes, which saves it a pass.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     position = F.array_position(constant(classes, "array<string>"), F.col(label).cast("string"))
-    number = (position - 1.0).alias("_label", metadata=nominal)
-    tasks = partitions_for(training.sparkSession, examples.count, fewest_rows_per_task, 2_000_000)
-    numbered = examples.rows.repartition(tasks).select("*", number)
+    numbered = laid_out.select("*", (position - 1.0).alias("_label", metadata=nominal))
     learner = learner.copy().setParams(
         featuresCol="_features",
         labelCol="_label",
@@ -78,8 +77,17 @@ def fit_classifier(
     return Classifier(Pipeline(stages=[*preparation, learner, answer]).fit(numbered))
 
 
+def _classes(examples: DataFrame, label: str) -> list[str]:
+    """The labels as text, commonest first."""
+    counts = count_by(examples, [F.col(label).cast("string").alias("name")])
+    commonest = counts.orderBy(F.desc("count"), "name").take(MAX_CLASSES + 1)
+    if len(commonest) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    return [row["name"] for row in commonest]
+
+
 def fit_logistic(
-    training: DataFrame, label: str, features: Sequence[str], max_iterations: int = 50
+    training: DataFrame, key: str, label: str, features: Sequence[str], max_iterations: int = 50
 ) -> Classifier:
     """Unpenalised multinomial logistic regression on columns scaled to unit deviation."""
     preparation = [
@@ -87,11 +95,12 @@ def fit_logistic(
         StandardScaler(inputCol="_unscaled", outputCol="_features"),
     ]
     learner = LogisticRegression(family="multinomial", maxIter=max_iterations)
-    return fit_classifier(training.select(label, *features), label, preparation, learner)
+    return fit_classifier(training.select(key, label, *features), key, label, preparation, learner)
 
 
 def fit_tree(
     training: DataFrame,
+    key: str,
     label: str,
     features: Sequence[str],
     max_depth: int = 5,
@@ -101,4 +110,4 @@ def fit_tree(
     """One decision tree, split by Gini impurity, on unscaled columns."""
     preparation = [VectorAssembler(inputCols=list(features), outputCol="_features")]
     learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    return fit_classifier(training.select(label, *features), label, preparation, learner)
+    return fit_classifier(training.select(key, label, *features), key, label, preparation, learner)

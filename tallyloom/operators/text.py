@@ -12,7 +12,6 @@ from tallyloom.operators.classification import Classifier, fit_classifier
 
 HASH_SLOTS = 262_144
 TERMS = "array<struct<slot: int, term_count: int>>"
-FEWEST_TEXTS_PER_TASK = 20_000
 
 
 def with_words(rows: DataFrame, text: str) -> DataFrame:
@@ -57,7 +56,9 @@ def word_usage(rows: DataFrame, text: str, group: str) -> DataFrame:
     )
 
 
-def fit_text_classifier(training: DataFrame, label: str, max_iterations: int = 100) -> Classifier:
+def fit_text_classifier(
+    training: DataFrame, key: str, label: str, max_iterations: int = 100
+) -> Classifier:
     """Unpenalised multinomial logistic regression on the ``terms`` of ``with_hashed_terms``.
 
     Slots that no training text uses would keep a weight of 0. Leaving them out gives the same
@@ -71,5 +72,4 @@ def fit_text_classifier(training: DataFrame, label: str, max_iterations: int = 1
         CountVectorizer(inputCol="_slots", outputCol="_features", vocabSize=HASH_SLOTS + 1),
     ]
     learner = LogisticRegression(family="multinomial", maxIter=max_iterations)
-    examples = training.select(label, "terms")
-    return fit_classifier(examples, label, preparation, learner, FEWEST_TEXTS_PER_TASK)
+    return fit_classifier(training.select(key, label, "terms"), key, label, preparation, learner)

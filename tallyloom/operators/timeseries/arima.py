@@ -70,8 +70,8 @@ def _best_on_all_blocks(fits: DataFrame, season: int, max_order: int, max_fits:
     @F.pandas_udf("variance double, deviance double")
     def assess(blocks: pd.Series, orders: pd.Series, coefficients: pd.Series) -> pd.DataFrame:
         models = (
-            Stretches([values], season, max_order).assess([0], proposed, terms[None])[0]
-            for values, proposed, terms in zip(blocks, orders, coefficients, strict=True)
+            Stretches([values], season, max_order).assess(0, *proposal)
+            for values, *proposal in zip(blocks, orders, coefficients, strict=True)
         )
         return pd.DataFrame([(model.variance, model.deviance) for model in models])
 

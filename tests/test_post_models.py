@@ -185,8 +185,9 @@ def test_classifiers_answer_every_awkward_post(spark, awkward_tables, query):
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_tree])
 def test_a_single_class_is_always_predicted(spark, fit):
-    rows = spark.range(3).withColumn("kind", F.lit("only"))
-    assert_rows(fit(rows, "kind", ["id"]).predict(rows, "guess").select("guess"), [("only",)] * 3)
+    rows = spark.range(3).selectExpr("id", "2 * id AS size", "'only' AS kind")
+    model = fit(rows, "id", "kind", ["size"])
+    assert_rows(model.predict(rows, "guess").select("guess"), [("only",)] * 3)
 
 
 def test_the_line_job_reads_csv_and_delivers_its_chart(spark, small_tables, tmp_path):

@@ -105,5 +105,5 @@ def test_the_stream_scores_all_reviews_that_did_not_train(spark, tables):
 def test_texts_of_only_stop_words_get_the_commonest_label(spark):
     rows = spark.createDataFrame([("the", 1), ("a", 2), ("it", 2)], "text string, label int")
     terms = with_hashed_terms(with_words(rows, "text"))
-    guesses = fit_text_classifier(terms, "label").predict(terms, "guess")
+    guesses = fit_text_classifier(terms, "text", "label").predict(terms, "guess")
     assert_rows(guesses.select("guess"), [("2",)] * 3)

@@ -69,8 +69,7 @@ SHOCKS = np.random.default_rng(7).normal(size=2000)
 
 def test_the_true_model_recovers_the_shocks_and_continues_without_them():
     series, model = simulated(SHOCKS[:90]), (ORDERS, COEFFICIENTS)
-    recovered = arima.Stretches([series], 12, 5).shocks([0], ORDERS, COEFFICIENTS[None])[0, 0, :90]
-    assert recovered == pytest.approx(SHOCKS[:90])
+    assert arima.Stretches([series], 12, 5).errors(0, *model) == pytest.approx(SHOCKS[:90])
     calm_future = simulated(np.pad(SHOCKS[:90], (0, 30)))[-30:]
     assert arima.forecast(series, *model, 0, 30, 12) == pytest.approx(calm_future)
     assert arima.forecast(series, *model, 20, 10, 12) == pytest.approx(calm_future[20:])
@@ -78,7 +77,8 @@ def test_the_true_model_recovers_the_shocks_and_continues_without_them():
 
 def test_fitting_finds_the_true_coefficients():
     stretches = arima.Stretches([simulated(SHOCKS)], 12, 5)
-    (fitted,) = stretches.fit([0], ORDERS)
+    start = stretches.assess(0, arima.NO_TERMS, [])
+    (fitted,) = stretches.fit([arima.Trial(0, ORDERS, start)])
     assert fitted.coefficients == pytest.approx(COEFFICIENTS, abs=0.06)
     assert fitted.variance == pytest.approx(1, abs=0.1)
     (search,) = stretches.search(max_fits=50)
@@ -147,9 +147,9 @@ def test_the_summary_describes_each_model(spark, tables):
         orders = model.ar_order, model.ma_order, model.seasonal_ar_order, model.seasonal_ma_order
         assert tuple(map(len, parts)) == orders and max(orders) <= 5
         stretches = arima.Stretches([series[model.series_id]], 12, 5)
-        (described,) = stretches.assess([0], orders, np.concatenate(parts)[None])
+        described = stretches.assess(0, orders, np.concatenate(parts))
         assert model.aic == pytest.approx(described.aic)
-        assert described.aic <= stretches.fit([0], arima.NO_TERMS)[0].aic
+        assert described.aic <= stretches.assess(0, arima.NO_TERMS, []).aic
 
 
 def test_a_plain_file_of_trend_and_season_is_forecast_exactly(spark, tmp_path):
