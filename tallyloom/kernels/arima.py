@@ -106,9 +106,9 @@ class Stretches:
         return table
 
     def _filtered(self, rows: Sequence[int], tables: np.ndarray) -> np.ndarray:
-        """The one-step errors, then their derivatives by the constant of each polynomial.
+        """The one-step errors, and then the errors divided by each of the four polynomials.
 
-        The derivative by any other coefficient is that by the constant, delayed by its lag.
+        Negated and delayed by a coefficient's lag, these are the derivatives by that coefficient.
         """
         polynomials = 1 + tables.swapaxes(0, 1) @ self._terms
         inverses = np.reciprocal(polynomials)
@@ -123,7 +123,7 @@ class Stretches:
         columns = np.zeros((1 + len(part), *filtered.shape[1:]))
         columns[0] = filtered[0]
         for column, polynomial, lag in zip(columns[1:], part, self._lags[part, power], strict=True):
-            column[:, lag:] = -SIGNS[polynomial] * filtered[1 + polynomial, :, :-lag]
+            column[:, lag:] = -filtered[1 + polynomial, :, :-lag]
         return columns.transpose(1, 0, 2) @ columns.transpose(1, 2, 0)
 
     def _model(self, row: int, orders: Orders, coefficients: np.ndarray, squares: float) -> Model:

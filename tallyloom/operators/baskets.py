@@ -18,7 +18,7 @@ from tallyloom import limits
 from tallyloom.functions.arithmetic import widened
 from tallyloom.kernels.bitmaps import ItemsetFinder, RuleMatcher
 from tallyloom.operators.relational import count_by, stack
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import lookup_join, salted_join
 from tallyloom.workspace import Stored, materialize
 
 
@@ -34,6 +34,27 @@ def build_baskets(purchases: DataFrame, owner: str, item: str) -> DataFrame:
     )
 
 
+def baskets_of_common_items(
+    purchases: DataFrame, owner: str, item: str, min_support: float
+) -> DataFrame:
+    """Like ``build_baskets``, but without the items that have too few rows to be frequent.
+
+    That bounds every basket however large the catalogue is. A basket may be left empty.
+    """
+    complete = purchases.select(owner, item).dropna()
+    fewest = _fewest_baskets(min_support, complete.select(owner).distinct().count())
+    common = materialize(count_by(complete, [item]).where(F.col("count") >= fewest))
+    if_common = F.when(F.col("count").isNotNull(), F.col(item))
+    marked = lookup_join(complete, common, item, "left")
+    return marked.groupBy(owner).agg(F.sort_array(F.collect_set(if_common)).alias("basket"))
+
+
+def _fewest_baskets(min_support: float, basket_count: int) -> int:
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
+    return math.ceil(Fraction(str(min_support)) * basket_count)
+
+
 @dataclass(frozen=True)
 class FrequentItemsets:
     """Sorted ``itemset`` lists with their ``freq``, out of ``basket_count`` baskets."""
@@ -79,9 +100,7 @@ def mine_itemsets(
     (count distribution; Agrawal and Shafer, 1996). Only counts are shuffled, a long basket is
     never expanded into its subsets, and no task holds more than a batch of baskets.
     """
-    if not 0 < min_support <= 1:
-        raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    frequent = F.col("freq") >= math.ceil(Fraction(str(min_support)) * baskets.count)
+    frequent = F.col("freq") >= _fewest_baskets(min_support, baskets.count)
     items = count_by(baskets.rows.select(F.explode("basket").alias("item")), ["item"], "freq")
     # At most the mean basket size over ``min_support`` items can be frequent.
     levels = [[Stored(items.where(frequent).select(F.array("item").alias("itemset"), "freq"))]]

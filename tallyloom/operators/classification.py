@@ -74,7 +74,9 @@ def fit_classifier(
         rawPredictionCol="",
         probabilityCol="",
     )
-    return Classifier(Pipeline(stages=[*preparation, learner, answer]).fit(numbered))
+    pipeline = Pipeline(stages=[*preparation, learner, answer]).fit(numbered)
+    examples.discard()
+    return Classifier(pipeline)
 
 
 def _classes(examples: DataFrame, label: str) -> list[str]:

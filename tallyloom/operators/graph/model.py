@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arithmetic import count_sum
 from tallyloom.operators.relational import count_by, side_by_side
 from tallyloom.operators.skew import HotKeys, hot_keys, lookup_join
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, spread
 
 ENDS = ("src", "dst")
 
@@ -71,7 +71,8 @@ class Graph:
 
     def materialized(self, *properties: str) -> Graph:
         """The graph with its edges and the named edge properties written down for repeated use."""
-        return replace(self, edges=materialize(self.edges.select(*ENDS, *properties)))
+        edges = spread(self.edges.select(*ENDS, *properties), *ENDS)
+        return replace(self, edges=materialize(edges))
 
     def keep_edges(self, condition: Column | str) -> Graph:
         """The subgraph of the edges that meet a condition, with all vertices kept."""

@@ -60,12 +60,13 @@ def settled_page_rank(graph: Graph, reset: float = 0.15, tolerance: float = 0.00
 
 def _weighted_edges(graph: Graph) -> Stored:
     """Parallel edges as one with a ``weight``, and per vertex a ``loop`` with its edge count."""
-    edges = graph.without_loose_edges().edges
-    mentions = edges.select("src", F.posexplode(F.array("dst", "src")).alias("role", "dst"))
+    pairs = graph.without_loose_edges().pair_counts()
+    along_and_looped = "stack(2, dst, edge_count, 0L, src, 0L, edge_count)"
     return Stored(
-        mentions.union(graph.vertices.select("id", F.lit(None), "id"))
+        pairs.selectExpr("src", f"{along_and_looped} AS (dst, weight, outgoing)")
+        .union(graph.vertices.selectExpr("id", "id", "0L", "0L"))
         .groupBy("src", "dst")
-        .agg(F.expr("count_if(role = 0) AS weight"), F.expr("count_if(role = 1) AS outgoing"))
+        .agg(F.sum("weight").alias("weight"), F.sum("outgoing").alias("outgoing"))
         .withColumn("loop", F.expr("src = dst"))
     )
 

@@ -107,7 +107,9 @@ class Factorization:
             checkpointInterval=5,
         ).fit(coded)
         learned = model.userFactors.union(model.itemFactors).toDF("code", "factors")
-        return FactorModel(materialize(entities.join(learned, "code").drop("code")), self.rank)
+        vectors = materialize(entities.join(learned, "code").drop("code"))
+        stored.discard()
+        return FactorModel(vectors, self.rank)
 
 
 def _coded_entities(ratings: DataFrame, blocks: int) -> DataFrame:

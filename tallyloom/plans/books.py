@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.holdout import is_training
 from tallyloom.jobs import books
 from tallyloom.jobs.books import BOOK_NAMES, LIST_LENGTH, STANDARD_FIT, TRAINING_TENTHS
-from tallyloom.operators.baskets import build_baskets, mine_itemsets
+from tallyloom.operators.baskets import baskets_of_common_items, mine_itemsets
 from tallyloom.operators.ranking import with_position
 from tallyloom.operators.recommend import SIDES, FactorModel, item_mean_errors
 from tallyloom.operators.relational import with_summary
@@ -80,7 +80,7 @@ def books_liked_together(
 ) -> DataFrame:
     """The rules "readers who liked this book also liked that one"."""
     likes = load(spark, data_dir, BOOK_RATINGS).where(F.col("rating") >= LIKED_FROM)
-    shelves = Stored(build_baskets(likes, "user_id", "book_id").select("basket"))
+    shelves = Stored(baskets_of_common_items(likes, "user_id", "book_id", min_support))
     rules = mine_itemsets(shelves, min_support, max_size=2).rules(min_confidence)
     return rules.select(F.get("antecedent", 0), "consequent", "freq", "confidence", "lift").toDF(
         "book_id", "other_book_id", "both_count", "confidence", "lift"

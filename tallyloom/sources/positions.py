@@ -43,8 +43,10 @@ def with_line_numbers(records: DataFrame, fixed_splits: bool = False) -> DataFra
             (through_split - F.col("last")).alias("_shift"),
         )
     )
+    # The list of splits is no longer than the one that Spark holds to plan the scan.
+    shifts = records.sparkSession.createDataFrame(splits.toArrow())
     return (
-        counted.join(materialize(splits), SPLIT)
+        counted.join(shifts, SPLIT)
         .withColumn("line_no", F.col("_count") + F.col("_shift"))
         .drop("_split_start", "_count", "_shift")
     )

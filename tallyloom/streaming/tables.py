@@ -70,7 +70,9 @@ class StreamTable:
         self._write(rows, Part(first, batch_id), current)
 
     def _write(self, rows: DataFrame, part: Part, current: list[Part]) -> None:
-        if current and current[0].last >= part.last:
+        if current and current[0].last > part.last:
+            raise RuntimeError(f"{self._path} is ahead of its stream; was the checkpoint lost?")
+        if current and current[0].last == part.last:
             # A replayed batch is still computed, because that is what commits a stream's state.
             rows.write.save(format="noop", mode="overwrite")
             return

@@ -9,6 +9,8 @@ from tallyloom import limits
 from tallyloom.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:MetaspaceSize=512m"
+
 # So low that a few hundred rows take the ways that are meant for huge and skewed tables.
 TIGHT_LIMITS = {
     limits.SMALL_INPUT_BYTES.setting: 0,
@@ -34,8 +36,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # The optimizing compiler doesn't pay off on tables this small.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -193,6 +193,8 @@ def test_a_stream_table_merges_its_parts_and_ignores_replays(spark, tmp_path):
     for batch_id in [0, 1, 2, 3, 4, 5, 6, 7, 7, 8]:
         table.add(batch(batch_id), batch_id)
     assert_rows(open_table().read(), [(0, 9), *((key, 1) for key in range(1, 10))])
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        open_table().add(batch(0), 0)
     # The folders of batches 0 and 1 stay because other runs made them.
     spans = sorted(tuple(map(int, folder.name.split("-")[1:])) for folder in tmp_path.iterdir())
     assert spans == [(0, 0), (0, 7), (1, 1), (8, 8)]
