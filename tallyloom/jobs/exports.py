@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.parsing import date_text, field
 from tallyloom.operators import csv_lines
 from tallyloom.operators.relational import count_by, latest_versions
-from tallyloom.sources.readers import partition_count, read_line_texts, read_lines
+from tallyloom.sources.readers import in_partitions, partition_count, read_line_texts, read_lines
 from tallyloom.sources.schemas import POST_EXPORT, POST_LINES
 from tallyloom.sources.sinks import Outputs, publish
 from tallyloom.streaming.counts import keep_counts
@@ -26,13 +26,18 @@ def is_link_line() -> Column:
 
 
 def profile_lines(
-    spark: SparkSession, lines_path: str, output_dir: str, *, input_format: str = "text"
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    *,
+    input_format: str = "text",
+    min_partitions: int = 1,
 ) -> Outputs:
     """Count the lines, distinct lines, link posts and fields in a folder of raw exports.
 
     Delivers them as the one row of ``summary``, along with the number of ``input_partitions``.
     """
-    lines = read_line_texts(spark, lines_path, input_format)
+    lines = in_partitions(read_line_texts(spark, lines_path, input_format), min_partitions)
     summary = csv_lines.line_summary(lines, link_lines=is_link_line())
     partitions = F.lit(partition_count(lines))
     return publish(output_dir, summary=summary.withColumn("input_partitions", partitions))

@@ -81,4 +81,5 @@ def export_posts(
     """
     folder = f"{output_dir}/export"
     write_csv(read_table(spark, posts_path, PAGE_POSTS, input_format), folder)
-    return {"export": read_csv(spark, folder, PAGE_POSTS.schema, header=False, multi_line=True)}
+    saved = read_csv(spark, folder, PAGE_POSTS.schema, header=False, multi_line=True, line_end="\n")
+    return {"export": saved}

@@ -6,6 +6,7 @@ Ratings are tables of ``user``, ``item`` and ``rating``; ids may use all 64 bits
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -16,8 +17,14 @@ from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, dot_product
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.ranking import row_in_partition
-from tallyloom.operators.relational import count_by
-from tallyloom.operators.skew import hot_keys, lookup_join
+from tallyloom.operators.relational import count_by, stack
+from tallyloom.operators.skew import (
+    HotKeys,
+    deal_into_slices,
+    hot_keys,
+    lookup_join,
+    sampled_hot_keys,
+)
 from tallyloom.workspace import Stored, materialize
 
 SIDES = ("user", "item")
@@ -80,21 +87,35 @@ class Factorization:
     seed: int = 42
 
     def fit(self, ratings: DataFrame) -> FactorModel:
-        """Learn a vector for every user and item of ratings without nulls."""
+        """Learn a vector for every user and item of ratings without nulls.
+
+        MLlib keeps all ratings of one id in one block. An id with more than fit there is learned
+        in parts, each from a random share of its ratings, and gets the mean of their vectors.
+        """
         stored = Stored(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
         if not stored.count:
             return FactorModel(ratings.sparkSession.createDataFrame([], FACTORS), self.rank)
 
         # The blocks follow from the data alone, so a seeded fit is the same on any cluster.
-        blocks = max(
-            min(SMALL_BLOCKS, math.ceil(stored.count / RATINGS_PER_SMALL_BLOCK)),
-            math.ceil(stored.count / limits.RATINGS_PER_BLOCK.of(ratings)),
-        )
-        entities = _coded_entities(stored.rows, blocks)
-        coded, hot = stored.rows, hot_keys(stored.rows, *SIDES, joined_to=entities)
+        block_size = limits.RATINGS_PER_BLOCK.of(ratings)
+        small_blocks = min(SMALL_BLOCKS, math.ceil(stored.count / RATINGS_PER_SMALL_BLOCK))
+        blocks = max(small_blocks, math.ceil(stored.count / block_size))
+        hot = {}
+        if stored.count > block_size:
+            hot = {side: sampled_hot_keys(stored.rows.select(side), block_size) for side in SIDES}
+
+        parted = _in_parts(stored.rows, hot)
+        entities = _coded_entities(parted, blocks)
+        learned = entities.join(self._learn(parted, entities, blocks), "code").drop("code", "part")
+        vectors = materialize(self._mean_of_parts(learned) if any(hot.values()) else learned)
+        stored.discard()
+        return FactorModel(vectors, self.rank)
+
+    def _learn(self, ratings: DataFrame, entities: DataFrame, blocks: int) -> DataFrame:
         for side in SIDES:
-            own = entities.where(F.col("side") == side).select("id", "code")
-            coded = lookup_join(coded, own.toDF(side, f"{side}_code"), side, hot=hot)
+            own = entities.where(F.col("side") == side).select("id", "part", "code")
+            key = [side, f"{side}_part"]
+            ratings = ratings.join(own.toDF(*key, f"{side}_code"), key)
         model = ALS(
             userCol="user_code",
             itemCol="item_code",
@@ -105,19 +126,32 @@ class Factorization:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             checkpointInterval=5,
-        ).fit(coded)
-        learned = model.userFactors.union(model.itemFactors).toDF("code", "factors")
-        vectors = materialize(entities.join(learned, "code").drop("code"))
-        stored.discard()
-        return FactorModel(vectors, self.rank)
+        ).fit(ratings)
+        return model.userFactors.union(model.itemFactors).toDF("code", "factors")
+
+    def _mean_of_parts(self, vectors: DataFrame) -> DataFrame:
+        count = F.col("rating_count")
+        means = [F.sum(F.col("factors")[i] * count) / F.sum(count) for i in range(self.rank)]
+        return vectors.groupBy("side", "id").agg(
+            F.sum(count).alias("rating_count"), F.array(means).cast("array<float>").alias("factors")
+        )
+
+
+def _in_parts(ratings: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
+    """Add the ``user_part`` and the ``item_part`` that each rating counts towards."""
+    if not any(hot.values()):
+        return ratings.withColumns({f"{side}_part": F.lit(0) for side in SIDES})
+    parts = {f"{side}_part": deal_into_slices(ratings, side, hot[side]) for side in SIDES}
+    return materialize(ratings.withColumns(parts))
 
 
 def _coded_entities(ratings: DataFrame, blocks: int) -> DataFrame:
     """Users and items with the 32-bit ``code`` that MLlib needs, the same in every run."""
-    mentions = ratings.unpivot([], list(SIDES), "side", "id")
-    entities = count_by(mentions, ["side", "id"], "rating_count")
-    block = F.pmod(F.hash("id"), F.lit(blocks))
-    laid_out = entities.repartitionById(blocks, block).sortWithinPartitions("side", "id")
+    key = ["side", "id", "part"]
+    mentions = [ratings.select(F.lit(side), side, f"{side}_part").toDF(*key) for side in SIDES]
+    entities = count_by(stack(mentions), key, "rating_count")
+    block = F.pmod(F.hash("id", "part"), F.lit(blocks))
+    laid_out = entities.repartitionById(blocks, block).sortWithinPartitions(*key)
     return materialize(laid_out.withColumn("code", row_in_partition() * blocks + block))
 
 

@@ -33,10 +33,11 @@ def hot_keys(rows: DataFrame, *columns: str, joined_to: DataFrame | None = None)
     sizes = (estimated_bytes(side) for side in (rows, joined_to) if side is not None)
     if any(size <= limits.SMALL_INPUT_BYTES.of(rows) for size in sizes):
         return {}
-    return _sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
+    return sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
 
 
-def _sampled_hot_keys(keys: DataFrame, rows_per_slice: int) -> HotKeys:
+def sampled_hot_keys(keys: DataFrame, rows_per_slice: int) -> HotKeys:
+    """The values in a table of keys that seem to occur more than ``rows_per_slice`` times."""
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     sampled_slice = rows_per_slice * fraction
     hottest = (
@@ -106,7 +107,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
         side.select(F.struct(F.lit(is_left).alias("is_left"), key).alias("tagged"))
         for side, is_left in ((left, True), (right, False))
     ]
-    hot = _sampled_hot_keys(tagged[0].union(tagged[1]), limits.JOIN_ROWS_PER_SLICE.of(left))
+    hot = sampled_hot_keys(tagged[0].union(tagged[1]), limits.JOIN_ROWS_PER_SLICE.of(left))
     if not hot:
         return left.join(right, key, how)
 

@@ -47,13 +47,15 @@ def read_csv(
     header: bool = True,
     infer: bool = False,
     multi_line: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """CSV under a declared ``schema``, with inferred types, or else with all columns as text.
 
     ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    Without a ``line_end``, it is guessed from the first line break of each file.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    return reader.csv(path, schema, header=header, inferSchema=infer, multiLine=multi_line)
+    reader = spark.read.options(**CSV_DIALECT, header=header, inferSchema=infer)
+    return reader.csv(path, schema, multiLine=multi_line, lineSep=line_end)
 
 
 def read_table(
@@ -127,6 +129,11 @@ def read_line_texts(spark: SparkSession, path: str, input_format: str = "text")
     return read_table(spark, path, POST_LINES, input_format, ["line_text"])
 
 
+def in_partitions(scan: DataFrame, at_least: int) -> DataFrame:
+    """An input in ``at_least`` so many partitions. One that has them already isn't shuffled."""
+    return scan.repartition(at_least) if at_least > max(1, partition_count(scan)) else scan
+
+
 def partition_count(scan: DataFrame) -> int:
     """The number of partitions that an input is read in, empty ones included."""
     return scan.rdd.getNumPartitions()

@@ -23,7 +23,7 @@ COMPLETE = ".complete"
 def write_csv(rows: DataFrame, path: str, *, header: bool = False, mode: str = "overwrite") -> None:
     """Write a folder of CSV files in parallel. Null and empty text both give an empty field."""
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_CSV_FILE)
-    writer.csv(path, mode, header=header, emptyValue="")
+    writer.csv(path, mode, header=header, emptyValue="", lineSep="\n")
 
 
 def write_single_csv(

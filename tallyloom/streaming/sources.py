@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -23,7 +25,7 @@ def _watchable(spark: SparkSession, path: str) -> str:
     if not is_file(spark, path):
         return path
     folder, slash, name = path.rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    return folder + slash + "{" + re.sub(r"([][{},*?\\])", r"\\\1", name) + "}"
 
 
 def table_stream(
@@ -34,7 +36,8 @@ def table_stream(
         raise ValueError(f"unknown source format {source_format!r}")
     reader = _reader(spark, pace).schema(table.schema).format(source_format)
     if source_format == "csv":
-        reader = reader.options(**CSV_DIALECT, header=True)
+        # A header that differs from the schema is then an error instead of being read over.
+        reader = reader.options(**CSV_DIALECT, header=True, enforceSchema=False)
     return reader.load(_watchable(spark, source))
 
 

@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyloom import limits
 from tallyloom.jobs import books as jobs
 from tallyloom.operators.best_matches import best_matches
-from tallyloom.operators.recommend import FactorModel
+from tallyloom.operators.recommend import Factorization, FactorModel
 from tallyloom.plans import books as plans
 from tests.support import as_csv, assert_rows, table_rows, tenth
 
@@ -109,6 +110,24 @@ def test_a_stored_model_keeps_all_64_bits_of_hot_ids(spark, awkward_tables, tmp_
     assert_rows(model.predict(pairs), [(user, book, users[user] @ books[book])])
 
 
+def test_a_book_that_outgrows_a_block_is_learned_as_well_in_parts(spark, configure):
+    item = "if(id % 3 = 0, 0, 1 + pmod(hash(id), 20)) AS item"
+    pairs = spark.range(9_000).selectExpr("id div 9 AS user", item)
+    ratings = pairs.selectExpr("*", "1 + user % 3 * (2 - item % 2) AS rating")
+
+    def error_on_the_best_seller():
+        model = Factorization(rank=2).fit(ratings)
+        best_seller = model.vectors.where("side = 'item' AND id = 0")
+        assert_rows(best_seller.select("rating_count"), [(3_000,)])
+        predicted = model.predict(ratings.where("item = 0"))
+        return predicted.selectExpr("sqrt(avg(pow(prediction - rating, 2)))").first()[0]
+
+    whole = error_on_the_best_seller()
+    configure({limits.RATINGS_PER_BLOCK.setting: 1_500})
+    in_parts = error_on_the_best_seller()
+    assert in_parts != whole and in_parts < whole + 0.1
+
+
 @pytest.mark.usefixtures("any_limits")
 @pytest.mark.parametrize("target_count", [2, 300])
 def test_best_matches_are_exact(spark, target_count):

@@ -88,6 +88,13 @@ def test_an_export_replaces_the_one_before(spark, small_tables, tmp_path):
     assert counts == [readers.load(spark, small_tables, PAGE_POSTS).count()] * 2
 
 
+@pytest.mark.parametrize("text", ["a\rb", "a\r\nb", "\r", '\r"', "a\r"])
+def test_an_export_keeps_carriage_returns_in_its_first_row(spark, tmp_path, text):
+    rows = [(1, text, "x", text, *[None] * 9), (2, "y", None, "z\n", *range(9))]
+    spark.createDataFrame(rows, PAGE_POSTS.schema).coalesce(1).write.parquet(str(tmp_path / "in"))
+    assert_rows(export_posts(spark, str(tmp_path / "in"), str(tmp_path))["export"], rows)
+
+
 @pytest.fixture
 def drop_folder(tmp_path):
     # The broken lines are made up for the test.
@@ -99,6 +106,8 @@ def drop_folder(tmp_path):
 def test_profiling_a_folder_of_text_files(spark, drop_folder, tmp_path):
     summary = profile_lines(spark, drop_folder, str(tmp_path / "out"))["summary"]
     assert_rows(summary, [(6, 5, 2, 51, 2)])
+    summary = profile_lines(spark, drop_folder, str(tmp_path / "out"), min_partitions=5)["summary"]
+    assert_rows(summary, [(6, 5, 2, 51, 5)])
 
 
 def test_ingesting_twice_leaves_no_duplicates(spark, drop_folder, tmp_path):

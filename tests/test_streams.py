@@ -9,9 +9,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs import chat, exports, groceries, reviews, routes
 from tallyloom.plans.statements import sql_statements
+from tallyloom.sources.schemas import AIRLINE_ROUTES
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace
 from tallyloom.streaming.sources import chat_lines
@@ -106,6 +108,24 @@ def test_csv_exports_may_land_newest_first(spark, small_tables, tmp_path, statem
         assert_matches_sql(origins, small_tables, f"SELECT file_name, line_no {invalid}")
 
 
+def test_malformed_csv_lines_count_towards_their_dates(spark, tmp_path):
+    # The broken lines are made up for the test.
+    header, long_line = "status_id,status_type,status_published", "1,x,1/2/2020 3:04" + ",n/a" * 20
+    lines = [long_line, "", "   ", "cut", "1,x,", "1,x, 3:04", '"1,x,1/2/2020', "#,,#"]
+    file = write_lines(tmp_path / "a,b.csv", header, *lines, header)
+    counts = exports.count_posts_per_date(spark, file, str(tmp_path / "out"))["counts"]
+    assert_rows(counts, [("1/2/2020", 2), (None, 2), ("", 1), ("#", 1), ("status_published", 1)])
+
+
+def test_a_csv_stream_checks_its_headers(spark, tmp_path):
+    paths, names = (str(tmp_path / "in"), str(tmp_path / "out")), AIRLINE_ROUTES.schema.names
+    write_lines(tmp_path / "in" / "1.csv", ",".join(names), *["XY,A,B,,0,"] * 6)
+    assert_rows(routes.track_lanes(spark, *paths)["lanes"], [("A", "B", 6, 1)])
+    write_lines(tmp_path / "in" / "2.csv", ",".join(reversed(names)), ",0,,B,A,XY")
+    with pytest.raises(StreamingQueryException, match="header"):
+        routes.track_lanes(spark, *paths)
+
+
 def test_each_basket_is_answered_once_from_rules_mined_once(spark, small_tables, tmp_path):
     purchases = Path(shutil.copy(f"{small_tables}/grocery_purchases.parquet", tmp_path))
 

@@ -1,5 +1,6 @@
 """Intermediate results lie in the shared folder and need no executor to stay alive."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom import workspace
 from tallyloom.filesystem import OwnFolder
+from tallyloom.plans.people import people_graph_job
+from tallyloom.plans.statements import sql_statements
 from tallyloom.workspace import Stored
+from tests.support import assert_matches_sql
 
 
 def test_a_stored_table_is_a_plain_scan_of_the_shared_folder(spark):
@@ -21,6 +25,27 @@ def test_a_stored_table_is_a_plain_scan_of_the_shared_folder(spark):
     assert shared.exists() and not any(file.exists() for file in files)
 
 
+def test_iterations_go_on_while_cached_blocks_keep_vanishing(spark, small_tables):
+    context, finished, lost = spark.sparkContext._jsc, threading.Event(), set()
+
+    def lose_blocks():
+        while not finished.wait(0.1):
+            for rdd_id in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(rdd_id, True)
+                lost.add(rdd_id)
+
+    def run_job():
+        try:
+            return people_graph_job(spark, small_tables)
+        finally:
+            finished.set()
+
+    cached_before = set(context.getPersistentRDDs())
+    result, _ = workspace.concurrently(spark, run_job, lose_blocks)
+    assert lost - cached_before
+    assert_matches_sql(result, small_tables, sql_statements()["people_graph_job"])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace._temporary_folder("yarn")
