@@ -20,16 +20,15 @@ def space_separated(text: Column) -> Column:
     return F.split(text, " ")
 
 
-def is_stop_word(word: Column) -> Column:
-    """Whether a lower-cased word is on the English stop list."""
-    return word.isin(*stop_words())
+def _stop_list() -> str:
+    return "(" + ", ".join("'" + word.replace("'", r"\'") + "'" for word in stop_words()) + ")"
 
 
-def without_stop_words(words: Column) -> Column:
-    """A list of lower-cased words without its stop words. Order, repeats and empty words stay."""
-    return F.filter(words, lambda word: ~is_stop_word(word))
+def without_stop_words(words: str) -> Column:
+    """A column of lower-cased word lists without stop words. Repeats and empty words stay."""
+    return F.expr(f"filter(`{words}`, word -> word NOT IN {_stop_list()})")
 
 
-def is_meaningful(word: Column) -> Column:
-    """Whether a lower-cased word is worth ranking: neither empty nor a stop word."""
-    return (word != "") & ~is_stop_word(word)
+def is_meaningful(word: str) -> Column:
+    """Whether a column's lower-cased word is worth ranking: neither empty nor a stop word."""
+    return F.expr(f"`{word}` != '' AND `{word}` NOT IN {_stop_list()}")

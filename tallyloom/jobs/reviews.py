@@ -35,7 +35,7 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def _read_reviews(spark: SparkSession, path: str, input_format: str | None) -> DataFrame:
-    return spread(read_table(spark, path, RATED_REVIEWS, input_format), "review_id")
+    return spread(read_table(spark, path, RATED_REVIEWS, input_format))
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Inputs up to this size on disk aren't searched for hot keys.
+# Tables up to this size on disk may be broadcast, and aren't searched for hot keys.
 SMALL_INPUT_BYTES = Limit("spark.tallyloom.smallInputBytes", 4 * 2**20)
 # A key with more rows than this is hot, and its rows are dealt out to several tasks.
 ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 100_000)

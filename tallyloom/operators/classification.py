@@ -17,7 +17,7 @@ from tallyloom.workspace import Stored, partitions_for
 
 # Every task holds parameters for every class, so a label that is really an id must be refused.
 MAX_CLASSES = 10_000
-FEWEST_ROWS_PER_TASK = 15_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -50,23 +50,29 @@ def fit_classifier(
 ) -> Classifier:
     """Fit ``preparation``, whose last stage makes ``_features``, and then ``learner`` on top.
 
-    The rows are written down first, since every stage reads them again, and are laid out by their
-    unique ``key``, so that the model doesn't depend on the order in which they were stored.
+    The features are written down before the learner iterates over them. They are laid out by the
+    unique ``key``, so that the model doesn't depend on the order in which the rows were stored.
     """
-    examples = Stored(training.where(F.col(label).isNotNull()))
-    classes = _classes(examples.rows, label)
-    answer = IndexToString(inputCol="_class", outputCol="_answer", labels=classes or [""])
-    if len(classes) < 2:
-        nothing_to_learn = f"SELECT *, 0D AS _class FROM __THIS__ WHERE {bool(classes)}"
+    labelled = training.dropna(subset=label).withColumn(label, F.col(label).cast("string"))
+    sizes = _class_sizes(labelled, label)
+    answer = IndexToString(inputCol="_class", outputCol="_answer", labels=list(sizes) or [""])
+    if len(sizes) < 2:
+        nothing_to_learn = f"SELECT *, 0D AS _class FROM __THIS__ WHERE {bool(sizes)}"
         return Classifier(PipelineModel([SQLTransformer(statement=nothing_to_learn), answer]))
 
-    spark = training.sparkSession
-    tasks = partitions_for(spark, examples.count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    laid_out = examples.rows.repartition(tasks, key).sortWithinPartitions(key)
-    # The metadata tells the learner the number of classes, which saves it a pass.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    position = F.array_position(constant(classes, "array<string>"), F.col(label).cast("string"))
-    numbered = laid_out.select("*", (position - 1.0).alias("_label", metadata=nominal))
+    count = sum(sizes.values())
+    tasks = partitions_for(training.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    prepared = Pipeline(stages=list(preparation)).fit(labelled)
+    number = F.array_position(constant(list(sizes), "array<string>"), F.col(label)) - 1.0
+    examples = Stored(
+        prepared.transform(labelled)
+        .select(key, number.alias("_label"), "_features")
+        # A description of every single feature would travel with each task of each iteration.
+        .withMetadata("_features", {})
+        .withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
+        .repartition(tasks, key)
+        .sortWithinPartitions(key)
+    )
     learner = learner.copy().setParams(
         featuresCol="_features",
         labelCol="_label",
@@ -74,18 +80,17 @@ def fit_classifier(
         rawPredictionCol="",
         probabilityCol="",
     )
-    pipeline = Pipeline(stages=[*preparation, learner, answer]).fit(numbered)
+    model = learner.fit(examples.rows)
     examples.discard()
-    return Classifier(pipeline)
+    return Classifier(PipelineModel([*prepared.stages, model, answer]))
 
 
-def _classes(examples: DataFrame, label: str) -> list[str]:
-    """The labels as text, commonest first."""
-    counts = count_by(examples, [F.col(label).cast("string").alias("name")])
-    commonest = counts.orderBy(F.desc("count"), "name").take(MAX_CLASSES + 1)
+def _class_sizes(labelled: DataFrame, label: str) -> dict[str, int]:
+    """The number of rows of each class, commonest first."""
+    commonest = count_by(labelled, [label]).orderBy(F.desc("count"), label).take(MAX_CLASSES + 1)
     if len(commonest) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return [row["name"] for row in commonest]
+    return dict(commonest)
 
 
 def fit_logistic(

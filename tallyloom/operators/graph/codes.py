@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.relational import count_by
 
-# One bit short of a signed 64-bit number, so that a code can be doubled.
-CODE_BITS = 62
+# All bits but the sign, which leaves the negative codes free.
+CODE_BITS = 63
 
 
 def _hashed(name: str) -> Column:
@@ -23,7 +23,7 @@ def _hashed(name: str) -> Column:
 class VertexCodes:
     """A different number for each vertex, computed from its id without a join.
 
-    The code is a hash of the id. The few ids whose hashes clash, about twenty among ten billion,
+    The code is a hash of the id. The few ids whose hashes clash, about ten among ten billion,
     are ``exceptions`` with negative codes.
     """
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom import limits
 from tallyloom.kernels.small_graphs import strong_roots
 from tallyloom.operators.graph.codes import VertexCodes
-from tallyloom.operators.graph.links import Links, pass_minimum, with_self_loops
+from tallyloom.operators.graph.links import Links, both_ways, pass_minimum
 from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import hot_keys, lookup_join, with_group_figures
@@ -27,6 +27,10 @@ from tallyloom.workspace import Stored, concurrently, materialize, partitions_fo
 # The hops that run in one plan. Without direction, even a short search merges most vertices.
 DIRECTED_HOPS = 6
 UNDIRECTED_HOPS = 3
+DIRECTED_OFFERS = {
+    "ancestor": "if(forward, ancestor, NULL)",
+    "descendant": "if(forward, NULL, descendant)",
+}
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -110,50 +114,38 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
 
 def _undirected_labels(edges: Stored) -> tuple[DataFrame, bool]:
     """Like ``_directed_labels``, where a vertex's ancestors are its descendants too."""
-
-    def both_ways(rows: DataFrame) -> DataFrame:
-        return with_self_loops(rows).union(rows.select("dst", "src"))
-
     with Links(edges, both_ways) as links:
-        state = pass_minimum(links, _own_codes(links), UNDIRECTED_HOPS)
-    labels = state.rows.selectExpr("id", "value AS ancestor", "value AS descendant")
+        state = pass_minimum(links, _own_codes(links), UNDIRECTED_HOPS, ancestor="ancestor")
+    labels = state.rows.selectExpr("id", "ancestor", "ancestor AS descendant")
     return labels, not state.figures["fresh"]
 
 
 def _directed_labels(edges: Stored, steps: int) -> tuple[DataFrame, bool]:
     """Each vertex's lowest known ``ancestor`` and ``descendant``, and whether they are final."""
-
-    # Even numbers form the graph and odd ones its mirror image, so one search goes both ways.
-    def with_mirror_image(rows: DataFrame) -> DataFrame:
-        src, dst = 2 * F.col("src"), 2 * F.col("dst")
-        copies = F.arrays_zip(F.array(src, dst + 1), F.array(dst, src + 1))
-        return with_self_loops(rows).select(F.inline(copies).alias(*ENDS))
-
-    with Links(edges, with_mirror_image) as links:
-        state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS)
+    with Links(edges, both_ways) as links:
+        state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS, **DIRECTED_OFFERS)
         for _ in range(steps - 1):
             if not state.figures["fresh"]:
                 break
-            previous, state = state, pass_minimum(links, _jump(state.rows), DIRECTED_HOPS)
+            previous = state
+            state = pass_minimum(links, _jump(previous.rows), DIRECTED_HOPS, **DIRECTED_OFFERS)
             previous.discard()
-
-    mirrored, code = F.col("id").bitwiseAND(1) == 1, F.shiftright("value", 1)
-    labels = state.rows.groupBy(F.shiftright("id", 1).alias("id")).agg(
-        F.min(F.when(~mirrored, code)).alias("ancestor"),
-        F.min(F.when(mirrored, code)).alias("descendant"),
-    )
-    return materialize(labels), not state.figures["fresh"]
+    return state.rows.drop("fresh"), not state.figures["fresh"]
 
 
 def _own_codes(links: Links) -> DataFrame:
-    return links.rows.where("src = dst").selectExpr("src AS id", "dst AS value", "true AS fresh")
+    own = "src AS id", "dst AS ancestor", "dst AS descendant", "true AS fresh"
+    return links.rows.where("src = dst").selectExpr(*own)
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    """Adopt the ancestor's own ancestor, which crosses long paths in few steps."""
-    older = state.select(F.col("id").alias("value"), F.col("value").alias("older"))
-    jumped = lookup_join(state, older, "value")
-    return jumped.selectExpr("id", "older AS value", "fresh OR older < value AS fresh")
+    """Adopt the ancestor's ancestor and the descendant's descendant, to cross long paths fast."""
+    jumped, hot = state, hot_keys(state, *DIRECTED_OFFERS)
+    for label in DIRECTED_OFFERS:
+        further = state.select("id", label).toDF(label, "further")
+        adopted = {label: F.col("further"), "fresh": F.expr(f"fresh OR further < {label}")}
+        jumped = lookup_join(jumped, further, label, hot=hot).withColumns(adopted).drop("further")
+    return jumped
 
 
 def _pieces_are_small(edges: Stored) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.operators import skew
+from tallyloom.operators.relational import stack
 from tallyloom.workspace import Stored, partitions_for, session_with
 
 FEWEST_EDGES_PER_TASK = 15_000
@@ -60,23 +61,35 @@ class Links:
         return Stored(state, **figures).read_by(self._caller)
 
 
-def with_self_loops(edges: DataFrame) -> DataFrame:
-    """Loop-free edges plus one loop per vertex, along which ``pass_minimum`` keeps its state."""
+def self_loops(edges: DataFrame) -> DataFrame:
+    """One loop for each vertex of loop-free edges. ``pass_minimum`` keeps its state along them."""
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    return edges.select("src", "dst").union(vertices.select("src", F.col("src").alias("dst")))
+    return vertices.selectExpr("src", "src AS dst")
+
+
+def with_self_loops(edges: DataFrame) -> DataFrame:
+    """The edges and their ``self_loops``."""
+    return stack([edges, self_loops(edges)])
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge once ``forward`` and once not, and their ``self_loops``."""
+    turned = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+    return stack([turned, self_loops(edges)])
 
 
-def pass_minimum(links: Links, state: DataFrame, hops: int, edge_cost: int = 0) -> Stored:
-    """Let values travel ``hops`` edges while each vertex keeps the lowest that it sees.
+def pass_minimum(links: Links, state: DataFrame, hops: int, **offers: str) -> Stored:
+    """Let values travel ``hops`` edges while each vertex keeps the lowest that it is offered.
 
-    ``state`` has ``id``, ``value`` and ``fresh``. Only fresh values travel, so when the result's
-    ``fresh`` figure is 0, nothing will change any more.
+    ``state`` has ``id``, ``fresh`` and the values. ``offers`` says in SQL what an edge offers for
+    each of them. Only vertices whose values are fresh make offers, so when the result's ``fresh``
+    figure is 0, nothing will change any more.
     """
-    stays, value = F.col("src") == F.col("dst"), F.col("value")
-    kept, offered = F.min(F.when(stays, value)), F.min(F.when(~stays, value + edge_cost))
-    lowest = F.least(kept, offered)
-    travels, receiver = stays | F.col("fresh"), F.col("dst").alias("id")
-    updated = lowest.alias("value"), (~lowest.eqNullSafe(kept)).alias("fresh")
+    lowest = {name: f"min(if(src = dst, {name}, {offer}))" for name, offer in offers.items()}
+    kept = [f"{lowest[name]} <=> min(if(src = dst, {name}, NULL))" for name in offers]
+    updated = [F.expr(f"{value} AS {name}") for name, value in lowest.items()]
+    updated.append(F.expr(f"NOT ({' AND '.join(kept)}) AS fresh"))
+    travels, receiver = F.expr("src = dst OR fresh"), F.col("dst").alias("id")
     for _ in range(hops):
         state = links.leaving(state).where(travels).groupBy(receiver).agg(*updated)
     return links.store(state, fresh=F.count_if("fresh"))

@@ -71,8 +71,7 @@ class Graph:
 
     def materialized(self, *properties: str) -> Graph:
         """The graph with its edges and the named edge properties written down for repeated use."""
-        edges = spread(self.edges.select(*ENDS, *properties), *ENDS)
-        return replace(self, edges=materialize(edges))
+        return replace(self, edges=materialize(spread(self.edges.select(*ENDS, *properties))))
 
     def keep_edges(self, condition: Column | str) -> Graph:
         """The subgraph of the edges that meet a condition, with all vertices kept."""

@@ -33,7 +33,7 @@ def hop_distances(graph: Graph, start: Any) -> DataFrame:
     reached: list[DataFrame] = []
     while True:
         with Links(edges, with_self_loops) as links:
-            state = pass_minimum(links, frontier, HOPS_PER_STEP, edge_cost=1)
+            state = pass_minimum(links, frontier, HOPS_PER_STEP, value="value + 1")
         depth = len(reached) * HOPS_PER_STEP
         reached.append(state.rows.where(F.col("value") > depth).drop("fresh"))
         if not state.figures["fresh"]:

@@ -15,7 +15,7 @@ from tallyloom.functions.arithmetic import count_sum, quotient, widened
 from tallyloom.operators.ranking import with_running_count
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import salted_join, with_group_figures
-from tallyloom.workspace import Stored, materialize
+from tallyloom.workspace import Stored, is_small, materialize
 
 PAIR = ["key", "value"]
 
@@ -38,7 +38,8 @@ def reduce_by_key(pairs: DataFrame, **reducers: Callable[[Column], Column]) -> D
 
 def occurrence_counts(pairs: DataFrame) -> DataFrame:
     """Each distinct pair with its ``pair_count`` and its key's ``key_count``."""
-    counts = materialize(count_by(pairs, PAIR, "pair_count"))
+    counts = count_by(pairs, PAIR, "pair_count")
+    counts = counts if is_small(counts) else materialize(counts)
     return with_group_figures(counts, ["key"], key_count=F.sum("pair_count"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.workspace import estimated_bytes, shuffle_partitions
+from tallyloom.workspace import is_small, shuffle_partitions, spread
 
 # Each hot key with the number of slices that its rows are dealt into.
 HotKeys = Mapping[Any, int]
@@ -30,8 +30,7 @@ def hot_keys(rows: DataFrame, *columns: str, joined_to: DataFrame | None = None)
 
     None matter in a small input, or in one that is ``joined_to`` a table that Spark broadcasts.
     """
-    sizes = (estimated_bytes(side) for side in (rows, joined_to) if side is not None)
-    if any(size <= limits.SMALL_INPUT_BYTES.of(rows) for size in sizes):
+    if is_small(rows) or (joined_to is not None and is_small(joined_to)):
         return {}
     return sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
 
@@ -100,9 +99,18 @@ def lookup_join(
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or outer equi-join in which ``key`` may repeat, and be hot, on either side.
 
-    For each hot key the heavier side is dealt into slices and the other is copied to all of
-    them. Slices are small because repeats on both sides multiply.
+    A small side is broadcast. Otherwise, for each hot key the heavier side is dealt into slices
+    and the other is copied to all of them. Repeats on both sides multiply, so slices are small
+    and even the smallest input is spread over all cores.
     """
+    if how in ("inner", "left") and is_small(right):
+        return spread(left, fewest_bytes=1).join(F.broadcast(right), key, how)
+    if how in ("inner", "right") and is_small(left):
+        return F.broadcast(left).join(spread(right, fewest_bytes=1), key, how)
+    return _sliced_join(left, right, key, how)
+
+
+def _sliced_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     tagged = [
         side.select(F.struct(F.lit(is_left).alias("is_left"), key).alias("tagged"))
         for side, is_left in ((left, True), (right, False))
@@ -145,7 +153,7 @@ def with_group_figures(
     """
     # Structs compare equal even when their fields are null.
     keyed = rows.withColumns({"_group": F.struct(*keys), "_hash": F.xxhash64(*keys)})
-    hot = {} if small_groups else hot_keys(keyed.drop("_group"), "_hash")
+    hot = {} if small_groups or is_small(rows) else hot_keys(keyed, "_hash")
     if not hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})

@@ -23,7 +23,7 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
     """
     filled = rows.withColumn("_text", F.coalesce(text, F.lit("")))
     split = Tokenizer(inputCol="_text", outputCol="words").transform(filled).drop("_text")
-    return split.withColumn("meaningful_words", without_stop_words(F.col("words")))
+    return split.withColumn("meaningful_words", without_stop_words("words"))
 
 
 def with_hashed_terms(rows: DataFrame, slots: int = HASH_SLOTS) -> DataFrame:
@@ -47,7 +47,7 @@ def word_usage(rows: DataFrame, text: str, group: str) -> DataFrame:
     previous = F.array_prepend("word", "").alias("previous")
     return (
         in_order.select(group, F.inline_outer(F.arrays_zip("word", previous)))
-        .where(is_meaningful(F.col("word")))
+        .where(is_meaningful("word"))
         .groupBy(group, "word")
         .agg(
             F.count("*").alias("occurrences"),

@@ -16,7 +16,7 @@ from tallyloom.workspace import scratch_path, spread
 
 
 def _spread_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, RATED_REVIEWS), "review_id")
+    return spread(load(spark, data_dir, RATED_REVIEWS))
 
 
 def _split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

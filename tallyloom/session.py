@@ -10,6 +10,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Models and graph algorithms cycle through more generated classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",

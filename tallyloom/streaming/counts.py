@@ -36,7 +36,7 @@ def meaningful_words_per_minute(lines: DataFrame, time: str) -> DataFrame:
     """The ``word_count`` of each lower-cased word, stop words aside, per ``minute_start``."""
     words = with_words(lines, "line_text").select(time, F.explode_outer("words").alias("word"))
     minute_start = F.window(time, "1 minute")["start"].alias("minute_start")
-    return count_by(words.where(is_meaningful(F.col("word"))), [minute_start, "word"], "word_count")
+    return count_by(words.where(is_meaningful("word")), [minute_start, "word"], "word_count")
 
 
 def summed_counts(counts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -112,6 +113,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is known to be small enough for one task, or for a broadcast."""
+    return estimated_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
     """A copy of a session with some settings changed, which leaves the caller's as they are."""
     changed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
@@ -131,14 +137,14 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows:
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores, by ``keys``, before costly work on each of its rows.
+def spread(scan: DataFrame, fewest_bytes: int = FEWEST_BYTES_PER_TASK) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each of its rows.
 
     A large input is read by enough tasks as it is, and isn't shuffled.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
-    tasks = min(cores, size // FEWEST_BYTES_PER_TASK)
-    return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * SPLIT_BYTES else scan
+    tasks = min(cores, size // fewest_bytes)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,10 +1,12 @@
 """Each named query that SQL can state returns what DuckDB computes from that statement."""
 
+import re
+
 import pytest
 
 from tallyloom.plans.catalog import QUERIES
 from tallyloom.plans.statements import sql_statements
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = sql_statements()
 STATED = [query for query in QUERIES if query.__name__ in STATEMENTS]
@@ -16,7 +18,9 @@ def test_every_statement_belongs_to_a_query():
 
 @pytest.mark.parametrize("query", STATED)
 def test_on_ordinary_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATEMENTS[query.__name__])
+    result = query(spark, tables)
+    assert_matches_sql(result, tables, STATEMENTS[query.__name__])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.usefixtures("tight_limits")

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.operators import pairs, ranking, skew
+from tallyloom.sources.readers import partition_count
 from tests.support import assert_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
@@ -45,6 +47,16 @@ def test_a_salted_join_equals_a_plain_one(spark, left, how):
     assert_rows(skew.salted_join(left, right, "key", how), rows_of(left.join(right, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_a_small_join_with_a_large_output_uses_several_tasks(spark, configure, how):
+    configure({limits.SMALL_INPUT_BYTES.setting: limits.SMALL_INPUT_BYTES.default})
+    rows = spark.range(0, 200, 1, 1).selectExpr("if(id < 150, -1, id) AS key", "id")
+    left, right = rows.where("id != 160").toDF("key", "l"), rows.where("id != 170").toDF("key", "r")
+    joined = skew.salted_join(left, right, "key", how)
+    assert_rows(joined, rows_of(left.join(right, "key", how)))
+    assert partition_count(joined) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_one(spark, left, how):
     table = keyed(spark, "r", {"both": 1, "left": 2, "a": 1, None: 1})
