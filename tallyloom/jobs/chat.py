@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.clock import as_utc_time
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.sources.sinks import Outputs
 from tallyloom.streaming import counts
@@ -43,16 +44,21 @@ def count_words_by_arrival(
     source_format: str = "parquet",
     window: str = WINDOW,
     slide: str = SLIDE,
+    close_after: str | None = None,
     output_mode: str = "complete",
     shown_rows: int = 0,
     pace: Pace = FILE_BY_FILE,
 ) -> Outputs:
     """Keep word counts in sliding windows of the time at which lines were received.
 
-    Delivers ``counts``. No window ever closes, so no line is dropped, whatever its age.
+    Delivers ``counts``. By default no window ever closes, so no line is dropped, whatever its age.
+    To bound the state of a long run, use the ``update`` mode and a delay such as ``1 hour`` for
+    ``close_after``. Windows then stay in the table, but older lines no longer count.
     """
+    if close_after and output_mode == "complete":
+        raise ValueError("the complete mode keeps every window open; use the update mode")
     lines = chat_lines(spark, source, source_format, pace)
-    counted = counts.windowed_word_counts(lines, "received_at", window, slide)
+    counted = counts.windowed_word_counts(lines, F.col("received_at"), window, slide, close_after)
     return {"counts": counts.keep_counts(counted, output_dir, pace, output_mode, shown_rows)}
 
 
@@ -73,9 +79,9 @@ def count_words_by_clock(
     The clock only moves on, so past windows leave the state, which stays small for ever.
     """
     lines = chat_lines(spark, source, source_format, pace)
+    now = as_utc_time(F.current_timestamp())
     # The delay allows for a restart on a machine whose clock is somewhat behind.
-    stamped = lines.withColumn("now", F.current_timestamp()).withWatermark("now", "10 minutes")
-    counted = counts.windowed_word_counts(stamped, "now", window, slide)
+    counted = counts.windowed_word_counts(lines, now, window, slide, watermark="10 minutes")
     return {"counts": counts.keep_counts(counted, output_dir, pace, "update", shown_rows)}
 
 
@@ -101,7 +107,7 @@ def count_words_by_send_time(
     in_time = F.coalesce(F.col("sent_at") >= earliest, F.lit(False))
 
     def counted(batch: DataFrame) -> DataFrame:
-        return counts.windowed_word_counts(batch.where(in_time), "sent_at", window, slide)
+        return counts.windowed_word_counts(batch.where(in_time), F.col("sent_at"), window, slide)
 
     totals = StreamTable(spark, f"{output_dir}/counts", counted(lines).schema, counts.summed_counts)
     set_aside = StreamTable(spark, f"{output_dir}/set_aside", lines.schema)

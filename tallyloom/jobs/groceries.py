@@ -12,16 +12,15 @@ from tallyloom.sources.sinks import Outputs, publish, write_once
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import table_stream
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import Stored
 
 PURCHASE = ["member_number", "item_description"]
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
 
 
-def _read_baskets(spark: SparkSession, path: str, input_format: str | None) -> Stored:
+def _read_baskets(spark: SparkSession, path: str, input_format: str | None) -> DataFrame:
     purchases = read_table(spark, path, GROCERY_PURCHASES, input_format, PURCHASE)
-    return Stored(build_baskets(purchases, *PURCHASE).select("basket"))
+    return build_baskets(purchases, *PURCHASE)
 
 
 def suggest_products(

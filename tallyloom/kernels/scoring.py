@@ -6,18 +6,42 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The targets that are scored at once.
 TILE = 256
 
+Rows = pa.Table | pa.RecordBatch
 
-def _column(rows: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
+
+def _column(rows: Rows, name: str) -> pa.Array:
     column = rows[name]
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(rows: Rows) -> np.ndarray:
     return _column(rows, "factors").flatten().to_numpy().astype(float).reshape(len(rows), -1)
 
 
+class TopLists:
+    """For each seeker, its best ``scores`` so far, falling, and the positions of their targets."""
+
+    def __init__(self, seekers: int, count: int):
+        self.scores = np.full((seekers, count), -np.inf)
+        self.targets = np.zeros((seekers, count), np.int64)
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray, first_target: int) -> None:
+        """Merge the scores of consecutive targets into the lists of some seekers."""
+        improves = scores.max(axis=1) > self.scores[rows, -1]
+        rows, count = rows[improves], self.scores.shape[1]
+        contenders, held = np.hstack([self.scores[rows], scores[improves]]), self.targets[rows]
+        each = np.arange(len(rows))
+        for place in range(count):
+            pick = contenders.argmax(axis=1)
+            newcomer = first_target + pick - count
+            self.scores[rows, place] = contenders[each, pick]
+            self.targets[rows, place] = np.where(pick < count, held[each, pick % count], newcomer)
+            contenders[each, pick] = -np.inf
+
+
 class Shard:
     """Targets with ``target`` ids and ``factors``, held longest vector first."""
 
@@ -28,7 +52,7 @@ class Shard:
         self._ids = _column(targets, "target").take(order)
         self._vectors, self._lengths = vectors[order], lengths[order]
 
-    def best(self, seekers: pa.Table | pa.RecordBatch, count: int) -> pa.RecordBatch:
+    def best(self, seekers: Rows, count: int) -> pa.RecordBatch:
         """Each ``seeker``'s best targets that score above its ``floor`` and aren't ``excluded``.
 
         A product can't exceed the product of the two lengths, so a seeker stops at the first
@@ -39,33 +63,22 @@ class Shard:
         barred_rows = np.repeat(np.arange(len(seekers)), excluded.value_lengths().fill_null(0))
         barred = pc.index_in(excluded.flatten(), self._ids).to_numpy()
 
-        scores = np.full((len(seekers), count), -np.inf)
-        targets = np.zeros((len(seekers), count), np.int64)
+        top = TopLists(len(seekers), count)
         for first in range(0, len(self._ids), TILE):
-            hopeful = lengths * self._lengths[first] > np.maximum(floors, scores[:, -1])
+            hopeful = lengths * self._lengths[first] > np.maximum(floors, top.scores[:, -1])
             if not hopeful.any():
                 break
             products = vectors[hopeful] @ self._vectors[first : first + TILE].T
             in_tile = (barred // TILE == first // TILE) & hopeful[barred_rows]
             products[hopeful.cumsum()[barred_rows[in_tile]] - 1, barred[in_tile] - first] = -np.inf
-            improves = products.max(axis=1) > scores[hopeful, -1]
-            rows = np.flatnonzero(hopeful)[improves]
-            merged, held = np.hstack([scores[rows], products[improves]]), targets[rows]
-            each = np.arange(len(rows))
-            for place in range(count):
-                pick = merged.argmax(axis=1)
-                scores[rows, place] = merged[each, pick]
-                targets[rows, place] = np.where(
-                    pick < count, held[each, pick % count], first + pick - count
-                )
-                merged[each, pick] = -np.inf
-
-        row, place = np.nonzero(scores > floors[:, None])
+            top.offer(np.flatnonzero(hopeful), products, first)
+
+        row, place = np.nonzero(top.scores > floors[:, None])
         return pa.record_batch(
             {
                 "seeker": _column(seekers, "seeker").take(row),
                 "place": pa.array(place + 1, pa.int32()),
-                "target": self._ids.take(targets[row, place]),
-                "score": scores[row, place],
+                "target": self._ids.take(top.targets[row, place]),
+                "score": top.scores[row, place],
             }
         )

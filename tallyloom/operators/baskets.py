@@ -57,9 +57,10 @@ def _fewest_baskets(min_support: float, basket_count: int) -> int:
 
 @dataclass(frozen=True)
 class FrequentItemsets:
-    """Sorted ``itemset`` lists with their ``freq``, out of ``basket_count`` baskets."""
+    """Sorted ``itemset`` lists with their ``freq``, and the stored baskets that they are from."""
 
     itemsets: DataFrame
+    baskets: DataFrame
     basket_count: int
 
     def rules(self, min_confidence: float) -> DataFrame:
@@ -92,7 +93,7 @@ class FrequentItemsets:
 
 
 def mine_itemsets(
-    baskets: Stored, min_support: float, max_size: int | None = None
+    baskets: DataFrame, min_support: float, max_size: int | None = None
 ) -> FrequentItemsets:
     """Every set of items that at least the share ``min_support`` of the baskets contains.
 
@@ -100,17 +101,19 @@ def mine_itemsets(
     (count distribution; Agrawal and Shafer, 1996). Only counts are shuffled, a long basket is
     never expanded into its subsets, and no task holds more than a batch of baskets.
     """
-    frequent = F.col("freq") >= _fewest_baskets(min_support, baskets.count)
-    items = count_by(baskets.rows.select(F.explode("basket").alias("item")), ["item"], "freq")
+    stored = Stored(baskets)
+    frequent = F.col("freq") >= _fewest_baskets(min_support, stored.count)
+    items = count_by(stored.rows.select(F.explode("basket").alias("item")), ["item"], "freq")
     # At most the mean basket size over ``min_support`` items can be frequent.
     levels = [[Stored(items.where(frequent).select(F.array("item").alias("itemset"), "freq"))]]
-    per_pass = limits.CANDIDATES_PER_PASS.of(baskets.rows)
+    per_pass = limits.CANDIDATES_PER_PASS.of(stored.rows)
     while levels[-1] and len(levels) != max_size:
         candidates, passes = _candidates(levels[-1]), []
         while chunk := list(islice(candidates, per_pass)):
-            passes.append(_count_candidates(baskets.rows, chunk, frequent))
+            passes.append(_count_candidates(stored.rows, chunk, frequent))
         levels.append(passes)
-    return FrequentItemsets(stack([part.rows for part in chain(*levels)]), baskets.count)
+    itemsets = stack([part.rows for part in chain(*levels)])
+    return FrequentItemsets(itemsets, stored.rows, stored.count)
 
 
 def _candidates(level: Sequence[Stored]) -> Iterator[tuple]:

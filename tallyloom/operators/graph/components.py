@@ -90,11 +90,12 @@ def _distinct_edges(edges: DataFrame) -> Stored:
 
 def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     """For each ``id`` at the end of an edge, the ``root`` code that stands for its component."""
-    labels, settled = _directed_labels(edges, steps) if directed else _undirected_labels(edges)
-    merged = F.when(F.col("ancestor") == F.col("descendant"), F.col("ancestor"))
-    labels = labels.withColumn("root", F.coalesce(merged, "id"))
+    hubs = hot_keys(edges.rows, *ENDS)
+    with Links(edges, both_ways, hubs) as links:
+        labels, settled = _directed_labels(links, steps) if directed else _undirected_labels(links)
+    labels = labels.withColumn("root", F.expr("if(ancestor = descendant, ancestor, id)"))
 
-    ends = at_both_ends(edges.rows, labels, hot_keys(edges.rows, *ENDS))
+    ends = at_both_ends(edges.rows, labels, hubs)
     if settled:
         ends = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
         ends = ends.withColumn("piece", F.xxhash64("src_ancestor", "src_descendant"))
@@ -112,24 +113,22 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     return chained.select("id", F.coalesce("final", "root").alias("root"))
 
 
-def _undirected_labels(edges: Stored) -> tuple[DataFrame, bool]:
+def _undirected_labels(links: Links) -> tuple[DataFrame, bool]:
     """Like ``_directed_labels``, where a vertex's ancestors are its descendants too."""
-    with Links(edges, both_ways) as links:
-        state = pass_minimum(links, _own_codes(links), UNDIRECTED_HOPS, ancestor="ancestor")
+    state = pass_minimum(links, _own_codes(links), UNDIRECTED_HOPS, ancestor="ancestor")
     labels = state.rows.selectExpr("id", "ancestor", "ancestor AS descendant")
     return labels, not state.figures["fresh"]
 
 
-def _directed_labels(edges: Stored, steps: int) -> tuple[DataFrame, bool]:
+def _directed_labels(links: Links, steps: int) -> tuple[DataFrame, bool]:
     """Each vertex's lowest known ``ancestor`` and ``descendant``, and whether they are final."""
-    with Links(edges, both_ways) as links:
-        state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS, **DIRECTED_OFFERS)
-        for _ in range(steps - 1):
-            if not state.figures["fresh"]:
-                break
-            previous = state
-            state = pass_minimum(links, _jump(previous.rows), DIRECTED_HOPS, **DIRECTED_OFFERS)
-            previous.discard()
+    state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS, **DIRECTED_OFFERS)
+    for _ in range(steps - 1):
+        if not state.figures["fresh"]:
+            break
+        previous = state
+        state = pass_minimum(links, _jump(previous.rows), DIRECTED_HOPS, **DIRECTED_OFFERS)
+        previous.discard()
     return state.rows.drop("fresh"), not state.figures["fresh"]
 
 

@@ -30,14 +30,20 @@ class Links:
     Cached blocks lost with an executor are rebuilt from the stored table.
     """
 
-    def __init__(self, edges: Stored, arrange: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        edges: Stored,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        hubs: skew.HotKeys | None = None,
+    ):
         self._caller = edges.rows.sparkSession
         most = limits.EDGES_PER_TASK.of(edges.rows)
         tasks = partitions_for(self._caller, edges.count, FEWEST_EDGES_PER_TASK, most)
         settings = LOOP_SETTINGS | {"spark.sql.shuffle.partitions": tasks}
         rows = edges.read_by(session_with(self._caller, settings)).rows
         rows = arrange(rows) if arrange else rows
-        self._hubs, self._keys = skew.hot_keys(rows, "src"), ["src"]
+        self._hubs = skew.hot_keys(edges.rows, "src") if hubs is None else hubs
+        self._keys = ["src"]
         if self._hubs:
             rows = rows.withColumn(skew.SLICE, skew.deal_into_slices(rows, "src", self._hubs))
             self._keys.append(skew.SLICE)

@@ -29,7 +29,8 @@ def hop_distances(graph: Graph, start: Any) -> DataFrame:
     """
     edges = Stored(graph.without_loose_edges().edges.where("src != dst").select(*ENDS).distinct())
     is_start = F.col("id") == F.lit(start)
-    frontier = graph.vertices.where(is_start).selectExpr("id", "0 AS value", "true AS fresh")
+    sources = edges.rows.selectExpr("src AS id", "0 AS value", "true AS fresh")
+    frontier = sources.where(is_start).distinct()
     reached: list[DataFrame] = []
     while True:
         with Links(edges, with_self_loops) as links:

@@ -39,8 +39,9 @@ def fit_arima(split: Series, season: int, max_order: int = 5, max_fits: int = 50
         searches = search_orders(blocks.tolist(), season, max_order, max_fits)
         return pd.DataFrame([(*done.best, len(done.tried), done.failures) for done in searches])
 
-    searched = _training_blocks(split, season).withColumn("model", search("values"))
-    fits = materialize(searched.select("series_id", "training_count", "block", "values", "model.*"))
+    blocks = _training_blocks(split, season)
+    searched = blocks.withColumn("model", search("values"))
+    fits = materialize(searched.select(*blocks.columns, "model.*"))
     if split.most_blocks > 1:
         fits = materialize(_best_on_all_blocks(fits, season, max_order, max_fits))
     return fits.drop("block")
@@ -55,7 +56,7 @@ def _training_blocks(split: Series, season: int) -> DataFrame:
         .withColumn("block", quotient((F.col("point_no") - 1) * block_count, count))
         # Few bytes mean much work here, so the partitions must not be coalesced by size.
         .repartition(shuffle_partitions(split.points.sparkSession), "series_id", "block")
-        .groupBy("series_id", "training_count", "block")
+        .groupBy("series_id", "point_count", "training_count", "block")
         .agg(split.values_in_order().alias("values"))
     )
 
@@ -120,15 +121,16 @@ def arima_forecast(split: Series, models: DataFrame, season: int) -> DataFrame:
     def continued(parts: pd.DataFrame) -> pd.Series:
         return pd.Series([forecast(*part, season) for part in parts.to_numpy()], dtype=object)
 
-    size, horizon, skipped = split.block_size, F.col("horizon"), F.col("skipped")
-    left = F.col("point_count") - F.col("point_no") + 1
-    parts = split.points.where((horizon > 0) & ((horizon - 1) % size == 0)).select(
-        "series_id", (horizon - 1).alias("skipped"), F.least(left, F.lit(size)).alias("count")
+    size, skipped = split.block_size, F.col("skipped")
+    test_count = F.col("point_count") - F.col("training_count")
+    parts = (
+        models.where(test_count > 0)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), test_count - 1, F.lit(size))))
+        .withColumn("count", F.least(test_count - skipped, F.lit(size)))
     )
+    if split.most_blocks > 1:
+        parts = parts.repartition(shuffle_partitions(models.sparkSession), "series_id", "skipped")
     part = F.struct("values", "orders", "coefficients", "skipped", "count")
-    forecasts = (
-        lookup_join(parts, models, "series_id", hot={} if split.most_blocks == 1 else None)
-        .select("series_id", skipped, F.posexplode(continued(part)).alias("step", "predicted"))
-        .select("series_id", (skipped + F.col("step") + 1).alias("horizon"), "predicted")
-    )
+    steps = parts.select("*", F.posexplode(continued(part)).alias("step", "predicted"))
+    forecasts = steps.selectExpr("series_id", "skipped + step + 1 AS horizon", "predicted")
     return split.points.join(forecasts, ["series_id", "horizon"], "left")

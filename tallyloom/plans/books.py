@@ -14,7 +14,7 @@ from tallyloom.operators.recommend import SIDES, FactorModel, item_mean_errors
 from tallyloom.operators.relational import with_summary
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import BOOK_RATINGS
-from tallyloom.workspace import Stored, scratch_path
+from tallyloom.workspace import scratch_path
 
 LIKED_FROM = 4
 
@@ -80,7 +80,7 @@ def books_liked_together(
 ) -> DataFrame:
     """The rules "readers who liked this book also liked that one"."""
     likes = load(spark, data_dir, BOOK_RATINGS).where(F.col("rating") >= LIKED_FROM)
-    shelves = Stored(baskets_of_common_items(likes, "user_id", "book_id", min_support))
+    shelves = baskets_of_common_items(likes, "user_id", "book_id", min_support)
     rules = mine_itemsets(shelves, min_support, max_size=2).rules(min_confidence)
     return rules.select(F.get("antecedent", 0), "consequent", "freq", "confidence", "lift").toDF(
         "book_id", "other_book_id", "both_count", "confidence", "lift"

@@ -18,7 +18,7 @@ from tallyloom.operators.timeseries import extend_monthly_counts
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import GROCERY_PURCHASES, NEW_BASKETS
 from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import Stored, scratch_path
+from tallyloom.workspace import scratch_path
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -27,7 +27,7 @@ def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
 
 
 def _mined(spark: SparkSession, data_dir: str) -> FrequentItemsets:
-    return mine_itemsets(Stored(member_baskets(spark, data_dir).select("basket")), MIN_SUPPORT)
+    return mine_itemsets(member_baskets(spark, data_dir), MIN_SUPPORT)
 
 
 def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,10 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_cross_sell(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """Each member's most confidently suggested products among those not yet bought."""
-    baskets = Stored(member_baskets(spark, data_dir).drop("basket_size"))
-    suggester = Suggester(mine_itemsets(baskets, MIN_SUPPORT).rules(MIN_CONFIDENCE))
+    mined = _mined(spark, data_dir)
     return (
-        suggester.suggest(baskets.rows, "member_number", limit=count)
+        Suggester(mined.rules(MIN_CONFIDENCE))
+        .suggest(mined.baskets, "member_number", limit=count)
         .select("member_number", F.posexplode("suggestions").alias("index", "offer"))
         .select("member_number", F.col("index") + 1, "offer.item", "offer.confidence")
         .toDF("member_number", "place", "item_description", "confidence")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.clock import as_instant, as_utc_time
 from tallyloom.functions.text import is_meaningful, space_separated
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.text import with_words
@@ -18,15 +19,21 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return count_by(words, ["word"], "word_count")
 
 
-def windowed_word_counts(lines: DataFrame, time: str, length: str, slide: str) -> DataFrame:
-    """The ``word_counts`` of each window over the column ``time``.
+def windowed_word_counts(
+    lines: DataFrame, time: Column, length: str, slide: str, watermark: str | None = None
+) -> DataFrame:
+    """The ``word_counts`` of each window over a zoneless UTC ``time``.
 
-    Windows start at every multiple of ``slide`` since 1970 and don't include their end.
+    Windows start at every multiple of ``slide`` since 1970 and don't include their end. With a
+    ``watermark``, a stream closes the windows that lie that far behind its newest line.
     """
-    words = lines.select(time, F.explode(space_separated(F.col("line_text"))).alias("word"))
-    return count_by(words, [F.window(time, length, slide), "word"], "word_count").select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+    timed = lines.withColumn("_time", as_instant(time))
+    timed = timed.withWatermark("_time", watermark) if watermark else timed
+    windowed = timed.select(F.window("_time", length, slide), "line_text")
+    words = windowed.select("window", F.explode(space_separated(F.col("line_text"))).alias("word"))
+    return count_by(words, ["window", "word"], "word_count").select(
+        as_utc_time(F.col("window.start")).alias("window_start"),
+        as_utc_time(F.col("window.end")).alias("window_end"),
         "word",
         "word_count",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.filesystem import is_file
+from tallyloom.functions.clock import as_utc_time
 from tallyloom.sources.positions import SPLIT, with_line_numbers, with_split
 from tallyloom.sources.readers import CSV_DIALECT
 from tallyloom.sources.schemas import CHAT_LINES, POST_EXPORT, POST_LINES, Table
@@ -78,5 +79,5 @@ def chat_lines(spark: SparkSession, source: str, source_format: str, pace: Pace)
         bare = spark.readStream.load(format="socket", host=host, port=port)
     else:
         return table_stream(spark, source, CHAT_LINES, source_format, pace)
-    now = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+    now = as_utc_time(F.current_timestamp())
     return bare.select(now, now, "value").toDF("received_at", "sent_at", "line_text")

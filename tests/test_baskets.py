@@ -11,7 +11,6 @@ from pyspark.ml.fpm import FPGrowth
 from tallyloom.jobs.groceries import suggest_products
 from tallyloom.kernels.bitmaps import ItemsetFinder, RuleMatcher
 from tallyloom.operators.baskets import Suggester, mine_itemsets
-from tallyloom.workspace import Stored
 from tests.support import assert_rows, write_lines
 
 ITEMS = st.integers(0, 6)
@@ -31,7 +30,7 @@ def test_results_equal_those_of_fp_growth(spark):
     baskets = basket_table(spark, bought)
     model = FPGrowth(itemsCol="basket", minSupport=0.11, minConfidence=0.645).fit(baskets)
 
-    frequent = mine_itemsets(Stored(baskets), 0.11)
+    frequent = mine_itemsets(baskets, 0.11)
     itemsets = [(sorted(items), freq) for items, freq in model.freqItemsets.collect()]
     assert max(len(items) for items, _ in itemsets) >= 4
     assert_rows(frequent.itemsets, itemsets)
@@ -47,7 +46,7 @@ def test_results_equal_those_of_fp_growth(spark):
 
 def test_thresholds_that_are_reached_exactly_qualify(spark):
     # In floating point, 0.07 * 100 is slightly more than 7.
-    frequent = mine_itemsets(Stored(basket_table(spark, [["a", "b"]] * 7 + [["a"]] * 93)), 0.07)
+    frequent = mine_itemsets(basket_table(spark, [["a", "b"]] * 7 + [["a"]] * 93), 0.07)
     assert_rows(frequent.rules(0.07).select("consequent", "freq"), [("a", 7), ("b", 7)])
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, evaluation, feature, regression
 from pyspark.sql import functions as F
 
+from tallyloom.functions.holdout import is_training
 from tallyloom.jobs import post_models as jobs
 from tallyloom.operators import clustering, metrics
 from tallyloom.operators.classification import fit_logistic, fit_tree
@@ -190,6 +191,25 @@ def test_a_single_class_is_always_predicted(spark, fit):
     assert_rows(model.predict(rows, "guess").select("guess"), [("only",)] * 3)
 
 
+@pytest.mark.parametrize("fit", [fit_logistic, fit_tree])
+def test_features_that_never_vary_give_the_commonest_class(spark, fit):
+    rows = spark.range(5).selectExpr("id", "0 AS size", "if(id < 2, 'rare', 'common') AS kind")
+    model = fit(rows, "id", "kind", ["size"])
+    assert_rows(model.predict(rows, "guess").select("guess"), [("common",)] * 5)
+
+
+def test_held_out_posts_never_influence_the_model(spark, small_tables, tmp_path):
+    posts = spark.read.parquet(f"{small_tables}/page_posts.parquet").dropna(subset="status_type")
+    kind = F.when(is_training("row_no", tenths=8), F.col("status_type")).otherwise("changed")
+    changed = posts.withColumn("status_type", kind).repartition(3)
+    changed.write.parquet(str(tmp_path / "page_posts.parquet"))
+    before, after = (
+        plans.post_type_tree_job(spark, folder).select("row_no", "predicted_type")
+        for folder in (small_tables, str(tmp_path))
+    )
+    assert_rows(after, before.collect())
+
+
 def test_the_line_job_reads_csv_and_delivers_its_chart(spark, small_tables, tmp_path):
     posts = as_csv(small_tables, "page_posts", tmp_path)
     chart = jobs.regress_loves_by_line(spark, posts, str(tmp_path / "out"))["chart"]

@@ -4,6 +4,7 @@ import shutil
 import threading
 import time
 from collections import Counter
+from datetime import timezone
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs import chat, exports, groceries, reviews, routes
 from tallyloom.plans.statements import sql_statements
-from tallyloom.sources.schemas import AIRLINE_ROUTES
+from tallyloom.sources.schemas import AIRLINE_ROUTES, CHAT_LINES
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace
 from tallyloom.streaming.sources import chat_lines
@@ -163,13 +164,28 @@ def test_the_clock_puts_each_word_in_two_windows(spark, tmp_path):
     lose_last_commit(tmp_path / "out")
     write_lines(tmp_path / "in" / "2.txt", "hello again")
     totals = Counter()
-    for start, end, word, count in chat.count_words_by_clock(spark, *paths)["counts"].collect():
+    for *window, word, count in chat.count_words_by_clock(spark, *paths)["counts"].collect():
+        start, end = (edge.replace(tzinfo=timezone.utc) for edge in window)
         assert start.timestamp() % 5 == 0 and (end - start).total_seconds() == 10
         assert began < end.timestamp() and start.timestamp() <= time.time()
         totals[word] += count
     assert totals == {"hello": 6, "again": 2, "": 2}
 
 
+def test_closed_windows_keep_their_counts_but_take_no_more_lines(spark, tmp_path):
+    # The chat lines are made up for the test.
+    paths, header = (str(tmp_path / "in"), str(tmp_path / "out")), ",".join(CHAT_LINES.schema.names)
+    settings = {"window": "1 hour", "slide": "1 hour", "close_after": "1 hour"}
+    with pytest.raises(ValueError, match="update mode"):
+        chat.count_words_by_arrival(spark, *paths, **settings)
+    settings |= {"source_format": "csv", "output_mode": "update"}
+    for name in ("1.csv", "2.csv"):
+        lines = "1,2024-01-01T08:10:00,,early", "2,2024-01-01T12:10:00,,late"
+        write_lines(tmp_path / "in" / name, header, *lines)
+        counts = chat.count_words_by_arrival(spark, *paths, **settings)["counts"]
+    assert_rows(counts.select("word", "word_count"), [("early", 1), ("late", 2)])
+
+
 def test_a_stream_with_an_interval_publishes_until_it_is_stopped(spark, tmp_path, capsys):
     paths = str(tmp_path / "in"), str(tmp_path / "out")
     write_lines(tmp_path / "in" / "1.txt", "tick tick")
