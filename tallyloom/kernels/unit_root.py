@@ -22,9 +22,13 @@ def block_factor(values: np.ndarray, first_position: int, lag_order: int) -> np.
         return np.zeros(0)
     changes = sliding_window_view(np.diff(values), lag_order + 1)
     positions = first_position + lag_order + 1 + np.arange(len(changes))
-    levels = values[lag_order:-1]
+    # High levels with small changes would lose digits, so their base is put back only afterwards.
+    base = values[lag_order]
+    levels = values[lag_order:-1] - base
     columns = [np.ones(len(changes)), positions, changes[:, :-1], levels, changes[:, -1]]
-    return np.linalg.qr(np.column_stack(columns), mode="r").ravel()
+    factor = np.linalg.qr(np.column_stack(columns), mode="r")
+    factor[0, -2] += base * factor[0, 0]
+    return factor.ravel()
 
 
 def merged_factor(stacked: np.ndarray, lag_order: int) -> np.ndarray:

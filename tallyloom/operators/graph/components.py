@@ -88,11 +88,11 @@ def _distinct_edges(edges: DataFrame) -> Stored:
     return Stored(edges.toDF(*ENDS, "piece").where("src != dst").distinct())
 
 
-def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
+def _roots(edges: Stored, directed: bool, settle: bool = False) -> DataFrame:
     """For each ``id`` at the end of an edge, the ``root`` code that stands for its component."""
     hubs = hot_keys(edges.rows, *ENDS)
     with Links(edges, both_ways, hubs) as links:
-        labels, settled = _directed_labels(links, steps) if directed else _undirected_labels(links)
+        labels, settled = _directed_labels(links, settle) if directed else _undirected_labels(links)
     labels = labels.withColumn("root", F.expr("if(ancestor = descendant, ancestor, id)"))
 
     ends = at_both_ends(edges.rows, labels, hubs)
@@ -107,8 +107,8 @@ def _roots(edges: Stored, directed: bool, steps: int = 1) -> DataFrame:
     if _pieces_are_small(rest):
         later = _finish_pieces(rest, directed)
     else:
-        # Acyclic parts go only once the codes settle, so each phase may search twice as far.
-        later = materialize(_roots(rest, directed, 2 * steps))
+        # A short first search gathers any giant component. Acyclic parts go only once codes settle.
+        later = materialize(_roots(rest, directed, settle=True))
     chained = lookup_join(labels, later.toDF("root", "final"), "root", "left")
     return chained.select("id", F.coalesce("final", "root").alias("root"))
 
@@ -120,12 +120,10 @@ def _undirected_labels(links: Links) -> tuple[DataFrame, bool]:
     return labels, not state.figures["fresh"]
 
 
-def _directed_labels(links: Links, steps: int) -> tuple[DataFrame, bool]:
+def _directed_labels(links: Links, settle: bool) -> tuple[DataFrame, bool]:
     """Each vertex's lowest known ``ancestor`` and ``descendant``, and whether they are final."""
     state = pass_minimum(links, _own_codes(links), DIRECTED_HOPS, **DIRECTED_OFFERS)
-    for _ in range(steps - 1):
-        if not state.figures["fresh"]:
-            break
+    while settle and state.figures["fresh"]:
         previous = state
         state = pass_minimum(links, _jump(previous.rows), DIRECTED_HOPS, **DIRECTED_OFFERS)
         previous.discard()

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from tallyloom import limits
 from tallyloom.operators import graph as graphs
 from tallyloom.operators.graph import Graph, codes
 from tallyloom.plans import routes
@@ -126,7 +127,9 @@ def test_settled_page_rank_with_a_sliced_hub(spark, awkward_tables):
     assert_airport_ranks_are_close(spark, awkward_tables)
 
 
-def test_strong_components_with_long_cycles_and_clashing_codes(spark, monkeypatch):
+@pytest.mark.parametrize("piece_edges", [limits.PIECE_EDGES.default, 20])
+def test_strong_components_with_clashing_codes(spark, configure, monkeypatch, piece_edges):
+    configure({limits.PIECE_EDGES.setting: piece_edges})
     monkeypatch.setattr(codes, "CODE_BITS", 9)
     ids, edges = tangle()
     reach = {id_: distances(edges, id_) for id_ in ids}

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyloom.jobs.sales import build_sales_calendar, forecast_sales
-from tallyloom.kernels import arima
+from tallyloom.kernels import arima, unit_root
 from tallyloom.plans import sales as plans
 from tests.support import assert_rows, table_rows, write_lines
 
@@ -54,6 +54,15 @@ def test_unit_root_tests_are_the_same_block_by_block(spark, awkward_tables):
     assert_unit_root_tests(spark, awkward_tables)
 
 
+def test_a_high_level_does_not_blur_the_statistic():
+    def statistic(values):
+        return unit_root.level_statistic(unit_root.block_factor(values, 1, 3), len(values), 3)
+
+    wobble = np.random.default_rng(1).integers(3, size=60).astype(float)
+    assert statistic(wobble + 2e9) == pytest.approx(dickey_fuller(wobble, 3), rel=1e-10)
+    assert statistic(np.tile([4.0, 0, 7, 1, 2], 12) + 2e9) is None
+
+
 def simulated(shocks, ar=0.5, ma=0.3, seasonal_ma=-0.6):
     """An ARIMA(1,1,1)(0,1,1) series after 13 zeros."""
     e, w, y = np.pad(shocks, (13, 0)), np.zeros(len(shocks) + 13), np.zeros(len(shocks) + 13)
