@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name = given.function.__name__
     result = given.function(build_session(name), **_values(given.function, given))
     if given.kind == "query":
-        result = {name: write_table(result, given.output, mode="error") if given.output else result}
+        result = {name: write_table(result, given.output) if given.output else result}
     for title, table in result.items() if given.show else ():
         print(title)
         table.show(given.show, truncate=60)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.metrics import regression_scores
-from tallyloom.operators.recommend import SIDES, Factorization, FactorModel
+from tallyloom.operators.recommend import SIDES, Factorization
 from tallyloom.operators.relational import holdout_split
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import BOOK_RATINGS
@@ -45,8 +45,7 @@ def train_book_model(
     """
     ratings = read_table(spark, ratings_path, BOOK_RATINGS, input_format)
     training, _ = split_ratings(ratings, training_tenths)
-    factorization.fit(training).save(f"{output_dir}/model")
-    return {"model": FactorModel.load(spark, f"{output_dir}/model").vectors}
+    return publish(output_dir, model=factorization.fit(training).vectors)
 
 
 def recommend_books(

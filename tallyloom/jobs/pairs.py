@@ -9,7 +9,7 @@ from tallyloom.operators.pairs import as_pairs, pair_line, reduce_by_key, sort_p
 from tallyloom.operators.relational import count_by
 from tallyloom.sources.readers import read_line_texts, read_table
 from tallyloom.sources.schemas import BOOK_RATINGS
-from tallyloom.sources.sinks import Outputs, publish, write_table, write_text
+from tallyloom.sources.sinks import Outputs, deliver, publish, write_text
 
 NAMES = {"key": "book_id", "value": "rating"}
 
@@ -49,4 +49,4 @@ def sort_ratings(
     """
     pairs = _rating_pairs(spark, ratings_path, input_format)
     in_order = sort_pairs(pairs, descending=descending, ranges=ranges).withColumnsRenamed(NAMES)
-    return {"sorted": write_table(in_order, f"{output_dir}/sorted", partition_by="range_no")}
+    return {"sorted": deliver(in_order, output_dir, "sorted", partition_by="range_no")}

@@ -1 +1 @@
-"""Operators that take DataFrames and return DataFrames or models. None knows about paths."""
+"""Operators that take DataFrames and return DataFrames or models. None knows a job's tables."""

@@ -24,6 +24,9 @@ from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import lookup_join
 from tallyloom.workspace import Stored, concurrently, materialize, partitions_for
 
+FEWEST_POINTS_PER_TASK = 50_000
+MOST_POINTS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Points:
@@ -141,8 +144,8 @@ def sweep_kmeans(
     """Run k-means on the scaled points for each of ``ks``, side by side, and score the results."""
     if not points.distinct_count:
         return [Segmentation(k, points.deviations, [], [], None) for k in ks]
-    spark = points.rows.sparkSession
-    tasks = partitions_for(spark, points.distinct_count, 50_000, 2_000_000)
+    spark, count = points.rows.sparkSession, points.distinct_count
+    tasks = partitions_for(spark, count, FEWEST_POINTS_PER_TASK, MOST_POINTS_PER_TASK)
     # A fixed layout makes the seeded choice of starting centres repeatable.
     axes = list(points.deviations)
     laid_out = points.rows.repartition(tasks, *axes).sortWithinPartitions(*axes)
@@ -151,7 +154,7 @@ def sweep_kmeans(
     ).persist()
 
     def find_centres(k: int) -> list[np.ndarray]:
-        if points.distinct_count <= k:
+        if count <= k:
             return [row["features"].toArray() for row in vectors.take(k)]
         learner = KMeans(k=k, maxIter=max_iterations, seed=seed, weightCol="point_count")
         return learner.fit(vectors).clusterCenters()

@@ -27,6 +27,7 @@ from tallyloom.workspace import Stored, concurrently, materialize, partitions_fo
 # The hops that run in one plan. Without direction, even a short search merges most vertices.
 DIRECTED_HOPS = 6
 UNDIRECTED_HOPS = 3
+FEWEST_EDGES_PER_BUCKET = 20_000
 DIRECTED_OFFERS = {
     "ancestor": "if(forward, ancestor, NULL)",
     "descendant": "if(forward, NULL, descendant)",
@@ -85,6 +86,7 @@ def _components(graph: Graph, codes: VertexCodes, directed: bool) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> Stored:
+    """Coded edges without repeats and loops, each with the ``piece`` of the graph it lies in."""
     return Stored(edges.toDF(*ENDS, "piece").where("src != dst").distinct())
 
 
@@ -152,12 +154,14 @@ def _pieces_are_small(edges: Stored) -> bool:
 
 
 def _finish_pieces(edges: Stored, directed: bool) -> DataFrame:
+    """Find the roots within pieces of checked size, which share no vertex, bucket by bucket."""
+
     def finish(bucket: pa.Table) -> pa.Table:
         pairs = list(zip(bucket["src"].to_pylist(), bucket["dst"].to_pylist(), strict=True))
         roots = strong_roots(pairs if directed else pairs + [pair[::-1] for pair in pairs])
         return pa.table({"id": list(roots), "root": list(roots.values())})
 
     most = limits.PIECE_EDGES.of(edges.rows)
-    buckets = partitions_for(edges.rows.sparkSession, edges.count, 20_000, most)
+    buckets = partitions_for(edges.rows.sparkSession, edges.count, FEWEST_EDGES_PER_BUCKET, most)
     bucketed = edges.rows.withColumn("piece", F.pmod("piece", F.lit(buckets)))
     return bucketed.groupBy("piece").applyInArrow(finish, "id bigint, root bigint")

@@ -51,6 +51,8 @@ def hop_distances(graph: Graph, start: Any) -> DataFrame:
 
 
 def _finish_search(edges: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    """Search a remainder of checked size in one task, however long its paths are."""
+
     def finish(rest: pd.DataFrame) -> pd.DataFrame:
         entries = rest.dropna(subset="fresh")["src"]
         further = further_distances(zip(rest["src"], rest["dst"], strict=True), entries)
@@ -84,12 +86,12 @@ def nearest_paths(
     """
     goals = graph.vertices.where(targets)
     no_edges = F.array().cast(_as_paths(graph.edges).schema["path"].dataType)
-    paths = goals.where(sources).select(
-        F.col("id").alias("from_id"), F.col("id").alias("to_id"), no_edges.alias("path")
-    )
-    levels: list[DataFrame] = []
-    for level in _levels(graph, sources, max_hops) if paths.isEmpty() else ():
-        ids = goals.select(F.col("id").alias("dst"))
+    paths = goals.where(sources).select("id", "id", no_edges).toDF("from_id", "to_id", "path")
+    if not paths.isEmpty():
+        return _with_hops(paths)
+
+    ids, levels = goals.selectExpr("id AS dst"), []
+    for level in _levels(graph, sources, max_hops):
         arrivals = lookup_join(level, ids, "dst", "left_semi", graph.hubs).select(*level.columns)
         if not arrivals.isEmpty():
             paths = _as_paths(arrivals)

@@ -32,6 +32,8 @@ FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
 # Few ratings are still cut into up to this many small blocks, to keep several cores busy.
 SMALL_BLOCKS = 8
 RATINGS_PER_SMALL_BLOCK = 50_000
+# Each MLlib task keeps a buffer for every pair of blocks, so beyond this the blocks grow instead.
+MOST_BLOCKS = 1_000
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,9 @@ class FactorModel:
     vectors: DataFrame
     rank: int
 
-    def save(self, path: str) -> None:
-        """Store the model as Parquet, replacing an earlier one."""
-        self.vectors.write.parquet(path, "overwrite")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Read a stored model."""
+        """Read a model whose ``vectors`` were stored as Parquet."""
         vectors = spark.read.schema(FACTORS).parquet(path)
         example = vectors.select(F.size("factors")).first()
         return cls(vectors, example[0] if example else 1)
@@ -89,8 +87,8 @@ class Factorization:
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls.
 
-        MLlib keeps all ratings of one id in one block. An id with more than fit there is learned
-        in parts, each from a random share of its ratings, and gets the mean of their vectors.
+        MLlib keeps all ratings of one id in one block. An id that has too many for that is learned
+        in parts, each from an even share of its ratings, and gets the mean of their vectors.
         """
         stored = Stored(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
         if not stored.count:
@@ -99,7 +97,7 @@ class Factorization:
         # The blocks follow from the data alone, so a seeded fit is the same on any cluster.
         block_size = limits.RATINGS_PER_BLOCK.of(ratings)
         small_blocks = min(SMALL_BLOCKS, math.ceil(stored.count / RATINGS_PER_SMALL_BLOCK))
-        blocks = max(small_blocks, math.ceil(stored.count / block_size))
+        blocks = min(MOST_BLOCKS, max(small_blocks, math.ceil(stored.count / block_size)))
         hot = {}
         if stored.count > block_size:
             hot = {side: sampled_hot_keys(stored.rows.select(side), block_size) for side in SIDES}

@@ -1,4 +1,4 @@
-"""Batch sinks. Each takes one of Spark's save modes and replaces earlier output by default."""
+"""Batch sinks: exports as CSV and text, and the Parquet tables that jobs deliver."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyloom.filesystem import list_names, touch
+from tallyloom.filesystem import exists, list_names, touch
 from tallyloom.sources.readers import CSV_DIALECT
 from tallyloom.workspace import concurrently
 
@@ -44,7 +44,7 @@ def write_text(rows: DataFrame, line: Column, path: str, *, mode: str = "overwri
 
 
 def write_table(
-    rows: DataFrame, path: str, *, mode: str = "overwrite", partition_by: str | None = None
+    rows: DataFrame, path: str, *, mode: str = "error", partition_by: str | None = None
 ) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
     rows.write.parquet(path, mode, partition_by)
@@ -65,8 +65,22 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     return path
 
 
+def deliver(
+    rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Write one of a job's tables. It may replace what an earlier run delivered, and nothing else.
+
+    A marker beside the table tells the two apart, so a mistyped output folder can't cost any data.
+    """
+    spark, path, marker = rows.sparkSession, f"{output_dir}/{name}", f"{output_dir}/_{name}.output"
+    if exists(spark, path) and not exists(spark, marker):
+        raise FileExistsError(f"{path} wasn't written by a job, so it is not replaced")
+    touch(spark, marker)
+    return write_table(rows, path, mode="overwrite", partition_by=partition_by)
+
+
 def publish(output_dir: str, **tables: DataFrame) -> Outputs:
-    """Write a job's tables side by side under their names and return scans of them."""
+    """Deliver a job's tables side by side under their names and return scans of them."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
+    writes = [partial(deliver, rows, output_dir, name) for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, *writes), strict=True))

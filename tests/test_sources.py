@@ -9,7 +9,7 @@ from tallyloom.jobs.posts import export_posts, report_posts
 from tallyloom.jobs.routes import export_lanes
 from tallyloom.sources import readers
 from tallyloom.sources.schemas import MONTHLY_SALES, PAGE_POSTS, PEOPLE, POST_EXPORT, RATED_REVIEWS
-from tallyloom.sources.sinks import write_once
+from tallyloom.sources.sinks import publish, write_once
 from tests.support import assert_rows, write_lines
 
 HEADER = ",".join(POST_EXPORT.names)
@@ -71,6 +71,13 @@ def test_write_once_retries_only_unfinished_work(spark, tmp_path):
     assert Path(finished).read_text() == "done"
 
 
+def test_a_job_never_replaces_a_table_that_it_did_not_write(spark, tmp_path):
+    precious = write_lines(tmp_path / "people" / "input.csv", "id")
+    with pytest.raises(FileExistsError):
+        publish(str(tmp_path), people=spark.range(1))
+    assert Path(precious).exists()
+
+
 def test_the_post_report_takes_counters_as_numbers(spark, tmp_path):
     lines = [post(n + 1, reactions) for n, reactions in enumerate([9, 529, 4000, 3100, "n/a"])]
     path = write_lines(tmp_path / "posts.csv", HEADER, *lines)
