@@ -116,6 +116,7 @@ class Graph:
 
     def busiest(self, *ends: str) -> Any:
         """The vertex at the given ``ends`` of most edges, the smallest on ties, or None."""
-        touched = self.edges.select(F.explode(F.array_distinct(F.array(*ends))).alias("id"))
+        ids = F.col(*ends) if len(ends) == 1 else F.explode(F.array_distinct(F.array(*ends)))
+        touched = self.edges.select(ids.alias("id"))
         best = count_by(touched, ["id"]).orderBy(F.desc("count"), "id").first()
         return best["id"] if best else None

@@ -7,14 +7,14 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, quotient, widened
 from tallyloom.operators.ranking import with_running_count
 from tallyloom.operators.relational import count_by
-from tallyloom.operators.skew import salted_join, with_group_figures
+from tallyloom.operators.skew import hot_keys, salted_join, with_group_figures
 from tallyloom.workspace import Stored, is_small, materialize
 
 PAIR = ["key", "value"]
@@ -44,19 +44,28 @@ def occurrence_counts(pairs: DataFrame) -> DataFrame:
 
 
 def value_lists(pairs: DataFrame) -> DataFrame:
-    """Each key with all its ``values`` in rising order, repeats included.
+    """Each key with all its non-null ``values`` in rising order, repeats included.
 
-    Repeats travel as counts and are spelled out only in the finished list. A list has to fit
-    into one row; ``value_pages`` serves keys for which it wouldn't.
+    If any key is hot, repeats travel as counts and are spelled out only in the finished list. A
+    list has to fit into one row; ``value_pages`` serves keys for which it wouldn't.
     """
+    pairs = pairs.dropna(subset="value")
+    if not hot_keys(pairs, "key"):
+        return _listed(pairs, ["key"])
     return _spelled_out(count_by(pairs, PAIR), ["key"])
 
 
 def value_pages(pairs: DataFrame, page_size: int) -> DataFrame:
-    """Each key's values in rising order, cut into lists of ``page_size`` numbered by ``page_no``.
+    """The ``value_lists`` cut into lists of ``page_size``, which are numbered by ``page_no``.
 
-    No task holds more than a page of any key, so a key may have any number of values.
+    A hot key's values are counted through across many tasks, so it may have any number of them.
     """
+    pairs = pairs.dropna(subset="value")
+    if not hot_keys(pairs, "key"):
+        earlier = F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1
+        paged = pairs.withColumn("page_no", quotient(earlier, page_size) + 1)
+        return _listed(paged, ["key", "page_no"])
+
     runs = with_running_count(count_by(pairs, PAIR), PAIR, "count", "stop")
     runs = runs.withColumn("start", F.col("stop") - F.col("count"))
     runs = with_group_figures(runs, ["key"], base=F.min("start"))
@@ -67,6 +76,10 @@ def value_pages(pairs: DataFrame, page_size: int) -> DataFrame:
     return _spelled_out(pieces, ["key", "page_no"])
 
 
+def _listed(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return pairs.groupBy(*groups).agg(F.sort_array(F.collect_list("value")).alias("values"))
+
+
 def _spelled_out(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("value", "count")))
     repeats = F.transform(in_order, lambda run: F.array_repeat(run.value, run["count"].cast("int")))

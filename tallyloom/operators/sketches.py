@@ -30,7 +30,7 @@ def quantile_cuts(
     Rows have ``column_name``, ``cut_no``, ``cut_value`` and the exact ``value_count``. The rank
     of a cut is off by at most ``rank_error`` times that count.
     """
-    shares = [cut_no / bins for cut_no in range(1, bins)]
+    shares = F.lit([cut_no / bins for cut_no in range(1, bins)])
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
