@@ -22,8 +22,9 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Tables up to this size on disk may be broadcast, and aren't searched for hot keys.
+# Tables up to these sizes on disk and in memory may be broadcast, and aren't searched for hot keys.
 SMALL_INPUT_BYTES = Limit("spark.tallyloom.smallInputBytes", 4 * 2**20)
+SMALL_UNPACKED_BYTES = Limit("spark.tallyloom.smallUnpackedBytes", 16 * 2**20)
 # A key with more rows than this is hot, and its rows are dealt out to several tasks.
 ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 100_000)
 # The same for joins in which a key may repeat on both sides, so that its rows multiply.
@@ -40,8 +41,6 @@ CANDIDATES_PER_PASS = Limit("spark.tallyloom.candidatesPerPass", 1_000_000)
 BROADCAST_RULES = Limit("spark.tallyloom.broadcastRules", 100_000)
 # The most clusters that one pass over the points measures distances to.
 CLUSTERS_PER_PASS = Limit("spark.tallyloom.clustersPerPass", 2_000)
-# The ratings in one block of a matrix factorisation.
-RATINGS_PER_BLOCK = Limit("spark.tallyloom.ratingsPerBlock", 2_000_000)
 # The most factor vectors that are broadcast, or searched by one task, for a top list.
 TARGETS_PER_SHARD = Limit("spark.tallyloom.targetsPerShard", 200_000)
 # The most consecutive points of a time series that one task works on together.

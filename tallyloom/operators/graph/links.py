@@ -45,7 +45,7 @@ class Links:
         self._hubs = skew.hot_keys(edges.rows, "src") if hubs is None else hubs
         self._keys = ["src"]
         if self._hubs:
-            rows = rows.withColumn(skew.SLICE, skew.deal_into_slices(rows, "src", self._hubs))
+            rows = self._hubs.deal(rows, "src")
             self._keys.append(skew.SLICE)
         self.rows = rows.repartition(*self._keys).persist()
 
@@ -59,7 +59,7 @@ class Links:
         """The edges whose source has a row, by ``id``, in ``state``, with that row's columns."""
         state = state.withColumnRenamed("id", "src")
         if self._hubs:
-            state = state.withColumn(skew.SLICE, skew.copy_to_slices("src", self._hubs))
+            state = self._hubs.copy(state, "src")
         return self.rows.join(state.hint("shuffle_hash"), self._keys)
 
     def store(self, state: DataFrame, **figures: Column) -> Stored:

@@ -5,35 +5,23 @@ Ratings are tables of ``user``, ``item`` and ``rating``; ids may use all 64 bits
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, dot_product
+from tallyloom.kernels.least_squares import solve_ridge
 from tallyloom.operators.best_matches import best_matches
-from tallyloom.operators.ranking import row_in_partition
-from tallyloom.operators.relational import count_by, stack
-from tallyloom.operators.skew import (
-    HotKeys,
-    deal_into_slices,
-    hot_keys,
-    lookup_join,
-    sampled_hot_keys,
-)
-from tallyloom.workspace import Stored, materialize
+from tallyloom.operators.graph.links import Links
+from tallyloom.operators.skew import hot_keys, lookup_join
+from tallyloom.workspace import Stored
 
 SIDES = ("user", "item")
 FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
-# Few ratings are still cut into up to this many small blocks, to keep several cores busy.
-SMALL_BLOCKS = 8
-RATINGS_PER_SMALL_BLOCK = 50_000
-# Each MLlib task keeps a buffer for every pair of blocks, so beyond this the blocks grow instead.
-MOST_BLOCKS = 1_000
+# Half-steps that run in one plan before their result is written down.
+HALF_STEPS_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
@@ -56,7 +44,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each ``user`` and ``item``. Unknown ones drop their row."""
-        scored, hot = pairs, hot_keys(pairs, *SIDES, joined_to=self.vectors)
+        scored, hot = pairs, hot_keys(pairs, *SIDES)
         for side in SIDES:
             scored = lookup_join(scored, self._side(side, side, f"_{side}"), side, hot=hot)
         prediction = dot_product(F.col("_user"), F.col("_item"), self.rank)
@@ -87,97 +75,95 @@ class Factorization:
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls.
 
-        MLlib keeps all ratings of one id in one block. An id that has too many for that is learned
-        in parts, each from an even share of its ratings, and gets the mean of their vectors.
+        A half-step sends one side's vectors along their ratings. Each task adds up its part of
+        the normal equations of the other side, and these are solved once per id. So an id may
+        have any number of ratings, and the model doesn't depend on how the work is spread.
         """
-        stored = Stored(ratings.select(*(F.col(side).cast("bigint") for side in SIDES), "rating"))
-        if not stored.count:
-            return FactorModel(ratings.sparkSession.createDataFrame([], FACTORS), self.rank)
-
-        # The blocks follow from the data alone, so a seeded fit is the same on any cluster.
-        block_size = limits.RATINGS_PER_BLOCK.of(ratings)
-        small_blocks = min(SMALL_BLOCKS, math.ceil(stored.count / RATINGS_PER_SMALL_BLOCK))
-        blocks = min(MOST_BLOCKS, max(small_blocks, math.ceil(stored.count / block_size)))
-        hot = {}
-        if stored.count > block_size:
-            hot = {side: sampled_hot_keys(stored.rows.select(side), block_size) for side in SIDES}
-
-        parted = _in_parts(stored.rows, hot)
-        entities = _coded_entities(parted, blocks)
-        learned = entities.join(self._learn(parted, entities, blocks), "code").drop("code", "part")
-        vectors = materialize(self._mean_of_parts(learned) if any(hot.values()) else learned)
-        stored.discard()
-        return FactorModel(vectors, self.rank)
-
-    def _learn(self, ratings: DataFrame, entities: DataFrame, blocks: int) -> DataFrame:
-        for side in SIDES:
-            own = entities.where(F.col("side") == side).select("id", "part", "code")
-            key = [side, f"{side}_part"]
-            ratings = ratings.join(own.toDF(*key, f"{side}_code"), key)
-        model = ALS(
-            userCol="user_code",
-            itemCol="item_code",
-            rank=self.rank,
-            regParam=self.penalty,
-            maxIter=self.iterations,
-            seed=self.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-        ).fit(ratings)
-        return model.userFactors.union(model.itemFactors).toDF("code", "factors")
-
-    def _mean_of_parts(self, vectors: DataFrame) -> DataFrame:
-        count = F.col("rating_count")
-        means = [F.sum(F.col("factors")[i] * count) / F.sum(count) for i in range(self.rank)]
-        return vectors.groupBy("side", "id").agg(
-            F.sum(count).alias("rating_count"), F.array(means).cast("array<float>").alias("factors")
+        if self.iterations < 1:
+            raise ValueError("a factorisation needs at least one iteration")
+        pairs = Stored(
+            ratings.groupBy(*(F.col(side).cast("bigint") for side in SIDES))
+            .agg(F.count("*"), F.sum("rating").cast("double"))
+            .toDF("src", "dst", "count", "total")
+        )
+        hubs, equations = hot_keys(pairs.rows, "src", "dst"), self._solved_equations()
+
+        def half_step(links: Links, known: DataFrame) -> DataFrame:
+            return links.leaving(known).groupBy(F.col("dst").alias("id")).agg(*equations)
+
+        with Links(pairs, hubs=hubs) as to_items, Links(pairs, _reversed, hubs) as to_users:
+            state, items = self._first_guess(to_items.rows), None
+            for done in range(1, 2 * self.iterations):
+                state = half_step(to_items if done % 2 else to_users, state)
+                if done % HALF_STEPS_PER_PLAN == 0 or done == 2 * self.iterations - 1:
+                    earlier, items = items, to_items.store(state)
+                    state = items.rows
+                    if earlier:
+                        earlier.discard()
+            both = _as_side(half_step(to_users, state), "user").union(_as_side(state, "item"))
+            vectors = to_users.store(both)
+        pairs.discard()
+        items.discard()
+        return FactorModel(vectors.rows, self.rank)
+
+    def _first_guess(self, pairs: DataFrame) -> DataFrame:
+        """A vector of about length 1 for each user, which follows from the seed and the id."""
+        parts = [
+            F.xxhash64(F.lit(self.seed), F.lit(axis), "id") / 2.0**63 * (3 / self.rank) ** 0.5
+            for axis in range(self.rank)
+        ]
+        return pairs.selectExpr("src AS id").distinct().withColumn("factors", F.array(parts))
+
+    def _solved_equations(self) -> list[Column]:
+        """Aggregates that give an id's ``rating_count`` and its best ``factors``."""
+        upper = zip(*np.triu_indices(self.rank), strict=True)
+        sums = [f"sum(count * factors[{i}] * factors[{j}])" for i, j in upper]
+        sums += [f"sum(total * factors[{i}])" for i in range(self.rank)]
+        solved = F.arrow_udf(solve_ridge, "array<double>")(
+            F.expr(f"array({', '.join(sums)})"), self.penalty * F.sum("count")
         )
+        return [F.sum("count").alias("rating_count"), solved.alias("factors")]
 
 
-def _in_parts(ratings: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
-    """Add the ``user_part`` and the ``item_part`` that each rating counts towards."""
-    if not any(hot.values()):
-        return ratings.withColumns({f"{side}_part": F.lit(0) for side in SIDES})
-    parts = {f"{side}_part": deal_into_slices(ratings, side, hot[side]) for side in SIDES}
-    return materialize(ratings.withColumns(parts))
+def _reversed(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("dst AS src", "src AS dst", "count", "total")
 
 
-def _coded_entities(ratings: DataFrame, blocks: int) -> DataFrame:
-    """Users and items with the 32-bit ``code`` that MLlib needs, the same in every run."""
-    key = ["side", "id", "part"]
-    mentions = [ratings.select(F.lit(side), side, f"{side}_part").toDF(*key) for side in SIDES]
-    entities = count_by(stack(mentions), key, "rating_count")
-    block = F.pmod(F.hash("id", "part"), F.lit(blocks))
-    laid_out = entities.repartitionById(blocks, block).sortWithinPartitions(*key)
-    return materialize(laid_out.withColumn("code", row_in_partition() * blocks + block))
+def _as_side(vectors: DataFrame, side: str) -> DataFrame:
+    factors = F.col("factors").cast("array<float>")
+    return vectors.select(F.lit(side).alias("side"), "id", "rating_count", factors)
 
 
 def item_mean_errors(ratings: DataFrame, trains: Column) -> DataFrame:
     """The ``regression_scores`` of predicting test ratings by their item's mean training rating.
 
-    Rows train where ``trains`` holds. The squared errors of an item follow from the count, mean
-    and variance of its test ratings, so the ratings are read once and never joined.
+    Rows train where ``trains`` holds, and ratings are whole numbers. The squared errors of an
+    item follow from exact sums, so the ratings are read once and never joined, and no precision
+    is lost however high their level is.
     """
-    known, unknown = (F.when(F.col("trains") == side, F.col("rating")) for side in (True, False))
+    exact = F.col("rating").cast("decimal(19, 0)")
+    known, unknown = (F.when(F.col("trains") == side, exact) for side in (True, False))
     per_item = (
         ratings.withColumn("trains", trains)
         .groupBy("item")
-        .agg(F.avg(known), F.count(unknown), F.avg(unknown), F.var_pop(unknown))
-        .toDF("item", "prediction", "count", "mean", "variance")
+        .agg(F.count(known), F.sum(known), F.count(unknown), F.sum(unknown), F.sum(unknown * exact))
+        .toDF("item", "taught", "taught_total", "tested", "total", "squares")
+    )
+    taught, taught_total = F.col("taught"), F.col("taught_total")
+    count, total, squares = (
+        F.when(F.expr("taught > 0 AND tested > 0"), F.col(name)) for name in per_item.columns[3:]
     )
-    prediction, count, mean, variance = (F.col(name) for name in per_item.columns[1:])
-    scored = F.when(prediction.isNotNull() & (count > 0), count)
 
-    def over_scored_rows(value: Column) -> Column:
-        return F.sum(scored * value) / F.sum(scored)
+    def deviations(count: Column, total: Column, squares: Column) -> Column:
+        return (count * squares - total * total).cast("double") / count
 
-    mse = over_scored_rows(variance + (mean - prediction) ** 2)
-    spread = over_scored_rows(variance + mean**2) - over_scored_rows(mean) ** 2
+    bias = (total * taught - taught_total * count).cast("double") / count / taught
+    errors = F.sum(deviations(count, total, squares) + count * bias**2)
+    spread = deviations(F.sum(count), F.sum(total), F.sum(squares))
     return per_item.agg(
-        count_sum(scored).alias("scored_rows"),
-        (count_sum(count) - count_sum(scored)).alias("dropped_rows"),
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        (1 - F.try_divide(mse, spread)).alias("r2"),
+        count_sum(count).alias("scored_rows"),
+        (count_sum("tested") - count_sum(count)).alias("dropped_rows"),
+        (errors / F.sum(count)).alias("mse"),
+        F.sqrt(errors / F.sum(count)).alias("rmse"),
+        (1 - F.try_divide(errors, spread)).alias("r2"),
     )

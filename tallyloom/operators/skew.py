@@ -6,76 +6,79 @@ whichever keys it names.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.workspace import is_small, shuffle_partitions, spread
+from tallyloom.workspace import Stored, is_small, shuffle_partitions, spread
 
-# Each hot key with the number of slices that its rows are dealt into.
-HotKeys = Mapping[Any, int]
-
-SLICE = "_slice"
-# Any further key holds under 0.4% of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 256
+SLICE, SLICES = "_slice", "_slices"
+# A hot key holds over a millionth of its table, which bounds what is broadcast of them.
+MOST_HOT_KEYS = 1_000_000
 SAMPLED_ROWS_PER_SLICE = 50
 
 
-def hot_keys(rows: DataFrame, *columns: str, joined_to: DataFrame | None = None) -> HotKeys:
-    """The values of ``columns`` that occur more often than one task should have to handle.
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of each hot ``key`` and the number of ``slices`` that its rows are dealt into."""
 
-    None matter in a small input, or in one that is ``joined_to`` a table that Spark broadcasts.
-    """
-    if is_small(rows) or (joined_to is not None and is_small(joined_to)):
-        return {}
-    return sampled_hot_keys(rows.select(*columns), limits.ROWS_PER_SLICE.of(rows))
+    table: DataFrame | None = None
 
+    def __bool__(self) -> bool:
+        return self.table is not None
 
-def sampled_hot_keys(keys: DataFrame, rows_per_slice: int) -> HotKeys:
-    """The values in a table of keys that seem to occur more than ``rows_per_slice`` times."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-    sampled_slice = rows_per_slice * fraction
-    hottest = (
-        keys.sample(fraction, seed=0)
-        .select(F.explode(F.array(*keys.columns)).alias("key"))
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > sampled_slice)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    # Slices are hashed to partitions, so several small ones balance better than one full one.
-    most_slices = 4 * shuffle_partitions(keys.sparkSession)
-    return {key: min(most_slices, 4 * math.ceil(count / sampled_slice)) for key, count in hottest}
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add each row's ``SLICE``: 0 for ordinary keys, and evenly spread for hot ones.
 
+        The slice follows from the row and its input partition, never from row order or chance, so
+        a retried task deals every row as before and identical rows still spread out.
+        """
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), SLICES).cast("int")
+        own = F.when(F.col(SLICES) > 1, dealt).otherwise(0)
+        return self._with_slice_counts(rows, key).withColumn(SLICE, own).drop(SLICES)
 
-def _slice_count(key: str, hot: HotKeys) -> Column:
-    named = {value: slices for value, slices in hot.items() if value is not None}
-    if not named:
-        return F.lit(1)
-    slices = F.create_map(*(F.lit(part) for entry in named.items() for part in entry))
-    return F.when(F.col(key).isin(*named), slices[F.col(key)]).otherwise(1)
+    def copy(self, rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
+        """Repeat each row for every ``SLICE`` of its key, unless that is null and can't match."""
+        copies = F.when(F.isnotnull(key), F.col(SLICES)).otherwise(1)
+        counted = self._with_slice_counts(rows, key)
+        copied = counted.withColumn(SLICE, F.explode(F.sequence(F.lit(0), copies - 1)))
+        return (copied.withColumn(count_as, copies) if count_as else copied).drop(SLICES)
 
+    def _with_slice_counts(self, rows: DataFrame, key: str) -> DataFrame:
+        if self.table is None:
+            return rows.withColumn(SLICES, F.lit(1))
+        hot = F.broadcast(self.table.select("key", "slices").toDF("_hot_key", SLICES))
+        joined = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return joined.withColumn(SLICES, F.coalesce(SLICES, F.lit(1))).drop("_hot_key")
 
-def deal_into_slices(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    """The slice of each row: 0 for ordinary keys, and evenly spread for hot ones.
 
-    The slice follows from the row and its input partition, never from row order or chance, so
-    a retried task deals every row as before and identical rows still spread out.
-    """
-    hashable = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
-    slices = F.when(F.col(key).isNull(), hot.get(None, 1)).otherwise(_slice_count(key, hot))
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), slices)
-    return F.when(slices > 1, dealt.cast("int")).otherwise(0)
+def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+    """The values of ``columns`` that occur more often than one task should have to handle."""
+    keys = rows.select(*columns)
+    if is_small(keys):
+        return HotKeys()
+    values = keys.select(F.explode(F.array(*columns)).alias("key"))
+    return HotKeys(_frequent_rows(values, limits.ROWS_PER_SLICE.of(rows)))
 
 
-def copy_to_slices(key: str, hot: HotKeys) -> Column:
-    """A generator that repeats each row for every slice of its key."""
-    return F.explode(F.sequence(F.lit(0), _slice_count(key, hot) - 1))
+def _frequent_rows(rows: DataFrame, rows_per_slice: int) -> DataFrame | None:
+    """The rows that seem to occur over ``rows_per_slice`` times, with ``count`` and ``slices``."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    count, sampled_slice = F.col("count"), rows_per_slice * fraction
+    counts = rows.sample(fraction, seed=0).groupBy(*rows.columns).count()
+    frequent = Stored(counts.where(count > sampled_slice), total=F.sum(count))
+    if not frequent.count:
+        frequent.discard()
+        return None
+    # Slices are hashed to partitions, so several small ones balance better than one full one.
+    tasks = F.lit(shuffle_partitions(rows.sparkSession))
+    slices = 4 * F.least(F.ceil(count / sampled_slice), tasks)
+    weighty = frequent.rows.where(count > frequent.figures["total"] / MOST_HOT_KEYS)
+    return weighty.withColumn("slices", slices.cast("int"))
 
 
 def lookup_join(
@@ -84,16 +87,16 @@ def lookup_join(
     """Join ``rows``, which may be skewed, to a ``table`` with few rows per ``key``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot`` if the hot keys
-    of ``rows`` are known already.
+    of ``rows`` are known already. If not, a table that is measured to be small is broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how!r} join")
-    hot = hot_keys(rows, key, joined_to=table) if hot is None else hot
+    if hot is None and is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(table, key, how)
-    dealt = rows.withColumn(SLICE, deal_into_slices(rows, key, hot))
-    copied = table.withColumn(SLICE, copy_to_slices(key, hot))
-    return dealt.join(copied, [key, SLICE], how).drop(SLICE)
+    return hot.deal(rows, key).join(hot.copy(table, key), [key, SLICE], how).drop(SLICE)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -111,35 +114,27 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
 
 def _sliced_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    tagged = [
-        side.select(F.struct(F.lit(is_left).alias("is_left"), key).alias("tagged"))
-        for side, is_left in ((left, True), (right, False))
-    ]
-    hot = sampled_hot_keys(tagged[0].union(tagged[1]), limits.JOIN_ROWS_PER_SLICE.of(left))
-    if not hot:
+    keys = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    frequent = _frequent_rows(keys.toDF("key", "is_left"), limits.JOIN_ROWS_PER_SLICE.of(left))
+    if frequent is None:
         return left.join(right, key, how)
 
-    # The hottest entries come first, so a key that is hot on both sides goes to the heavier.
-    dealt: dict[bool, dict[Any, int]] = {True: {}, False: {}}
-    for (is_left, value), slices in hot.items():
-        if value is None or value not in dealt[not is_left]:
-            dealt[is_left][value] = slices
+    heavier = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "is_left"))
+    dealt = frequent.withColumn("place", heavier).where("place = 1 OR key IS NULL")
 
-    def salted(side: DataFrame, is_left: bool, original: str) -> DataFrame:
-        own, other = dealt[is_left], dealt[not is_left]
+    def salted(side: DataFrame, is_left: bool, copies: str) -> DataFrame:
+        own, other = (HotKeys(dealt.where(dealt.is_left == at)) for at in (is_left, not is_left))
         return (
-            side.withColumn("_dealt", deal_into_slices(side, key, own))
-            .withColumn("_copy", copy_to_slices(key, other))
-            .withColumn(SLICE, F.col("_dealt") + F.col("_copy"))
-            .withColumn(original, _slice_count(key, other) == 1)
-            .drop("_dealt", "_copy")
+            other.copy(own.deal(side, key).withColumnRenamed(SLICE, "_dealt"), key, copies)
+            .withColumn(SLICE, F.col(SLICE) + F.col("_dealt"))
+            .drop("_dealt")
             # A fixed count keeps small slices with a large output from being coalesced.
             .repartition(shuffle_partitions(side.sparkSession), key, SLICE)
         )
 
     joined = salted(left, True, "_left").join(salted(right, False, "_right"), [key, SLICE], how)
     # A copied row has partners in some slice, so a copy that found none is not an unmatched row.
-    return joined.where(F.col("_left") | F.col("_right")).drop(SLICE, "_left", "_right")
+    return joined.where("_left = 1 OR _right = 1").drop(SLICE, "_left", "_right")
 
 
 def with_group_figures(
@@ -153,15 +148,13 @@ def with_group_figures(
     """
     # Structs compare equal even when their fields are null.
     keyed = rows.withColumns({"_group": F.struct(*keys), "_hash": F.xxhash64(*keys)})
-    hot = {} if small_groups or is_small(rows) else hot_keys(keyed, "_hash")
+    hot = HotKeys() if small_groups else hot_keys(keyed, "_hash")
     if not hot:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
-    copied = (
-        keyed.groupBy("_group", "_hash")
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
-        .withColumn(SLICE, copy_to_slices("_hash", hot))
+    figures = keyed.groupBy("_group", "_hash").agg(
+        *(value.alias(name) for name, value in aggregates.items())
     )
-    dealt = keyed.withColumn(SLICE, deal_into_slices(keyed, "_hash", hot))
-    return dealt.join(copied, ["_hash", SLICE, "_group"]).drop("_hash", SLICE, "_group")
+    joined = hot.deal(keyed, "_hash").join(hot.copy(figures, "_hash"), ["_hash", SLICE, "_group"])
+    return joined.drop("_hash", SLICE, "_group")

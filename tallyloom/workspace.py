@@ -29,6 +29,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FEWEST_BYTES_PER_TASK = 256 * 2**10
 # About the least that a task reads of a Parquet file, which can be split only between row groups.
 SPLIT_BYTES = 8 * 2**20
+# What a row in memory needs for each of its fields, and once more for their null flags.
+FIELD_BYTES = 8
 
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -114,8 +116,20 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is known to be small enough for one task, or for a broadcast."""
-    return estimated_bytes(rows) <= limits.SMALL_INPUT_BYTES.of(rows)
+    """Whether a table is small enough for one task, or for a broadcast.
+
+    Repeated values take next to no room in a file, so a table whose files are small is measured.
+    """
+    if estimated_bytes(rows) > limits.SMALL_INPUT_BYTES.of(rows):
+        return False
+    lengths = [
+        f"coalesce(octet_length(CAST(`{name}` AS string)), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    row_bytes = " + ".join([f"{FIELD_BYTES * (1 + len(rows.columns))}L", *lengths])
+    ((unpacked,),) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return unpacked <= limits.SMALL_UNPACKED_BYTES.of(rows)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
