@@ -38,6 +38,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"can't rename {path} to {new_path}")
+
+
 class OwnFolder:
     """A folder that this run has made. Only such a folder can be removed."""
 
