@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import zipfile
+from collections.abc import Sequence
 from pathlib import Path
 
-import pyspark
+STOP_WORDS = "$stop_words"
 
-STOP_WORDS_RESOURCE = "org/apache/spark/ml/feature/stopwords/english.txt"
 
+def sql_statements(stop_words: Sequence[str] | None = None) -> dict[str, str]:
+    """The statement of each query that has one, by the query's name.
 
-def _stop_word_list() -> str:
-    """Spark's English stop words as an SQL list, read from its jar so that no session is needed."""
-    (jar,) = Path(pyspark.__file__).parent.glob("jars/spark-mllib_*.jar")
-    words = zipfile.Path(jar, STOP_WORDS_RESOURCE).read_text("utf-8").replace("'", "''").split()
-    return "[" + ", ".join(f"'{word}'" for word in words) + "]"
-
-
-def sql_statements() -> dict[str, str]:
-    """The statement of each query that has one, by the query's name."""
-    stop_words = _stop_word_list()
+    Those that need Spark's ``stop_words`` are left out unless the words are given.
+    """
     files = sorted(Path(__file__).parent.glob("sql/*.sql"))
-    return {file.stem: file.read_text("utf-8").replace("$stop_words", stop_words) for file in files}
+    statements = {file.stem: file.read_text("utf-8") for file in files}
+    if stop_words is None:
+        return {name: sql for name, sql in statements.items() if STOP_WORDS not in sql}
+    listed = ", ".join("'" + word.replace("'", "''") + "'" for word in stop_words)
+    return {name: sql.replace(STOP_WORDS, f"[{listed}]") for name, sql in statements.items()}

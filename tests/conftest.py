@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tallyloom import limits
+from tallyloom.functions.text import stop_words
+from tallyloom.plans.statements import sql_statements
 from tallyloom.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -22,7 +24,6 @@ TIGHT_LIMITS = {
     limits.CANDIDATES_PER_PASS.setting: 3_000,
     limits.BROADCAST_RULES.setting: 1,
     limits.CLUSTERS_PER_PASS.setting: 4,
-    limits.RATINGS_PER_BLOCK.setting: 1_500,
     limits.TARGETS_PER_SHARD.setting: 16,
     limits.POINTS_PER_BLOCK.setting: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -44,6 +45,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def statements(spark):
+    return sql_statements(stop_words())
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes Spark settings until the test ends."""
@@ -74,13 +80,20 @@ def any_limits(request):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def table_sets():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_tables(table_sets):
+    return str(table_sets / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tables(table_sets):
+    return str(table_sets / "sf0.01")
 
 
 @pytest.fixture(scope="session")

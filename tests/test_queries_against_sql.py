@@ -8,31 +8,31 @@ from tallyloom.plans.catalog import QUERIES
 from tallyloom.plans.statements import sql_statements
 from tests.support import assert_matches_sql, physical_plan
 
-STATEMENTS = sql_statements()
-STATED = [query for query in QUERIES if query.__name__ in STATEMENTS]
+NAMES = set(sql_statements(stop_words=[]))
+STATED = [query for query in QUERIES if query.__name__ in NAMES]
 
 
 def test_every_statement_belongs_to_a_query():
-    assert {query.__name__ for query in STATED} == set(STATEMENTS)
+    assert {query.__name__ for query in STATED} == NAMES
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_ordinary_tables(spark, tables, query):
+def test_on_ordinary_tables(spark, tables, statements, query):
     result = query(spark, tables)
-    assert_matches_sql(result, tables, STATEMENTS[query.__name__])
+    assert_matches_sql(result, tables, statements[query.__name__])
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables(spark, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), awkward_tables, STATEMENTS[query.__name__])
+def test_on_awkward_tables(spark, awkward_tables, statements, query):
+    assert_matches_sql(query(spark, awkward_tables), awkward_tables, statements[query.__name__])
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_tables, query):
+def test_on_empty_tables(spark, empty_tables, statements, query):
     result = query(spark, empty_tables)
     if query in STATED:
-        assert_matches_sql(result, empty_tables, STATEMENTS[query.__name__])
+        assert_matches_sql(result, empty_tables, statements[query.__name__])
     else:
         assert result.collect() == []
