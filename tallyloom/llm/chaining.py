@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from operator import ne
+from os.path import commonprefix
 from typing import NamedTuple
 
 # What each word skipped between two anchors takes from a chain's score, in either document.
@@ -162,9 +163,11 @@ def align(
 def _bridge(
     piece: Match, anchor: Match, own: Sequence[int], source: Sequence[int], words_per_edit: int
 ) -> Match | None:
-    between = own[piece.end : anchor.start]
-    allowed = EDITS_IN_A_ROW + len(between) // words_per_edit
-    edits = edit_distance(between, source[piece.source_end : anchor.source_start], allowed)
+    between = [own[piece.end : anchor.start], source[piece.source_end : anchor.source_start]]
+    for _ in ("front", "back"):
+        equal = len(commonprefix(between))
+        between = [words[equal:][::-1] for words in between]
+    edits = edit_distance(*between, EDITS_IN_A_ROW + len(between[0]) // words_per_edit)
     if edits is None:
         return None
     edits += piece.edits + anchor.edits

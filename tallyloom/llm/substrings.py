@@ -305,6 +305,8 @@ def _findings(
     settings: Chaining, doc_id: int, chains: list[dict], stretches: list, pages: list[dict]
 ) -> tuple | None:
     """The passages of one document, and the windows in its stretches that none of them touches."""
+    # Of different texts under one id, the fuller page counts.
+    pages.sort(key=lambda page: (len(page["words"]), page["words"]))
     content = {(page["doc_id"], page["number"]): page["words"] for page in pages}
     own, least = _PagedWords(content, doc_id), settings.min_words
     own_pages = 1 + max(number for owner, number in content if owner == doc_id)
