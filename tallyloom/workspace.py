@@ -14,8 +14,9 @@ import tempfile
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import cached_property, wraps
+from typing import Any, ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -32,7 +33,11 @@ SPLIT_BYTES = 8 * 2**20
 # What a row in memory needs for each of its fields, and once more for their null flags.
 FIELD_BYTES = 8
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _lock = threading.RLock()
+_stored_in_call: ContextVar[list[Stored]] = ContextVar("stored_in_call")
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
@@ -68,24 +73,48 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[run].path}/{label}-{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, "append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written result."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return Stored(rows).rows
+
+
+def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Discard the tables that a call stores when it ends, but for those that its result reads.
+
+    The result must be a DataFrame, a mapping of them, or None.
+    """
+
+    @wraps(function)
+    def tidy(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        outer, result = _stored_in_call.set(stored := []), None
+        try:
+            result = function(*arguments, **options)
+            return result
+        finally:
+            _stored_in_call.reset(outer)
+            tables = [result] if isinstance(result, DataFrame) else (result or {}).values()
+            read = {file.split("/")[-2] for rows in tables if stored for file in rows.inputFiles()}
+            for table in stored:
+                if table.name in read:
+                    _stored_in_call.get([]).append(table)
+                else:
+                    table.discard()
+
+    return tidy
 
 
 class Stored:
     """A materialized table that can be discarded. Its ``count`` and ``figures`` share one pass."""
 
     def __init__(self, rows: DataFrame, **figures: Column):
-        self._folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "table"))
+        spark = rows.sparkSession
+        self._folder = OwnFolder(spark, path := scratch_path(spark, "table"))
         self._figures = [figure.alias(name) for name, figure in figures.items()]
-        self.rows = _write_and_read(rows, self._folder.path)
+        self.name = path.rpartition("/")[2]
+        _stored_in_call.get([]).append(self)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(path, "append")
+        self.rows = spark.read.schema(rows.schema).parquet(path)
 
     @cached_property
     def figures(self) -> dict[str, Any]:
@@ -164,5 +193,6 @@ def spread(scan: DataFrame, fewest_bytes: int = FEWEST_BYTES_PER_TASK) -> DataFr
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's short stages fill the gaps of another's."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -11,7 +11,11 @@ from tallyloom.plans.statements import sql_statements
 from tallyloom.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:MetaspaceSize=512m"
+# Tests run many short plans, for which the optimising compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:MetaspaceSize=512m "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
 
 # So low that a few hundred rows take the ways that are meant for huge and skewed tables.
 TIGHT_LIMITS = {

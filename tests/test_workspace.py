@@ -25,6 +25,25 @@ def test_a_stored_table_is_a_plain_scan_of_the_shared_folder(spark):
     assert shared.exists() and not any(file.exists() for file in files)
 
 
+def test_a_call_leaves_only_the_tables_that_its_result_reads(spark):
+    files = {}
+
+    def store(name):
+        table = workspace.materialize(spark.range(0, 3, 1, 1))
+        files[name] = Path(table.inputFiles()[0].removeprefix("file://"))
+        return table
+
+    @workspace.frees_scratch
+    def job():
+        workspace.concurrently(spark, lambda: store("in a thread"))
+        workspace.frees_scratch(store)("from an inner call")
+        return {"result": store("read").where("id > 0")}
+
+    store("before")
+    assert job()["result"].count() == 2
+    assert {name for name, file in files.items() if file.exists()} == {"before", "read"}
+
+
 def test_iterations_go_on_while_cached_blocks_keep_vanishing(spark, small_tables):
     context, finished, lost = spark.sparkContext._jsc, threading.Event(), set()
 
