@@ -8,6 +8,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 
 @cache
 def stop_words() -> tuple[str, ...]:
@@ -15,6 +17,17 @@ def stop_words() -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def lower_cased(text: Column | str) -> Column:
+    """A text in lower case by Unicode's rules alone. Plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower_cased_words(text: Column) -> Column:
+    """The lower-cased pieces between single white-space characters, less empty ones at the end."""
+    trimmed = F.rtrim(text, F.lit(WHITE_SPACE))
+    return F.when(trimmed != "", F.split(lower_cased(trimmed), r"\s")).otherwise(F.array())
+
+
 def space_separated(text: Column) -> Column:
     """The pieces between single spaces, exactly as written, empty pieces included."""
     return F.split(text, " ")

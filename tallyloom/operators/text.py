@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, Tokenizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import is_meaningful, without_stop_words
+from tallyloom.functions.text import is_meaningful, lower_cased_words, without_stop_words
 from tallyloom.operators.classification import Classifier, fit_classifier
 
 HASH_SLOTS = 262_144
@@ -21,8 +21,7 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
     end. Unpack either list with an outer generator: for a plain one, Spark splits each text again
     just to filter out empty lists.
     """
-    filled = rows.withColumn("_text", F.coalesce(text, F.lit("")))
-    split = Tokenizer(inputCol="_text", outputCol="words").transform(filled).drop("_text")
+    split = rows.withColumn("words", lower_cased_words(F.col(text)))
     return split.withColumn("meaningful_words", without_stop_words("words"))
 
 

@@ -49,4 +49,4 @@ def test_number_of_shuffles(spark, small_tables, query, shuffles):
 
 
 def test_texts_are_split_only_once(spark, small_tables):
-    assert physical_plan(reviews.top_words_per_rating(spark, small_tables)).count("UDF(") == 1
+    assert physical_plan(reviews.top_words_per_rating(spark, small_tables)).count("split(") == 1

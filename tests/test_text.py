@@ -71,6 +71,17 @@ def test_empty_words_stay_unless_they_come_last(spark):
     )
 
 
+def test_lower_casing_ignores_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        found = with_words(spark.createDataFrame(["I LIKE IT", "IT IS ÉPIC"], "string"), "value")
+        assert_rows(found.select("meaningful_words"), [(["like"],), (["épic"],)])
+    finally:
+        locales.setDefault(before)
+
+
 def test_slots_follow_the_standard_hash(spark, awkward_tables):
     expected = Counter(
         (review_id, murmur3(word.encode()) % 262_144)
@@ -95,6 +106,11 @@ def test_the_classifier_reads_csv_and_beats_guessing(spark, tables, tmp_path):
     assert outputs["scores"].first().accuracy == pytest.approx(accuracy)
 
 
+def test_the_query_repeats_the_accuracy_of_its_predictions(spark, small_tables):
+    found = plans.review_rating_classifier_job(spark, small_tables).toPandas()
+    assert set(found["accuracy"]) == {(found["label"] == found["prediction"]).mean()}
+
+
 def test_the_stream_scores_all_reviews_that_did_not_train(spark, tables):
     reviews, found = written_reviews(tables), plans.stream_review_scoring(spark, tables)
     rest = [(id_, stars) for id_, (_, stars) in reviews.items() if stars is None or tenth(id_) >= 7]
