@@ -9,6 +9,7 @@ from tallyloom.functions.parsing import month_number
 from tallyloom.operators.timeseries import (
     Series,
     arima_forecast,
+    coefficient_errors,
     describe_models,
     fit_arima,
     gapless_months,
@@ -17,6 +18,7 @@ from tallyloom.operators.timeseries import (
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import MONTHLY_SALES
 from tallyloom.sources.sinks import Outputs, publish
+from tallyloom.workspace import frees_scratch
 
 SEASON = 12
 TRAINING_TENTHS = 8
@@ -31,6 +33,7 @@ def sales_series(monthly_sales: DataFrame) -> Series:
     return Series.of(monthly_sales.where(usable), "sales")
 
 
+@frees_scratch
 def build_sales_calendar(
     spark: SparkSession, sales_path: str, output_dir: str, *, input_format: str | None = None
 ) -> Outputs:
@@ -48,6 +51,7 @@ def build_sales_calendar(
     )
 
 
+@frees_scratch
 def forecast_sales(
     spark: SparkSession,
     sales_path: str,
@@ -57,11 +61,12 @@ def forecast_sales(
     season: int = SEASON,
     training_tenths: int = TRAINING_TENTHS,
     max_order: int = 5,
-    max_fits: int = 50,
+    max_fits: int = 200,
 ) -> Outputs:
     """Fit a seasonal ARIMA model to the start of each series and forecast its held-out end.
 
-    Delivers the chart-ready ``forecast``, the ``models`` and a ``stationarity`` test per series.
+    Delivers the chart-ready ``forecast``, the ``models``, their ``coefficients`` with standard
+    errors, and a ``stationarity`` test per series.
     """
     series = sales_series(read_table(spark, sales_path, MONTHLY_SALES, input_format))
     split = series.held_out(training_tenths)
@@ -72,5 +77,6 @@ def forecast_sales(
         output_dir,
         forecast=forecast.select(*MONTHLY_SALES.schema.names, segment, "predicted"),
         models=describe_models(models),
+        coefficients=coefficient_errors(models),
         stationarity=unit_root_tests(series),
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import warnings
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -23,23 +24,39 @@ SIGNS = np.array([-1.0, 1.0, -1.0, 1.0])
 NO_TERMS = (0, 0, 0, 0)
 FIRST_CANDIDATES = ((1, 0, 1, 0), (0, 1, 0, 1))
 ORDER_STEPS = ((0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1), (1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0))
-MAX_FIT_STEPS = 50
+# Whatever a model remembers fades at least by this factor with each point. After ``MEMORY`` points
+# a billionth is left, so a block that is led in by so many has the errors of its whole series.
+FADING = 0.999
+MEMORY = 21_000
+MAX_FIT_STEPS = 200
 LEAST_GAIN = 1e-5
 TRANSFORM_POINTS_IN_MEMORY = 2**14
 
 
 class Model(NamedTuple):
-    """A fitted model with the ``variance`` of its errors and twice its negative log-likelihood."""
+    """A fitted model with the ``variance`` of its errors and twice its negative log-likelihood.
+
+    ``curvature`` holds the products among the errors' derivatives by the coefficients.
+    """
 
     orders: Orders
     coefficients: np.ndarray
     variance: float
     deviance: float
+    curvature: np.ndarray
+    converged: bool = True
 
     @property
     def aic(self) -> float:
         return self.deviance + 2 * (len(self.coefficients) + 1)
 
+    @property
+    def standard_errors(self) -> np.ndarray | None:
+        """None if the points can't tell the coefficients apart, or leave no error."""
+        sizes, axes = np.linalg.eigh(self.curvature)
+        determined = self.variance > 0 and (sizes > 1e-12 * sizes.max(initial=0)).all()
+        return np.sqrt(self.variance * axes**2 @ (1 / sizes)) if determined else None
+
 
 class Trial(NamedTuple):
     """Orders to fit to the stretch in one row, starting from an earlier model's coefficients."""
@@ -56,14 +73,17 @@ class Search:
     best: Model
     tried: set[Orders] = field(default_factory=lambda: {NO_TERMS})
     failures: int = 0
+    complete: bool = True
 
-    def next_candidates(self, highest: Orders, max_fits: int) -> list[Orders]:
-        """Take the orders next to the best ones that haven't been tried."""
+    def next_candidates(self, highest: Orders, errors: int, max_fits: int) -> list[Orders]:
+        """Take the untried orders next to the best ones that have fewer terms than ``errors``."""
         near = [np.add(self.best.orders, np.multiply(ORDER_STEPS, sign)) for sign in (-1, 1)]
         offered = np.concatenate(near) if len(self.tried) > 1 else np.array(FIRST_CANDIDATES)
         allowed = map(tuple, offered[((offered >= 0) & (offered <= highest)).all(axis=1)].tolist())
-        fresh = [orders for orders in allowed if orders not in self.tried]
-        del fresh[max(0, max_fits - len(self.tried)) :]
+        fresh = [orders for orders in allowed if orders not in self.tried and sum(orders) < errors]
+        if len(fresh) > (room := max(0, max_fits - len(self.tried))):
+            warnings.warn(f"an ARIMA search stopped at {max_fits} fits", stacklevel=2)
+            fresh, self.complete = fresh[:room], False
         self.tried.update(fresh)
         return fresh
 
@@ -74,27 +94,31 @@ class Search:
         elif model.aic < self.best.aic:
             self.best = model
 
+    def summary(self) -> tuple:
+        """The best model's figures, the fits tried and failed, and whether any limit was met."""
+        best, stopped_early = self.best, not (self.complete and self.best.converged)
+        figures = best.orders, best.coefficients, best.standard_errors, best.variance, best.aic
+        return *figures, len(self.tried), self.failures, stopped_early
 
-class Stretches:
-    """Stretches of consecutive values, ready to be filtered by lag polynomials side by side.
 
-    Filtering is a product of Fourier transforms. They are taken on a circle slightly inside the
-    unit circle, which damps the wrap-around of the discrete transform to nothing.
+class Fitter(ABC):
+    """Fits models to several series side by side, knowing them only by ``cross_products``.
+
+    ``counts`` gives each series' number of one-step errors.
     """
 
-    def __init__(self, stretches: Sequence[np.ndarray], season: int, max_order: int):
-        self._season, self._max_order = season, max_order
-        self._counts = np.array([len(values) - season - 1 for values in stretches])
-        size = _transform_size(int(self._counts.max()))
-        times, radius = np.arange(size // 3), 1e-12 ** (1 / size)
-        differences = np.zeros((len(stretches), len(times)))
-        for row, changes in enumerate(map(np.diff, stretches)):
-            differences[row, : self._counts[row]] = changes[season:] - changes[:-season]
-        self._transforms = np.fft.rfft(differences * radius**times, size)
-        self._undamping = (times < self._counts[:, None]) / radius**times
-        circle = radius * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
+    def __init__(self, counts: Sequence[int], season: int, max_order: int):
+        self._counts, self._max_order = np.array(counts), max_order
         self._lags = np.outer([1, 1, season, season], np.arange(1, max_order + 1))
-        self._terms = SIGNS[:, None, None] * circle ** self._lags[:, :, None]
+
+    @property
+    def highest_orders(self) -> np.ndarray:
+        """For each series, all lags but those that reach past its errors and so have no effect."""
+        return (self._lags < self._counts[:, None, None]).sum(axis=2)
+
+    @abstractmethod
+    def cross_products(self, rows: np.ndarray, tables: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """The products among each row's errors and their derivatives by the places in ``used``."""
 
     def _in_use(self, orders: Orders | Sequence[Orders]) -> np.ndarray:
         """Which places of a table of four polynomials by ``max_order`` lags hold a coefficient."""
@@ -105,41 +129,23 @@ class Stretches:
         table[self._in_use(orders)] = coefficients
         return table
 
-    def _filtered(self, rows: Sequence[int], tables: np.ndarray) -> np.ndarray:
-        """The one-step errors, and then the errors divided by each of the four polynomials.
-
-        Negated and delayed by a coefficient's lag, these are the derivatives by that coefficient.
-        """
-        polynomials = 1 + tables.swapaxes(0, 1) @ self._terms
-        inverses = np.reciprocal(polynomials)
-        stationary = self._transforms[rows] * polynomials[0] * polynomials[2]
-        errors = stationary * inverses[1] * inverses[3]
-        in_time = np.fft.irfft(np.concatenate([errors[None], errors * inverses]))
-        return in_time[:, :, : self._undamping.shape[1]] * self._undamping[rows]
-
-    def _cross_products(self, rows: np.ndarray, tables: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """The products among each row's errors and their derivatives by the places in ``used``."""
-        filtered, (part, power) = self._filtered(rows, tables), np.nonzero(used)
-        columns = np.zeros((1 + len(part), *filtered.shape[1:]))
-        columns[0] = filtered[0]
-        for column, polynomial, lag in zip(columns[1:], part, self._lags[part, power], strict=True):
-            column[:, lag:] = -filtered[1 + polynomial, :, :-lag]
-        return columns.transpose(1, 0, 2) @ columns.transpose(1, 2, 0)
+    def _fade(self, tables: np.ndarray) -> np.ndarray:
+        return _are_stable(tables / FADING**self._lags)
 
-    def _model(self, row: int, orders: Orders, coefficients: np.ndarray, squares: float) -> Model:
+    def _model(
+        self, row: int, orders: Orders, coefficients: np.ndarray, products: np.ndarray
+    ) -> Model:
         count = int(self._counts[row])
-        deviance = count * (math.log(2 * math.pi * max(squares / count, 1e-12)) + 1)
-        return Model(orders, coefficients, squares / count, deviance)
-
-    def errors(self, row: int, orders: Orders, coefficients: np.ndarray) -> np.ndarray:
-        """The one-step errors of a model on one stretch."""
-        filtered = self._filtered([row], self._table(orders, coefficients)[None])
-        return filtered[0, 0, : self._counts[row]]
+        variance = products[0, 0] / count
+        deviance = count * (math.log(2 * math.pi * max(variance, 1e-12)) + 1)
+        return Model(orders, coefficients, variance, deviance, products[1:, 1:])
 
-    def assess(self, row: int, orders: Orders, coefficients: np.ndarray) -> Model:
-        """How well given coefficients suit one stretch."""
-        errors = self.errors(row, orders, coefficients)
-        return self._model(row, orders, coefficients, errors @ errors)
+    def without_terms(self) -> list[Model]:
+        """Each series' model that only takes differences."""
+        rows = np.arange(len(self._counts))
+        tables = np.zeros((len(rows), *self._lags.shape))
+        products = self.cross_products(rows, tables, self._in_use(NO_TERMS))
+        return [self._model(row, NO_TERMS, np.zeros(0), products[row]) for row in rows]
 
     def fit(self, trials: Sequence[Trial]) -> list[Model]:
         """Damped Gauss-Newton steps that keep each model stationary and invertible."""
@@ -147,8 +153,8 @@ class Stretches:
         own = self._in_use([trial.orders for trial in trials])
         used = own.any(axis=0)
         tables = own * [self._table(start.orders, start.coefficients) for _, _, start in trials]
-        tables[~_are_stable(tables)] = 0.0
-        products, damping = self._cross_products(rows, tables, used), np.full(len(rows), 1e-3)
+        tables[~self._fade(tables)] = 0.0
+        products, damping = self.cross_products(rows, tables, used), np.full(len(rows), 1e-3)
         moving = np.flatnonzero(products[:, 0, 0])
         for _ in range(MAX_FIT_STEPS):
             steps, gains = _steps(products[moving], own[moving][:, used], damping[moving])
@@ -157,29 +163,31 @@ class Stretches:
                 break
             proposed = tables[moving]
             proposed[:, used] -= steps
-            stable = _are_stable(proposed)
-            outcomes = self._cross_products(rows[moving[stable]], proposed[stable], used)
+            stable = self._fade(proposed)
+            outcomes = self.cross_products(rows[moving[stable]], proposed[stable], used)
             better = outcomes[:, 0, 0] < products[moving[stable], 0, 0]
             improved = moving[stable][better]
             tables[improved], products[improved] = proposed[stable][better], outcomes[better]
             damping[moving] *= 8
             damping[improved] /= 24
-        return [
-            self._model(row, orders, tables[n][own[n]], products[n, 0, 0])
+        if len(moving):
+            warnings.warn(f"an ARIMA fit still moved after {MAX_FIT_STEPS} steps", stacklevel=2)
+        kept = np.insert(own[:, used], 0, True, axis=1)
+        models = [
+            self._model(row, orders, tables[n][own[n]], products[n][kept[n]][:, kept[n]])
             for n, (row, orders, _) in enumerate(trials)
         ]
+        for n in moving:
+            models[n] = models[n]._replace(converged=False)
+        return models
 
     def search(self, max_fits: int) -> list[Search]:
-        """Search the orders of all stretches in step, fitting each step's candidates together."""
-        rows = range(len(self._counts))
-        searches = [Search(self.assess(row, NO_TERMS, np.zeros(0))) for row in rows]
-        ordinary = np.minimum(self._counts // 6, self._max_order)
-        seasonal = np.clip(self._counts // (2 * self._season), 1, self._max_order)
-        highest = np.column_stack([ordinary, ordinary, seasonal, seasonal])
+        """Search the orders of all series in step, fitting each step's candidates together."""
+        searches, highest = [Search(model) for model in self.without_terms()], self.highest_orders
         while trials := [
-            Trial(row, orders, searches[row].best)
-            for row in rows
-            for orders in searches[row].next_candidates(highest[row], max_fits)
+            Trial(row, orders, search.best)
+            for row, search in enumerate(searches)
+            for orders in search.next_candidates(highest[row], self._counts[row], max_fits)
         ]:
             for trial, model in zip(trials, self._fit_or_warn(trials), strict=True):
                 searches[trial.row].consider(model)
@@ -195,6 +203,56 @@ class Stretches:
             return [None]
 
 
+class Stretches(Fitter):
+    """Stretches of consecutive values, ready to be filtered by lag polynomials side by side.
+
+    Filtering is a product of Fourier transforms. They are taken on a circle slightly inside the
+    unit circle, which damps the wrap-around of the discrete transform to nothing. The first
+    ``lead_in`` values of a stretch are filtered but add nothing to its products.
+    """
+
+    def __init__(
+        self, stretches: Sequence[np.ndarray], season: int, max_order: int, lead_in: int = 0
+    ):
+        super().__init__([len(values) - season - 1 for values in stretches], season, max_order)
+        size = _transform_size(int(self._counts.max()))
+        times, radius = np.arange(size // 3), 1e-12 ** (1 / size)
+        differences = np.zeros((len(stretches), len(times)))
+        for row, changes in enumerate(map(np.diff, stretches)):
+            differences[row, : self._counts[row]] = changes[season:] - changes[:-season]
+        self._transforms = np.fft.rfft(differences * radius**times, size)
+        self._counted = (times >= lead_in - season - 1) & (times < self._counts[:, None])
+        self._undamping = radius**-times
+        circle = radius * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
+        self._terms = SIGNS[:, None, None] * circle ** self._lags[:, :, None]
+
+    def _filtered(self, rows: Sequence[int], tables: np.ndarray) -> np.ndarray:
+        """The one-step errors, and then the errors divided by each of the four polynomials.
+
+        Negated and delayed by a coefficient's lag, these are the derivatives by that coefficient.
+        """
+        polynomials = 1 + tables.swapaxes(0, 1) @ self._terms
+        inverses = np.reciprocal(polynomials)
+        stationary = self._transforms[rows] * polynomials[0] * polynomials[2]
+        errors = stationary * inverses[1] * inverses[3]
+        in_time = np.fft.irfft(np.concatenate([errors[None], errors * inverses]))
+        return in_time[:, :, : len(self._undamping)] * self._undamping
+
+    def cross_products(self, rows: np.ndarray, tables: np.ndarray, used: np.ndarray) -> np.ndarray:
+        filtered, (part, power) = self._filtered(rows, tables), np.nonzero(used)
+        columns = np.zeros((1 + len(part), *filtered.shape[1:]))
+        columns[0] = filtered[0]
+        for column, polynomial, lag in zip(columns[1:], part, self._lags[part, power], strict=True):
+            column[:, lag:] = -filtered[1 + polynomial, :, :-lag]
+        columns *= self._counted[rows]
+        return columns.transpose(1, 0, 2) @ columns.transpose(1, 2, 0)
+
+    def errors(self, row: int, orders: Orders, coefficients: np.ndarray) -> np.ndarray:
+        """The one-step errors of a model on one stretch."""
+        filtered = self._filtered([row], self._table(orders, coefficients)[None])
+        return filtered[0, 0, : self._counts[row]]
+
+
 def _transform_size(count: int) -> int:
     return max(256, 1 << (3 * count - 1).bit_length())
 
@@ -212,7 +270,7 @@ def _are_stable(tables: np.ndarray) -> np.ndarray:
     """Whether all roots of a model's polynomials lie outside the unit circle (Schur-Cohn test)."""
     rest, stable = SIGNS[:, None] * tables, np.full((*tables.shape[:2], 1), True)
     while rest.shape[2]:
-        stable &= np.abs(rest[:, :, -1:]) < 0.999
+        stable &= np.abs(rest[:, :, -1:]) < 1
         rest, last = rest[:, :, :-1], rest[:, :, -1:] * stable
         rest = (rest - last * rest[:, :, ::-1]) / (1 - last**2)
     return stable.all(axis=(1, 2))

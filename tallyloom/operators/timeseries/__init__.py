@@ -1,6 +1,11 @@
 """Many time series at once, held as one long table with a row per point."""
 
-from tallyloom.operators.timeseries.arima import arima_forecast, describe_models, fit_arima
+from tallyloom.operators.timeseries.arima import (
+    arima_forecast,
+    coefficient_errors,
+    describe_models,
+    fit_arima,
+)
 from tallyloom.operators.timeseries.baseline import baseline_forecast, extend_monthly_counts
 from tallyloom.operators.timeseries.months import gapless_months
 from tallyloom.operators.timeseries.series import Series
@@ -10,6 +15,7 @@ __all__ = [
     "Series",
     "arima_forecast",
     "baseline_forecast",
+    "coefficient_errors",
     "describe_models",
     "extend_monthly_counts",
     "fit_arima",

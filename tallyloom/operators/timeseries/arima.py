@@ -1,95 +1,105 @@
 """A seasonal ARIMA model for each series, with one ordinary and one seasonal difference.
 
-Tasks search the orders of many series side by side. A series that is longer than a block is
-searched block by block, and the blocks' proposals then compete on all of its training points.
+Tasks search the orders of many series side by side. For a series that is longer than a block,
+the same search runs on products that Spark adds up over its blocks, so it gets the same model.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import islice
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arithmetic import quotient, total
-from tallyloom.kernels.arima import Stretches, forecast, search_orders
-from tallyloom.operators.ranking import top_per_group
-from tallyloom.operators.relational import latest_versions
-from tallyloom.operators.skew import lookup_join
+from tallyloom.functions.arithmetic import total
+from tallyloom.kernels.arima import MEMORY, Fitter, Stretches, forecast, search_orders
+from tallyloom.operators.relational import latest_versions, stack
 from tallyloom.operators.timeseries.series import Series
+from tallyloom.sources.readers import from_rows
 from tallyloom.workspace import materialize, shuffle_partitions
 
 FEWEST_SEASONS = 3
+LONG_SERIES_AT_ONCE = 200
+# The 97.5% quantile of the standard normal distribution.
+NORMAL_95 = 1.959964
 # The four lag polynomials, in the sequence in which a model lists its orders and coefficients.
 POLYNOMIALS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
-SEARCH_RESULT = (
-    "orders array<int>, coefficients array<double>, variance double, deviance double, "
-    "fits_tried int, fits_failed int"
-)
+SEARCH_RESULT = """
+    orders array<int>, coefficients array<double>, standard_errors array<double>, variance double,
+    aic double, fits_tried int, fits_failed int, stopped_early boolean"""
 
 
-def fit_arima(split: Series, season: int, max_order: int = 5, max_fits: int = 50) -> DataFrame:
-    """Choose and fit a model, by AIC, on the training points of ``Series.held_out``.
+def fit_arima(split: Series, season: int, max_order: int = 5, max_fits: int = 200) -> DataFrame:
+    """Choose and fit a model, by AIC, on all training points of ``Series.held_out``.
 
-    There is one row for each series with at least three seasons of them. At most ``max_fits``
-    candidates are tried; one that fails gives a warning and is counted in ``fits_failed``.
+    There is one row for each series with at least three seasons of them. A candidate that fails
+    gives a warning and is counted in ``fits_failed``. A search that reaches ``max_fits``, or whose
+    chosen fit hasn't settled, gives a warning too and is marked as ``stopped_early``.
     """
 
     @F.pandas_udf(SEARCH_RESULT)
     def search(blocks: pd.Series) -> pd.DataFrame:
         searches = search_orders(blocks.tolist(), season, max_order, max_fits)
-        return pd.DataFrame([(*done.best, len(done.tried), done.failures) for done in searches])
-
-    blocks = _training_blocks(split, season)
-    searched = blocks.withColumn("model", search("values"))
-    fits = materialize(searched.select(*blocks.columns, "model.*"))
-    if split.most_blocks > 1:
-        fits = materialize(_best_on_all_blocks(fits, season, max_order, max_fits))
-    return fits.drop("block")
-
-
-def _training_blocks(split: Series, season: int) -> DataFrame:
-    """Each series' training ``values`` in equally long blocks, spread over all tasks."""
-    count, fewest = F.col("training_count"), FEWEST_SEASONS * season
-    block_count = F.ceil(count / max(split.block_size, 2 * fewest))
+        return pd.DataFrame([done.summary() for done in searches])
+
+    size = max(split.block_size, MEMORY)
+    blocks, is_long = _training_blocks(split, season, size), F.col("training_count") > size
+    fits = [blocks.where(~is_long).withColumn("model", search("values"))]
+    if split.most_blocks * split.block_size > size:
+        long_blocks = materialize(blocks.where(is_long))
+        last_blocks = latest_versions(long_blocks, ["series_id"], ["block"])
+        waiting = long_blocks.select("series_id", "training_count").distinct().toLocalIterator()
+        while chosen := list(islice(waiting, LONG_SERIES_AT_ONCE)):
+            searches = _BlockedSeries(long_blocks, chosen, season, max_order).search(max_fits)
+            rows = [(row[0], done.summary()) for row, done in zip(chosen, searches, strict=True)]
+            found = from_rows(blocks.sparkSession, rows, f"id long, model struct<{SEARCH_RESULT}>")
+            fits.append(last_blocks.join(found.toDF("series_id", "model"), "series_id"))
+    return materialize(stack(fits).select("*", "model.*").drop("block", "lead_in", "model"))
+
+
+def _training_blocks(split: Series, season: int, size: int) -> DataFrame:
+    """Each series' training ``values`` in blocks, of which so many are only a ``lead_in``."""
+    count = F.col("training_count")
+    training = split.points.where((count >= FEWEST_SEASONS * season) & (F.col("horizon") <= 0))
     return (
-        split.points.where((count >= fewest) & (F.col("horizon") <= 0))
-        .withColumn("block", quotient((F.col("point_no") - 1) * block_count, count))
+        replace(split, points=training, block_size=size)
+        .blocks(overlap=MEMORY)
+        .where(F.col("block") * size < count)
         # Few bytes mean much work here, so the partitions must not be coalesced by size.
         .repartition(shuffle_partitions(split.points.sparkSession), "series_id", "block")
         .groupBy("series_id", "point_count", "training_count", "block")
-        .agg(split.values_in_order().alias("values"))
+        .agg(split.values_in_order().alias("values"), F.count_if("lead_in").alias("lead_in"))
     )
 
 
-def _aic() -> Column:
-    return F.col("deviance") + 2 * (F.size("coefficients") + 1)
+class _BlockedSeries(Fitter):
+    """Some long series. Each step of their fits is one pass over their blocks."""
 
+    def __init__(self, blocks: DataFrame, series: Sequence[Row], season: int, max_order: int):
+        super().__init__([row["training_count"] - season - 1 for row in series], season, max_order)
+        self._ids, self._shape = [row["series_id"] for row in series], (season, max_order)
+        self._blocks = blocks.where(F.col("series_id").isin(self._ids))
 
-def _best_on_all_blocks(fits: DataFrame, season: int, max_order: int, max_fits: int) -> DataFrame:
-    """For each series, its last block with the proposed model that suits all blocks best."""
+    def cross_products(self, rows: np.ndarray, tables: np.ndarray, used: np.ndarray) -> np.ndarray:
+        owners, shape, width = np.take(self._ids, rows), self._shape, 1 + int(used.sum())
 
-    @F.pandas_udf("variance double, deviance double")
-    def assess(blocks: pd.Series, orders: pd.Series, coefficients: pd.Series) -> pd.DataFrame:
-        models = (
-            Stretches([values], season, max_order).assess(0, *proposal)
-            for values, *proposal in zip(blocks, orders, coefficients, strict=True)
-        )
-        return pd.DataFrame([(model.variance, model.deviance) for model in models])
+        def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_struct_array()):
+                stretch = Stretches([block["values"].values], *shape, block["lead_in"].as_py())
+                for trial in np.flatnonzero(owners == block["series_id"].as_py()):
+                    products = stretch.cross_products([0], tables[[trial]], used).ravel()
+                    cells = trial * len(products) + np.arange(len(products))
+                    yield pa.record_batch({"cell": cells, "product": products})
 
-    proposals = fits.groupBy("series_id", "orders").agg(
-        F.count("*").alias("votes"), F.max_by("coefficients", "block").alias("coefficients")
-    )
-    candidates = top_per_group(proposals, "series_id", [F.desc("votes"), "orders"], max_fits)
-    assessed = (
-        lookup_join(fits.select("series_id", "block", "values"), candidates, "series_id")
-        .repartition(shuffle_partitions(fits.sparkSession), "series_id", "block")
-        .withColumn("fit", assess("values", "orders", "coefficients"))
-        .groupBy("series_id", "orders", "coefficients")
-        .agg(F.avg("fit.variance").alias("variance"), F.sum("fit.deviance").alias("deviance"))
-    )
-    best = top_per_group(assessed, "series_id", [_aic(), "orders"], 1).drop("place")
-    last_blocks = latest_versions(fits.drop(*best.columns[1:]), ["series_id"], ["block"])
-    return last_blocks.join(best, "series_id")
+        parts = self._blocks.mapInArrow(per_block, "cell long, product double")
+        cells, sums = parts.groupBy("cell").sum("product").toArrow().columns
+        return np.bincount(cells, sums, len(rows) * width**2).reshape(-1, width, width)
 
 
 def describe_models(models: DataFrame) -> DataFrame:
@@ -108,9 +118,38 @@ def describe_models(models: DataFrame) -> DataFrame:
         *(order.alias(f"{name}_order") for name, order in zip(POLYNOMIALS, orders, strict=True)),
         *(terms.alias(name) for name, terms in zip(POLYNOMIALS, coefficients, strict=True)),
         F.col("variance").alias("error_variance"),
-        _aic().alias("aic"),
+        "aic",
         "fits_tried",
         "fits_failed",
+        "stopped_early",
+    )
+
+
+def coefficient_errors(models: DataFrame) -> DataFrame:
+    """One row for each coefficient of ``fit_arima``, with its standard error and what follows.
+
+    The measures are null where a model's points can't tell its coefficients apart.
+    """
+
+    @F.pandas_udf("double")
+    def two_sided_tail(scores: pd.Series) -> pd.Series:
+        return (scores.abs() / math.sqrt(2)).map(math.erfc)
+
+    names = ", ".join(
+        f"transform(array_repeat('{name}', orders[{index}]), (term, n) -> (term, n + 1 AS term_no))"
+        for index, name in enumerate(POLYNOMIALS)
+    )
+    terms = models.selectExpr("*", f"posexplode(concat({names})) AS (place, name)")
+    estimate, error = (F.get(name, "place") for name in ("coefficients", "standard_errors"))
+    return terms.select(
+        "series_id",
+        "name.*",
+        estimate.alias("estimate"),
+        error.alias("std_error"),
+        (estimate / error).alias("z_score"),
+        two_sided_tail(estimate / error).alias("p_value"),
+        (estimate - NORMAL_95 * error).alias("lower_95"),
+        (estimate + NORMAL_95 * error).alias("upper_95"),
     )
 
 

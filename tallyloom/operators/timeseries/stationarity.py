@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 import pandas as pd
@@ -13,15 +14,17 @@ from tallyloom.functions.arithmetic import quotient
 from tallyloom.kernels.unit_root import block_factor, level_statistic, merged_factor
 from tallyloom.operators.timeseries.series import Series
 
-# Sample sizes with their 5% critical values (Fuller, 1976).
-CRITICAL_VALUES = (
-    (25, -3.60),
-    (50, -3.50),
-    (100, -3.45),
-    (250, -3.43),
-    (500, -3.42),
-    (100_000, -3.41),
-)
+# The statistic's quantiles at these probabilities, by sample size (Fuller, 1976).
+PROBABILITIES = (0.01, 0.025, 0.05, 0.10, 0.90, 0.95, 0.975, 0.99)
+QUANTILES = {
+    25: (-4.38, -3.95, -3.60, -3.24, -1.14, -0.80, -0.50, -0.15),
+    50: (-4.15, -3.80, -3.50, -3.18, -1.19, -0.87, -0.58, -0.24),
+    100: (-4.04, -3.73, -3.45, -3.15, -1.22, -0.90, -0.62, -0.28),
+    250: (-3.99, -3.69, -3.43, -3.13, -1.23, -0.92, -0.64, -0.31),
+    500: (-3.98, -3.68, -3.42, -3.13, -1.24, -0.93, -0.65, -0.32),
+    100_000: (-3.96, -3.66, -3.41, -3.12, -1.25, -0.94, -0.66, -0.33),
+}
+LEVEL = 0.05
 FEWEST_POINTS = 20
 FACTORS_PER_MERGE = 32
 
@@ -31,6 +34,7 @@ def unit_root_tests(series: Series) -> DataFrame:
 
     The ``lag_order`` is the whole cube root of one less than the ``point_count``. A series that is
     too short, has dependent regressors or is fitted perfectly has no statistic and no verdict.
+    The ``p_value`` is read off the table of quantiles, so it lies between 0.01 and 0.99.
     Each block is reduced to a small triangular factor, and only those are brought together.
     """
 
@@ -64,17 +68,28 @@ def unit_root_tests(series: Series) -> DataFrame:
         )
         blocks_left = math.ceil(blocks_left / FACTORS_PER_MERGE)
 
+    quantiles = [f"quantile_{place}" for place in range(len(PROBABILITIES))]
     tested = factors.select(
         *whole,
         lag_order.alias("lag_order"),
         F.when(count >= FEWEST_POINTS, statistic_of("factor", count, lag_order)).alias("statistic"),
-        _critical_value(count - 1).alias("critical_value"),
+        *(
+            _interpolated(count - 1, list(QUANTILES), by_size).alias(name)
+            for name, by_size in zip(quantiles, zip(*QUANTILES.values()), strict=True)
+        ),
     )
-    return tested.withColumn("should_difference", F.col("statistic") > F.col("critical_value"))
+    statistic, critical = F.col("statistic"), F.col(quantiles[PROBABILITIES.index(LEVEL)])
+    verdicts = {
+        "critical_value": critical,
+        "should_difference": statistic > critical,
+        "p_value": _interpolated(statistic, list(map(F.col, quantiles)), PROBABILITIES),
+    }
+    return tested.withColumns(verdicts).drop(*quantiles)
 
 
-def _critical_value(size: Column) -> Column:
-    value = F.when(size <= CRITICAL_VALUES[0][0], CRITICAL_VALUES[0][1])
-    for (low, at_low), (high, at_high) in pairwise(CRITICAL_VALUES):
-        value = value.when(size < high, at_low + (at_high - at_low) * (size - low) / (high - low))
-    return value.otherwise(CRITICAL_VALUES[-1][1])
+def _interpolated(at: Column, knots: Sequence[Column | int], values: Sequence[float]) -> Column:
+    """Linear between rising knots and constant outside of them."""
+    result = F.when(at <= knots[0], values[0])
+    for (low, at_low), (high, at_high) in pairwise(zip(knots, values, strict=True)):
+        result = result.when(at < high, at_low + (at_high - at_low) * (at - low) / (high - low))
+    return result.when(at >= knots[-1], values[-1])

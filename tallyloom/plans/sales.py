@@ -12,13 +12,21 @@ from tallyloom.operators.relational import typed
 from tallyloom.operators.timeseries import Series
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import MONTHLY_SALES
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _series(spark: SparkSession, data_dir: str) -> Series:
     return sales.sales_series(load(spark, data_dir, MONTHLY_SALES))
 
 
+def _unit_root_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed(timeseries.unit_root_tests(_series(spark, data_dir)), {"point_count": "int"})
+
+
+def _models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.fit_arima(_series(spark, data_dir).held_out(TRAINING_TENTHS), SEASON)
+
+
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return MONTHLY_SALES.path(data_dir), scratch_path(spark, "sales")
 
@@ -28,6 +36,7 @@ def sales_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.build_sales_calendar(spark, *_paths(spark, data_dir))["calendar"]
 
 
+@frees_scratch
 def sales_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's change over one month, over twelve, and with trend and season removed."""
     return _series(spark, data_dir).differences(SEASON).select(
@@ -41,11 +50,20 @@ def sales_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def sales_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series has a unit root and so should be differenced."""
-    return typed(timeseries.unit_root_tests(_series(spark, data_dir)), {"point_count": "int"})
+    return _unit_root_tests(spark, data_dir).drop("p_value")
 
 
+@frees_scratch
+def sales_unit_root_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The p-value of each series' unit-root test, by which it can be judged at any level."""
+    tests = _unit_root_tests(spark, data_dir)
+    return tests.select("series_id", "point_count", "statistic", "p_value")
+
+
+@frees_scratch
 def sales_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out end of each series as the simplest seasonal model forecasts it, with RMSE."""
     split = _series(spark, data_dir).held_out(TRAINING_TENTHS)
@@ -67,7 +85,13 @@ def sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.forecast_sales(spark, *_paths(spark, data_dir))["forecast"]
 
 
+@frees_scratch
 def sales_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, coefficients and AIC of the model that the search chooses for each series."""
-    split = _series(spark, data_dir).held_out(TRAINING_TENTHS)
-    return timeseries.describe_models(timeseries.fit_arima(split, SEASON))
+    return timeseries.describe_models(_models(spark, data_dir))
+
+
+@frees_scratch
+def sales_coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard error, z score, p-value and 95% interval of every coefficient of each model."""
+    return timeseries.coefficient_errors(_models(spark, data_dir))

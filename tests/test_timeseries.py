@@ -2,13 +2,20 @@
 
 import re
 from collections import defaultdict
+from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
+from tallyloom import limits
 from tallyloom.jobs.sales import build_sales_calendar, forecast_sales
 from tallyloom.kernels import arima, unit_root
+from tallyloom.operators import timeseries
+from tallyloom.operators.timeseries.stationarity import PROBABILITIES, QUANTILES
 from tallyloom.plans import sales as plans
+from tallyloom.sources.readers import from_rows
+from tallyloom.workspace import materialize
 from tests.support import assert_rows, table_rows, write_lines
 
 
@@ -54,6 +61,17 @@ def test_unit_root_tests_are_the_same_block_by_block(spark, awkward_tables):
     assert_unit_root_tests(spark, awkward_tables)
 
 
+def test_p_values_interpolate_the_table_and_agree_with_the_verdicts(spark, tables):
+    expected = []
+    for test in plans.sales_stationarity_test(spark, tables).collect():
+        columns = zip(*QUANTILES.values(), strict=True)
+        knots = [np.interp(test.point_count - 1, list(QUANTILES), column) for column in columns]
+        p_value = test.statistic and np.interp(test.statistic, knots, PROBABILITIES)
+        assert (p_value and p_value > 0.05) == test.should_difference
+        expected.append((test.series_id, test.point_count, test.statistic, p_value))
+    assert_rows(plans.sales_unit_root_p_values(spark, tables), expected)
+
+
 def test_a_high_level_does_not_blur_the_statistic():
     def statistic(values):
         return unit_root.level_statistic(unit_root.block_factor(values, 1, 3), len(values), 3)
@@ -86,13 +104,47 @@ def test_the_true_model_recovers_the_shocks_and_continues_without_them():
 
 def test_fitting_finds_the_true_coefficients():
     stretches = arima.Stretches([simulated(SHOCKS)], 12, 5)
-    start = stretches.assess(0, arima.NO_TERMS, [])
+    (start,) = stretches.without_terms()
     (fitted,) = stretches.fit([arima.Trial(0, ORDERS, start)])
     assert fitted.coefficients == pytest.approx(COEFFICIENTS, abs=0.06)
     assert fitted.variance == pytest.approx(1, abs=0.1)
     (search,) = stretches.search(max_fits=50)
     assert search.best.aic <= fitted.aic + 0.1 and len(search.tried) <= 50 and not search.failures
-    assert len(stretches.search(max_fits=2)[0].tried) == 2
+    assert search.complete and fitted.converged
+
+
+def test_a_search_or_a_fit_that_stops_early_says_so(monkeypatch):
+    stretches = arima.Stretches([simulated(SHOCKS)], 12, 5)
+    with pytest.warns(UserWarning, match="stopped at 2 fits"):
+        (search,) = stretches.search(max_fits=2)
+    assert len(search.tried) == 2 and not search.complete
+    monkeypatch.setattr(arima, "MAX_FIT_STEPS", 1)
+    with pytest.warns(UserWarning, match="still moved"):
+        assert not stretches.fit([arima.Trial(0, ORDERS, *stretches.without_terms())])[0].converged
+
+
+def test_only_lags_that_no_point_identifies_are_left_out():
+    short, longer = (arima.Stretches([simulated(SHOCKS[:count])], 12, 5) for count in (24, 61))
+    assert short.highest_orders.tolist() == [[5, 5, 1, 1]]
+    assert longer.highest_orders.tolist() == [[5, 5, 5, 5]]
+
+
+def test_a_long_series_gets_one_model_whatever_the_block_size(spark, configure):
+    shocks = np.random.default_rng(3).normal(size=56_000)
+    series = {1: simulated(shocks, ar=0.5, ma=0, seasonal_ma=0), 2: simulated(SHOCKS[:90])}
+    rows = [(id_, n, value) for id_, y in series.items() for n, value in enumerate(y.tolist())]
+    points = materialize(from_rows(spark, rows, "series_id long, seq_no int, sales double"))
+
+    def models_and_forecasts(block_size):
+        configure({limits.POINTS_PER_BLOCK.setting: block_size})
+        split = timeseries.Series.of(points, "sales").held_out(8)
+        models = timeseries.fit_arima(split, 12, max_order=1)
+        forecasts = timeseries.arima_forecast(split, models, 12).dropna().orderBy(*points.columns)
+        described = models.orderBy("series_id").collect()
+        numbers = [[*m.orders, *m.coefficients, *m.standard_errors, m.aic] for m in described]
+        return sum(numbers, []) + [row.predicted for row in forecasts.collect()]
+
+    assert models_and_forecasts(1_000) == pytest.approx(models_and_forecasts(100_000), rel=1e-6)
 
 
 def test_a_model_does_not_depend_on_the_series_searched_with_it():
@@ -156,9 +208,32 @@ def test_the_summary_describes_each_model(spark, tables):
         orders = model.ar_order, model.ma_order, model.seasonal_ar_order, model.seasonal_ma_order
         assert tuple(map(len, parts)) == orders and max(orders) <= 5
         stretches = arima.Stretches([series[model.series_id]], 12, 5)
-        described = stretches.assess(0, orders, np.concatenate(parts))
-        assert model.aic == pytest.approx(described.aic)
-        assert described.aic <= stretches.assess(0, arima.NO_TERMS, []).aic
+        errors = stretches.errors(0, orders, np.concatenate(parts))
+        deviance = len(errors) * (np.log(2 * np.pi * max(np.mean(errors**2), 1e-12)) + 1)
+        assert model.aic == pytest.approx(deviance + 2 * (sum(orders) + 1))
+        assert model.aic <= stretches.without_terms()[0].aic + 1e-9 and not model.stopped_early
+
+
+def test_standard_errors_equal_those_from_numerical_derivatives(spark, tables):
+    series, expected = sales_series(tables), {}
+    for model in plans.sales_model_summary(spark, tables).collect():
+        parts = {name: model[name] for name in ("ar", "ma", "seasonal_ar", "seasonal_ma")}
+        terms = [(model.series_id, name, n + 1) for name in parts for n in range(len(parts[name]))]
+        orders, estimates = tuple(map(len, parts.values())), np.concatenate(list(parts.values()))
+        stretches = arima.Stretches([series[model.series_id][: model.training_count]], 12, 5)
+        errors = partial(stretches.errors, 0, orders)
+        if terms:
+            steps = 1e-6 * np.eye(len(terms))
+            slopes = np.array([errors(estimates + h) - errors(estimates - h) for h in steps]) / 2e-6
+            variances = model.error_variance * np.linalg.inv(slopes @ slopes.T).diagonal()
+            expected |= zip(terms, np.sqrt(variances), strict=True)
+
+    found = plans.sales_coefficient_errors(spark, tables).collect()
+    assert {row[:3]: row.std_error for row in found} == pytest.approx(expected, rel=0.01)
+    for *_, estimate, error, z_score, p_value, lower, upper in found:
+        assert (z_score, upper - estimate) == pytest.approx((estimate / error, estimate - lower))
+        assert p_value == pytest.approx(2 * NormalDist().cdf(-abs(z_score)), abs=1e-9)
+        assert NormalDist(estimate, error).cdf(upper) == pytest.approx(0.975)
 
 
 def test_a_plain_file_of_trend_and_season_is_forecast_exactly(spark, tmp_path):
