@@ -1,27 +1,31 @@
-"""Models of posts: segments by reactions, the type from the counters, and loves from reactions."""
+"""Models of posts: segments by reactions, the type from the counters, and one count from others."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyloom.functions.holdout import split_name
 from tallyloom.operators.charts import cluster_scatter, fit_chart
 from tallyloom.operators.classification import fit_logistic, fit_tree
 from tallyloom.operators.clustering import Points, Segmentation, best_segmentation, sweep_kmeans
 from tallyloom.operators.features import FrequencyIndex, fill_missing
 from tallyloom.operators.metrics import classification_scores, regression_scores
-from tallyloom.operators.regression import Moments, OneHotTree
+from tallyloom.operators.regression import ElasticNet, Moments, OneHotTree, RegressionTree
 from tallyloom.operators.relational import holdout_split
 from tallyloom.sources.readers import from_rows, read_table
 from tallyloom.sources.schemas import COUNTERS, PAGE_POSTS
 from tallyloom.sources.sinks import Outputs, publish
-from tallyloom.workspace import concurrently
+from tallyloom.workspace import concurrently, frees_scratch
 
 SEGMENT_AXES = ["num_sads", "num_reactions"]
 CLUSTER_COUNTS = (2, 3, 4)
 LOVES_COLUMNS = ["row_no", "num_reactions", "num_loves"]
+OTHER_COUNTERS = tuple(name for name in COUNTERS if name != "num_comments")
 INDEXES = ["reactions_index", "loves_index"]
 
 
@@ -40,6 +44,7 @@ def sweep_table(spark: SparkSession, tried: Sequence[Segmentation]) -> DataFrame
     return from_rows(spark, rows, schema)
 
 
+@frees_scratch
 def cluster_posts(
     spark: SparkSession,
     posts_path: str,
@@ -69,6 +74,7 @@ def cluster_posts(
     return publish(output_dir, posts=assigned, sweep=sweep_table(spark, tried), scatter=scatter)
 
 
+@frees_scratch
 def classify_post_types(
     spark: SparkSession,
     posts_path: str,
@@ -129,6 +135,7 @@ def predict_loves_by_line(
     return test.withColumn("prediction", line.predict(F.col("reactions_index")))
 
 
+@frees_scratch
 def regress_loves_by_line(
     spark: SparkSession,
     posts_path: str,
@@ -151,6 +158,7 @@ def regress_loves_by_line(
     return outputs | publish(output_dir, scores=scores, chart=chart)
 
 
+@frees_scratch
 def regress_loves_by_tree(
     spark: SparkSession,
     posts_path: str,
@@ -176,3 +184,91 @@ def regress_loves_by_tree(
     outputs = publish(output_dir, predictions=predicted)
     scores = regression_scores(outputs["predictions"], "loves_index", "prediction")
     return outputs | publish(output_dir, scores=scores)
+
+
+def _read_examples(
+    spark: SparkSession,
+    path: str,
+    input_format: str | None,
+    columns: Sequence[str],
+    log_scale: bool,
+    training_tenths: int,
+) -> DataFrame:
+    """``row_no``, ``split_name``, the first column as ``actual``, and the others with gaps as 0."""
+
+    def scaled(name: str) -> Column:
+        value = F.coalesce(name, F.lit(0.0))
+        return F.log1p(F.greatest(value, F.lit(0.0))) if log_scale else value
+
+    numbers = [T.StructField(name, T.DoubleType()) for name in columns]
+    table = replace(PAGE_POSTS, schema=T.StructType([PAGE_POSTS.schema["row_no"], *numbers]))
+    labelled = read_table(spark, path, table, input_format).dropna(subset=columns[0])
+    split = split_name("row_no", tenths=training_tenths)
+    examples = labelled.select("row_no", split, *map(scaled, columns))
+    return examples.toDF("row_no", "split_name", "actual", *columns[1:])
+
+
+@frees_scratch
+def regress_by_elastic_net(
+    spark: SparkSession,
+    posts_path: str,
+    output_dir: str,
+    *,
+    input_format: str | None = None,
+    label: str = "num_comments",
+    features: Sequence[str] = OTHER_COUNTERS,
+    log_scale: bool = True,
+    training_tenths: int = 7,
+    penalty: float = 0.3,
+    l1_share: float = 0.8,
+) -> Outputs:
+    """Predict any numeric column from any others by an elastic net, by default on a log scale.
+
+    Delivers the ``predictions`` for held-out rows, their ``scores`` and the one row of the
+    ``model``. On the log scale a value v becomes ln(1 + v), or 0 if it is negative.
+    """
+    columns = [label, *features]
+    examples = _read_examples(spark, posts_path, input_format, columns, log_scale, training_tenths)
+    training, test = (examples.where(F.col("split_name") == name) for name in ("train", "test"))
+    if net := ElasticNet.fit(training, "actual", features, penalty, l1_share):
+        predicted = test.withColumn("prediction", net.predict())
+        fitted = net.intercept, list(net.coefficients.values())
+    else:
+        predicted, fitted = _unpredicted(test), (None, None)
+    outputs = publish(
+        output_dir,
+        predictions=predicted.select("row_no", "actual", "prediction"),
+        model=from_rows(spark, [fitted], "intercept double, coefficients array<double>"),
+    )
+    scores = regression_scores(outputs["predictions"], "actual", "prediction")
+    return outputs | publish(output_dir, scores=scores)
+
+
+@frees_scratch
+def regress_by_tree(
+    spark: SparkSession,
+    posts_path: str,
+    output_dir: str,
+    *,
+    input_format: str | None = None,
+    label: str = "num_comments",
+    features: Sequence[str] = OTHER_COUNTERS,
+    log_scale: bool = True,
+    training_tenths: int = 7,
+    max_depth: int = 5,
+    max_bins: int = 32,
+) -> Outputs:
+    """Predict any numeric column from any others by a regression tree, by default on a log scale.
+
+    Delivers the leaves and ``predictions`` of all rows, and the ``scores`` of the held-out ones.
+    """
+    columns = [label, *features]
+    examples = _read_examples(spark, posts_path, input_format, columns, log_scale, training_tenths)
+    training = examples.where("split_name = 'train'")
+    if tree := RegressionTree.fit(training, "row_no", "actual", features, max_depth, max_bins):
+        predicted = tree.predict(examples)
+    else:
+        predicted = _unpredicted(examples.withColumn("leaf", F.lit(0)))
+    outputs = publish(output_dir, predictions=predicted.drop(*features))
+    test = outputs["predictions"].where("split_name = 'test'")
+    return outputs | publish(output_dir, scores=regression_scores(test, "actual", "prediction"))

@@ -48,31 +48,26 @@ def fit_classifier(
     preparation: Sequence[Estimator | Transformer],
     learner: LogisticRegression | DecisionTreeClassifier,
 ) -> Classifier:
-    """Fit ``preparation``, whose last stage makes ``_features``, and then ``learner`` on top.
-
-    The features are written down before the learner iterates over them. They are laid out by the
-    unique ``key``, so that the model doesn't depend on the order in which the rows were stored.
-    """
+    """Fit ``preparation``, whose last stage makes ``_features``, and then ``learner`` on top."""
     labelled = training.dropna(subset=label).withColumn(label, F.col(label).cast("string"))
-    sizes = _class_sizes(labelled, label)
+    stored = Stored(labelled)
+    sizes = _class_sizes(stored.rows, label)
     answer = IndexToString(inputCol="_class", outputCol="_answer", labels=list(sizes) or [""])
     if len(sizes) < 2:
         nothing_to_learn = f"SELECT *, 0D AS _class FROM __THIS__ WHERE {bool(sizes)}"
         return Classifier(PipelineModel([SQLTransformer(statement=nothing_to_learn), answer]))
 
-    count = sum(sizes.values())
-    tasks = partitions_for(training.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    prepared = Pipeline(stages=list(preparation)).fit(labelled)
+    prepared = Pipeline(stages=list(preparation)).fit(stored.rows)
     number = F.array_position(constant(list(sizes), "array<string>"), F.col(label)) - 1.0
-    examples = Stored(
-        prepared.transform(labelled)
+    features = (
+        prepared.transform(stored.rows)
         .select(key, number.alias("_label"), "_features")
         # A description of every single feature would travel with each task of each iteration.
         .withMetadata("_features", {})
         .withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}})
-        .repartition(tasks, key)
-        .sortWithinPartitions(key)
     )
+    examples = laid_out(features, key, sum(sizes.values()))
+    stored.discard()
     learner = learner.copy().setParams(
         featuresCol="_features",
         labelCol="_label",
@@ -85,6 +80,15 @@ def fit_classifier(
     return Classifier(PipelineModel([*prepared.stages, model, answer]))
 
 
+def laid_out(examples: DataFrame, key: str, count: int) -> Stored:
+    """Write down ``count`` examples for a learner to iterate over.
+
+    They are arranged by their unique ``key``, so that no model depends on the order of its input.
+    """
+    tasks = partitions_for(examples.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    return Stored(examples.repartition(tasks, key).sortWithinPartitions(key))
+
+
 def _class_sizes(labelled: DataFrame, label: str) -> dict[str, int]:
     """The number of rows of each class, commonest first."""
     commonest = count_by(labelled, [label]).orderBy(F.desc("count"), label).take(MAX_CLASSES + 1)

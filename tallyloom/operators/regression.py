@@ -1,18 +1,111 @@
-"""Regression of one whole-number column on another, fitted from exact sums."""
+"""Regression on any numeric columns, and from exact sums on one whole-number column."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyloom.operators.classification import laid_out
 from tallyloom.workspace import Stored
 
 EXACT = "decimal(38, 0)"
+MAX_SWEEPS = 100_000
+
+
+@dataclass(frozen=True)
+class ElasticNet:
+    """A linear model with a coefficient for each feature column."""
+
+    intercept: float
+    coefficients: Mapping[str, float]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, label: str, features: Sequence[str], penalty: float, l1_share: float
+    ) -> ElasticNet | None:
+        """Minimise MLlib's objective on standardised features. Without rows there is no model.
+
+        One pass takes the covariances, and coordinate descent needs nothing else. A feature that
+        never varies gets 0, and so do all if the label never does.
+        """
+        names = [*features, label]
+        first, second = np.triu_indices(len(names))
+        pairs = (F.covar_pop(names[i], names[j]) for i, j in zip(first, second, strict=True))
+        means, upper = rows.agg(F.array(*map(F.avg, names)), F.array(*pairs)).first()
+        if means[0] is None:
+            return None
+        covariances = np.empty((len(names), len(names)))
+        covariances[first, second] = covariances[second, first] = upper
+        slopes = _descend(covariances, penalty, l1_share)
+        intercept = float(means[-1] - slopes @ means[:-1])
+        return cls(intercept, dict(zip(features, slopes.tolist(), strict=True)))
+
+    def predict(self) -> Column:
+        """The model's value on a row with the feature columns."""
+        terms = (slope * F.col(name) for name, slope in self.coefficients.items())
+        return sum(terms, F.lit(self.intercept))
+
+
+def _descend(covariances: np.ndarray, penalty: float, l1_share: float) -> np.ndarray:
+    """The elastic net's slopes, from the covariances of the features and, last, the label."""
+    *spreads, label_spread = np.sqrt(covariances.diagonal())
+    slopes = np.zeros(len(spreads))
+    for _ in range(MAX_SWEEPS):
+        before = slopes.copy()
+        for j in np.flatnonzero(np.multiply(spreads, label_spread)):
+            slopes[j] = 0.0
+            pull = (covariances[j, -1] - covariances[j, :-1] @ slopes) / spreads[j]
+            shrunk = pull - np.clip(pull, -penalty * l1_share, penalty * l1_share)
+            slopes[j] = shrunk / (1 + penalty * (1 - l1_share) / label_spread) / spreads[j]
+        if (np.abs(slopes - before) * spreads <= 1e-10 * label_spread).all():
+            return slopes
+    raise ArithmeticError("the features are too collinear for so small a penalty")
+
+
+@dataclass(frozen=True)
+class RegressionTree:
+    """A squared-error tree with threshold splits on numeric feature columns."""
+
+    model: DecisionTreeRegressionModel
+    features: Sequence[str]
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        features: Sequence[str],
+        max_depth: int = 5,
+        max_bins: int = 32,
+    ) -> RegressionTree | None:
+        """Grow the tree on rows with a unique ``key``. Without rows there is no tree."""
+        if not (count := rows.count()):
+            return None
+        examples = laid_out(rows.select(key, label, _vector(features)), key, count)
+        learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=42)
+        learner.setParams(featuresCol="_features", labelCol=label, leafCol="leaf")
+        model = learner.fit(examples.rows)
+        examples.discard()
+        return cls(model, features)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``leaf``, and as ``prediction`` that leaf's mean training label."""
+        placed = self.model.transform(rows.select("*", _vector(self.features)))
+        return placed.select(*rows.columns, F.col("leaf").cast("int"), "prediction")
+
+
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>")).alias("_features")
 
 
 @dataclass(frozen=True)
@@ -49,6 +142,8 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, x: str, y: str, weight: str | None = None) -> Moments | None:
         """Take the moments of two 32-bit columns in one pass. Without rows there are none."""
+        if not all(isinstance(rows.schema[name].dataType, T.IntegralType) for name in (x, y)):
+            raise ValueError("exact moments need whole numbers; ElasticNet takes any")
         xs, ys = F.col(x).cast("bigint"), F.col(y).cast("bigint")
         terms = [term.cast(EXACT) for term in (F.lit(1), xs, ys, xs * xs, ys * ys, xs * ys)]
         count, *sums = rows.agg(*(F.sum(t * F.col(weight) if weight else t) for t in terms)).first()

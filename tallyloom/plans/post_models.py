@@ -14,7 +14,7 @@ from tallyloom.operators.relational import holdout_split, with_summary
 from tallyloom.operators.sketches import quantile_cuts
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import COUNTERS, PAGE_POSTS
-from tallyloom.workspace import materialize, scratch_path
+from tallyloom.workspace import frees_scratch, materialize, scratch_path
 
 CLASS_MEASURES = ["accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
 
@@ -27,6 +27,7 @@ def _filled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fill_missing(load(spark, data_dir, PAGE_POSTS), COUNTERS)
 
 
+@frees_scratch
 def reaction_value_index(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Reaction counts as frequency ranks learned on training rows; ``strict`` fails on others."""
     posts = load(spark, data_dir, PAGE_POSTS).select("row_no", "num_reactions")
@@ -36,6 +37,7 @@ def reaction_value_index(spark: SparkSession, data_dir: str, *, strict: bool = F
     return indexed.withColumn("unseen", F.col("reactions_index") == index.size)
 
 
+@frees_scratch
 def post_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's type as a frequency index and as a one-hot list."""
     posts = load(spark, data_dir, PAGE_POSTS).select("row_no", "status_type").dropna()
@@ -62,12 +64,14 @@ def post_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_models.cluster_posts(spark, *_paths(spark, data_dir))["posts"]
 
 
+@frees_scratch
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres, sizes and silhouettes of segmentations into two to four clusters."""
     points = Points.of(load(spark, data_dir, PAGE_POSTS), SEGMENT_AXES)
     return post_models.sweep_table(spark, clustering.sweep_kmeans(points, CLUSTER_COUNTS))
 
 
+@frees_scratch
 def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best segmentation as weighted points, which a scatter chart can draw."""
     points = Points.of(load(spark, data_dir, PAGE_POSTS), SEGMENT_AXES)
@@ -75,6 +79,7 @@ def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.cluster_scatter(points, best, "num_reactions", "num_sads")
 
 
+@frees_scratch
 def post_type_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the post types separate posts by sad and total reactions."""
     posts = load(spark, data_dir, PAGE_POSTS).dropna(subset="status_type")
@@ -96,6 +101,7 @@ def post_type_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_summary(outputs["predictions"], scores)
 
 
+@frees_scratch
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class and overall scores of a rule of thumb for post types, a yardstick for models."""
     rule_of_thumb = (
@@ -121,6 +127,20 @@ def loves_tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_summary(outputs["predictions"], outputs["scores"].select("r2"))
 
 
+def comments_linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An elastic net's predictions of held-out posts' comments from their eight other counters."""
+    outputs = post_models.regress_by_elastic_net(spark, *_paths(spark, data_dir))
+    described = with_summary(outputs["predictions"], outputs["model"])
+    return with_summary(described, outputs["scores"].select("mse", "r2"))
+
+
+def comments_tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regression tree's predictions of posts' comments from their eight other counters."""
+    outputs = post_models.regress_by_tree(spark, *_paths(spark, data_dir))
+    return with_summary(outputs["predictions"], outputs["scores"].select("r2"))
+
+
+@frees_scratch
 def regression_fit_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted points and a trend line of the elastic net's predictions against the truth."""
     predicted = post_models.predict_loves_by_line(load(spark, data_dir, PAGE_POSTS))

@@ -15,10 +15,11 @@ from tallyloom.operators import clustering, metrics
 from tallyloom.operators.classification import fit_logistic, fit_tree
 from tallyloom.operators.clustering import Points
 from tallyloom.operators.features import FrequencyIndex
-from tallyloom.operators.regression import Moments, OneHotTree
+from tallyloom.operators.regression import ElasticNet, Moments, OneHotTree
 from tallyloom.plans import post_models as plans
 from tallyloom.plans.statements import sql_statements
-from tests.support import as_csv, assert_matches_sql, assert_rows, table_rows, tenth
+from tallyloom.sources.schemas import COUNTERS
+from tests.support import as_csv, assert_matches_sql, assert_rows, table_rows, tenth, write_lines
 
 
 @pytest.fixture(scope="module")
@@ -214,3 +215,58 @@ def test_the_line_job_reads_csv_and_delivers_its_chart(spark, small_tables, tmp_
     posts = as_csv(small_tables, "page_posts", tmp_path)
     chart = jobs.regress_loves_by_line(spark, posts, str(tmp_path / "out"))["chart"]
     assert_matches_sql(chart, small_tables, sql_statements()["regression_fit_chart"])
+
+
+def test_exact_moments_refuse_real_numbers(noisy_line):
+    with pytest.raises(ValueError, match="whole numbers"):
+        Moments.of(noisy_line.withColumn("x", F.col("x") / 2), "x", "y")
+
+
+def test_the_elastic_net_on_several_real_features_equals_that_of_mllib(noisy_line):
+    rows = noisy_line.selectExpr("x / 3 AS a", "sin(y) AS b", "sqrt(x + y) AS c", "ln(2) AS d", "y")
+    net = ElasticNet.fit(rows, "y", list("abcd"), 0.3, 0.8)
+    assembled = feature.VectorAssembler(inputCols=list("abc"), outputCol="features").transform(rows)
+    model = regression.LinearRegression(regParam=0.3, elasticNetParam=0.8, tol=1e-12).fit(assembled)
+    expected = [model.intercept, *model.coefficients, 0]
+    assert [net.intercept, *net.coefficients.values()] == pytest.approx(expected, abs=1e-4)
+    assert not any(ElasticNet.fit(rows, "d", list("abc"), 0.3, 0.8).coefficients.values())
+
+
+def logged_counters(data_dir):
+    return {
+        row["row_no"]: np.log1p([max(row[name] or 0, 0) for name in COUNTERS])
+        for row in table_rows(data_dir, "page_posts")
+        if row["num_comments"] is not None
+    }
+
+
+def test_comments_are_predicted_by_the_reported_coefficients(spark, tables):
+    posts, found = logged_counters(tables), plans.comments_linear_regression_job(spark, tables)
+    _, _, _, intercept, coefficients, mse, r2 = found.first()
+    expected = [
+        (row_no, logs[1], intercept + np.delete(logs, 1) @ coefficients)
+        for row_no, logs in posts.items()
+        if tenth(row_no) >= 7
+    ]
+    assert_rows(found.select("row_no", "actual", "prediction"), expected)
+    _, actual, predicted = np.array(expected).T
+    assert (mse, r2) == pytest.approx((np.mean((actual - predicted) ** 2), 1 - mse / actual.var()))
+
+
+def test_each_leaf_predicts_the_mean_of_its_training_comments(spark, tables):
+    found = plans.comments_tree_regression_job(spark, tables).toPandas()
+    means = found[found["split_name"] == "train"].groupby("leaf")["actual"].mean()
+    assert sorted(found["row_no"]) == sorted(logged_counters(tables)) and len(means) <= 32
+    assert found["prediction"].tolist() == pytest.approx(found["leaf"].map(means).tolist())
+    assert found["r2"].min() > 0.73
+
+
+@pytest.mark.parametrize(
+    ("job", "settings"), [(jobs.regress_by_elastic_net, {"penalty": 0}), (jobs.regress_by_tree, {})]
+)
+def test_any_real_columns_of_a_csv_file_can_be_regressed(spark, tmp_path, job, settings):
+    lines = [f"{n % 4 / 4},{n % 2 / 10},{n % 4 / 2 - 1.5}" for n in range(80)]
+    path = write_lines(tmp_path / "rooms.csv", "Width,Noise,Price", *lines)
+    settings |= {"label": "price", "features": ["width", "noise"], "log_scale": False}
+    scores = job(spark, path, str(tmp_path / "out"), **settings)["scores"]
+    assert scores.first().r2 == pytest.approx(1)
