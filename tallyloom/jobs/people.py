@@ -11,7 +11,7 @@ from tallyloom.operators.skew import with_group_figures
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import PEOPLE, RELATIONS
 from tallyloom.sources.sinks import Outputs, publish
-from tallyloom.workspace import concurrently
+from tallyloom.workspace import concurrently, frees_scratch
 
 
 def social_graph(people: DataFrame, relations: DataFrame) -> Graph:
@@ -28,6 +28,7 @@ def _read_graph(
     )
 
 
+@frees_scratch
 def analyze_people(
     spark: SparkSession,
     people_path: str,
@@ -61,6 +62,7 @@ def analyze_people(
     return outputs | publish(output_dir, **leaders)
 
 
+@frees_scratch
 def cut_out_person(
     spark: SparkSession,
     people_path: str,
@@ -82,6 +84,7 @@ def cut_out_person(
     return publish(output_dir, vertices=subgraph.vertices, edges=marked)
 
 
+@frees_scratch
 def connect_people(
     spark: SparkSession,
     people_path: str,

@@ -6,7 +6,7 @@ from tallyloom.operators.graph.components import (
     strong_components,
 )
 from tallyloom.operators.graph.model import Graph
-from tallyloom.operators.graph.motifs import find_motif, mutual_pairs
+from tallyloom.operators.graph.motifs import find_motif, mutual_pairs, open_triads
 from tallyloom.operators.graph.pagerank import page_rank, settled_page_rank
 from tallyloom.operators.graph.paths import hop_distances, nearest_paths, shortest_paths
 from tallyloom.operators.graph.triangles import cycle_counts, detour_counts
@@ -21,6 +21,7 @@ __all__ = [
     "hop_distances",
     "mutual_pairs",
     "nearest_paths",
+    "open_triads",
     "page_rank",
     "settled_page_rank",
     "shortest_paths",

@@ -9,7 +9,7 @@ side by side. There is no limit on the length of paths or the number of phases.
 
 from __future__ import annotations
 
-from typing import Any
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,10 +41,14 @@ def strong_components(graph: Graph) -> DataFrame:
     id in it, and a vertex on no cycle is a component alone.
     """
     graph = graph.without_loose_edges()
-    codes, pivot = concurrently(
-        graph.edges.sparkSession, lambda: VertexCodes.of(graph.vertices), lambda: _pivot(graph)
+    codes, passable = concurrently(
+        graph.edges.sparkSession, lambda: VertexCodes.of(graph.vertices), lambda: _passable(graph)
     )
-    return _components(graph, codes if pivot is None else codes.with_lowest(pivot), directed=True)
+    # With the lowest code, the vertex that is best connected both ways gathers a giant component.
+    if pivot := passable.orderBy(F.desc("degree"), "id").first():
+        codes = codes.with_lowest(pivot["id"])
+    trimmed = at_both_ends(graph.edges, passable.select("id"), graph.hubs)
+    return _components(replace(graph, edges=trimmed), codes, directed=True)
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -68,12 +72,11 @@ def component_edge_counts(graph: Graph, components: DataFrame) -> DataFrame:
     )
 
 
-def _pivot(graph: Graph) -> Any:
-    """The vertex best connected both ways. With the lowest code it gathers a giant component."""
-    ends = graph.edges.select(F.posexplode(F.array(*ENDS)).alias("end", "id"))
+def _passable(graph: Graph) -> DataFrame:
+    """The vertices that a cycle could enter and leave, with their smaller ``degree``."""
+    ends = graph.edges.where("src != dst").select(F.posexplode(F.array(*ENDS)).alias("end", "id"))
     smaller_degree = F.least(F.sum("end"), F.sum(1 - F.col("end"))).alias("degree")
-    best = ends.groupBy("id").agg(smaller_degree).orderBy(F.desc("degree"), "id").first()
-    return best["id"] if best else None
+    return materialize(ends.groupBy("id").agg(smaller_degree).where("degree > 0"))
 
 
 def _components(graph: Graph, codes: VertexCodes, directed: bool) -> DataFrame:

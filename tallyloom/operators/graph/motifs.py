@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.model import Graph
+from tallyloom.operators.graph.model import ENDS, Graph
 from tallyloom.operators.skew import lookup_join, salted_join
 
 # The names of a source vertex, an edge (None to leave it out of the result) and a target vertex.
@@ -67,3 +67,19 @@ def mutual_pairs(graph: Graph) -> DataFrame:
         .agg(F.count_if(rises).alias("a_to_b"), F.count_if(~rises).alias("b_to_a"))
         .where("a_to_b > 0 AND b_to_a > 0")
     )
+
+
+def open_triads(graph: Graph, steps: Column | str) -> DataFrame:
+    """Pairs that two edges of the kind ``steps`` lead between, but no single edge of any kind.
+
+    ``via_count`` is the number of different vertices in the middle. Repeats and loops don't count.
+    """
+    graph = graph.without_loose_edges()
+    ways = graph.edges.where(steps).where("src != dst").select(*ENDS).distinct()
+    return (
+        salted_join(ways.toDF("src", "via"), ways.toDF("via", "dst"), "via")
+        .where("src != dst")
+        .groupBy(*ENDS)
+        .agg(F.count("*").alias("via_count"))
+        .join(graph.pair_counts(), list(ENDS), "left_anti")
+    )

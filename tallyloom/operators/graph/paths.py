@@ -81,14 +81,15 @@ def nearest_paths(
     """All paths of the least length from a vertex among ``sources`` to one among ``targets``.
 
     There are none if that length exceeds ``max_hops``; it is 0 if a vertex meets both conditions.
-    Columns are those of ``shortest_paths``. The search itself moves only vertices, and paths are
-    put together backwards from the targets found, so dead ends are never spelled out.
+    Columns are those of ``shortest_paths`` and ``vertices``, the list of the whole vertices on the
+    path. The search itself moves only ids, and paths are put together backwards from the targets
+    found, so dead ends are never spelled out.
     """
     goals = graph.vertices.where(targets)
     no_edges = F.array().cast(_as_paths(graph.edges).schema["path"].dataType)
     paths = goals.where(sources).select("id", "id", no_edges).toDF("from_id", "to_id", "path")
     if not paths.isEmpty():
-        return _with_hops(paths)
+        return _with_vertices(_with_hops(paths), graph, 0)
 
     ids, levels = goals.selectExpr("id AS dst"), []
     for level in _levels(graph, sources, max_hops):
@@ -99,7 +100,17 @@ def nearest_paths(
                 paths = _concatenated(_as_paths(earlier), paths)
             break
         levels.append(level)
-    return _with_hops(paths)
+    return _with_vertices(_with_hops(paths), graph, len(levels) + 1)
+
+
+def _with_vertices(paths: DataFrame, graph: Graph, hops: int) -> DataFrame:
+    """Add the ``vertices`` along paths that all have so many ``hops``."""
+    ids = [F.col("from_id"), *(F.get("path", hop)["dst"] for hop in range(hops))]
+    names, joined = [f"_vertex_{place}" for place in range(len(ids))], paths
+    for name, vertex in zip(names, ids, strict=True):
+        whole = graph.vertices.select(F.col("id").alias("_id"), F.struct("*").alias(name))
+        joined = lookup_join(joined.withColumn("_id", vertex), whole, "_id", hot=graph.hubs)
+    return joined.select(*paths.columns, F.array(*names).alias("vertices"))
 
 
 def _levels(graph: Graph, sources: Column | str, max_hops: int) -> Iterator[DataFrame]:

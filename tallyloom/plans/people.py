@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs.people import analyze_people, cut_out_person, social_graph
 from tallyloom.operators import graph as graphs
 from tallyloom.operators.graph import Graph
-from tallyloom.operators.ranking import top_rows
+from tallyloom.operators.ranking import top_per_group, top_rows
+from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import PEOPLE, RELATIONS
-from tallyloom.workspace import materialize, scratch_path
+from tallyloom.workspace import frees_scratch, materialize, scratch_path
 
 KINSHIP = ("spouse", "parent", "sibling", "cousin")
 
@@ -40,6 +41,7 @@ def person_subgraph(spark: SparkSession, data_dir: str, *, person: str | None =
     return cut_out_person(spark, *_paths(spark, data_dir), person=person)["edges"]
 
 
+@frees_scratch
 def relation_motif_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of "a points to b", with the ages of both and their relation."""
     graph = Graph(load(spark, data_dir, PEOPLE), load(spark, data_dir, RELATIONS))
@@ -48,16 +50,31 @@ def relation_motif_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.toDF("a_id", "a_age", "relation", "b_id", "b_age")
 
 
+@frees_scratch
 def mutual_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of people who point to each other, with the number of edges each way."""
     return graphs.mutual_pairs(_graph(spark, data_dir))
 
 
+@frees_scratch
+def friend_suggestions(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """For each person, the friends of most of their friends whom they don't point to yet."""
+    graph = _graph(spark, data_dir).materialized("relation")
+    candidates = graphs.open_triads(graph, F.col("relation") == "friend")
+    best = top_per_group(candidates, "src", [F.desc("via_count"), "dst"], count)
+    aged = lookup_join(best, graph.vertices.withColumnRenamed("id", "dst"), "dst")
+    return aged.selectExpr(
+        "src AS id", "place", "dst AS suggested_id", "age AS suggested_age", "via_count"
+    )
+
+
+@frees_scratch
 def relation_cycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cycles "a to b to c and back to a" that each person is in."""
     return graphs.cycle_counts(_graph(spark, data_dir))
 
 
+@frees_scratch
 def strong_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strongly connected component's size, mean age, and edges within, outward and inward."""
     graph = _graph(spark, data_dir).materialized()
@@ -69,36 +86,57 @@ def strong_component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(edge_counts, "component_id", "left").fillna(0, edge_counts.columns)
 
 
+@frees_scratch
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's family: everyone linked to them by a chain of kinship, in any direction."""
     kin = _graph(spark, data_dir).keep_edges(F.col("relation").isin(*KINSHIP))
     return graphs.connected_components(kin).toDF("id", "family_id", "family_size")
 
 
-def _two_hop_columns(paths: DataFrame) -> DataFrame:
+def _two_hop_columns() -> tuple[Column, Column, Column]:
     first, second = F.get("path", 0), F.get("path", 1)
-    return paths.select(
-        "from_id",
-        "to_id",
-        "hops",
+    return (
         first["relation"].alias("first_relation"),
         second["src"].alias("via_id"),
         second["relation"].alias("second_relation"),
     )
 
 
+@frees_scratch
 def person_shortest_paths(
     spark: SparkSession, data_dir: str, *, person: str | None = None
 ) -> DataFrame:
     """All shortest paths of up to two edges from a person, by default the most outgoing one."""
     graph = _graph(spark, data_dir).materialized("relation")
     start = graph.busiest("src") if person is None else person
-    return _two_hop_columns(graphs.shortest_paths(graph, start, max_hops=2))
+    paths = graphs.shortest_paths(graph, start, max_hops=2)
+    return paths.select("from_id", "to_id", "hops", *_two_hop_columns())
 
 
+@frees_scratch
 def generation_bridge_paths(
-    spark: SparkSession, data_dir: str, *, sources: str = "age < 25", targets: str = "age >= 65"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: str = "age < 25",
+    targets: str = "age >= 65",
+    max_hops: int = 2,
 ) -> DataFrame:
-    """The shortest chains, of up to two edges, from any young person to any old one."""
+    """The shortest chains from any young person to any old one, with the ages of all on them.
+
+    The columns show the first two edges. The job ``connect_people`` lists longer paths in full.
+    """
     graph = _graph(spark, data_dir).materialized("relation")
-    return _two_hop_columns(graphs.nearest_paths(graph, sources, targets, max_hops=2))
+    first_relation, via_id, second_relation = _two_hop_columns()
+    ages = F.col("vertices.age")
+    return graphs.nearest_paths(graph, sources, targets, max_hops).select(
+        "from_id",
+        ages[0].alias("from_age"),
+        "to_id",
+        F.element_at(ages, -1).alias("to_age"),
+        "hops",
+        first_relation,
+        via_id,
+        F.when(F.col("hops") > 1, F.get(ages, 1)).alias("via_age"),
+        second_relation,
+    )

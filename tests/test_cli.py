@@ -48,7 +48,8 @@ def test_a_subgraph_keeps_all_vertices(spark, graph_files, tmp_path):
 def test_conditions_pick_the_people_to_connect(spark, graph_files, tmp_path):
     ends = ["--sources", "age < 18", "--targets", "age > 65"]
     main(["job", "connect_people", *graph_files, str(tmp_path), *ends])
-    assert_rows(spark.read.parquet(str(tmp_path / "paths")).drop("path"), [("a", "c", 2)])
+    paths = spark.read.parquet(str(tmp_path / "paths")).drop("path")
+    assert_rows(paths, [("a", "c", 2, [("a", 10), ("b", 20), ("c", 70)])])
 
 
 @pytest.mark.usefixtures("spark")

@@ -13,20 +13,28 @@ from tallyloom.operators.graph import Graph, codes
 from tallyloom.plans import routes
 from tests.support import assert_rows, table_rows
 
-# A small family without a cycle.
-AGES = {"ann": 45, "ben": 43, "cal": 21, "dov": 49, "eva": 24, "fay": 52}
-FAMILY = [tuple(edge.split(">")) for edge in "fay>ann dov>ann ann>ben ann>eva ann>cal".split()]
-FAMILY += [("eva", "ben"), ("ben", "cal")]
+# Made-up ferry stops with their berths: a ring with a short cut, two dead ends and a lone stop.
+BERTHS = {"pier": 8, "reef": 1, "cove": 3, "isle": 5, "dune": 2, "marsh": 1, "lagoon": 6}
+CROSSINGS = [
+    ("pier", "reef"),
+    ("reef", "cove"),
+    ("cove", "isle"),
+    ("isle", "pier"),
+    ("pier", "cove"),
+    ("isle", "dune"),
+    ("isle", "dune"),
+    ("reef", "marsh"),
+]
 
 
 def make_graph(spark, ids, edges):
-    vertices = spark.createDataFrame([(id_, AGES.get(id_)) for id_ in ids], "id string, age int")
-    return Graph(vertices, spark.createDataFrame(edges, "src string, dst string"))
+    stops = spark.createDataFrame([(id_, BERTHS.get(id_)) for id_ in ids], "id string, berths int")
+    return Graph(stops, spark.createDataFrame(edges, "src string, dst string"))
 
 
 @pytest.fixture
-def family(spark):
-    return make_graph(spark, AGES, FAMILY)
+def ferries(spark):
+    return make_graph(spark, BERTHS, CROSSINGS)
 
 
 def tangle():
@@ -54,48 +62,59 @@ def transitions(ids, edges):
     return matrix
 
 
-def test_a_graph_needs_ids_and_ends(family):
+def test_a_graph_needs_ids_and_ends(ferries):
     with pytest.raises(ValueError, match="vertices lack"):
-        Graph(family.vertices.drop("id"), family.edges)
+        Graph(ferries.vertices.drop("id"), ferries.edges)
     with pytest.raises(ValueError, match="edges lack.*dst"):
-        Graph(family.vertices, family.edges.drop("dst"))
+        Graph(ferries.vertices, ferries.edges.drop("dst"))
 
 
-def test_sizes_degrees_and_subgraphs(family):
-    assert_rows(family.in_degrees(), [("ann", 2), ("ben", 2), ("cal", 2), ("eva", 1)])
-    assert_rows(family.around("ann").size(), [(6, 5)])
-    assert_rows(family.keep_edges("src = 'ann' OR dst = 'cal'").size(), [(6, 4)])
-    assert_rows(family.keep_vertices("age > 30").size(), [(4, 3)])
-    assert_rows(Graph.from_edges(family.edges, both_ends=False).size(), [(5, 7)])
+def test_sizes_degrees_and_subgraphs(ferries):
+    arrivals = {"pier": 1, "reef": 1, "cove": 2, "isle": 1, "dune": 2, "marsh": 1}
+    assert_rows(ferries.in_degrees(), arrivals.items())
+    assert_rows(ferries.around("isle").size(), [(7, 4)])
+    assert_rows(ferries.keep_edges("src = 'pier' OR dst = 'cove'").size(), [(7, 3)])
+    assert_rows(ferries.keep_vertices("berths > 1").size(), [(5, 5)])
+    assert_rows(Graph.from_edges(ferries.edges, both_ends=False).size(), [(4, 8)])
 
 
-def test_motifs_match_chains_and_closed_patterns(family):
-    chains = graphs.find_motif(family, ("a", "ab", "b"), ("b", None, "c"))
+def test_motifs_match_chains_and_closed_patterns(ferries):
+    chains = graphs.find_motif(ferries, ("a", "ab", "b"), ("b", None, "c"))
     assert chains.columns == ["a", "ab", "b", "c"]
-    expected = [(a, b, AGES[c]) for a, b in FAMILY for via, c in FAMILY if via == b]
-    assert_rows(chains.select("a.id", "ab.dst", "c.age"), expected)
+    expected = [(a, b, BERTHS[c]) for a, b in CROSSINGS for via, c in CROSSINGS if via == b]
+    assert_rows(chains.select("a.id", "ab.dst", "c.berths"), expected)
 
-    shortcuts = graphs.find_motif(family, ("a", None, "b"), ("b", None, "c"), ("a", None, "c"))
-    assert_rows(shortcuts.select("b.id", "c.id"), [("eva", "ben"), ("ben", "cal")])
+    shortcuts = graphs.find_motif(ferries, ("a", None, "b"), ("b", None, "c"), ("a", None, "c"))
+    assert_rows(shortcuts.select("a.id", "b.id", "c.id"), [("pier", "reef", "cove")])
 
 
-def test_a_disconnected_motif_is_refused(family):
+def test_a_disconnected_motif_is_refused(ferries):
     with pytest.raises(ValueError, match="touches no vertex"):
-        graphs.find_motif(family, ("a", None, "b"), ("c", None, "d"))
+        graphs.find_motif(ferries, ("a", None, "b"), ("c", None, "d"))
+
+
+def test_only_the_ring_is_a_strong_component(ferries):
+    ring = [(stop, "cove", 4) for stop in ("pier", "reef", "cove", "isle")]
+    others = [(stop, stop, 1) for stop in ("dune", "marsh", "lagoon")]
+    assert_rows(graphs.strong_components(ferries), ring + others)
 
 
 @pytest.mark.parametrize(
-    ("sources", "targets", "max_hops", "expected"),
+    ("sources", "targets", "max_hops", "trips"),
     [
-        ("id = 'ann'", "id = 'ben'", 2, [("ann", "ben", [("ann", "ben")])]),
-        ("id = 'fay'", "id = 'eva'", 2, [("fay", "eva", [("fay", "ann"), ("ann", "eva")])]),
-        ("id = 'fay'", "id = 'eva'", 1, []),
-        ("id = 'cal'", "id = 'ann'", 5, []),
-        ("age > 44", "age < 46", 2, [("ann", "ann", [])]),
+        ("id = 'pier'", "id = 'cove'", 2, [["pier", "cove"]]),
+        ("id = 'pier'", "id = 'dune'", 3, [["pier", "cove", "isle", "dune"]] * 2),
+        ("id = 'pier'", "id = 'dune'", 2, []),
+        ("id = 'marsh'", "id = 'pier'", 5, []),
+        ("berths > 4", "berths < 6", 2, [["isle"]]),
     ],
 )
-def test_nearest_paths_stop_at_the_first_hit(family, sources, targets, max_hops, expected):
-    assert_rows(graphs.nearest_paths(family, sources, targets, max_hops).drop("hops"), expected)
+def test_nearest_paths_stop_at_the_first_hit(ferries, sources, targets, max_hops, trips):
+    expected = [
+        (trip[0], trip[-1], len(trip) - 1, list(pairwise(trip)), [(at, BERTHS[at]) for at in trip])
+        for trip in trips
+    ]
+    assert_rows(graphs.nearest_paths(ferries, sources, targets, max_hops), expected)
 
 
 @pytest.mark.parametrize("iterations", [0, 11])
