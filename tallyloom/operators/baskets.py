@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -104,37 +103,43 @@ def mine_itemsets(
     stored = Stored(baskets)
     frequent = F.col("freq") >= _fewest_baskets(min_support, stored.count)
     items = count_by(stored.rows.select(F.explode("basket").alias("item")), ["item"], "freq")
-    # At most the mean basket size over ``min_support`` items can be frequent.
-    levels = [[Stored(items.where(frequent).select(F.array("item").alias("itemset"), "freq"))]]
-    per_pass = limits.CANDIDATES_PER_PASS.of(stored.rows)
-    while levels[-1] and len(levels) != max_size:
-        candidates, passes = _candidates(levels[-1]), []
-        while chunk := list(islice(candidates, per_pass)):
-            passes.append(_count_candidates(stored.rows, chunk, frequent))
-        levels.append(passes)
-    itemsets = stack([part.rows for part in chain(*levels)])
-    return FrequentItemsets(itemsets, stored.rows, stored.count)
-
-
-def _candidates(level: Sequence[Stored]) -> Iterator[tuple]:
-    """In order, the unions of two frequent sets that differ only in their last items.
-
-    The sets are fetched one pass at a time. If one pass found them all, unions with a subset that
-    isn't among them are spared from being counted.
-    """
-    in_order = chain.from_iterable(
-        sorted(tuple(row["itemset"]) for row in part.rows.collect()) for part in level
+    levels = [Stored(items.where(frequent).select(F.array("item").alias("itemset"), "freq")).rows]
+    while len(levels) != max_size:
+        chunks = _in_chunks(_candidates(levels[-1], len(levels)))
+        if not (passes := [_count_candidates(stored.rows, chunk, frequent) for chunk in chunks]):
+            break
+        levels.append(stack(passes))
+    return FrequentItemsets(stack(levels), stored.rows, stored.count)
+
+
+def _candidates(level: DataFrame, size: int) -> DataFrame:
+    """The unions of two frequent sets with a common stem, if all their subsets are frequent too."""
+    split = level.select(F.slice("itemset", 1, size - 1), F.element_at("itemset", size))
+    unions = (
+        salted_join(split.toDF("stem", "first"), split.toDF("stem", "second"), "stem")
+        .where("first < second")
+        .selectExpr("concat(stem, array(first, second)) AS candidate")
     )
-    known = dict.fromkeys(in_order) if len(level) == 1 else None
-    for stem, siblings in groupby(known or in_order, key=lambda itemset: itemset[:-1]):
-        for ending in combinations([itemset[-1] for itemset in siblings], 2):
-            subsets = combinations(stem + ending, len(stem) + 1)
-            if known is None or all(subset in known for subset in subsets):
-                yield stem + ending
+    for place in range(size - 1):
+        subset = F.array_remove("candidate", F.get("candidate", place))
+        unions = unions.join(level, subset == F.col("itemset"), "left_semi")
+    return unions
+
+
+def _in_chunks(candidates: DataFrame) -> Iterator[pa.Array]:
+    """All candidates, in chunks of about the size that may be broadcast for one pass."""
+    most = limits.CANDIDATES_PER_PASS.of(candidates)
+    chunks = [candidates.limit(most + 1).toArrow()]
+    if len(chunks[0]) > most:
+        stored = Stored(candidates)
+        passes = math.ceil(stored.count / most)
+        chunk = F.pmod(F.xxhash64("candidate"), F.lit(passes))
+        chunks = (stored.rows.where(chunk == number).toArrow() for number in range(passes))
+    return (found["candidate"].combine_chunks() for found in chunks if len(found))
 
 
-def _count_candidates(baskets: DataFrame, candidates: list[tuple], frequent: Column) -> Stored:
-    shared = baskets.sparkSession.sparkContext.broadcast(pa.array(candidates))
+def _count_candidates(baskets: DataFrame, candidates: pa.Array, frequent: Column) -> DataFrame:
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = ItemsetFinder(shared.value)
@@ -150,7 +155,7 @@ def _count_candidates(baskets: DataFrame, candidates: list[tuple], frequent: Col
     partial = baskets.select("basket").mapInArrow(count, schema)
     found = Stored(partial.groupBy("itemset").agg(F.sum("freq").alias("freq")).where(frequent))
     shared.destroy()
-    return found
+    return found.rows
 
 
 class Suggester:
