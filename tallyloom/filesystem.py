@@ -45,6 +45,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"can't rename {path} to {new_path}")
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set the time since 1970 at which a file counts as last changed."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, 1000 * seconds, -1)
+
+
 class OwnFolder:
     """A folder that this run has made. Only such a folder can be removed."""
 

@@ -10,6 +10,7 @@ from tallyloom.operators.relational import holdout_split
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import BOOK_RATINGS
 from tallyloom.sources.sinks import Outputs, publish
+from tallyloom.workspace import frees_scratch
 
 # What the recommender's two sides are called in the table of book ratings.
 BOOK_NAMES = {"user": "user_id", "item": "book_id"}
@@ -30,6 +31,7 @@ def split_ratings(
     return holdout_split(as_ratings(book_ratings).dropna(), *SIDES, tenths=tenths)
 
 
+@frees_scratch
 def train_book_model(
     spark: SparkSession,
     ratings_path: str,
@@ -48,6 +50,7 @@ def train_book_model(
     return publish(output_dir, model=factorization.fit(training).vectors)
 
 
+@frees_scratch
 def recommend_books(
     spark: SparkSession,
     ratings_path: str,

@@ -21,6 +21,7 @@ JOBS = (
     exports.ingest_posts,
     exports.count_posts_per_date,
     exports.upsert_posts,
+    exports.keep_export_ledger,
     pairs.summarize_pairs,
     pairs.sort_ratings,
     chat.count_words,
@@ -41,6 +42,8 @@ JOBS = (
     post_models.classify_post_types,
     post_models.regress_loves_by_line,
     post_models.regress_loves_by_tree,
+    post_models.regress_by_elastic_net,
+    post_models.regress_by_tree,
     reviews.classify_reviews,
     reviews.score_arriving_reviews,
     sales.build_sales_calendar,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from tallyloom.streaming import counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import chat_lines
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import concurrently
+from tallyloom.workspace import concurrently, frees_scratch, materialize
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 
 
+@frees_scratch
 def count_words(
     spark: SparkSession,
     source: str,
@@ -36,6 +39,7 @@ def count_words(
     return {"counts": counts.keep_counts(counted, output_dir, pace, output_mode, shown_rows)}
 
 
+@frees_scratch
 def count_words_by_arrival(
     spark: SparkSession,
     source: str,
@@ -62,6 +66,7 @@ def count_words_by_arrival(
     return {"counts": counts.keep_counts(counted, output_dir, pace, output_mode, shown_rows)}
 
 
+@frees_scratch
 def count_words_by_clock(
     spark: SparkSession,
     source: str,
@@ -85,6 +90,7 @@ def count_words_by_clock(
     return {"counts": counts.keep_counts(counted, output_dir, pace, "update", shown_rows)}
 
 
+@frees_scratch
 def count_words_by_send_time(
     spark: SparkSession,
     source: str,
@@ -120,9 +126,10 @@ def count_words_by_send_time(
         )
 
     run_stream(lines, output_dir, on_batch, pace)
-    return {"counts": totals.read(), "set_aside": set_aside.read()}
+    return {"counts": totals.finish(), "set_aside": set_aside.finish()}
 
 
+@frees_scratch
 def track_trending_words(
     spark: SparkSession,
     source: str,
@@ -134,20 +141,28 @@ def track_trending_words(
 ) -> Outputs:
     """Keep a board of the most used meaningful words in each minute of a stream of lines.
 
-    Delivers ``board``. Counts only grow, so a word can enter the board only in a batch that has
-    it. Each board is therefore ranked from the one before and the counts that changed.
+    Delivers ``board``. The counts lie in a table, so the stream keeps no state and no line is too
+    late. They only grow, so a word can enter the board only in a batch that has it: each batch
+    adds the best of its own words, by their totals, and touches no other minute.
     """
     lines = chat_lines(spark, source, source_format, pace)
-    counted = counts.meaningful_words_per_minute(lines, "received_at")
+    counted = partial(counts.meaningful_words_per_minute, time="received_at")
 
     def ranked(contenders: DataFrame) -> DataFrame:
-        return top_per_group(contenders, "minute_start", [F.desc("word_count"), "word"], places)
+        newest = counts.newest_counts(contenders.drop("place"))
+        return top_per_group(newest, "minute_start", [F.desc("word_count"), "word"], places)
 
-    board = StreamTable(spark, f"{output_dir}/board", ranked(counted).schema)
+    totals = StreamTable(spark, f"{output_dir}/counts", counted(lines).schema, counts.summed_counts)
+    board = StreamTable(spark, f"{output_dir}/board", ranked(totals.read()).schema, ranked)
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        contenders = ranked(changed).unionByName(board.read()).drop("place")
-        board.replace(ranked(counts.newest_counts(contenders)), batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(counted(batch))
+        totals.add(arrived, batch_id)
+        minutes = arrived.agg(F.min("minute_start"), F.max("minute_start")).first()
+        first, last = (F.lit(minute and str(minute)).cast("timestamp_ntz") for minute in minutes)
+        touched = totals.read(arrived.drop("word_count"))
+        board.add(ranked(touched.where(F.col("minute_start").between(first, last))), batch_id)
 
-    run_stream(counted, output_dir, on_batch, pace, "update")
-    return {"board": board.read()}
+    run_stream(lines, output_dir, on_batch, pace)
+    totals.finish()
+    return {"board": board.finish()}

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arithmetic import count_sum
 from tallyloom.functions.parsing import date_text, field
 from tallyloom.operators import csv_lines
-from tallyloom.operators.relational import count_by, latest_versions
+from tallyloom.operators.relational import latest_versions, stack
 from tallyloom.sources.readers import in_partitions, partition_count, read_line_texts, read_lines
 from tallyloom.sources.schemas import POST_EXPORT, POST_LINES
 from tallyloom.sources.sinks import Outputs, publish
-from tallyloom.streaming.counts import keep_counts
+from tallyloom.streaming.counts import summed_counts
+from tallyloom.streaming.replay import export_name
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
-from tallyloom.streaming.sources import export_lines, export_rows, numbered
+from tallyloom.streaming.sources import export_lines, numbered
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import concurrently
+from tallyloom.workspace import concurrently, frees_scratch, materialize
 
 ORIGIN = ["file_name", "line_no"]
+LEDGER_COUNTS = ["data_lines", "valid_lines", "new_posts", "known_posts"]
 
 
 def is_link_line() -> Column:
@@ -25,6 +28,7 @@ def is_link_line() -> Column:
     return csv_lines.has_field(POST_EXPORT.names.index("status_type"), "link")
 
 
+@frees_scratch
 def profile_lines(
     spark: SparkSession,
     lines_path: str,
@@ -53,6 +57,7 @@ def _rejected(checked: DataFrame) -> DataFrame:
     return rejected.select(*ORIGIN, "reject_reason", "line_text")
 
 
+@frees_scratch
 def ingest_posts(
     spark: SparkSession, lines_path: str, output_dir: str, *, input_format: str = "text"
 ) -> Outputs:
@@ -64,12 +69,12 @@ def ingest_posts(
     return publish(output_dir, posts=_accepted(checked), quarantine=_rejected(checked))
 
 
+@frees_scratch
 def count_posts_per_date(
     spark: SparkSession,
     source: str,
     output_dir: str,
     *,
-    source_format: str = "csv",
     output_mode: str = "complete",
     shown_rows: int = 0,
     pace: Pace = FILE_BY_FILE,
@@ -77,16 +82,26 @@ def count_posts_per_date(
     """Keep a running count of posts per publishing date as exports land in a folder.
 
     Delivers ``counts``. The date stays the text that was written, and malformed lines count too.
+    In ``complete`` mode each batch publishes the full result, in ``update`` mode only its own
+    counts. ``shown_rows`` of the table are also printed after each batch.
     """
-    if source_format == "csv":
-        posts = export_rows(spark, source, pace)
-    else:
-        published = field(F.col("line_text"), POST_EXPORT.names.index("status_published"))
-        lines = csv_lines.data_lines(export_lines(spark, source, source_format, pace))
-        posts = lines.select(F.nullif(published, F.lit("")).alias("status_published"))
-    post_date = date_text(F.col("status_published")).alias("post_date")
-    counts = count_by(posts, [post_date], "post_count")
-    return {"counts": keep_counts(counts, output_dir, pace, output_mode, shown_rows)}
+    schema = "post_date string, post_count bigint"
+    table = StreamTable(spark, f"{output_dir}/counts", schema, summed_counts)
+    published = field(F.col("line_text"), POST_EXPORT.names.index("status_published"))
+    post_date = date_text(F.nullif(published, F.lit(""))).alias("post_date")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = csv_lines.data_lines(numbered(batch))
+        arrived = lines.select(post_date, F.lit(1).alias("post_count"))
+        if output_mode == "complete":
+            table.replace(summed_counts(arrived.union(table.read())), batch_id)
+        else:
+            table.add(summed_counts(arrived), batch_id)
+        if shown_rows:
+            table.read().show(shown_rows, truncate=False)
+
+    run_stream(export_lines(spark, source, pace), output_dir, on_batch, pace)
+    return {"counts": table.finish()}
 
 
 def _identified(lines: DataFrame) -> DataFrame:
@@ -99,13 +114,9 @@ def _newest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, ["status_id"], ORIGIN)
 
 
+@frees_scratch
 def upsert_posts(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    *,
-    source_format: str = "csv",
-    pace: Pace = FILE_BY_FILE,
+    spark: SparkSession, source: str, output_dir: str, *, pace: Pace = FILE_BY_FILE
 ) -> Outputs:
     """Keep a table of each post's latest valid version as exports land in a folder.
 
@@ -124,5 +135,57 @@ def upsert_posts(
             lambda: quarantine.add(_rejected(checked), batch_id),
         )
 
-    run_stream(export_lines(spark, source, source_format, pace), output_dir, on_batch, pace)
-    return {"posts": posts.read(), "quarantine": quarantine.read()}
+    run_stream(export_lines(spark, source, pace), output_dir, on_batch, pace)
+    return {"posts": posts.finish(), "quarantine": quarantine.finish()}
+
+
+@frees_scratch
+def keep_export_ledger(
+    spark: SparkSession, source: str, output_dir: str, *, interval: str | None = None
+) -> Outputs:
+    """Keep a ledger of the lines, new posts and re-sent posts that each landing export brings.
+
+    Delivers ``ledger``, with one row for each export in the order of arrival. Each batch takes one
+    file. A large export may land as ``NAME.part1``, ``NAME.part2`` and so on, and counts once.
+    """
+    sightings = StreamTable(spark, f"{output_dir}/posts", "id string, file_name string, batch long")
+    numbers = ", ".join(f"{name} long" for name in ["batch_no", *LEDGER_COUNTS, "total_posts"])
+    ledger = StreamTable(spark, f"{output_dir}/ledger", f"file_name string, {numbers}")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = numbered(batch).withColumn("file_name", export_name("file_name"))
+        post = F.when(F.isnull("reject_reason"), field(F.col("line_text"), 0)).alias("id")
+        data = _identified(lines).select("file_name", post, F.lit(1).alias("lines"))
+        headers = lines.where("line_no = 1").select("file_name")
+        by_post = stack([data, headers]).groupBy("id", "file_name")
+        tallies = materialize(by_post.agg(F.count("lines").alias("data_lines")))
+
+        earlier = sightings.read(tallies.select("id")).where(F.col("batch") < batch_id)
+        fresh = tallies.dropna().join(earlier, ["id", "file_name"], "left_anti")
+        known = earlier.selectExpr("id", "1 AS known_posts").distinct()
+        fresh = materialize(fresh.join(known, "id", "left").fillna(0))
+        sightings.add(fresh.selectExpr("id", "file_name", f"{batch_id}L AS batch"), batch_id)
+        entries = [
+            ledger.read(),
+            tallies.selectExpr("file_name", "data_lines", "nvl2(id, data_lines, 0) AS valid_lines"),
+            fresh.selectExpr("file_name", "known_posts", "1 - known_posts AS new_posts"),
+        ]
+        ledger.replace(_balanced(stack(entries)), batch_id)
+
+    pace = Pace(files_per_batch=1, interval=interval)
+    run_stream(export_lines(spark, source, pace), output_dir, on_batch, pace)
+    sightings.finish()
+    return {"ledger": ledger.finish()}
+
+
+def _balanced(entries: DataFrame) -> DataFrame:
+    """One ledger row for each export. One that has no ``batch_no`` yet comes last."""
+    sums = (count_sum(name).alias(name) for name in LEDGER_COUNTS)
+    exports = entries.groupBy("file_name").agg(F.min("batch_no").alias("place"), *sums)
+    arrival = Window.orderBy(F.asc_nulls_last("place"))
+    return exports.select(
+        "file_name",
+        F.count("*").over(arrival).alias("batch_no"),
+        *LEDGER_COUNTS,
+        F.sum("new_posts").over(arrival).alias("total_posts"),
+    )

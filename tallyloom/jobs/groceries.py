@@ -12,6 +12,7 @@ from tallyloom.sources.sinks import Outputs, publish, write_once
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import table_stream
 from tallyloom.streaming.tables import StreamTable
+from tallyloom.workspace import frees_scratch
 
 PURCHASE = ["member_number", "item_description"]
 MIN_SUPPORT = 0.01
@@ -23,6 +24,7 @@ def _read_baskets(spark: SparkSession, path: str, input_format: str | None) -> D
     return build_baskets(purchases, *PURCHASE)
 
 
+@frees_scratch
 def suggest_products(
     spark: SparkSession,
     purchases_path: str,
@@ -45,6 +47,7 @@ def suggest_products(
     return mined | publish(output_dir, suggestions=by_name)
 
 
+@frees_scratch
 def suggest_at_checkout(
     spark: SparkSession,
     purchases_path: str,
@@ -79,4 +82,4 @@ def suggest_at_checkout(
 
     arriving = table_stream(spark, source, NEW_BASKETS, source_format, pace)
     run_stream(arriving, output_dir, on_batch, pace)
-    return {"rules": rules, "suggestions": answers.read()}
+    return {"rules": rules, "suggestions": answers.finish()}

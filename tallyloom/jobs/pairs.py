@@ -10,6 +10,7 @@ from tallyloom.operators.relational import count_by
 from tallyloom.sources.readers import read_line_texts, read_table
 from tallyloom.sources.schemas import BOOK_RATINGS
 from tallyloom.sources.sinks import Outputs, deliver, publish, write_text
+from tallyloom.workspace import frees_scratch
 
 NAMES = {"key": "book_id", "value": "rating"}
 
@@ -19,6 +20,7 @@ def _rating_pairs(spark: SparkSession, path: str, input_format: str | None) -> D
     return as_pairs(ratings, **NAMES).dropna()
 
 
+@frees_scratch
 def summarize_pairs(
     spark: SparkSession, ratings_path: str, output_dir: str, *, input_format: str | None = None
 ) -> Outputs:
@@ -34,6 +36,7 @@ def summarize_pairs(
     return publish(output_dir, summary=totals.join(saved, "key", "left").withColumnsRenamed(NAMES))
 
 
+@frees_scratch
 def sort_ratings(
     spark: SparkSession,
     ratings_path: str,

@@ -9,7 +9,7 @@ from tallyloom.operators.relational import as_view, holdout_split, side_by_side
 from tallyloom.sources.readers import read_csv, read_table
 from tallyloom.sources.schemas import PAGE_POSTS
 from tallyloom.sources.sinks import Outputs, publish, write_csv
-from tallyloom.workspace import concurrently
+from tallyloom.workspace import concurrently, frees_scratch
 
 POPULAR_ABOVE = 3000
 
@@ -72,6 +72,7 @@ def report_posts(
     return outputs
 
 
+@frees_scratch
 def export_posts(
     spark: SparkSession, posts_path: str, output_dir: str, *, input_format: str | None = None
 ) -> Outputs:

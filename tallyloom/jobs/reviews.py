@@ -17,7 +17,7 @@ from tallyloom.sources.sinks import Outputs, publish, write_once
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import table_stream
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import spread
+from tallyloom.workspace import frees_scratch, spread
 
 
 def written_reviews(reviews: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ def _predicted(model: Classifier, reviews: DataFrame) -> DataFrame:
     return scored.select("review_id", "label", "prediction", "meaningful_words")
 
 
+@frees_scratch
 def classify_reviews(
     spark: SparkSession,
     reviews_path: str,
@@ -72,6 +73,7 @@ def classify_reviews(
     return outputs | publish(output_dir, scores=scores)
 
 
+@frees_scratch
 def score_arriving_reviews(
     spark: SparkSession,
     reviews_path: str,
@@ -102,4 +104,4 @@ def score_arriving_reviews(
     scored = _predicted(model, unseen).drop("meaningful_words")
     predictions = StreamTable(spark, f"{output_dir}/predictions", scored.schema)
     run_stream(scored, output_dir, predictions.add, pace)
-    return {"predictions": predictions.read()}
+    return {"predictions": predictions.finish()}

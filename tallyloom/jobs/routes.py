@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph
-from tallyloom.operators.relational import count_by
+from tallyloom.operators.relational import count_by, latest_versions
 from tallyloom.sources.readers import read_table
 from tallyloom.sources.schemas import AIRLINE_ROUTES
 from tallyloom.sources.sinks import Outputs, publish, write_single_csv
+from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
 from tallyloom.streaming.sources import table_stream
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import concurrently, frees_scratch, materialize
 
 ROUTE_ENDS = {"source_airport": "src", "destination_airport": "dst"}
 # The colours in which the dashboard draws the two ends of a lane.
 LANE_COLORS = {"source_color": "#3358FF", "destination_color": "#FF3F33"}
 
 
+@frees_scratch
 def export_lanes(
     spark: SparkSession,
     routes_path: str,
@@ -47,6 +49,7 @@ def export_lanes(
     return {"lanes": frequent} | outputs
 
 
+@frees_scratch
 def track_lanes(
     spark: SparkSession,
     source: str,
@@ -58,22 +61,32 @@ def track_lanes(
 ) -> Outputs:
     """Keep the frequent lanes, with their numbers of airlines, current as listings arrive.
 
-    Delivers ``lanes``. The stream counts per lane and airline, so no state entry holds a set.
+    Delivers ``lanes``. The counts per lane and airline lie in a table, so the stream keeps no
+    state, and each batch recomputes and writes only the lanes that it has listings for.
     """
     routes = table_stream(spark, source, AIRLINE_ROUTES, source_format, pace)
-    services = count_by(routes.withColumnsRenamed(ROUTE_ENDS), ["src", "dst", "airline"])
 
-    def frequent(counted: DataFrame) -> DataFrame:
+    def counted(listings: DataFrame) -> DataFrame:
+        return count_by(listings.withColumnsRenamed(ROUTE_ENDS), ["src", "dst", "airline"])
+
+    def frequent(totals: DataFrame) -> DataFrame:
         return (
-            counted.groupBy("src", "dst")
+            totals.groupBy("src", "dst")
             .agg(F.sum("count").alias("route_count"), F.count("airline").alias("airline_count"))
             .where(F.col("route_count") > more_than)
         )
 
-    lanes = StreamTable(spark, f"{output_dir}/lanes", frequent(services).schema)
+    def newest(reports: DataFrame) -> DataFrame:
+        return latest_versions(reports, ["src", "dst"], ["route_count"])
+
+    services = StreamTable(spark, f"{output_dir}/services", counted(routes).schema, summed_counts)
+    lanes = StreamTable(spark, f"{output_dir}/lanes", frequent(services.read()).schema, newest)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lanes.replace(frequent(batch), batch_id)
+        arrived = materialize(counted(batch))
+        services.add(arrived, batch_id)
+        lanes.add(frequent(services.read(arrived.select("src", "dst").distinct())), batch_id)
 
-    run_stream(services, output_dir, on_batch, pace, "complete")
-    return {"lanes": lanes.read()}
+    run_stream(routes, output_dir, on_batch, pace)
+    services.finish()
+    return {"lanes": lanes.finish()}

@@ -31,6 +31,8 @@ ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 100_000)
 JOIN_ROWS_PER_SLICE = Limit("spark.tallyloom.joinRowsPerSlice", 2_000)
 # The most sorted pairs that one task delivers.
 SORTED_PAIRS_PER_TASK = Limit("spark.tallyloom.sortedPairsPerTask", 4_000_000)
+# The most lines of an archived export that one task writes back as a file.
+LINES_PER_PART = Limit("spark.tallyloom.linesPerPart", 5_000_000)
 # The most edges that one task of an iterative graph algorithm is given, on average.
 EDGES_PER_TASK = Limit("spark.tallyloom.edgesPerTask", 2_000_000)
 # The most edges in a left-over piece of a graph that one task may finish.

@@ -14,7 +14,7 @@ from tallyloom.operators.recommend import SIDES, FactorModel, item_mean_errors
 from tallyloom.operators.relational import with_summary
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import BOOK_RATINGS
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 LIKED_FROM = 4
 
@@ -44,22 +44,26 @@ def book_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.replace("item", "book", "side").withColumnRenamed("id", "entity_id")
 
 
+@frees_scratch
 def books_for_each_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books with the highest predicted rating for every user."""
     return _model(spark, data_dir).top_items(LIST_LENGTH).withColumnsRenamed(BOOK_NAMES)
 
 
+@frees_scratch
 def users_for_each_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five users with the highest predicted rating for every book."""
     return _model(spark, data_dir).top_users(LIST_LENGTH).withColumnsRenamed(BOOK_NAMES)
 
 
+@frees_scratch
 def unread_books_for_each_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best books for every user among those that they haven't rated."""
     read = books.as_ratings(load(spark, data_dir, BOOK_RATINGS))
     return _model(spark, data_dir).top_items(LIST_LENGTH, read).withColumnsRenamed(BOOK_NAMES)
 
 
+@frees_scratch
 def single_user_predictions(spark: SparkSession, data_dir: str, *, user_id: int = 53) -> DataFrame:
     """One user's held-out ratings beside the model's predictions, best prediction first."""
     training, test = _split(spark, data_dir)
@@ -75,6 +79,7 @@ def rating_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_mean_errors(ratings, is_training(*SIDES, tenths=TRAINING_TENTHS))
 
 
+@frees_scratch
 def books_liked_together(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.01, min_confidence: float = 0.1
 ) -> DataFrame:

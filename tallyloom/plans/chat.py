@@ -14,7 +14,7 @@ from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import CHAT_LINES
 from tallyloom.sources.sinks import Outputs
 from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _streamed(job: Callable[..., Outputs], spark: SparkSession, data_dir: str) -> Outputs:
@@ -47,6 +47,7 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(chat.track_trending_words, spark, data_dir)["board"]
 
 
+@frees_scratch
 def approx_frequent_words(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
     """The dominant words with estimated counts, found without a count for every word."""
     word = F.explode(space_separated(F.col("line_text"))).alias("word")

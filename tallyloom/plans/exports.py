@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs import exports
@@ -9,8 +11,9 @@ from tallyloom.operators.csv_lines import field_frequencies, infer_column_types
 from tallyloom.operators.relational import stack
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import POST_EXPORT, POST_LINES
-from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import scratch_path
+from tallyloom.sources.sinks import Outputs
+from tallyloom.streaming.replay import Replay, restore_exports
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -45,15 +48,30 @@ def post_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select(*exports.ORIGIN, "reject_reason", *POST_EXPORT.names)
 
 
+def _replayed(
+    job: Callable[..., Outputs], spark: SparkSession, data_dir: str
+) -> tuple[Replay, Outputs]:
+    """Restore the archived exports as files, and let a job work through them one by one."""
+    replay = restore_exports(load(spark, data_dir, POST_LINES))
+    return replay, job(spark, replay.folder, scratch_path(spark, "exports"))
+
+
+@frees_scratch
 def stream_posts_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts per publishing date once all exports have been streamed."""
-    return exports.count_posts_per_date(
-        spark, *_paths(spark, data_dir), source_format="parquet", pace=ALL_AT_ONCE
-    )["counts"]
+    _, outputs = _replayed(exports.count_posts_per_date, spark, data_dir)
+    return outputs["counts"]
 
 
+@frees_scratch
 def stream_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's latest valid version once all exports have been streamed."""
-    return exports.upsert_posts(
-        spark, *_paths(spark, data_dir), source_format="parquet", pace=ALL_AT_ONCE
-    )["posts"]
+    replay, outputs = _replayed(exports.upsert_posts, spark, data_dir)
+    return replay.with_archived_places(outputs["posts"])
+
+
+@frees_scratch
+def stream_export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, new posts and re-sent posts that each export brought when it was streamed."""
+    replay, outputs = _replayed(exports.keep_export_ledger, spark, data_dir)
+    return replay.with_archived_names(outputs["ledger"])

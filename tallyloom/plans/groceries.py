@@ -18,7 +18,7 @@ from tallyloom.operators.timeseries import extend_monthly_counts
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import GROCERY_PURCHASES, NEW_BASKETS
 from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -36,16 +36,19 @@ def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.withColumn("basket_size", F.size("basket"))
 
 
+@frees_scratch
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of products that at least 1% of the members have bought."""
     return _mined(spark, data_dir).itemsets
 
 
+@frees_scratch
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules "members who bought these also bought that", with their measures."""
     return _mined(spark, data_dir).rules(MIN_CONFIDENCE).drop("freq")
 
 
+@frees_scratch
 def member_cross_sell(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """Each member's most confidently suggested products among those not yet bought."""
     mined = _mined(spark, data_dir)
@@ -75,6 +78,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.toDF("item_description", "purchase_count", "buyer_estimate")
 
 
+@frees_scratch
 def item_demand_forecast(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
     """Each product's expected purchases in the coming months, by trend and yearly season."""
     purchases = load(spark, data_dir, GROCERY_PURCHASES)

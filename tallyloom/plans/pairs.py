@@ -10,7 +10,7 @@ from tallyloom.operators import pairs
 from tallyloom.operators.pairs import as_pairs
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import BOOK_RATINGS, GROCERY_PURCHASES, PAGE_POSTS, PEOPLE, RELATIONS
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +29,21 @@ def pair_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs["sorted"].drop("range_no")
 
 
+@frees_scratch
 def pair_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that each user has rated, as one sorted list."""
     lists = pairs.value_lists(_rated_books(spark, data_dir)).toDF("user_id", "book_ids")
     return lists.withColumn("list_size", F.size("book_ids").cast("bigint"))
 
 
+@frees_scratch
 def pair_value_pages(spark: SparkSession, data_dir: str, *, page_size: int = 100) -> DataFrame:
     """The books that each user has rated, in sorted pages, so that no list outgrows a row."""
     pages = pairs.value_pages(_rated_books(spark, data_dir), page_size)
     return pages.toDF("user_id", "page_no", "book_ids")
 
 
+@frees_scratch
 def pair_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each member bought each product, and how much they bought in all."""
     names = ["member_number", "item_description"]
@@ -60,6 +63,7 @@ def pair_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.extremes(posts.dropna(), "row_no")
 
 
+@frees_scratch
 def pair_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """People's ages joined with the relations that point at them: inner, left and right."""
     ages = as_pairs(load(spark, data_dir, PEOPLE), "id", "age")

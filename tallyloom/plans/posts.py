@@ -12,7 +12,7 @@ from tallyloom.operators.ranking import top_per_group, with_position
 from tallyloom.operators.relational import join_tables, latest_versions, profile_numbers
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import COUNTERS, PAGE_POSTS, POST_EXTRACTS
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 # The columns that the comment view and the share view of a post have in common.
 DESCRIPTION = ["status_id", "status_type", "status_published", "num_reactions"]
@@ -39,6 +39,7 @@ def post_counter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_numbers(load(spark, data_dir, PAGE_POSTS), COUNTERS)
 
 
+@frees_scratch
 def high_reaction_posts(
     spark: SparkSession, data_dir: str, *, above: int = POPULAR_ABOVE
 ) -> DataFrame:
@@ -84,6 +85,7 @@ def post_train_test_split(spark: SparkSession, data_dir: str, *, tenths: int = 8
     return load(spark, data_dir, PAGE_POSTS).select("row_no", "status_id", name)
 
 
+@frees_scratch
 def post_self_join(spark: SparkSession, data_dir: str, *, how: str = "inner") -> DataFrame:
     """The comment view of each exported version beside the share view of each version of it."""
     posts = load(spark, data_dir, PAGE_POSTS)
@@ -104,16 +106,19 @@ def _joined_extracts(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     return join_tables(comments, shares, "status_id", how)
 
 
+@frees_scratch
 def extract_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments extract beside the shares extract, for the posts found in both."""
     return _joined_extracts(spark, data_dir, "inner")
 
 
+@frees_scratch
 def extract_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the comments extract, with share figures where there are any."""
     return _joined_extracts(spark, data_dir, "left")
 
 
+@frees_scratch
 def extract_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the shares extract, with comment figures where there are any."""
     return _joined_extracts(spark, data_dir, "right")

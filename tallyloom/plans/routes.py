@@ -10,7 +10,7 @@ from tallyloom.operators.graph import Graph, detour_counts, hop_distances, settl
 from tallyloom.sources.readers import load
 from tallyloom.sources.schemas import AIRLINE_ROUTES
 from tallyloom.streaming.runner import ALL_AT_ONCE
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -34,11 +34,13 @@ def route_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.withColumnsRenamed({"id": "airport", "successor_count": "destination_count"})
 
 
+@frees_scratch
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's PageRank, to within 0.1%. Busy lanes weigh more."""
     return settled_page_rank(_graph(spark, data_dir)).withColumnRenamed("id", "airport")
 
 
+@frees_scratch
 def airport_hop_distances(
     spark: SparkSession, data_dir: str, *, start: str | None = None
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def airport_hop_distances(
     )
 
 
+@frees_scratch
 def lane_one_stop_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each direct lane, the number of airports that offer a detour with one stop."""
     return detour_counts(_graph(spark, data_dir)).withColumnRenamed("edge_count", "route_count")

@@ -76,4 +76,4 @@ def keep_counts(
             table.read().show(shown_rows, truncate=False)
 
     run_stream(counts, output_dir, on_batch, pace, output_mode)
-    return table.read()
+    return table.finish()

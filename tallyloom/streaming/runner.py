@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyloom.workspace import frees_scratch
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +43,7 @@ def run_stream(
     query = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .foreachBatch(on_batch)
+        .foreachBatch(frees_scratch(on_batch))
         .trigger(**trigger)
         .start()
     )

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.filesystem import is_file
 from tallyloom.functions.clock import as_utc_time
-from tallyloom.sources.positions import SPLIT, with_line_numbers, with_split
+from tallyloom.sources.positions import with_line_numbers, with_split
 from tallyloom.sources.readers import CSV_DIALECT
-from tallyloom.sources.schemas import CHAT_LINES, POST_EXPORT, POST_LINES, Table
+from tallyloom.sources.schemas import CHAT_LINES, POST_LINES, Table
 from tallyloom.streaming.runner import Pace
 
 
@@ -42,28 +42,18 @@ def table_stream(
     return reader.load(_watchable(spark, source))
 
 
-def export_rows(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The rows of headed, unquoted post exports. A field that doesn't fit its type is null."""
-    reader = _reader(spark, pace).schema(POST_EXPORT)
-    return reader.csv(_watchable(spark, source), header=True, quote="")
+def export_lines(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """The raw lines of CSV exports as they land. Pass each micro-batch through ``numbered``.
 
-
-def export_lines(spark: SparkSession, source: str, source_format: str, pace: Pace) -> DataFrame:
-    """The raw lines of ``csv`` exports, or of exports archived as a ``parquet`` table of lines.
-
-    Pass each micro-batch through ``numbered``.
+    Spark's CSV reader would skip some malformed lines, which the export jobs must account for.
     """
-    if source_format != "csv":
-        return table_stream(spark, source, POST_LINES, source_format, pace)
     lines = _reader(spark, pace).text(_watchable(spark, source))
     return with_split(lines).withColumnRenamed("value", "line_text")
 
 
 def numbered(batch: DataFrame) -> DataFrame:
     """A micro-batch of ``export_lines`` as ``file_name``, ``line_no`` and ``line_text``."""
-    if set(SPLIT) <= set(batch.columns):
-        batch = with_line_numbers(batch, fixed_splits=True)
-    return batch.select(*POST_LINES.schema.names)
+    return with_line_numbers(batch, fixed_splits=True).select(*POST_LINES.schema.names)
 
 
 def chat_lines(spark: SparkSession, source: str, source_format: str, pace: Pace) -> DataFrame:

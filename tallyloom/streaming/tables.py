@@ -7,9 +7,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.filesystem import OwnFolder, exists, list_names, touch
+from tallyloom.operators.skew import lookup_join
 
 PARTS_PER_MERGE = 8
 DONE = "_SUCCESS"
@@ -43,12 +45,24 @@ class StreamTable:
         self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
         self._made: dict[Part, OwnFolder] = {}
 
-    def read(self) -> DataFrame:
-        """The table as of its latest complete batch."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest complete batch, or just its rows with some distinct ``keys``.
+
+        Only those rows are merged. Null is a key like any other.
+        """
         parts = self._current_parts()
         rows = self._scan(parts)
+        if keys is not None:
+            key = F.struct(*keys.columns).alias("_key")
+            rows = lookup_join(rows.select("*", key), keys.select(key), "_key", "left_semi")
+            rows = rows.drop("_key")
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
+    def finish(self) -> DataFrame:
+        """Remove the superseded folders that this run made, and ``read`` the table."""
+        self._remove_all_but(self._current_parts())
+        return self.read()
+
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, Part(0, batch_id), self._current_parts())
@@ -77,14 +91,17 @@ class StreamTable:
             rows.write.save(format="noop", mode="overwrite")
             return
         # Folders go one batch after they were superseded, which lets running reads finish.
-        for stale in self._made.keys() - {part, *current}:
-            self._made.pop(stale).remove()
+        self._remove_all_but([part, *current])
         folder = self._folder(part)
         if not exists(self._spark, folder):
             self._made[part] = OwnFolder(self._spark, folder)
         rows.write.parquet(folder, "overwrite")
         touch(self._spark, f"{folder}/{DONE}")
 
+    def _remove_all_but(self, needed: list[Part]) -> None:
+        for stale in self._made.keys() - set(needed):
+            self._made.pop(stale).remove()
+
     def _current_parts(self) -> list[Part]:
         """The complete parts that no later one has taken in, newest first."""
         parts: list[Part] = []

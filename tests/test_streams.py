@@ -12,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom import limits
 from tallyloom.jobs import chat, exports, groceries, reviews, routes
-from tallyloom.plans.statements import sql_statements
+from tallyloom.plans.chat import stream_clock_window_word_count
+from tallyloom.plans.exports import stream_export_ledger
 from tallyloom.sources.schemas import AIRLINE_ROUTES, CHAT_LINES
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace
@@ -21,8 +23,6 @@ from tallyloom.streaming.sources import chat_lines
 from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_lines
 
-STATEMENTS = sql_statements()
-
 
 class Feed:
     """A folder in which a table lands piece by piece, and the output folder of its stream."""
@@ -65,18 +65,22 @@ def lose_last_commit(output_dir):
         ("stream_lane_counts", "airline_routes", routes.track_lanes, {}),
     ],
 )
-def test_counts_survive_a_crash(spark, awkward_tables, tmp_path, statement, table, job, settings):
+def test_counts_survive_a_crash(
+    spark, awkward_tables, statements, tmp_path, statement, table, job, settings
+):
     feed = Feed(awkward_tables, table, tmp_path)
     outputs = feed.interrupted(partial(job, spark, source_format="parquet", **settings))
     assert commits(feed.output_dir) == [0, 1, 2]
-    assert_matches_sql(*outputs.values(), awkward_tables, STATEMENTS[statement])
+    assert_matches_sql(*outputs.values(), awkward_tables, statements[statement])
 
 
-def test_late_lines_are_set_aside_in_any_time_zone(spark, configure, awkward_tables, tmp_path):
+def test_late_lines_are_set_aside_in_any_time_zone(
+    spark, configure, awkward_tables, statements, tmp_path
+):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
     feed = Feed(awkward_tables, "chat_lines", tmp_path)
     outputs = feed.interrupted(partial(chat.count_words_by_send_time, spark))
-    in_time = STATEMENTS["stream_event_time_word_count"]
+    in_time = statements["stream_event_time_word_count"]
     assert_matches_sql(outputs["counts"], awkward_tables, in_time)
     late = "FROM chat_lines WHERE sent_at IS NULL OR received_at > sent_at + INTERVAL 10 MINUTE"
     assert_matches_sql(outputs["set_aside"], awkward_tables, late)
@@ -89,7 +93,9 @@ def test_late_lines_are_set_aside_in_any_time_zone(spark, configure, awkward_tab
         ("stream_post_upsert", exports.upsert_posts, "posts"),
     ],
 )
-def test_csv_exports_may_land_newest_first(spark, small_tables, tmp_path, statement, job, result):
+def test_csv_exports_may_land_newest_first(
+    spark, small_tables, statements, tmp_path, statement, job, result
+):
     lines = sorted(tuple(line.values()) for line in table_rows(small_tables, "post_lines"))
     names = sorted({name for name, _, _ in lines})
 
@@ -102,13 +108,32 @@ def test_csv_exports_may_land_newest_first(spark, small_tables, tmp_path, statem
     lose_last_commit(tmp_path / "out")
     outputs = land_and_run(names[:2])
     assert len(commits(tmp_path / "out")) == len(names)
-    assert_matches_sql(outputs[result], small_tables, STATEMENTS[statement])
+    assert_matches_sql(outputs[result], small_tables, statements[statement])
     if "quarantine" in outputs:
-        invalid = f"FROM ({STATEMENTS['post_csv_ingest']}) WHERE status_id IS NULL"
+        invalid = f"FROM ({statements['post_csv_ingest']}) WHERE status_id IS NULL"
         origins = outputs["quarantine"].select("file_name", "line_no")
         assert_matches_sql(origins, small_tables, f"SELECT file_name, line_no {invalid}")
 
 
+def test_the_ledger_survives_a_crash_and_counts_an_export_in_parts_once(spark, tmp_path):
+    def land_and_run(name, *ids):
+        write_lines(tmp_path / "drop" / name, "header", " ", *(id_ + "," * 11 for id_ in ids))
+        return exports.keep_export_ledger(spark, str(tmp_path / "drop"), str(tmp_path / "out"))
+
+    land_and_run("b.csv", "1", "2", "2", "", "3,surplus")
+    lose_last_commit(tmp_path / "out")
+    land_and_run("a.csv.part1", "2", "3")
+    land_and_run("a.csv.part2", "2", "3", "4")
+    expected = [("b.csv", 1, 5, 3, 2, 0, 2), ("a.csv", 2, 5, 5, 2, 1, 4), ("c", 3, 0, 0, 0, 0, 4)]
+    assert_rows(land_and_run("c")["ledger"], expected)
+
+
+def test_long_archived_exports_are_replayed_in_parts(spark, configure, small_tables, statements):
+    configure({limits.LINES_PER_PART.setting: 90})
+    ledger = stream_export_ledger(spark, small_tables)
+    assert_matches_sql(ledger, small_tables, statements["stream_export_ledger"])
+
+
 def test_malformed_csv_lines_count_towards_their_dates(spark, tmp_path):
     # The broken lines are made up for the test.
     header, long_line = "status_id,status_type,status_published", "1,x,1/2/2020 3:04" + ",n/a" * 20
@@ -127,7 +152,9 @@ def test_a_csv_stream_checks_its_headers(spark, tmp_path):
         routes.track_lanes(spark, *paths)
 
 
-def test_each_basket_is_answered_once_from_rules_mined_once(spark, small_tables, tmp_path):
+def test_each_basket_is_answered_once_from_rules_mined_once(
+    spark, small_tables, statements, tmp_path
+):
     purchases = Path(shutil.copy(f"{small_tables}/grocery_purchases.parquet", tmp_path))
 
     def run_and_lose_the_purchases(*paths):
@@ -136,7 +163,7 @@ def test_each_basket_is_answered_once_from_rules_mined_once(spark, small_tables,
         return outputs["suggestions"]
 
     answers = Feed(small_tables, "new_baskets", tmp_path).interrupted(run_and_lose_the_purchases)
-    assert_matches_sql(answers, small_tables, STATEMENTS["stream_basket_suggestions"])
+    assert_matches_sql(answers, small_tables, statements["stream_basket_suggestions"])
 
 
 def test_each_review_is_scored_once_by_the_stored_model(spark, awkward_tables, tmp_path):
@@ -172,6 +199,23 @@ def test_the_clock_puts_each_word_in_two_windows(spark, tmp_path):
     assert totals == {"hello": 6, "again": 2, "": 2}
 
 
+def test_the_clock_query_counts_each_word_twice(spark, small_tables, statements):
+    totals = stream_clock_window_word_count(spark, small_tables).groupBy("word").sum("word_count")
+    halved = totals.toDF("word", "twice").selectExpr("word", "twice / 2 AS word_count")
+    assert_matches_sql(halved, small_tables, statements["stream_word_count"])
+
+
+def test_a_batch_writes_only_the_lanes_that_it_touches(spark, tmp_path):
+    header = ",".join(AIRLINE_ROUTES.schema.names)
+    for name, lines in (("1", ["XY,A,B,,0,", "XY,,D,,0,"] * 6), ("2", ["ZZ,,D,,0,"])):
+        write_lines(tmp_path / "in" / name, header, *lines)
+        lanes = routes.track_lanes(spark, str(tmp_path / "in"), str(tmp_path / "out"))["lanes"]
+    assert_rows(lanes, [("A", "B", 6, 1), (None, "D", 7, 2)])
+    newest = max((tmp_path / "out" / "lanes").iterdir())
+    assert_rows(spark.read.parquet(str(newest)), [(None, "D", 7, 2)])
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()
+
+
 def test_closed_windows_keep_their_counts_but_take_no_more_lines(spark, tmp_path):
     # The chat lines are made up for the test.
     paths, header = (str(tmp_path / "in"), str(tmp_path / "out")), ",".join(CHAT_LINES.schema.names)
