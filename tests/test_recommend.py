@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom import limits
 from tallyloom.jobs import books as jobs
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.recommend import Factorization, FactorModel
@@ -110,22 +109,29 @@ def test_a_stored_model_keeps_all_64_bits_of_hot_ids(spark, awkward_tables, tmp_
     assert_rows(model.predict(pairs), [(user, book, users[user] @ books[book])])
 
 
-def test_a_book_that_outgrows_a_block_is_learned_as_well_in_parts(spark, configure):
-    item = "if(id % 3 = 0, 0, 1 + pmod(hash(id), 20)) AS item"
-    pairs = spark.range(9_000).selectExpr("id div 9 AS user", item)
-    ratings = pairs.selectExpr("*", "1 + user % 3 * (2 - item % 2) AS rating")
-
-    def error_on_the_best_seller():
-        model = Factorization(rank=2).fit(ratings)
-        best_seller = model.vectors.where("side = 'item' AND id = 0")
-        assert_rows(best_seller.select("rating_count"), [(3_000,)])
-        predicted = model.predict(ratings.where("item = 0"))
-        return predicted.selectExpr("sqrt(avg(pow(prediction - rating, 2)))").first()[0]
-
-    whole = error_on_the_best_seller()
-    configure({limits.RATINGS_PER_BLOCK.setting: 1_500})
-    in_parts = error_on_the_best_seller()
-    assert in_parts != whole and in_parts < whole + 0.1
+def test_a_hot_user_and_a_hot_book_get_the_same_exact_vectors_under_any_limits(spark, request):
+    user = "if(id % 3 = 1, 0, id div 9) AS user"
+    pairs = spark.range(9_000).selectExpr(user, "if(id % 3 = 0, 0, pmod(hash(id), 20)) AS item")
+    ratings = pairs.selectExpr("*", "1 + (user + item) % 5 AS rating")
+    whole = Factorization(rank=3, iterations=3).fit(ratings).vectors.collect()
+    request.getfixturevalue("tight_limits")
+    sliced = Factorization(rank=3, iterations=3).fit(ratings).vectors.collect()
+
+    for side in ("user", "item"):
+        expected = vectors_of(whole, side)
+        for id_, vector in vectors_of(sliced, side).items():
+            assert vector == pytest.approx(expected[id_], abs=1e-6)
+    rated, books = ratings.where("user = 0").toPandas(), vectors_of(sliced, "item")
+    given = np.array([books[book] for book in rated["item"]])
+    penalty = 0.1 * len(rated) * np.eye(3)
+    best = np.linalg.solve(given.T @ given + penalty, given.T @ rated["rating"])
+    assert len(rated) > 3_000 and vectors_of(sliced, "user")[0] == pytest.approx(best, abs=1e-5)
+
+
+def test_the_query_repeats_the_error_of_its_predictions(spark, small_tables):
+    found = plans.book_recommender_job(spark, small_tables).toPandas()
+    rmse = np.sqrt(((found["prediction"] - found["rating"]) ** 2).mean())
+    assert len(found) > 100 and found["rmse"].tolist() == pytest.approx([rmse] * len(found))
 
 
 @pytest.mark.usefixtures("any_limits")

@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom import limits
 from tallyloom.operators import pairs, ranking, skew
 from tallyloom.sources.readers import partition_count
+from tallyloom.workspace import estimated_bytes, materialize
 from tests.support import assert_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
@@ -38,7 +41,25 @@ def third_on_one_key(spark, configure):
 
 
 def test_hot_keys_include_null(left):
-    assert set(skew.hot_keys(left, "key")) == {"both", "left", "lone", None}
+    found = skew.hot_keys(left, "key").table
+    assert {row.key for row in found.collect()} == {"both", "left", "lone", None}
+
+
+def test_every_one_of_many_hot_keys_is_split(spark):
+    rows = spark.range(60_000).selectExpr("id % 1000 AS key", "id AS value")
+    dealt = skew.hot_keys(rows, "key").deal(rows, "key")
+    slices = dealt.groupBy("key").agg(F.count_distinct(skew.SLICE).alias("slices"))
+    assert slices.where("slices > 1").count() == 1000
+
+
+@pytest.mark.parametrize(("count", "value"), [(2_000_000, "7"), (300, "repeat('x', 100000)")])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, configure, count, value):
+    configure({limits.SMALL_INPUT_BYTES.setting: limits.SMALL_INPUT_BYTES.default})
+    packed = materialize(spark.range(0, count, 1, 1).selectExpr("1L AS key", f"{value} AS value"))
+    assert estimated_bytes(packed) < limits.SMALL_INPUT_BYTES.default
+    for join in (skew.lookup_join, skew.salted_join):
+        joined = join(spark.range(3).toDF("key"), packed, "key", "left")
+        assert re.search(r"SortMergeJoin \[key", physical_plan(joined))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
