@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import lower_cased
 from tallyloom.limits import Limit
-from tallyloom.llm.tables import discard, store, unpack_row, whole_row
+from tallyloom.llm.tables import store, unpack_row, whole_row
 from tallyloom.operators.ranking import with_position
 from tallyloom.sources.readers import from_rows
-from tallyloom.workspace import Stored, partitions_for
+from tallyloom.workspace import Stored, frees_scratch, partitions_for
 
 CAPTURES_PER_RANGE = Limit("spark.tallyloom.capturesPerRange", 100_000)
 FEWEST_CAPTURES_PER_RANGE = 1_000
@@ -36,7 +37,8 @@ def url_key(url: Column | str) -> Column:
     Case, scheme, user, ``www``, a standard port, the fragment and the order of arguments are
     dropped. Null gives the empty key.
     """
-    bare = F.regexp_replace(F.lower(F.trim(url)), r"(?s)^[a-z][a-z0-9+.-]*://([^/?#]*@)?|#.*", "")
+    lowered = lower_cased(F.trim(url))
+    bare = F.regexp_replace(lowered, r"(?s)^[a-z][a-z0-9+.-]*://([^/?#]*@)?|#.*", "")
     site = F.regexp_extract(bare, r"^(?:www\d*\.)?([^/?]*?)(?::(?:80|443))?(?:[/?]|$)", 1)
     host = F.array_join(F.reverse(F.split(F.substring_index(site, ":", 1), r"\.")), ",")
     port = F.regexp_extract(site, ":.*", 0)
@@ -46,6 +48,7 @@ def url_key(url: Column | str) -> Column:
     return F.concat_ws("", F.concat(host, port, F.lit(")/"), path), query)
 
 
+@frees_scratch
 def capture_histories(captures: DataFrame) -> DataFrame:
     """Order all rows by the key of their ``url``, then by ``captured_at``, then by ``page_id``.
 
@@ -79,7 +82,6 @@ def capture_histories(captures: DataFrame) -> DataFrame:
         .groupBy("range")
         .applyInArrow(_merge_range, like_index.schema)
     ).rows
-    discard(keyed)
 
     goes_on = F.col("rank") == F.col("number")
     return unpack_row(

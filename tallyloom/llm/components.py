@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.tables import discard, store
 from tallyloom.operators.skew import lookup_join
+from tallyloom.workspace import frees_scratch
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id that it reaches, from two columns of ids.
 
@@ -31,7 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (knots := store(_knots(edges.rows))).count:
         earlier, edges = edges, store(next(steps)(edges.rows, knots.rows).distinct())
         discard(earlier, knots)
-    discard(knots)
     return edges.rows.toDF("id", "component_id")
 
 

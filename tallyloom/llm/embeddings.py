@@ -28,7 +28,7 @@ from tallyloom.llm.components import with_components
 from tallyloom.llm.quantizer import Quantizer, to_width, train_quantizer
 from tallyloom.llm.tables import discard, store
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, spread
+from tallyloom.workspace import Stored, frees_scratch, spread
 
 VECTORS_PER_SHARD = Limit("spark.tallyloom.vectorsPerShard", 4_000)
 # A shard is searched in as many turns as it takes to serve this many times its size at once.
@@ -58,6 +58,7 @@ class Search:
         return math.sqrt(2 - 2 * self.threshold) + SLACK
 
 
+@frees_scratch
 def near_duplicate_vectors(embeddings: DataFrame, settings: Search = Search()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``embeddings``.
 
@@ -100,7 +101,6 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Search = Search()) -
     counted = store(lookup_join(rows.rows.select("vec_id", "key"), by_key.rows, "key", "left")).rows
     links = counted.select("vec_id", "root").union(found.rows.select("vec_id", "root"))
     result = with_components(counted.select("vec_id", "n_links"), "vec_id", links)
-    discard(rows, distinct, found, by_key)
     return result.fillna({"n_links": 0})
 
 

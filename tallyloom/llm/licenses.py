@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.functions.text import stop_words
+from tallyloom.functions.text import lower_cased, stop_words
 from tallyloom.llm.license_texts import LEAD_INS, LOOKALIKES, TEMPLATES
 from tallyloom.llm.tables import discard, store
 from tallyloom.operators.skew import lookup_join
@@ -160,7 +160,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column | str) -> Column:
-    return F.split(F.lower(text), WORD_BREAK)
+    return F.split(lower_cased(text), WORD_BREAK)
 
 
 def _grams(text: Column | str) -> Column:

@@ -32,7 +32,7 @@ from tallyloom.llm.components import with_components
 from tallyloom.llm.tables import attach, discard, store
 from tallyloom.llm.words import gram_hashes, mix, split_words
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, spread
+from tallyloom.workspace import Stored, frees_scratch, spread
 
 # The shingles in one block, on average. A document counts as ``DOCUMENT_WEIGHT`` more of them.
 SHINGLES_PER_BLOCK = Limit("spark.tallyloom.shinglesPerBlock", 500_000)
@@ -82,6 +82,7 @@ class MinHash:
         return sum(tail <= self.miss_chance for tail in accumulate(map(math.exp, logs)))
 
 
+@frees_scratch
 def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -122,9 +123,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
     sizes = store(sketches.rows.select("doc_id", "n_shingles"))
     links = copies.select("doc_id", "root").union(inner.rows).union(outer.rows)
-    result = with_components(sizes.rows, "doc_id", links)
-    discard(sketches, sets, members, contents, inner, visits, outer)
-    return result
+    return with_components(sizes.rows, "doc_id", links)
 
 
 def _anchored_members(sets: DataFrame, settings: MinHash) -> Stored:

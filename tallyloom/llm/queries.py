@@ -17,9 +17,9 @@ from tallyloom.llm.minhash import MinHash, near_duplicates
 from tallyloom.llm.mixing import Level, mix
 from tallyloom.llm.packing import pack
 from tallyloom.llm.substrings import deduplicate_passages
-from tallyloom.llm.tables import discard, store
+from tallyloom.llm.tables import store
 from tallyloom.llm.tokens import cut_into_pieces
-from tallyloom.workspace import scratch_path
+from tallyloom.workspace import frees_scratch, scratch_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -59,6 +59,7 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
+@frees_scratch
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier one has, and those passages."""
     cleaned = deduplicate_passages(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -66,18 +67,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", repeats, "removed_words", "passages", "text")
 
 
+@frees_scratch
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence family, with the notices that show it."""
     docs = read_documents(spark, data_dir)
     return train_license_classifier(docs).scan(docs)
 
 
+@frees_scratch
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and component among those of its label, from a cosine of 0.93 on."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return near_duplicate_vectors(embeddings, Search(threshold=0.93))
 
 
+@frees_scratch
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many words as the corpus has, in the standard mixture and in up to three epochs."""
     levels = standard_mixture()
@@ -86,11 +90,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.select("doc_id", *place, "epoch", "order_key", "n_tokens", "tokens_taken")
 
 
+@frees_scratch
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share 85% of their five-word shingles."""
     return near_duplicates(read_documents(spark, data_dir), MinHash(percent=85))
 
 
+@frees_scratch
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the two thirds that aren't held out."""
     docs = read_documents(spark, data_dir)
@@ -99,11 +105,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
 
 
+@frees_scratch
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packed_pieces(read_documents(spark, data_dir))
 
 
+@frees_scratch
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from WARC archives, with its place in their merged index."""
     folder = scratch_path(spark, "archives")
@@ -116,11 +124,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     records = store(warc.read_archives(spark, folder).withColumns(summary).drop("payload"))
     index = capture_histories(warc.resolve_revisits(records.rows, *summary))
-    discard(records)
     place = "url_key", "capture_no", "position"
     return index.select("page_id", *summary, "record_type", "refers_to", *place)
 
 
+@frees_scratch
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a model of the four fifths that aren't held out."""
     docs = read_documents(spark, data_dir)

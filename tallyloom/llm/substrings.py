@@ -30,7 +30,7 @@ from tallyloom.llm.chaining import Match, align, collinear_chains
 from tallyloom.llm.tables import attach, discard, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, spread
+from tallyloom.workspace import Stored, frees_scratch, spread
 
 SLICE_BYTES = 2**20
 PAGE_WORDS = 128
@@ -67,6 +67,7 @@ class Chaining:
             raise ValueError("a passage must be long enough for two windows of seeds")
 
 
+@frees_scratch
 def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataFrame:
     """One row for each passage that a document repeats from one with a smaller id.
 
@@ -96,9 +97,7 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
     windows = findings.rows.select("doc_id", F.inline("windows"))
     first_windows = _first_occurrences(windows)
     exact = _runs_of_windows(_later_occurrences(windows, first_windows.rows), settings)
-    passages = store(findings.rows.select("doc_id", F.inline("passages")).unionByName(exact))
-    discard(plans, findings, first_windows)
-    return passages.rows
+    return store(findings.rows.select("doc_id", F.inline("passages")).unionByName(exact)).rows
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -129,6 +128,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def deduplicate_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataFrame:
     """``remove_passages`` for all ``repeated_passages``: each stays only where it came first."""
     return remove_passages(docs, repeated_passages(docs, settings))
@@ -304,7 +304,7 @@ class _PagedWords:
 def _findings(
     settings: Chaining, doc_id: int, chains: list[dict], stretches: list, pages: list[dict]
 ) -> tuple | None:
-    """The passages of one document, and the windows in its stretches that none of them touches."""
+    """The passages of one document, and the windows in its stretches that they don't cover."""
     # Of different texts under one id, the fuller page counts.
     pages.sort(key=lambda page: (len(page["words"]), page["words"]))
     content = {(page["doc_id"], page["number"]): page["words"] for page in pages}
@@ -325,7 +325,7 @@ def _findings(
     for start, end in stretches:
         grams = gram_hashes(np.array(own[start:end], np.uint64), least).view(np.int64)
         before = arrays.offsets_of(explained[start:end])
-        free = np.flatnonzero((before[least:] == before[:-least])[: len(grams)])
+        free = np.flatnonzero((before[least:] - before[:-least] < least)[: len(grams)])
         windows.extend(zip(grams[free].tolist(), (start + free).tolist(), strict=True))
     return (doc_id, passages, windows) if passages or windows else None
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tallyloom import filesystem
 from tallyloom.llm import arrays
-from tallyloom.llm.tables import discard, passing_shuffles, store
+from tallyloom.llm.tables import passing_shuffles, store
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import spread
+from tallyloom.workspace import frees_scratch, spread
 
 SUFFIX = ".warc.gz"
 NEWLINE, BLANK_LINE = "\r\n", b"\r\n\r\n"
@@ -43,6 +43,7 @@ RAW_RECORD = pa.struct(
 )
 
 
+@frees_scratch
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -90,7 +91,6 @@ def write_archives(
     writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     with passing_shuffles(spark):
         writer.text(folder, compression="none", lineSep="\0")
-    discard(originals)
     for name in filesystem.list_names(spark, folder):
         if name.endswith(".txt"):
             filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name[:-4]}{SUFFIX}")

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import lower_cased
+
 # Kana and CJK ideographs, which are written without spaces, are one token each.
 UNSPACED = r"\x{3040}-\x{9FFF}"
 TOKEN_PATTERN = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
@@ -46,7 +48,7 @@ def fingerprint(text: Column | str, settings: Winnowing = Winnowing()) -> Column
     Case and the kind of white space don't matter. A null or blank text has no marks, and any
     other text at least one, even if it is shorter than a k-gram. Texts are read whole.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    words = F.regexp_extract_all(lower_cased(text), F.lit(TOKEN_PATTERN), 0)
 
     def winnowed(tokens: Column) -> Column:
         marks = _window_minima(_rolling_hashes(tokens, settings.gram_tokens), settings.window)
