@@ -17,6 +17,7 @@ from tallyloom.llm.queries import packed_pieces, read_documents, standard_mixtur
 from tallyloom.llm.substrings import deduplicate_passages
 from tallyloom.llm.tables import attach, store, unpack_row, whole_row
 from tallyloom.llm.words import WORD_PATTERN
+from tallyloom.workspace import frees_scratch
 
 MIN_LANGUAGE_SCORE = 0.02
 MIXTURE_SHARE = 0.8
@@ -27,6 +28,7 @@ def _with_whole_row(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, whole_row())
 
 
+@frees_scratch
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that no one learned language explains best."""
     identified = learn_languages(docs).identify(_with_whole_row(docs, "text"))
@@ -34,6 +36,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return unpack_row(identified.where(is_clear))
 
 
+@frees_scratch
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies, and only one of the rows that share an id."""
     exceptions = store(
@@ -52,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return unpack_row(single.union(copies.agg(F.max_by("row", F.hash("row.text")))))
 
 
+@frees_scratch
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, and drop documents that lose every word."""
     rows = _with_whole_row(docs, "doc_id", "text")
@@ -62,12 +66,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unpack_row(remaining, text=F.col("text"), n_chars=n_chars)
 
 
+@frees_scratch
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the words in the standard mixture, as whole documents and each once."""
     described = _with_whole_row(docs, "doc_id", "text", "lang", "source")
     return unpack_row(mix(described, standard_mixture(), share=MIXTURE_SHARE).documents)
 
 
+@frees_scratch
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each of their pieces its place in a sequence."""
     return packed_pieces(docs)
@@ -82,6 +88,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written down for the next."""
     docs, written = read_documents(spark, sf_dir), None
