@@ -86,25 +86,36 @@ def _match_first_shard(
 
 
 def _worthwhile_visits(seekers: DataFrame, floors: DataFrame, sharded: DataFrame) -> DataFrame:
-    """Each seeker with each further ``shard`` whose longest vector could beat its ``floor``."""
+    """Each seeker with each further ``shard`` whose longest vector could beat its ``floor``.
+
+    Those are always the first few, so one row for each seeker is written down, with their number.
+    """
     longest = sorted(sharded.groupBy("shard").agg(F.max("length")).collect())
     by_shard = constant([length for _, length in longest], "array<double>")
-    return (
+    strides = F.lit([2**bit for bit in reversed(range(len(longest).bit_length()))])
+
+    def bisect(last: Column, stride: Column) -> Column:
+        hopeful = F.col("length") * F.get(by_shard, last + stride) > F.col("floor")
+        return F.when(hopeful, last + stride).otherwise(last)
+
+    travellers = materialize(
         seekers.join(floors, "seeker", "left")
         .withColumns({"floor": F.coalesce("floor", F.lit(-math.inf)), "length": _length()})
-        .select("*", F.posexplode(by_shard).alias("shard", "longest"))
-        .where("shard > 0 AND length * longest > floor")
-        .drop("length", "longest")
+        .withColumn("last", F.aggregate(strides, F.lit(0), bisect))
+        .where("last > 0")
     )
+    shard = F.explode(F.sequence(F.lit(1), "last"))
+    return travellers.withColumn("shard", shard).drop("length", "last")
 
 
 def _match_visited_shards(
     visits: DataFrame, sharded: DataFrame, barred: DataFrame | None, count: int
 ) -> DataFrame:
     """Split the visitors of each shard into bounded parties, and give each a copy of the shard."""
-    visits = materialize(_with_exclusions(visits, barred))
-    parties = visits.groupBy("shard").agg(F.ceil(F.count("*") / SEEKERS_PER_PARTY).alias("parties"))
-    visitors = lookup_join(visits, parties, "shard").withColumn(
+    parties = materialize(
+        visits.groupBy("shard").agg(F.ceil(F.count("*") / SEEKERS_PER_PARTY).alias("parties"))
+    )
+    visitors = lookup_join(_with_exclusions(visits, barred), parties, "shard").withColumn(
         "party", F.pmod(F.xxhash64("seeker"), "parties")
     )
     copies = sharded.join(parties, "shard").selectExpr(
