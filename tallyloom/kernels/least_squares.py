@@ -1,4 +1,8 @@
-"""Many small penalised least-squares problems, solved together from their normal equations."""
+"""Many small penalised least-squares problems, solved together from their normal equations.
+
+A problem's equations are one row of sums: the upper triangle of its matrix, then its right-hand
+side. Rows from different parts of a problem's data simply add up.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,46 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def solve_ridge(sums: pa.Array, penalties: pa.Array) -> pa.Array:
-    """Each row of ``sums`` holds the upper triangle of a matrix and then the right-hand side."""
+    """The solution of each list of sums, with its penalty added to the diagonal."""
     values = sums.flatten().to_numpy().reshape(len(sums), -1)
     size = (math.isqrt(9 + 8 * values.shape[1]) - 3) // 2
     rows, columns = np.triu_indices(size)
     matrices = np.empty((len(sums), size, size))
     matrices[:, rows, columns] = matrices[:, columns, rows] = values[:, :-size]
     matrices += penalties.to_numpy()[:, None, None] * np.eye(size)
-    solutions = np.linalg.solve(matrices, values[:, -size:, None])
-    return pa.ListArray.from_arrays(size * np.arange(len(sums) + 1), solutions.ravel())
+    return _lists(np.linalg.solve(matrices, values[:, -size:, None])[:, :, 0])
+
+
+def solve_block(ratings: pa.Table, known: pa.Table, penalty: float) -> pa.Table:
+    """For each ``id`` in a block of ratings, its ``factors`` given the ``known`` other side.
+
+    An id that ``is_split`` over several blocks gets its ``sums`` too. ``blocks`` lists where its
+    ratings lie on the other side.
+    """
+    ids, firsts, own = np.unique(ratings["id"].to_numpy(), return_index=True, return_inverse=True)
+    vectors = known["factors"].combine_chunks().flatten().to_numpy().reshape(len(known), -1)
+    given = vectors.T.take(pc.index_in(ratings["other"], known["id"]).to_numpy(), axis=1)
+    counts, totals = ratings["count"].to_numpy(), ratings["total"].to_numpy()
+
+    weighted, upper = given * counts, zip(*np.triu_indices(len(given)), strict=True)
+    columns = [np.bincount(own, weighted[i] * given[j]) for i, j in upper]
+    sums = _lists(np.column_stack(columns + [np.bincount(own, totals * axis) for axis in given]))
+    rating_counts = np.bincount(own, counts)
+    owners, blocks = np.divmod(np.unique(own << 32 | ratings["other_block"].to_numpy()), 1 << 32)
+    return pa.table(
+        {
+            "id": ids,
+            "rating_count": rating_counts.astype(np.int64),
+            "factors": solve_ridge(sums, pa.array(penalty * rating_counts)),
+            "blocks": pa.ListArray.from_arrays(np.append(0, np.bincount(owners).cumsum()), blocks),
+            "sums": pc.if_else(ratings["is_split"].take(firsts), sums, None),
+        }
+    )
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())

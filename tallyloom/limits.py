@@ -43,6 +43,8 @@ CANDIDATES_PER_PASS = Limit("spark.tallyloom.candidatesPerPass", 1_000_000)
 BROADCAST_RULES = Limit("spark.tallyloom.broadcastRules", 100_000)
 # The most clusters that one pass over the points measures distances to.
 CLUSTERS_PER_PASS = Limit("spark.tallyloom.clustersPerPass", 2_000)
+# The most ratings in one block of a matrix factorisation, on average.
+RATINGS_PER_BLOCK = Limit("spark.tallyloom.ratingsPerBlock", 500_000)
 # The most factor vectors that are broadcast, or searched by one task, for a top list.
 TARGETS_PER_SHARD = Limit("spark.tallyloom.targetsPerShard", 200_000)
 # The most consecutive points of a time series that one task works on together.

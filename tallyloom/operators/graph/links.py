@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 from tallyloom import limits
 from tallyloom.operators import skew
 from tallyloom.operators.relational import stack
-from tallyloom.workspace import Stored, partitions_for, session_with
+from tallyloom.workspace import LOOP_SETTINGS, Stored, partitions_for, session_with
 
 FEWEST_EDGES_PER_TASK = 15_000
-LOOP_SETTINGS = {
-    # Sizes and hubs are known beforehand, so there is nothing to re-plan after each step.
-    "spark.sql.adaptive.enabled": False,
-    "spark.sql.constraintPropagation.enabled": False,
-    # Equal steps then share one generated class, which is compiled only once.
-    "spark.sql.codegen.useIdInClassName": False,
-}
 
 
 class Links:

@@ -7,21 +7,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, dot_product
-from tallyloom.kernels.least_squares import solve_ridge
+from tallyloom.kernels.least_squares import solve_block, solve_ridge
 from tallyloom.operators.best_matches import best_matches
-from tallyloom.operators.graph.links import Links
-from tallyloom.operators.skew import hot_keys, lookup_join
-from tallyloom.workspace import Stored
+from tallyloom.operators.skew import SLICE, hot_keys, lookup_join
+from tallyloom.workspace import LOOP_SETTINGS, Stored, materialize, partitions_for, session_with
 
 SIDES = ("user", "item")
 FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
-# Half-steps that run in one plan before their result is written down.
-HALF_STEPS_PER_PLAN = 5
+SOLVED = "id long, rating_count long, factors array<double>, blocks array<long>, sums array<double>"
+FEWEST_RATINGS_PER_BLOCK = 40_000
+# Iterations that run in one plan before their result is written down.
+ITERATIONS_PER_PLAN = 4
 
 
 @dataclass(frozen=True)
@@ -75,58 +76,86 @@ class Factorization:
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls.
 
-        A half-step sends one side's vectors along their ratings. Each task adds up its part of
-        the normal equations of the other side, and these are solved once per id. So an id may
-        have any number of ratings, and the model doesn't depend on how the work is spread.
+        Ratings lie in blocks, once by user and once by item, and a half-step sends each vector to
+        the blocks that need it. The ratings of a hot id are split over blocks, whose shares of its
+        normal equations are added up and solved once. So the model is the same at every size.
         """
         if self.iterations < 1:
             raise ValueError("a factorisation needs at least one iteration")
         pairs = Stored(
             ratings.groupBy(*(F.col(side).cast("bigint") for side in SIDES))
             .agg(F.count("*"), F.sum("rating").cast("double"))
-            .toDF("src", "dst", "count", "total")
+            .toDF(*SIDES, "count", "total")
         )
-        hubs, equations = hot_keys(pairs.rows, "src", "dst"), self._solved_equations()
-
-        def half_step(links: Links, known: DataFrame) -> DataFrame:
-            return links.leaving(known).groupBy(F.col("dst").alias("id")).agg(*equations)
-
-        with Links(pairs, hubs=hubs) as to_items, Links(pairs, _reversed, hubs) as to_users:
-            state, items = self._first_guess(to_items.rows), None
-            for done in range(1, 2 * self.iterations):
-                state = half_step(to_items if done % 2 else to_users, state)
-                if done % HALF_STEPS_PER_PLAN == 0 or done == 2 * self.iterations - 1:
-                    earlier, items = items, to_items.store(state)
-                    state = items.rows
-                    if earlier:
-                        earlier.discard()
-            both = _as_side(half_step(to_users, state), "user").union(_as_side(state, "item"))
-            vectors = to_users.store(both)
-        pairs.discard()
-        items.discard()
-        return FactorModel(vectors.rows, self.rank)
-
-    def _first_guess(self, pairs: DataFrame) -> DataFrame:
+        most = limits.RATINGS_PER_BLOCK.of(ratings)
+        blocks = partitions_for(ratings.sparkSession, pairs.count, FEWEST_RATINGS_PER_BLOCK, most)
+        hot = hot_keys(pairs.rows, *SIDES)
+        placed = pairs.read_by(session_with(ratings.sparkSession, LOOP_SETTINGS)).rows
+        for side in SIDES:
+            block = F.pmod(F.xxhash64(side, SLICE), F.lit(blocks)).cast("int")
+            placed = hot.deal(placed, side, f"{side}_slices").withColumn(f"{side}_block", block)
+        placed = materialize(placed) if hot else placed
+        by_user, by_item = (_layout(placed, *sides, blocks) for sides in (SIDES, SIDES[::-1]))
+
+        users, written = self._first_guess(by_item), None
+        for left in reversed(range(self.iterations)):
+            items = self._half_step(by_item, users, blocks, bool(hot))
+            if left % ITERATIONS_PER_PLAN == 0:
+                earlier, written = written, Stored(items)
+                items = written.rows
+                if earlier:
+                    earlier.discard()
+            users = self._half_step(by_user, items, blocks, bool(hot))
+        vectors = Stored(_as_side(users, "user").union(_as_side(items, "item")))
+        by_user.unpersist()
+        by_item.unpersist()
+        return FactorModel(vectors.read_by(ratings.sparkSession).rows, self.rank)
+
+    def _first_guess(self, by_item: DataFrame) -> DataFrame:
         """A vector of about length 1 for each user, which follows from the seed and the id."""
         parts = [
             F.xxhash64(F.lit(self.seed), F.lit(axis), "id") / 2.0**63 * (3 / self.rank) ** 0.5
             for axis in range(self.rank)
         ]
-        return pairs.selectExpr("src AS id").distinct().withColumn("factors", F.array(parts))
-
-    def _solved_equations(self) -> list[Column]:
-        """Aggregates that give an id's ``rating_count`` and its best ``factors``."""
-        upper = zip(*np.triu_indices(self.rank), strict=True)
-        sums = [f"sum(count * factors[{i}] * factors[{j}])" for i, j in upper]
-        sums += [f"sum(total * factors[{i}])" for i in range(self.rank)]
-        solved = F.arrow_udf(solve_ridge, "array<double>")(
-            F.expr(f"array({', '.join(sums)})"), self.penalty * F.sum("count")
+        needed = by_item.select("block", "other").distinct()
+        routed = needed.selectExpr("other AS id", "array(block) AS blocks")
+        return routed.withColumn("factors", F.array(parts))
+
+    def _half_step(self, layout: DataFrame, known: DataFrame, blocks: int, hot: bool) -> DataFrame:
+        """One side's best ``factors``, with the ``blocks`` of the other side that need them."""
+        penalty = self.penalty
+        sent = known.selectExpr("explode(CAST(blocks AS array<int>)) AS target", "id", "factors")
+        arrived = sent.repartitionById(blocks, F.col("target")).groupBy("target")
+        together = layout.groupBy("block").cogroup(arrived)
+        solved = together.applyInArrow(lambda own, other: solve_block(own, other, penalty), SOLVED)
+        if not hot:
+            return solved.drop("sums")
+
+        solved, count = materialize(solved), F.sum("rating_count")
+        sums = ", ".join(f"sum(sums[{place}])" for place in range(self.rank * (self.rank + 3) // 2))
+        solve = F.arrow_udf(solve_ridge, "array<double>")
+        factors = solve(F.expr(f"array({sums})"), penalty * count)
+        everywhere = F.expr(f"sequence(0L, {blocks - 1})")
+        joined = solved.where("sums IS NOT NULL").groupBy("id").agg(count, factors, everywhere)
+        return solved.where("sums IS NULL").drop("sums").union(joined)
+
+
+def _layout(placed: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
+    """The ratings in the blocks of one side. Blocks lost from the cache are read again."""
+    return (
+        placed.selectExpr(
+            f"{own}_block AS block",
+            f"{own} AS id",
+            f"{own}_slices > 1 AS is_split",
+            f"{other} AS other",
+            f"{other}_block AS other_block",
+            "count",
+            "total",
         )
-        return [F.sum("count").alias("rating_count"), solved.alias("factors")]
-
-
-def _reversed(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("dst AS src", "src AS dst", "count", "total")
+        .repartitionById(blocks, F.col("block"))
+        .sortWithinPartitions("block")
+        .persist()
+    )
 
 
 def _as_side(vectors: DataFrame, side: str) -> DataFrame:

@@ -30,7 +30,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
-    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+    def deal(self, rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
         """Add each row's ``SLICE``: 0 for ordinary keys, and evenly spread for hot ones.
 
         The slice follows from the row and its input partition, never from row order or chance, so
@@ -39,7 +39,8 @@ class HotKeys:
         hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), SLICES).cast("int")
         own = F.when(F.col(SLICES) > 1, dealt).otherwise(0)
-        return self._with_slice_counts(rows, key).withColumn(SLICE, own).drop(SLICES)
+        sliced = self._with_slice_counts(rows, key).withColumn(SLICE, own)
+        return sliced.withColumnRenamed(SLICES, count_as) if count_as else sliced.drop(SLICES)
 
     def copy(self, rows: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
         """Repeat each row for every ``SLICE`` of its key, unless that is null and can't match."""
