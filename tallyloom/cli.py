@@ -56,13 +56,15 @@ def _values(function: Callable, given: argparse.Namespace) -> dict[str, Any]:
     return values
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, queries: Sequence[Callable] = QUERIES
+) -> argparse.ArgumentParser:
     """The parser for ``job NAME ...`` and ``query NAME ...``."""
     parser = argparse.ArgumentParser("tallyloom", description="Run a job or a named query.")
     kinds = parser.add_subparsers(dest="kind", required=True)
     for kind, functions, purpose in (
-        ("job", JOBS, "run a job from input paths into an output folder"),
-        ("query", QUERIES, "run a named query on a folder of Parquet tables"),
+        ("job", jobs, "run a job from input paths into an output folder"),
+        ("query", queries, "run a named query on a folder of Parquet tables"),
     ):
         names = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
         for function in functions:
@@ -77,9 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the command and print the start of each table that it delivers."""
-    given = build_parser().parse_args(arguments)
+    given = (parser or build_parser()).parse_args(arguments)
     name = given.function.__name__
     result = given.function(build_session(name), **_values(given.function, given))
     if given.kind == "query":
