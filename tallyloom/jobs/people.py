@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph import Graph, nearest_paths, page_rank, strong_components
+from tallyloom.operators.graph import CodedGraph, Graph, nearest_paths, page_rank, strong_components
 from tallyloom.operators.ranking import top_rows
 from tallyloom.operators.skew import with_group_figures
 from tallyloom.sources.readers import read_table
@@ -44,14 +44,15 @@ def analyze_people(
 
     Delivers ``people``, ``top_by_pagerank`` and ``top_by_in_degree``.
     """
-    graph = _read_graph(spark, people_path, relations_path, input_format).materialized()
+    graph = _read_graph(spark, people_path, relations_path, input_format)
+    coded = CodedGraph.of(graph).materialized()
     ranks, components = concurrently(
-        spark, lambda: page_rank(graph, reset, iterations), lambda: strong_components(graph)
+        spark, lambda: page_rank(coded, reset, iterations), lambda: strong_components(coded)
     )
+    measures = coded.vertices.join(coded.in_degrees(), "id", "left").join(ranks, "id").drop("id")
     people = (
-        graph.vertices.join(graph.in_degrees(), "id", "left")
+        graph.vertices.join(measures.withColumnRenamed("name", "id"), "id")
         .fillna(0, "in_degree")
-        .join(ranks, "id")
         .join(components.select("id", "component_id"), "id")
     )
     outputs = publish(output_dir, people=people)

@@ -1,5 +1,6 @@
 """Property graphs as a table of vertices and a table of edges, and algorithms on them."""
 
+from tallyloom.operators.graph.codes import CodedGraph
 from tallyloom.operators.graph.components import (
     component_edge_counts,
     connected_components,
@@ -12,6 +13,7 @@ from tallyloom.operators.graph.paths import hop_distances, nearest_paths, shorte
 from tallyloom.operators.graph.triangles import cycle_counts, detour_counts
 
 __all__ = [
+    "CodedGraph",
     "Graph",
     "component_edge_counts",
     "connected_components",

@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.graph.model import ENDS, Graph
 from tallyloom.operators.relational import count_by
 
 # All bits but the sign, which leaves the negative codes free.
 CODE_BITS = 63
+LOWEST_CODE = -(2**63)
 
 
 def _hashed(name: str) -> Column:
@@ -39,13 +41,32 @@ class VertexCodes:
         clashing = hashed.join(clashes, "code", "left_semi").collect()
         return cls({row["id"]: -number for number, row in enumerate(clashing, start=1)})
 
-    def with_lowest(self, vertex: Any) -> VertexCodes:
-        """The same codes, except that one vertex has the lowest of all."""
-        return VertexCodes({**self.exceptions, vertex: -1 - len(self.exceptions)})
-
     def code(self, name: str) -> Column:
         """The code of the id in the column ``name``."""
         if not self.exceptions:
             return _hashed(name)
         own = F.create_map(*(F.lit(part) for entry in self.exceptions.items() for part in entry))
         return F.when(F.col(name).isin(*self.exceptions), own[F.col(name)]).otherwise(_hashed(name))
+
+
+class CodedGraph(Graph):
+    """A graph without properties whose ids are codes. A vertex has its former id as ``name``."""
+
+    @classmethod
+    def of(cls, graph: Graph) -> CodedGraph:
+        """Code a graph, unless that has been done so that several algorithms can share it."""
+        if isinstance(graph, cls):
+            return graph
+        codes = VertexCodes.of(graph.vertices)
+        vertices = graph.vertices.select(codes.code("id"), "id").toDF("id", "name")
+        edges = graph.without_loose_edges().edges.select(*map(codes.code, ENDS)).toDF(*ENDS)
+        return cls(vertices, edges, closed=True)
+
+    def with_lowest(self, code: int) -> CodedGraph:
+        """The same graph, except that one vertex has the lowest code of all."""
+
+        def lowered(*names: str) -> dict[str, Column]:
+            return {at: F.when(F.col(at) == code, LOWEST_CODE).otherwise(F.col(at)) for at in names}
+
+        vertices = self.vertices.withColumns(lowered("id"))
+        return CodedGraph(vertices, self.edges.withColumns(lowered(*ENDS)), closed=True)

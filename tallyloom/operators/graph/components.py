@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.kernels.small_graphs import strong_roots
-from tallyloom.operators.graph.codes import VertexCodes
+from tallyloom.operators.graph.codes import CodedGraph
 from tallyloom.operators.graph.links import Links, both_ways, pass_minimum
 from tallyloom.operators.graph.model import ENDS, Graph, at_both_ends
 from tallyloom.operators.relational import count_by
 from tallyloom.operators.skew import hot_keys, lookup_join, with_group_figures
-from tallyloom.workspace import Stored, concurrently, materialize, partitions_for
+from tallyloom.workspace import Stored, materialize, partitions_for
 
 # The hops that run in one plan. Without direction, even a short search merges most vertices.
 DIRECTED_HOPS = 6
@@ -40,20 +40,17 @@ def strong_components(graph: Graph) -> DataFrame:
     A component is a largest set of vertices that all reach one another. Its id is the smallest
     id in it, and a vertex on no cycle is a component alone.
     """
-    graph = graph.without_loose_edges()
-    codes, passable = concurrently(
-        graph.edges.sparkSession, lambda: VertexCodes.of(graph.vertices), lambda: _passable(graph)
-    )
+    coded = CodedGraph.of(graph)
+    passable = _passable(coded)
+    trimmed = replace(coded, edges=at_both_ends(coded.edges, passable.select("id"), coded.hubs))
     # With the lowest code, the vertex that is best connected both ways gathers a giant component.
-    if pivot := passable.orderBy(F.desc("degree"), "id").first():
-        codes = codes.with_lowest(pivot["id"])
-    trimmed = at_both_ends(graph.edges, passable.select("id"), graph.hubs)
-    return _components(replace(graph, edges=trimmed), codes, directed=True)
+    pivot = passable.orderBy(F.desc("degree"), "id").first()
+    return _components(trimmed.with_lowest(pivot["id"]) if pivot else trimmed, directed=True)
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each vertex's ``component_id`` and ``component_size``, following edges either way."""
-    return _components(graph.without_loose_edges(), VertexCodes.of(graph.vertices), directed=False)
+    return _components(CodedGraph.of(graph), directed=False)
 
 
 def component_edge_counts(graph: Graph, components: DataFrame) -> DataFrame:
@@ -79,11 +76,10 @@ def _passable(graph: Graph) -> DataFrame:
     return materialize(ends.groupBy("id").agg(smaller_degree).where("degree > 0"))
 
 
-def _components(graph: Graph, codes: VertexCodes, directed: bool) -> DataFrame:
-    roots = _roots(_distinct_edges(graph.edges.select(*map(codes.code, ENDS), F.lit(0))), directed)
-    coded = graph.vertices.select("id", codes.code("id").alias("code"))
-    placed = coded.join(roots.toDF("code", "root"), "code", "left")
-    members = materialize(placed.select("id", F.coalesce("root", "code").alias("root")))
+def _components(graph: CodedGraph, directed: bool) -> DataFrame:
+    roots = _roots(_distinct_edges(graph.edges.select(*ENDS, F.lit(0))), directed)
+    placed = graph.vertices.join(roots, "id", "left")
+    members = materialize(placed.selectExpr("name AS id", "coalesce(root, id) AS root"))
     figures = {"component_id": F.min("id"), "component_size": F.count("*")}
     return with_group_figures(members, ["root"], **figures).drop("root")
 
