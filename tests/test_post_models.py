@@ -226,7 +226,8 @@ def test_the_elastic_net_on_several_real_features_equals_that_of_mllib(noisy_lin
     rows = noisy_line.selectExpr("x / 3 AS a", "sin(y) AS b", "sqrt(x + y) AS c", "ln(2) AS d", "y")
     net = ElasticNet.fit(rows, "y", list("abcd"), 0.3, 0.8)
     assembled = feature.VectorAssembler(inputCols=list("abc"), outputCol="features").transform(rows)
-    model = regression.LinearRegression(regParam=0.3, elasticNetParam=0.8, tol=1e-12).fit(assembled)
+    theirs = regression.LinearRegression(labelCol="y", regParam=0.3, elasticNetParam=0.8, tol=1e-12)
+    model = theirs.fit(assembled)
     expected = [model.intercept, *model.coefficients, 0]
     assert [net.intercept, *net.coefficients.values()] == pytest.approx(expected, abs=1e-4)
     assert not any(ElasticNet.fit(rows, "d", list("abc"), 0.3, 0.8).coefficients.values())
