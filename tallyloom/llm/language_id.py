@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, by
+A text is cut greedily into the longest phrases that occur in a language's exemplar text, by
 walking that text's suffix automaton. Few long phrases mean a low cross entropy. Their number is
-normalised by the bits that it takes to point at a phrase, so that references may differ in size,
+normalised by the bits that it takes to point at a phrase, so that exemplars may differ in size,
 and the language that needs the fewest bits wins.
 """
 
@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 # The parse starts afresh after this many bytes, so that all blocks of a batch advance together.
 BLOCK_BYTES = 512
 SLICE_BYTES = 8 * 2**20
-# What a byte costs when it is spelled out instead of being copied from a reference.
+# What a byte costs when it is spelled out instead of being copied from an exemplar.
 LITERAL_BITS = 8
 # Turns every ASCII byte that is no letter into a space.
 LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -33,7 +33,7 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language: its name, the length of its reference and its automaton's transitions."""
+    """For each language: its name, the length of its exemplar and its automaton's transitions."""
 
     automata: Sequence[tuple[str, int, bytes]]
 
@@ -51,13 +51,13 @@ class LanguageProfiles:
         automata = docs.sparkSession.sparkContext.broadcast(list(self.automata))
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
-        def judge(texts: pa.Array) -> pa.Array:
+        def parse(texts: pa.Array) -> pa.Array:
             parts = (texts[rows] for rows in arrays.row_ranges(texts, SLICE_BYTES))
             return pa.concat_arrays([_verdicts(part, automata.value) for part in parts])
 
         # Otherwise a filter on the result would be pushed below it and parse every text twice.
-        verdict = judge.asNondeterministic()("text").alias("verdict")
-        results = {name: F.col("verdict")[name] for name in judge.returnType.names}
+        verdict = parse.asNondeterministic()("text").alias("verdict")
+        results = {name: F.col("verdict")[name] for name in parse.returnType.names}
         return unpack_row(spread(docs).select(whole_row(), verdict), **results)
 
 
@@ -137,7 +137,7 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 def phrase_counts(texts: Sequence[bytes], automata: Sequence[np.ndarray]) -> np.ndarray:
     """For each automaton and text, the number of longest matches that the text is made of.
 
-    A byte that the reference lacks is a phrase of its own, and so is each byte of padding.
+    A byte that the exemplar lacks is a phrase of its own, and so is each byte of padding.
     """
     lengths = np.array([len(text) for text in texts])
     padding = -lengths % BLOCK_BYTES
@@ -174,10 +174,10 @@ def _parsing_table(transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profile(sample: pa.Table) -> pa.Table:
-    reference = normalized(" ".join(sample.sort_by("draw")["excerpt"].to_pylist()))
-    transitions = suffix_automaton(reference).tobytes()
+    exemplar = normalized(" ".join(sample.sort_by("draw")["excerpt"].to_pylist()))
+    transitions = suffix_automaton(exemplar).tobytes()
     return pa.table(
-        {"lang": sample["lang"][:1], "length": [len(reference)], "transitions": [transitions]}
+        {"lang": sample["lang"][:1], "length": [len(exemplar)], "transitions": [transitions]}
     )
 
 
@@ -188,7 +188,7 @@ def _verdicts(column: pa.Array, automata: Sequence[tuple[str, int, bytes]]) -> p
     ]
     lengths = np.array([len(text) for text in texts])
     tables = [np.frombuffer(moves, np.int32).reshape(-1, 3) for _, _, moves in automata]
-    # A phrase is one of the reference's places, or one of 256 bytes.
+    # A phrase is one of the exemplar's places, or one of 256 bytes.
     pointer_bits = np.array([math.log2(size + 256) for _, size, _ in automata])
     rates = phrase_counts(texts, tables).T * pointer_bits / np.maximum(lengths, 1)[:, None]
 

@@ -106,12 +106,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     schema = "archive string, offset long, length long, header string, payload binary"
     raw = files.select("path", "content").mapInArrow(_raw_records, schema)
-    parsed = raw.withColumn("fields", F.str_to_map("header", F.lit(NEWLINE), F.lit(":")))
 
     def field(name: str) -> Column:
-        return F.trim(F.col("fields")[f"WARC-{name}"])
+        return F.nullif(F.regexp_extract("header", rf"\r\nWARC-{name}: *([^\r]*)", 1), F.lit(""))
 
-    return parsed.select(
+    return raw.select(
         field("Page-ID").cast("long").alias("page_id"),
         field("Target-URI").alias("url"),
         field("Date").cast("timestamp").alias("captured_at"),

@@ -10,24 +10,24 @@ from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import assert_rows, table_rows
 
 
-def plain_phrase_count(text, reference):
+def plain_phrase_count(text, exemplar):
     count = 0
     for first in range(0, len(text), BLOCK_BYTES):
         rest = text[first : first + BLOCK_BYTES]
         while rest:
-            longest = max(n for n in range(min(len(rest), 60) + 1) if rest[:n] in reference)
+            longest = max(n for n in range(min(len(rest), 60) + 1) if rest[:n] in exemplar)
             rest, count = rest[max(longest, 1) :], count + 1
     return count
 
 
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1))
 @settings(deadline=None, database=None, max_examples=50)
-def test_the_automaton_finds_the_longest_matches(reference, texts):
+def test_the_automaton_finds_the_longest_matches(exemplar, texts):
     texts = [*texts, texts[0] * 30]
-    automaton = language_id.suffix_automaton(reference.encode())
-    assert automaton[:, 2].max() < 2 * len(reference)
+    automaton = language_id.suffix_automaton(exemplar.encode())
+    assert automaton[:, 2].max() < 2 * len(exemplar)
     (counts,) = language_id.phrase_counts([text.encode() for text in texts], [automaton])
-    assert counts.tolist() == [plain_phrase_count(text, reference) for text in texts]
+    assert counts.tolist() == [plain_phrase_count(text, exemplar) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +38,12 @@ def profiles(spark):
     return learn_languages(with_clashing_columns(documents(spark, rows)), docs_per_language=40)
 
 
-def test_references_are_bounded(profiles):
+def test_exemplars_are_bounded(profiles):
     sizes = {lang: size for lang, size, _ in profiles.automata}
     assert set(sizes) == {*SYLLABLES, "tiny"} and 10_000 < sizes["ka"] <= 40 * 401 + 1
 
 
-def test_references_of_very_different_sizes_compete_fairly(spark, profiles):
+def test_exemplars_of_very_different_sizes_compete_fairly(spark, profiles):
     rows = [(n, prose(-n, 8, lang), lang) for lang in SYLLABLES for n in range(1, 30)]
     assert profiles.identify(documents(spark, rows)).where("lang != lang_pred").isEmpty()
 
