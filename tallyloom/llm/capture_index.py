@@ -54,7 +54,7 @@ def capture_histories(captures: DataFrame) -> DataFrame:
 
     Adds ``url_key``, the ``position`` in the whole index and the ``capture_no`` within the URL's
     history, both from 1, in place of any columns of these names. Nulls sort first, and repeated
-    rows take consecutive places. Each partition that is written holds its rows in order.
+    rows take consecutive places. Other columns are kept, and an empty table stays empty.
     """
     time = F.unix_micros(F.col("captured_at").cast("timestamp"))
     numbers = map(_sortable, (time, F.col("page_id"), F.monotonically_increasing_id()))

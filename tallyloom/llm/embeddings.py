@@ -67,7 +67,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: Search = Search()) -
 
     A row links with nothing if its id or label is null, or if its ``embedding`` is null, empty
     or zero or has a null or non-finite component. Repeated rows link with each other. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))

@@ -22,6 +22,7 @@ from tallyloom.llm.tables import discard, store, unpack_row, whole_row
 from tallyloom.workspace import spread
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 # The parse starts afresh after this many bytes, so that all blocks of a batch advance together.
 BLOCK_BYTES = 512
 SLICE_BYTES = 8 * 2**20
@@ -46,7 +47,7 @@ class LanguageProfiles:
 
         A null text, a text without a letter and any text when no language was learned is ``und``
         with score 0. Texts of any length are read whole, repeated rows get equal results, and
-        the results replace columns of their names.
+        the results replace columns of their names. An empty table stays empty.
         """
         automata = docs.sparkSession.sparkContext.broadcast(list(self.automata))
 
@@ -74,7 +75,7 @@ def learn_languages(
     The three bounds fix the size of the model; more than ``max_languages`` labels are an error.
     """
     middle = F.greatest((F.length("text") - chars_per_doc) / 2, F.lit(0)).cast("int") + 1
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
         F.col("lang").cast("string"),
         (F.xxhash64("text") / 2.0**64 + 0.5).alias("lot"),
         F.substring("text", middle, chars_per_doc).alias("excerpt"),

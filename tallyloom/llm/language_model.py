@@ -65,7 +65,7 @@ class LanguageModel:
         ``score`` is the exact log10 probability of the whole text, however long, and
         ``base_score`` the same under the smoothed token frequencies alone. A null or empty text
         is just an end. Each row is scored by itself, also if its id is null or repeats. Other
-        columns are ignored.
+        columns are ignored, and an empty table gives no rows.
         """
         base = np.log10(self.masses / self.masses.sum())
         shared = docs.sparkSession.sparkContext.broadcast((self.frequent, base, *self.chain))
@@ -114,8 +114,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``text``, then run ``iterations`` Baum-Welch steps over all of them.
 
-    The most frequent tokens that occur ``min_count`` times get ``symbols`` of their own. For
-    training, texts are cut into segments of ``segment_tokens``, which bounds the forward table.
+    The most frequent tokens that occur ``min_count`` times get ``symbols`` of their own; ties go
+    by hash. For training, texts are cut into segments of ``segment_tokens``, which bounds the
+    forward table however long they are.
+
     A null or empty text is just an end, repeated rows each count, and no texts at all give a
     model to which every token is unseen.
     """

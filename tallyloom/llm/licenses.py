@@ -91,7 +91,7 @@ class LicenseClassifier:
         The licence is the family of the likeliest confirmed notice, the earliest if several are.
         Without one, as for a null or empty text, it is ``unknown`` and the probability is null.
         Texts are read whole. Rows that share an id count as one document, a row without an id
-        stays ``unknown``, and other columns are ignored.
+        stays ``unknown``, other columns are ignored, and an empty table gives no rows.
         """
         notice = F.struct("paragraph", "family", "probability", "similarity")
         found = store(

@@ -75,10 +75,12 @@ def mix(
     ``tokens`` counts a document's tokens, by default its words. A document comes back once for
     each ``epoch`` (from 0) that selects it, with its ``n_tokens``, its place in that epoch as
     ``order_key``, and ``tokens_taken``, which is less than all only where a quota ends. These
-    add up to the budget exactly, unless the corpus can't supply it. Texts are never cut.
+    add up to the budget exactly, unless the corpus can't supply it. Texts of any length
+    stay whole.
 
-    Documents without tokens, null texts among them, are never selected. Repeated rows each count
-    and are selected together. The results replace columns of their names; others are kept.
+    Documents without tokens, null texts among them, are never selected, and an empty table gives
+    no rows. Repeated rows each count, tie in the order and are selected together; at the end of
+    a quota they share its rest, rounded up. Results replace columns of their names; others stay.
     """
     counted = F.coalesce((word_count("text") if tokens is None else tokens).cast("long"), F.lit(0))
     described = spread(docs).select(

@@ -59,6 +59,7 @@ def write_archives(
     Null html is an empty payload, a null or empty URL is ``about:blank``, and a null time is the
     start of 1970. Spaces and line breaks in URLs are percent-encoded. A row without an id is
     always a response, repeated rows are records of the same kind, and other columns are ignored.
+    A page of any size is one record, and an empty table gives a folder without archives.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit(UNKNOWN_URL))

@@ -60,7 +60,10 @@ def fingerprint(text: Column | str, settings: Winnowing = Winnowing()) -> Column
 def with_fingerprints(
     docs: DataFrame, text: str = "text", marks: str = "marks", settings: Winnowing = Winnowing()
 ) -> DataFrame:
-    """Add each row's ``fingerprint`` as the column ``marks``, in place of any of that name."""
+    """Add each row's ``fingerprint`` as the column ``marks``, in place of any of that name.
+
+    Other columns are kept, repeated rows get equal marks, and an empty table stays empty.
+    """
     return docs.withColumn(marks, fingerprint(text, settings))
 
 
