@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they
-were given, and an empty table stays empty. What a stage does with nulls, repeated rows and very
-long texts is what its operator documents.
+were given, whatever their names. Texts of any length are read whole, and an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.language_id import UNDETERMINED, learn_languages
+from tallyloom.llm.language_id import LETTER, UNDETERMINED, learn_languages
 from tallyloom.llm.minhash import MinHash, near_duplicates
 from tallyloom.llm.mixing import mix
 from tallyloom.llm.queries import packed_pieces, read_documents, standard_mixture
@@ -30,15 +30,25 @@ def _with_whole_row(docs: DataFrame, *columns: str) -> DataFrame:
 
 @frees_scratch
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that no one learned language explains best."""
-    identified = learn_languages(docs).identify(_with_whole_row(docs, "text"))
+    """Drop texts without a letter, and those that no one learned language explains best.
+
+    Null and empty texts go. A row's own label, null or not, has no say in its fate, and repeated
+    rows share theirs. If no row has a label, nothing is learned and every text with a letter stays.
+    """
+    profiles = learn_languages(docs)
+    if not profiles.automata:
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = profiles.identify(_with_whole_row(docs, "text"))
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return unpack_row(identified.where(is_clear))
 
 
 @frees_scratch
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, and only one of the rows that share an id."""
+    """Keep the first of each group of near copies, and only one of the rows that share an id.
+
+    The first is the one with the smallest id. Rows without an id or without words all stay.
+    """
     exceptions = store(
         near_duplicates(docs, MinHash(percent=80))
         .groupBy("doc_id")
@@ -57,7 +67,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @frees_scratch
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents that lose every word."""
+    """Cut out passages that an earlier document has, and drop documents that lose every word.
+
+    ``n_chars`` follows the cut. Null and empty texts and rows without an id stay as they are, and
+    repeated rows are cut alike.
+    """
     rows = _with_whole_row(docs, "doc_id", "text")
     cleaned = deduplicate_passages(rows.withColumn("row", rows.row.withField("text", F.lit(""))))
     is_cut = F.col("removed_words") > 0
@@ -68,14 +82,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @frees_scratch
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the words in the standard mixture, as whole documents and each once."""
+    """Keep four fifths of the words in the standard mixture, as whole documents and each once.
+
+    Texts without words go. A null language or source is one of its own, and repeated rows stay or
+    go together.
+    """
     described = _with_whole_row(docs, "doc_id", "text", "lang", "source")
     return unpack_row(mix(described, standard_mixture(), share=MIXTURE_SHARE).documents)
 
 
 @frees_scratch
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each of their pieces its place in a sequence."""
+    """Tokenize the documents and give each of their pieces its place in a sequence.
+
+    A null or empty text is one end token, a very long one many pieces, and every row is packed.
+    """
     return packed_pieces(docs)
 
 
