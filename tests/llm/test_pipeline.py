@@ -55,6 +55,11 @@ def test_language_id_drops_only_texts_without_a_language(steps):
     assert dropped(steps[0], steps[1]) == {1, 2, 3} and set(steps[1]) < set(steps[0])
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = documents(spark, [(1, "words", None), (2, "42", None), (3, None, None)])
+    assert [row[0] for row in corpus_pipeline.STAGES[0][1](spark, docs, "unused").collect()] == [1]
+
+
 def test_one_document_of_each_group_stays(steps):
     assert dropped(steps[1], steps[2]) == {5, 6} and set(steps[2]) < set(steps[1])
     assert len(steps[2]) == len(set(steps[2]))
