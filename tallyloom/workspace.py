@@ -30,6 +30,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FEWEST_BYTES_PER_TASK = 256 * 2**10
 # About the least that a task reads of a Parquet file, which can be split only between row groups.
 SPLIT_BYTES = 8 * 2**20
+SIZEABLE_FILE_BYTES = 2**20
 # What a row in memory needs for each of its fields, and once more for their null flags.
 FIELD_BYTES = 8
 LOOP_SETTINGS = {
@@ -190,11 +191,14 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows:
 def spread(scan: DataFrame, fewest_bytes: int = FEWEST_BYTES_PER_TASK) -> DataFrame:
     """Deal a small input out to all cores before costly work on each of its rows.
 
-    A large input is read by enough tasks as it is, and isn't shuffled.
+    One that is large, or has a sizeable file for each core, is read by enough tasks as it is.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
     tasks = min(cores, size // fewest_bytes)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES else scan
+    if tasks < 2 or size >= cores * SPLIT_BYTES:
+        return scan
+    in_many_files = size >= cores * SIZEABLE_FILE_BYTES and len(scan.inputFiles()) >= cores
+    return scan if in_many_files else scan.repartition(tasks)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
