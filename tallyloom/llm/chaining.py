@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import compress, count, pairwise
 from operator import ne
-from os.path import commonprefix
 from typing import NamedTuple
 
 # What each word skipped between two anchors takes from a chain's score, in either document.
@@ -37,12 +37,12 @@ class PrefixMaxima:
             self._tree[place] = max(self._tree[place], value)
             place += place & -place
 
-    def best_of_first(self, count: int) -> tuple:
-        """The greatest value in the first ``count`` places."""
+    def best_of_first(self, places: int) -> tuple:
+        """The greatest value in the first so many ``places``."""
         best = self._tree[0]
-        while count:
-            best = max(best, self._tree[count])
-            count -= count & -count
+        while places:
+            best = max(best, self._tree[places])
+            places -= places & -places
         return best
 
 
@@ -85,6 +85,10 @@ def _gap(earlier: Match, later: Match) -> int:
     return max(later.start - earlier.end, later.source_start - earlier.source_end)
 
 
+def _equal_at_start(own: Sequence[int], source: Sequence[int]) -> int:
+    return next(compress(count(), map(ne, own, source)), min(len(own), len(source)))
+
+
 def _wavefronts(own: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how many of ``own`` words they can align on each diagonal."""
     front = {0: 0}
@@ -113,7 +117,12 @@ def edit_distance(own: Sequence[int], source: Sequence[int], at_most: int) -> in
 
 def _extension(own: Sequence[int], source: Sequence[int], words_per_edit: int) -> Match:
     """The prefixes whose alignment scores best when an edit costs ``words_per_edit`` words."""
-    best, best_score = Match(0, 0, 0, 0), 0
+    equal = _equal_at_start(own, source)
+    best, best_score = Match(0, equal, 0, equal), equal
+    # Edits pay only if enough equal words follow soon, which in unrelated text they don't.
+    soon = slice(equal, equal + (EDITS_IN_A_ROW + 1) * words_per_edit + EDITS_IN_A_ROW)
+    if words_per_edit > 1 and set(pairwise(own[soon])).isdisjoint(pairwise(source[soon])):
+        return best
     for edits, front in enumerate(_wavefronts(own, source)):
         diagonal = max(front, key=front.get)
         if (score := front[diagonal] - words_per_edit * edits) > best_score:
@@ -131,7 +140,7 @@ def align(
     words_per_edit: int,
     reach: int,
 ) -> Iterator[Match]:
-    """The alignments along a chain that have at least ``words_per_edit`` words for each edit.
+    """The alignments along a chain, where an edit costs as much as ``words_per_edit`` words.
 
     Anchors are joined where the words between them align. Where unrelated text lies between,
     the alignment ends and another begins. Ends are then extended by up to ``reach`` words.
@@ -165,7 +174,7 @@ def _bridge(
 ) -> Match | None:
     between = [own[piece.end : anchor.start], source[piece.source_end : anchor.source_start]]
     for _ in ("front", "back"):
-        equal = len(commonprefix(between))
+        equal = _equal_at_start(*between)
         between = [words[equal:][::-1] for words in between]
     edits = edit_distance(*between, EDITS_IN_A_ROW + len(between[0]) // words_per_edit)
     if edits is None:

@@ -12,10 +12,13 @@
 
 from __future__ import annotations
 
+import json
+from array import array
+from base64 import b64decode
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -34,7 +37,6 @@ from tallyloom.workspace import Stored, frees_scratch, spread
 
 SLICE_BYTES = 2**20
 PAGE_WORDS = 128
-ROWS_PER_STEP = 128
 
 MATCH = "start int, end int, source_start int, source_end int, edits int"
 PLAN = f"""
@@ -192,16 +194,18 @@ def _runs_of_windows(matches: DataFrame, settings: Chaining) -> DataFrame:
 
 
 def _per_document(rows: DataFrame, step: Callable[..., tuple | None], schema: str) -> DataFrame:
-    """Call ``step`` with the columns of each row. It returns a row of ``schema``, or nothing."""
+    """Call ``step`` with the columns of each row. It returns a row of ``schema``, or nothing.
+
+    Rows arrive as JSON, from which Python builds nested lists ten times as fast as from Arrow.
+    """
     row_type = to_arrow_type(T.StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_PER_STEP):
-                results = (step(**row) for row in batch.slice(first, ROWS_PER_STEP).to_pylist())
-                yield pa.RecordBatch.from_struct_array(pa.array(filter(None, results), row_type))
+        for batch in arrays.in_slices(batches, "row", SLICE_BYTES):
+            results = (step(**json.loads(row)) for row in batch["row"].to_pylist())
+            yield pa.RecordBatch.from_struct_array(pa.array(filter(None, results), row_type))
 
-    return rows.mapInArrow(run, schema)
+    return rows.select(F.to_json(F.struct("*")).alias("row")).mapInArrow(run, schema)
 
 
 def _seeds(settings: Chaining, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,34 +293,36 @@ def _page_numbers(start: int, end: int) -> range:
     return range(max(0, start) // PAGE_WORDS, (end - 1) // PAGE_WORDS + 1)
 
 
+@dataclass
 class _PagedWords:
-    """The words of one document, sliced out of those pages of it that were delivered."""
+    """The words of one document, sliced out of those ``pages`` of it that were delivered."""
 
-    def __init__(self, pages: Mapping[tuple[int, int], bytes], doc_id: int):
-        self._pages, self._doc_id = pages, doc_id
+    pages: dict[int, list[int]] = field(default_factory=dict)
 
     def __getitem__(self, span: slice) -> list[int]:
-        numbers, skipped = _page_numbers(span.start, span.stop), span.start % PAGE_WORDS
-        joined = b"".join(self._pages[self._doc_id, number] for number in numbers)
-        return memoryview(joined).cast("I")[skipped : skipped + span.stop - span.start].tolist()
+        number, skipped = divmod(span.start, PAGE_WORDS)
+        words = self.pages[number][skipped : span.stop - PAGE_WORDS * number]
+        while PAGE_WORDS * (number := number + 1) < span.stop:
+            words += self.pages[number][: span.stop - PAGE_WORDS * number]
+        return words
 
 
 def _findings(
     settings: Chaining, doc_id: int, chains: list[dict], stretches: list, pages: list[dict]
 ) -> tuple | None:
     """The passages of one document, and the windows in its stretches that they don't cover."""
+    texts: dict[int, _PagedWords] = defaultdict(_PagedWords)
     # Of different texts under one id, the fuller page counts.
-    pages.sort(key=lambda page: (len(page["words"]), page["words"]))
-    content = {(page["doc_id"], page["number"]): page["words"] for page in pages}
-    own, least = _PagedWords(content, doc_id), settings.min_words
-    own_pages = 1 + max(number for owner, number in content if owner == doc_id)
-    explained, passages, windows = np.zeros(PAGE_WORDS * own_pages, bool), [], []
+    for page in sorted(pages, key=lambda page: (len(page["words"]), page["words"])):
+        texts[page["doc_id"]].pages[page["number"]] = array("I", b64decode(page["words"])).tolist()
+    own, least = texts[doc_id], settings.min_words
+    explained, passages, windows = np.zeros(PAGE_WORDS * (max(own.pages) + 1), bool), [], []
 
     for chain in chains:
         anchors = [Match(**anchor) for anchor in chain["anchors"]]
         if explained[anchors[0].start : anchors[-1].end].all():
             continue
-        source = _PagedWords(content, chain["source_id"])
+        source = texts[chain["source_id"]]
         for match in align(anchors, own, source, settings.words_per_edit, least):
             if match.end - match.start >= max(least, settings.words_per_edit * match.edits):
                 passages.append((chain["source_id"], *match))

@@ -78,9 +78,6 @@ def _span_hashes(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each ``size`` consecutive words."""
-    count = max(0, len(words) - size + 1)
-    grams = np.zeros(count, np.uint64)
-    for place in range(size):
-        grams *= GOLDEN
-        grams += words[place : place + count]
-    return mix(grams)
+    if len(words) < size:
+        return words[:0]
+    return mix(np.convolve(words, GOLDEN ** np.arange(size, dtype=np.uint64), "valid"))
