@@ -34,9 +34,9 @@ from tallyloom.llm.words import gram_hashes, mix, split_words
 from tallyloom.operators.skew import lookup_join
 from tallyloom.workspace import Stored, frees_scratch, spread
 
-# The shingles in one block, on average. A document counts as ``DOCUMENT_WEIGHT`` more of them.
+# The most shingles and documents in one block, on average.
 SHINGLES_PER_BLOCK = Limit("spark.tallyloom.shinglesPerBlock", 500_000)
-DOCUMENT_WEIGHT = 800
+DOCUMENTS_PER_BLOCK = 120
 # So little text that its shingles stay in the processor's cache for all hash functions.
 SLICE_BYTES = 256 * 2**10
 SKETCH = "doc_id long, n_shingles long, set_key binary, signature binary"
@@ -100,7 +100,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
         comparable.groupBy("set_key").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            (F.max("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+            F.max("n_shingles").alias("weight"),
             F.any_value("signature").alias("signature"),
         )
     )
@@ -161,8 +161,9 @@ def _anchored_members(sets: DataFrame, settings: MinHash) -> Stored:
 
 
 def _in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """Deal the members of each ``key`` into as many ``blocks`` as their weight calls for."""
-    needed = F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK.of(members))
+    """Deal the members of each ``key`` into as many ``blocks`` as their size calls for."""
+    by_weight = F.sum("weight") / SHINGLES_PER_BLOCK.of(members)
+    needed = F.ceil(F.greatest(by_weight, F.count("*") / DOCUMENTS_PER_BLOCK))
     counts = members.groupBy(key).agg(F.least(needed, F.count("*")).alias("blocks"))
     return (
         lookup_join(members, store(counts.where("blocks > 1")).rows, key, "left")

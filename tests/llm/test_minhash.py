@@ -44,7 +44,7 @@ def tangled_texts():
     return dict(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("block", [SHINGLES_PER_BLOCK.default, 9_000])
+@pytest.mark.parametrize("block", [SHINGLES_PER_BLOCK.default, 1_500])
 def test_components_equal_those_of_all_pairs(spark, configure, block):
     configure({SHINGLES_PER_BLOCK.setting: block, BROADCAST_VALUES.setting: block // 10_000 * 100})
     texts = tangled_texts()
