@@ -18,7 +18,7 @@ from tallyloom.llm import arrays
 from tallyloom.workspace import spread
 
 ID = np.dtype("<u4")
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 3 * 2**20
 CALL_BYTES = 128 * 2**10
 WORDS_PER_LINE = 32
 # The most bytes of distinct words whose ids one Python worker remembers.
@@ -62,6 +62,8 @@ def cut_into_pieces(
                     "ids": arrays.binary_rows(ids, arrays.offsets_of(ends - starts)),
                 }
             )
+            # Arrow would keep every outgrown copy of the encoder's memory for later use.
+            pa.default_memory_pool().release_unused()
 
     return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, PIECE)
 
