@@ -91,7 +91,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
     A null or blank text has no shingles and no links. A row without an id has no links either
     and is kept, with a null component. Rows that share an id count as one document and get the
-    same component. Texts of any length are read whole, and other columns are ignored.
+    same component. Texts of any length are read whole, a pair right at the threshold is linked,
+    other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = store(spread(texts).mapInArrow(partial(_sketch, settings), SKETCH))

@@ -79,7 +79,7 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
 
     What a document repeats only from itself is no passage. Null and short texts and rows without
     an id have none, and rows that share an id count as one document. Texts of any length are
-    read whole, and other columns are ignored.
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     seeds = store(

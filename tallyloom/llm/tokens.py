@@ -36,7 +36,7 @@ def cut_into_pieces(
     be short. The tokenizer file is read where the application starts.
 
     A null or empty text is one piece that holds just ``end_id``. Each row is cut by itself, also
-    if its id is null or repeats. Other columns are ignored.
+    if its id is null or repeats. Other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     _require_word_local(json.loads(definition))
