@@ -20,7 +20,7 @@ from tallyloom.functions.text import lower_cased
 from tallyloom.limits import Limit
 from tallyloom.llm.tables import store, unpack_row, whole_row
 from tallyloom.operators.ranking import with_position
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tallyloom.workspace import Stored, frees_scratch, partitions_for
 
 CAPTURES_PER_RANGE = Limit("spark.tallyloom.capturesPerRange", 100_000)

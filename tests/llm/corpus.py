@@ -3,7 +3,7 @@
 import random
 import re
 
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # The syllables of three invented languages.

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from tallyloom.llm.components import connected_components
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_rows
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallyloom.llm.embeddings import VECTORS_PER_SHARD, Search, near_duplicate_vectors
 from tallyloom.llm.quantizer import train_quantizer
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
 from tallyloom.llm.mixing import Level, allocate, mix
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 from tests.support import assert_rows, table_rows
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import queries, tokens
 from tallyloom.llm.packing import assemble_sequences, best_fit, lower_bound, pack
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import table_rows
 

@@ -19,7 +19,7 @@ from tallyloom.llm.capture_index import (
     loser_tree_order,
     url_key,
 )
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows
 

@@ -16,7 +16,7 @@ from tallyloom.llm.winnowing import (
     shared_positions,
     with_fingerprints,
 )
-from tallyloom.sources.readers import from_rows
+from tallyloom.sources.memory import from_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
