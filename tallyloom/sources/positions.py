@@ -6,10 +6,14 @@ row per split shifts those counts into place, so no file ever has to fit into on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import with_position, with_running_count
+from tallyloom.sources.memory import from_rows
 from tallyloom.workspace import materialize
 
 SPLIT = ["_file", "_split_start"]
@@ -31,25 +35,21 @@ def with_line_numbers(records: DataFrame, fixed_splits: bool = False) -> DataFra
     counted = records.withColumn("_count", F.monotonically_increasing_id())
     if not fixed_splits:
         counted = materialize(counted)
-    through_split = F.sum("size").over(Window.partitionBy("_file").orderBy("_split_start"))
-    # Paths are percent-encoded, but a plus sign in them stands for itself.
-    encoded_name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
-    splits = (
-        counted.groupBy(*SPLIT)
-        .agg(F.count("*").alias("size"), F.max("_count").alias("last"))
-        .select(
-            *SPLIT,
-            F.url_decode(encoded_name).alias("file_name"),
-            (through_split - F.col("last")).alias("_shift"),
-        )
-    )
     # The list of splits is no longer than the one that Spark holds to plan the scan.
-    shifts = records.sparkSession.createDataFrame(splits.toArrow())
-    return (
-        counted.join(shifts, SPLIT)
-        .withColumn("line_no", F.col("_count") + F.col("_shift"))
-        .drop("_split_start", "_count", "_shift")
-    )
+    splits = counted.groupBy(*SPLIT).agg(F.count("*"), F.max("_count")).collect()
+    shifts, lines = [], Counter()
+    for file, start, size, last in sorted(splits):
+        lines[file] += size
+        shifts.append((file, start, unquote(file.rpartition("/")[2]), lines[file] - last))
+
+    if len(shifts) == 1:
+        ((*_, name, shift),) = shifts
+        placed = counted.withColumns({"file_name": F.lit(name), "_shift": F.lit(shift)})
+    else:
+        schema = "_file string, _split_start long, file_name string, _shift long"
+        placed = counted.join(from_rows(records.sparkSession, shifts, schema), SPLIT)
+    numbered = placed.withColumn("line_no", F.col("_count") + F.col("_shift"))
+    return numbered.drop("_split_start", "_count", "_shift")
 
 
 def with_positions(records: DataFrame) -> DataFrame:
