@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm import arrays
-from tallyloom.llm.tables import discard, store, unpack_row, whole_row
-from tallyloom.workspace import spread
+from tallyloom.llm.tables import discard, for_python, store, unpack_row, whole_row
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -59,7 +58,7 @@ class LanguageProfiles:
         # Otherwise a filter on the result would be pushed below it and parse every text twice.
         verdict = parse.asNondeterministic()("text").alias("verdict")
         results = {name: F.col("verdict")[name] for name in parse.returnType.names}
-        return unpack_row(spread(docs).select(whole_row(), verdict), **results)
+        return unpack_row(for_python(docs).select(whole_row(), verdict), **results)
 
 
 def learn_languages(
@@ -148,16 +147,21 @@ def phrase_counts(texts: Sequence[bytes], automata: Sequence[np.ndarray]) -> np.
 
     counts = np.empty((len(automata), len(texts)), np.int64)
     for transitions, row in zip(automata, counts, strict=True):
-        table, columns = _parsing_table(transitions)
-        states, phrases = np.zeros((2, blocks[-1]), np.int32)
-        for step in steps:
-            entries = table.take(states + columns.take(step))
-            phrases += entries & 1
-            states = entries >> 1
-        row[:] = np.diff(arrays.offsets_of(phrases)[blocks]) - padding
+        row[:] = np.diff(arrays.offsets_of(_walk(transitions, steps))[blocks]) - padding
     return counts
 
 
+def _walk(transitions: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The number of phrases in each column of bytes."""
+    table, columns = _parsing_table(transitions)
+    states, phrases = np.zeros((2, steps.shape[1]), np.int32)
+    for step in steps:
+        entries = table.take(states + columns.take(step))
+        phrases += entries & 1
+        states = entries >> 1
+    return phrases
+
+
 def _parsing_table(transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An automaton as a full table, and each byte's column in it.
 

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import arrays
-from tallyloom.llm.tables import discard, passing_shuffles, store
+from tallyloom.llm.tables import discard, for_python, passing_shuffles, store
 from tallyloom.llm.words import split_words
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import spread
 
 # The symbol of all rare and unseen tokens, and the hash that stands for the end of a text.
 RARE, END = 0, 0
@@ -75,7 +74,7 @@ class LanguageModel:
             for batch in batches:
                 yield _score_symbols(batch, frequent, base, Chain(*chain))
 
-        texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+        texts = for_python(docs.select(F.col("doc_id").cast("long"), "text"))
         schema = "doc_id long, n_tokens long, base double, score double, rare array<long>"
         scored = store(
             texts.mapInArrow(by_symbols, schema).withColumn("row", F.monotonically_increasing_id())
@@ -123,7 +122,7 @@ def train_language_model(
     """
     if not 0 < symbols <= np.iinfo(SYMBOL).max + 1:
         raise ValueError("symbols must lie between 1 and 65,536")
-    texts = spread(docs.select("text"))
+    texts = for_python(docs.select("text"))
     tallies = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = store(tallies.groupBy("token").agg(F.sum("count").alias("count")), all=F.sum("count"))
     total = counts.figures["all"] or 0

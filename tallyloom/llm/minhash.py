@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from tallyloom.limits import Limit
 from tallyloom.llm import arrays
 from tallyloom.llm.components import with_components
-from tallyloom.llm.tables import attach, discard, store
+from tallyloom.llm.tables import attach, discard, for_python, store
 from tallyloom.llm.words import gram_hashes, mix, split_words
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, frees_scratch, spread
+from tallyloom.workspace import Stored, frees_scratch
 
 # The most shingles and documents in one block, on average.
 SHINGLES_PER_BLOCK = Limit("spark.tallyloom.shinglesPerBlock", 500_000)
@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = store(spread(texts).mapInArrow(partial(_sketch, settings), SKETCH))
+    sketches = store(for_python(texts).mapInArrow(partial(_sketch, settings), SKETCH))
     comparable = sketches.rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = store(
         comparable.groupBy("set_key").agg(

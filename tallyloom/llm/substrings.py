@@ -30,10 +30,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyloom.llm import arrays
 from tallyloom.llm.chaining import Match, align, collinear_chains
-from tallyloom.llm.tables import attach, discard, store, unpack_row, whole_row
+from tallyloom.llm.tables import attach, discard, for_python, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored, frees_scratch, spread
+from tallyloom.workspace import Stored, frees_scratch
 
 SLICE_BYTES = 2**20
 PAGE_WORDS = 128
@@ -83,7 +83,7 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     seeds = store(
-        spread(texts).mapInArrow(partial(_seeds, settings), "seed long, doc_id long, start int")
+        for_python(texts).mapInArrow(partial(_seeds, settings), "seed long, doc_id long, start int")
     )
     firsts = _first_occurrences(seeds.rows)
     matches = (

@@ -10,13 +10,25 @@ from pyspark.sql import functions as F
 
 from tallyloom.limits import Limit
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import Stored
+from tallyloom.workspace import Stored, spread
 
 # The most 8-byte values that are broadcast to spare the texts of a corpus a shuffle.
 BROADCAST_VALUES = Limit("spark.tallyloom.broadcastValues", 2_000_000)
+ARROW_BATCH_BYTES, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Texts made ready for Python tasks: on all cores, and in batches of a few megabytes.
+
+    Spark's default batches cost each task several hundred megabytes outside the heap. So their
+    size is set for the session, unless its user has chosen one.
+    """
+    if texts.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(ARROW_BATCH_BYTES, TEXT_BATCH_BYTES)
+    return spread(texts)
+
+
 @contextmanager
 def passing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of each action when it ends, not at some later time."""

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import arrays
-from tallyloom.workspace import spread
+from tallyloom.llm.tables import for_python
 
 ID = np.dtype("<u4")
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 5 * 2**19
 CALL_BYTES = 128 * 2**10
 WORDS_PER_LINE = 32
-# The most bytes of distinct words whose ids one Python worker remembers.
-REMEMBERED_BYTES = 16 * 2**20
+# The most bytes of distinct words whose ids one task remembers.
+REMEMBERED_BYTES = 8 * 2**20
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -40,14 +40,12 @@ def cut_into_pieces(
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     _require_word_local(json.loads(definition))
-    # A worker keeps a broadcast value between tasks, and with it the encoder that it puts there.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = WordEncoder(shared.value["definition"])
+        encoder = WordEncoder(shared.value)
         for batch in arrays.in_slices(batches, "text", SLICE_BYTES):
-            ids, offsets = shared.value["encoder"].encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // piece_tokens)
             rows, pieces = np.repeat(np.arange(len(batch)), counts), arrays.ragged_range(0, counts)
@@ -65,7 +63,7 @@ def cut_into_pieces(
             # Arrow would keep every outgrown copy of the encoder's memory for later use.
             pa.default_memory_pool().release_unused()
 
-    return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, PIECE)
+    return for_python(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, PIECE)
 
 
 def _require_word_local(definition: dict) -> None:
