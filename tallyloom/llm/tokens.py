@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -43,6 +44,8 @@ def cut_into_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each further thread would only hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = WordEncoder(shared.value)
         for batch in arrays.in_slices(batches, "text", SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
@@ -92,6 +95,8 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        # Its own cache would never meet a word twice, and is not freed along with the tokenizer.
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
