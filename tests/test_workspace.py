@@ -44,6 +44,14 @@ def test_a_call_leaves_only_the_tables_that_its_result_reads(spark):
     assert {name for name, file in files.items() if file.exists()} == {"before", "read"}
 
 
+@pytest.mark.parametrize("file_for_each_core", [False, True])
+def test_an_input_is_spread_only_if_too_few_tasks_would_read_it(spark, file_for_each_core):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 200_000 * cores, 1, cores if file_for_each_core else 1)
+    scan = workspace.materialize(rows.select(F.xxhash64("id").alias("noise")))
+    assert (workspace.spread(scan) is scan) == (file_for_each_core or cores == 1)
+
+
 def test_iterations_go_on_while_cached_blocks_keep_vanishing(spark, small_tables):
     context, finished, lost = spark.sparkContext._jsc, threading.Event(), set()
 
