@@ -32,7 +32,7 @@ from tallyloom.llm import arrays
 from tallyloom.llm.chaining import Match, align, collinear_chains
 from tallyloom.llm.tables import attach, discard, for_python, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import hot_keys, lookup_join
 from tallyloom.workspace import Stored, frees_scratch
 
 SLICE_BYTES = 2**20
@@ -110,12 +110,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     null, and a text that was all repetition keeps no word.
     """
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
-    lists = store(
-        passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(passage)).alias("passages")),
-        total=F.sum(F.size("passages")),
-    )
-    values = lists.count + len(passages.columns) * (lists.figures["total"] or 0)
-    joined = attach(docs.select("doc_id", whole_row()), lists.rows, values, "left")
+    lists = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+    # Passages grow in step with the corpus, so they meet the texts by a shuffle at every size.
+    rows = docs.select("doc_id", whole_row())
+    joined = lookup_join(rows, store(lists).rows, "doc_id", "left", hot_keys(rows, "doc_id"))
 
     touched = F.isnotnull("passages")
     # Otherwise a filter on the result would be pushed below it and cut every text twice.
