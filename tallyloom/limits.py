@@ -29,6 +29,8 @@ SMALL_UNPACKED_BYTES = Limit("spark.tallyloom.smallUnpackedBytes", 16 * 2**20)
 ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 100_000)
 # The same for joins in which a key may repeat on both sides, so that its rows multiply.
 JOIN_ROWS_PER_SLICE = Limit("spark.tallyloom.joinRowsPerSlice", 2_000)
+# Among keys that are mostly rare, those with more rows than this aren't shuffled.
+ROWS_PER_RARE_KEY = Limit("spark.tallyloom.rowsPerRareKey", 1_000)
 # The most sorted pairs that one task delivers.
 SORTED_PAIRS_PER_TASK = Limit("spark.tallyloom.sortedPairsPerTask", 4_000_000)
 # The most lines of an archived export that one task writes back as a file.

@@ -159,3 +159,23 @@ def with_group_figures(
     )
     joined = hot.deal(keyed, "_hash").join(hot.copy(figures, "_hash"), ["_hash", SLICE, "_group"])
     return joined.drop("_hash", SLICE, "_group")
+
+
+def with_key_figures(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add aggregates of a fixed width over the rows of each ``key``, where most keys are rare.
+
+    Aggregating and joining back would then shuffle nearly every row twice. Here the rows of rare
+    keys are shuffled once, for a window. Those of frequent keys stay where they are, and their
+    figures are combined from partial results and broadcast. Null is a key like any other.
+    """
+    windowed = {name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()}
+    frequent = _frequent_rows(rows.select(key), limits.ROWS_PER_RARE_KEY.of(rows))
+    if frequent is None:
+        return rows.withColumns(windowed)
+
+    hot = F.broadcast(frequent.select(F.col(key).alias("_hot_key")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    named = (value.alias(name) for name, value in aggregates.items())
+    figures = Stored(rows.join(hot, is_hot).groupBy("_hot_key").agg(*named)).rows
+    rare = rows.join(hot, is_hot, "left_anti").withColumns(windowed)
+    return rare.unionByName(rows.join(F.broadcast(figures), is_hot).drop("_hot_key"))

@@ -22,6 +22,7 @@ TIGHT_LIMITS = {
     limits.SMALL_INPUT_BYTES.setting: 0,
     limits.ROWS_PER_SLICE.setting: 40,
     limits.JOIN_ROWS_PER_SLICE.setting: 10,
+    limits.ROWS_PER_RARE_KEY.setting: 5,
     limits.SORTED_PAIRS_PER_TASK.setting: 400,
     limits.EDGES_PER_TASK.setting: 300,
     limits.PIECE_EDGES.setting: 10,

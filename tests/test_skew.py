@@ -113,3 +113,18 @@ def test_positions_run_through_all_ranges(third_on_one_key):
 def test_top_lists_are_cut_before_the_shuffle(third_on_one_key):
     plan = physical_plan(ranking.top_per_group(third_on_one_key, "key", ["value"], 3))
     assert "3, Partial" in plan
+
+
+@pytest.mark.parametrize("rare_rows", [5, 1_000])
+def test_key_figures_equal_a_window(left, configure, rare_rows):
+    configure({limits.ROWS_PER_RARE_KEY.setting: rare_rows})
+    figures = {"count": F.count("*"), "total": F.sum("l")}
+    windowed = {name: value.over(Window.partitionBy("key")) for name, value in figures.items()}
+    assert_rows(skew.with_key_figures(left, "key", **figures), rows_of(left.withColumns(windowed)))
+    assert skew.with_key_figures(left.limit(0), "key", **figures).isEmpty()
+
+
+def test_key_figures_shuffle_once_and_leave_a_frequent_key_spread(third_on_one_key):
+    counted = skew.with_key_figures(third_on_one_key, "key", count=F.count("*"))
+    assert physical_plan(counted).count("hashpartitioning") == 1
+    assert largest_task_share(counted) < 0.25
