@@ -31,7 +31,7 @@ from tallyloom.llm import arrays
 from tallyloom.llm.components import with_components
 from tallyloom.llm.tables import attach, discard, for_python, store
 from tallyloom.llm.words import gram_hashes, mix, split_words
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import lookup_join, with_key_figures
 from tallyloom.workspace import Stored, frees_scratch
 
 # The most shingles and documents in one block, on average.
@@ -135,9 +135,9 @@ def _anchored_members(sets: DataFrame, settings: MinHash) -> Stored:
         for band in range(settings.bands)
     ]
     entries = sets.select("doc_id", "weight", F.explode(F.array(*bands)).alias("bucket"))
-    shared = store(entries.groupBy("bucket").count().where("count > 1"))
     ranked = store(
-        lookup_join(entries, shared.rows, "bucket")
+        with_key_figures(entries, "bucket", count=F.count("*"))
+        .where("count > 1")
         .groupBy("doc_id", "weight")
         .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
         .selectExpr(
@@ -147,9 +147,8 @@ def _anchored_members(sets: DataFrame, settings: MinHash) -> Stored:
             "explode(buckets) AS bucket",
         )
     )
-    leaders = store(ranked.rows.groupBy("bucket").agg(F.max("rank").alias("leader")))
     members = store(
-        lookup_join(ranked.rows.drop("rank"), leaders.rows, "bucket")
+        with_key_figures(ranked.rows, "bucket", leader=F.max("rank"))
         .groupBy("doc_id")
         .agg(
             F.max("weight").alias("weight"),
@@ -157,7 +156,7 @@ def _anchored_members(sets: DataFrame, settings: MinHash) -> Stored:
             F.collect_list("bucket").alias("buckets"),
         )
     )
-    discard(shared, ranked, leaders)
+    discard(ranked)
     return members
 
 

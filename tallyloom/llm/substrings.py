@@ -32,7 +32,7 @@ from tallyloom.llm import arrays
 from tallyloom.llm.chaining import Match, align, collinear_chains
 from tallyloom.llm.tables import attach, discard, for_python, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
-from tallyloom.operators.skew import hot_keys, lookup_join
+from tallyloom.operators.skew import hot_keys, lookup_join, with_key_figures
 from tallyloom.workspace import Stored, frees_scratch
 
 SLICE_BYTES = 2**20
@@ -85,20 +85,18 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
     seeds = store(
         for_python(texts).mapInArrow(partial(_seeds, settings), "seed long, doc_id long, start int")
     )
-    firsts = _first_occurrences(seeds.rows)
     matches = (
-        _later_occurrences(seeds.rows, firsts.rows)
+        _later_occurrences(seeds.rows)
         .groupBy("doc_id")
         .agg(F.expr("collect_set(array(start, source_id, source_start)) AS matches"))
         .where("size(matches) > 1")
     )
     plans = store(_per_document(matches, partial(_plan, settings), PLAN))
-    discard(seeds, firsts)
+    discard(seeds)
 
     findings = _align_plans(plans.rows, texts, settings)
     windows = findings.rows.select("doc_id", F.inline("windows"))
-    first_windows = _first_occurrences(windows)
-    exact = _runs_of_windows(_later_occurrences(windows, first_windows.rows), settings)
+    exact = _runs_of_windows(_later_occurrences(windows), settings)
     return store(findings.rows.select("doc_id", F.inline("passages")).unionByName(exact)).rows
 
 
@@ -134,20 +132,15 @@ def deduplicate_passages(docs: DataFrame, settings: Chaining = Chaining()) -> Da
     return remove_passages(docs, repeated_passages(docs, settings))
 
 
-def _first_occurrences(seeds: DataFrame) -> Stored:
-    return store(
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .selectExpr("seed", "first.doc_id AS source_id", "first.start AS source_start")
+def _later_occurrences(seeds: DataFrame) -> DataFrame:
+    """Every occurrence of a seed but its first, beside that first one."""
+    return (
+        with_key_figures(seeds, "seed", first=F.min(F.struct("doc_id", "start")))
+        .selectExpr("doc_id", "start", "first.doc_id AS source_id", "first.start AS source_start")
+        .where("doc_id != source_id OR start != source_start")
     )
 
 
-def _later_occurrences(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
-    matched = lookup_join(seeds, firsts, "seed").drop("seed")
-    return matched.where("doc_id != source_id OR start != source_start")
-
-
 def _align_plans(plans: DataFrame, texts: DataFrame, settings: Chaining) -> Stored:
     """Bring each plan the pages that it names, and align its chains on them."""
     requests = plans.select("doc_id", F.explode("pages").alias("page"))
