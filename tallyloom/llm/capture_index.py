@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.functions.text import lower_cased
 from tallyloom.limits import Limit
@@ -77,10 +78,12 @@ def capture_histories(captures: DataFrame) -> DataFrame:
 
     like_runs = keyed.rows.selectExpr("0L AS range", "array(key) AS keys", "array(entry) entries")
     like_index = keyed.rows.selectExpr("0L AS range", "0L AS rank", "0L AS number", "entry")
+    # Times reach Python in the session's zone, but Spark takes them back only in UTC.
+    index_types = to_arrow_schema(like_index.schema)
     merged = store(
         keyed.rows.mapInArrow(sorted_runs, like_runs.schema)
         .groupBy("range")
-        .applyInArrow(_merge_range, like_index.schema)
+        .applyInArrow(lambda runs: _merge_range(runs).cast(index_types), like_index.schema)
     ).rows
 
     goes_on = F.col("rank") == F.col("number")

@@ -113,3 +113,13 @@ def test_a_history_may_span_many_ranges(spark, configure):
         expected.append((*row, "mine", position, seen[row[0]]))
     index = capture_histories(with_clashing_columns(captures))
     assert_rows(index.select(*captures.columns[:3], "key", "position", "capture_no"), expected)
+
+
+@pytest.mark.parametrize("zone", ["Etc/UTC", "Asia/Kolkata"])
+def test_histories_keep_their_times_in_any_session_zone(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
+    captures = spark.range(3).selectExpr(
+        "id AS page_id", "'http://example.org' AS url", "timestamp_seconds(9 - id) AS captured_at"
+    )
+    index = capture_histories(captures).select("capture_no", F.unix_seconds("captured_at"))
+    assert sorted(map(tuple, index.collect())) == [(1, 7), (2, 8), (3, 9)]
