@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import compress, count, pairwise
+from itertools import accumulate, compress, count, pairwise, product
 from operator import ne
 from typing import NamedTuple
 
@@ -24,6 +24,11 @@ class Match(NamedTuple):
     edits: int = 0
 
 
+NOTHING = Match(0, 0, 0, 0)
+# The words of a document and of its source that lead away from one end of a match.
+Sides = tuple[Sequence[int], Sequence[int]]
+
+
 class PrefixMaxima:
     """A Fenwick tree that gives the greatest value stored in any first so many places."""
 
@@ -133,52 +138,155 @@ def _extension(own: Sequence[int], source: Sequence[int], words_per_edit: int) -
     return best
 
 
+def longest_joins(
+    parts: Sequence[tuple[int, Match]], words_per_edit: int, min_words: int
+) -> Iterator[Match]:
+    """From each of some ascending matches on, the longest passage that joining them gives, if any.
+
+    Each match comes with the edits in the gap before it. Only a whole passage has to keep to the
+    rate of edits, so later words can make up for a bad beginning.
+    """
+    totals = list(accumulate(gap + part.edits for gap, part in parts))
+    ends = [part._replace(edits=total) for (_, part), total in zip(parts, totals, strict=True)]
+    credits = list(accumulate((last.end - words_per_edit * last.edits for last in ends[::-1]), max))
+    for (_, first), total in zip(parts, totals, strict=True):
+        before = total - first.edits
+        left_out = bisect_left(credits, first.start - words_per_edit * before)
+        if left_out < len(ends) and (last := ends[~left_out]).end - first.start >= min_words:
+            edits = last.edits - before
+            yield Match(first.start, last.end, first.source_start, last.source_end, edits)
+
+
 def align(
     chain: Sequence[Match],
     own: Sequence[int],
     source: Sequence[int],
     words_per_edit: int,
+    min_words: int,
     reach: int,
 ) -> Iterator[Match]:
-    """The alignments along a chain, where an edit costs as much as ``words_per_edit`` words.
+    """The passages along a chain, of ``min_words`` words and ``words_per_edit`` for each edit.
 
     Anchors are joined where the words between them align. Where unrelated text lies between,
     the alignment ends and another begins. Ends are then extended by up to ``reach`` words.
     """
-    pieces: list[Match] = []
+    pieces: list[list[tuple[int, Match]]] = []
     for start, end, source_start, source_end, _ in chain:
         edits = sum(map(ne, own[start:end], source[source_start:source_end]))
         anchor = Match(start, end, source_start, source_end, edits)
-        if pieces and (joined := _bridge(pieces[-1], anchor, own, source, words_per_edit)):
-            pieces[-1] = joined
-        else:
-            pieces.append(anchor)
-
-    for start, end, source_start, source_end, edits in pieces:
-        before = own[max(0, start - reach) : start]
-        source_before = source[max(0, source_start - reach) : source_start]
-        left = _extension(before[::-1], source_before[::-1], words_per_edit)
-        after, source_after = own[end : end + reach], source[source_end : source_end + reach]
-        right = _extension(after, source_after, words_per_edit)
-        yield Match(
-            start - left.end,
-            end + right.end,
-            source_start - left.source_end,
-            source_end + right.source_end,
-            edits + left.edits + right.edits,
-        )
+        gap = _bridge(pieces[-1][-1][1], anchor, own, source, words_per_edit) if pieces else None
+        if gap is None:
+            pieces.append([])
+        pieces[-1].append((gap or 0, anchor))
+
+    for parts in pieces:
+        gap, first = parts[0]
+        left = _extension(*_before(first, own, source, reach), words_per_edit)
+        parts[0] = gap, _extended(first, left, NOTHING)
+        gap, last = parts[-1]
+        right = _extension(*_after(last, own, source, reach), words_per_edit)
+        parts[-1] = gap, _extended(last, NOTHING, right)
+        done = 0
+        for passage in longest_joins(parts, words_per_edit, min_words):
+            if passage.start >= done:
+                done = passage.end
+                yield passage
+
+
+def passage_around(
+    anchor: Match,
+    own: Sequence[int],
+    source: Sequence[int],
+    words_per_edit: int,
+    min_words: int,
+    reach: int,
+    room: tuple[int, int],
+) -> Match | None:
+    """The best passage that holds an anchor and at most ``room`` words before and after it.
+
+    Unlike ``align``, this also takes words whose edits don't make up for themselves, without which
+    a passage near the least length or the highest rate of edits would be lost.
+    """
+    (before, source_before), (after, source_after) = (
+        side(anchor, own, source, reach) for side in (_before, _after)
+    )
+    sides = (before[: room[0]], source_before), (after[: room[1]], source_after)
+    size = anchor.end - anchor.start
+    # A word that the source lacks is surely an edit, which rules out most anchors at little cost.
+    lefts, rights = (_furthest_possible(*side) for side in sides)
+    spare = size + max(far - words_per_edit * edits for edits, far in enumerate(rights))
+    affordable = [
+        edits + more
+        for edits, left in enumerate(lefts)
+        if spare + left >= words_per_edit * edits
+        for more in range(bisect_left(rights, min_words - size - left), len(rights))
+        if size + left + rights[more] >= words_per_edit * (edits + more)
+    ]
+    words = own[anchor.start : anchor.end]
+    if not affordable or words != source[anchor.source_start : anchor.source_end]:
+        return None
+    ends = (_equal_ends(*side, max(affordable)) for side in sides)
+    found = (_extended(anchor, left, right) for left, right in product(*ends))
+    scored = [
+        (length - words_per_edit * match.edits, length, match)
+        for match in found
+        if (length := match.end - match.start) >= max(min_words, words_per_edit * match.edits)
+    ]
+    return max(scored)[-1] if scored else None
+
+
+def _furthest_possible(own: Sequence[int], source: Sequence[int]) -> list[int]:
+    """For 0, 1, 2, ... edits: a bound on how many of ``own`` words they can align."""
+    known = set(source)
+    return [*(at for at, word in enumerate(own) if word not in known), len(own)]
+
+
+def _equal_ends(own: Sequence[int], source: Sequence[int], most_edits: int) -> list[Match]:
+    """The longest prefixes that end in equal words, for each number of edits that gets further."""
+    ends, seen = [NOTHING], {}
+    for edits, front in zip(range(most_edits + 1), _wavefronts(own, source), strict=False):
+        best = ends[-1]
+        for diagonal, done in front.items():
+            for end in range(done, max(best.end, -diagonal, seen.get(diagonal, 0)), -1):
+                if own[end - 1] == source[end - 1 + diagonal]:
+                    best = Match(0, end, 0, end + diagonal, edits)
+                    break
+        seen = front
+        if best.end > ends[-1].end:
+            ends.append(best)
+    return ends
+
+
+def _before(match: Match, own: Sequence[int], source: Sequence[int], reach: int) -> Sides:
+    return (
+        own[max(0, match.start - reach) : match.start][::-1],
+        source[max(0, match.source_start - reach) : match.source_start][::-1],
+    )
+
+
+def _after(match: Match, own: Sequence[int], source: Sequence[int], reach: int) -> Sides:
+    return own[match.end : match.end + reach], source[match.source_end : match.source_end + reach]
+
+
+def _extended(match: Match, left: Match, right: Match) -> Match:
+    return Match(
+        match.start - left.end,
+        match.end + right.end,
+        match.source_start - left.source_end,
+        match.source_end + right.source_end,
+        match.edits + left.edits + right.edits,
+    )
 
 
 def _bridge(
-    piece: Match, anchor: Match, own: Sequence[int], source: Sequence[int], words_per_edit: int
-) -> Match | None:
-    between = [own[piece.end : anchor.start], source[piece.source_end : anchor.source_start]]
+    earlier: Match, later: Match, own: Sequence[int], source: Sequence[int], words_per_edit: int
+) -> int | None:
+    """The edits between two anchors, unless the words there are unrelated."""
+    between = [own[earlier.end : later.start], source[earlier.source_end : later.source_start]]
     for _ in ("front", "back"):
         equal = _equal_at_start(*between)
         between = [words[equal:][::-1] for words in between]
-    edits = edit_distance(*between, EDITS_IN_A_ROW + len(between[0]) // words_per_edit)
-    if edits is None:
-        return None
-    edits += piece.edits + anchor.edits
-    joined = Match(piece.start, anchor.end, piece.source_start, anchor.source_end, edits)
-    return joined if edits * words_per_edit <= joined.end - joined.start else None
+    # Edits may crowd together. Words that both sides have tell such a place from unrelated text.
+    shared = sum(map(set(between[1]).__contains__, between[0]))
+    at_most = EDITS_IN_A_ROW + len(between[0]) // words_per_edit + shared
+    return edit_distance(*between, at_most) if max(map(len, between)) - shared <= at_most else None

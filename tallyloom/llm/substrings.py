@@ -1,6 +1,7 @@
 """Passages that repeat across documents, exactly or with edits, found by collinear chaining.
 
-1. Each document offers its minimizers, a sample of its word k-mers, as seeds.
+1. Each document offers all its word k-mers as seeds. They are so short that every passage shares
+   several with its source, wherever its edits lie.
 2. A join pairs every seed with its first occurrence in the corpus. A passage that a million
    documents share thus gives a million matches, not their square.
 3. A document's matches with each source are chained, and the chains are aligned on the words.
@@ -16,10 +17,10 @@ import json
 from array import array
 from base64 import b64decode
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyloom.llm import arrays
-from tallyloom.llm.chaining import Match, align, collinear_chains
+from tallyloom.llm.chaining import Match, align, collinear_chains, passage_around
 from tallyloom.llm.tables import attach, discard, for_python, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
 from tallyloom.operators.skew import hot_keys, lookup_join, with_key_figures
@@ -54,19 +55,39 @@ FINDINGS = f"""
 class Chaining:
     """A passage has at least ``min_words`` words, and ``words_per_edit`` for each of its edits.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed. Neighbours in a
-    chain lie at most ``max_gap`` words apart.
+    It begins and ends with a word equal to the source's. Neighbours in a chain lie at most
+    ``max_gap`` words apart.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
-    seed_words: int = 8
-    window: int = 12
     max_gap: int = 100
 
     def __post_init__(self) -> None:
-        if self.min_words < self.seed_words + 2 * self.window:
-            raise ValueError("a passage must be long enough for two windows of seeds")
+        if self.min_words < 1 or self.words_per_edit < 2:
+            raise ValueError("a passage must have words, and more of them than edits")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of equal words that every passage is sure to have."""
+        return min(words // (edits + 1) for words, edits in self._hardest)
+
+    @cached_property
+    def chain_seeds(self) -> int:
+        """The seeds that make a chain worth aligning: half of those that any passage keeps."""
+        kept = min(words + 1 - self.seed_words * (edits + 1) for words, edits in self._hardest)
+        return (kept + 1) // 2
+
+    @cached_property
+    def reach(self) -> int:
+        """The most words of a source that a shortest passage can stand for."""
+        return self.min_words + self.min_words // self.words_per_edit
+
+    @property
+    def _hardest(self) -> list[tuple[int, int]]:
+        """Words and edits of the shortest passage, and of the shortest with one more edit."""
+        edits = self.min_words // self.words_per_edit
+        return [(self.min_words, edits), (self.words_per_edit * (edits + 1), edits + 1)]
 
 
 @frees_scratch
@@ -89,7 +110,7 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
         _later_occurrences(seeds.rows)
         .groupBy("doc_id")
         .agg(F.expr("collect_set(array(start, source_id, source_start)) AS matches"))
-        .where("size(matches) > 1")
+        .where(F.size("matches") >= settings.chain_seeds)
     )
     plans = store(_per_document(matches, partial(_plan, settings), PLAN))
     discard(seeds)
@@ -200,19 +221,13 @@ def _per_document(rows: DataFrame, step: Callable[..., tuple | None], schema: st
 
 
 def _seeds(settings: Chaining, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The k-mer with the least hash in each window, once for each position."""
-    span = settings.seed_words + settings.window - 1
+    """Every k-mer of every text."""
     for batch in arrays.in_slices(batches, "text", SLICE_BYTES):
         words = split_words(batch["text"])
-        counts = np.maximum(np.diff(words.offsets) - span + 1, 0)
-        if not counts.any():
-            continue
+        counts = np.maximum(np.diff(words.offsets) - settings.seed_words + 1, 0)
         grams = gram_hashes(words.hashes, settings.seed_words).view(np.int64)
-        least = np.lib.stride_tricks.sliding_window_view(grams, settings.window).argmin(axis=1)
-        windows = arrays.ragged_range(words.offsets[:-1], counts)
-        chosen = windows + least[windows]
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        rows = np.searchsorted(words.offsets, chosen, "right") - 1
+        chosen = arrays.ragged_range(words.offsets[:-1], counts)
+        rows = np.repeat(np.arange(len(batch)), counts)
         starts = (chosen - words.offsets[rows]).astype(np.int32)
         yield pa.record_batch(
             {"seed": grams[chosen], "doc_id": batch["doc_id"].take(rows), "start": starts}
@@ -234,11 +249,11 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(starts: Sequence[int], settings: Chaining) -> list[list[int]]:
-    """The word ranges of ascending seeds that follow each other without one missing between."""
+    """The word ranges of ascending seeds that follow each other without a word between."""
     runs: list[list[int]] = []
     for start in starts:
         end = start + settings.seed_words
-        if runs and end - runs[-1][1] <= settings.window:
+        if runs and start <= runs[-1][1]:
             runs[-1][1] = end
         else:
             runs.append([start, end])
@@ -248,19 +263,21 @@ def _runs(starts: Sequence[int], settings: Chaining) -> list[list[int]]:
 def _plan(settings: Chaining, doc_id: int, matches: list[list[int]]) -> tuple | None:
     """The chains of one document that are worth aligning, and the pages needed for it."""
     matches.sort()
-    slack, reach = settings.window - 1, settings.min_words
-    known = _runs([start for start, _, _ in matches], settings)
-    widened = ((max(0, start - slack), end + slack) for start, end in known)
-    stretches = [(start, end) for start, end in widened if end - start >= settings.min_words]
+    reach, known = settings.reach, _runs([start for start, _, _ in matches], settings)
+    stretches = [(start, end) for start, end in known if end - start >= settings.min_words]
+
+    def in_stretch(start: int) -> bool:
+        passed = bisect_right(stretches, start, key=lambda stretch: stretch[0])
+        return passed > 0 and start < stretches[passed - 1][1]
 
     def promising(chain: list[Match]) -> bool:
-        passed = bisect_right(stretches, chain[0].start, key=lambda stretch: stretch[0])
-        in_stretch = passed > 0 and chain[0].start < stretches[passed - 1][1]
-        return in_stretch or chain[-1].end - chain[0].start >= 2 * settings.seed_words
+        seeds = sum(anchor.end - anchor.start - settings.seed_words + 1 for anchor in chain)
+        return seeds >= settings.chain_seeds or in_stretch(chain[0].start)
 
+    shared = Counter(source_id for _, source_id, _ in matches)
     diagonals, anchors = defaultdict(list), defaultdict(list)
     for start, source_id, source_start in matches:
-        if source_id != doc_id:
+        if source_id != doc_id and (shared[source_id] >= settings.chain_seeds or in_stretch(start)):
             diagonals[source_id, source_start - start].append(start)
     for (source_id, shift), starts in diagonals.items():
         for start, end in _runs(starts, settings):
@@ -309,14 +326,19 @@ def _findings(
     own, least = texts[doc_id], settings.min_words
     explained, passages, windows = np.zeros(PAGE_WORDS * (max(own.pages) + 1), bool), [], []
 
-    for chain in chains:
-        anchors = [Match(**anchor) for anchor in chain["anchors"]]
-        if explained[anchors[0].start : anchors[-1].end].all():
-            continue
-        source = texts[chain["source_id"]]
-        for match in align(anchors, own, source, settings.words_per_edit, least):
-            if match.end - match.start >= max(least, settings.words_per_edit * match.edits):
-                passages.append((chain["source_id"], *match))
+    rules = settings.words_per_edit, least, settings.reach
+    sourced = [(chain["source_id"], [Match(**at) for at in chain["anchors"]]) for chain in chains]
+    for source_id, anchors in sourced:
+        if not explained[anchors[0].start : anchors[-1].end].all():
+            for match in align(anchors, own, texts[source_id], *rules):
+                passages.append((source_id, *match))
+                explained[match.start : match.end] = True
+
+    for source_id, anchors in sourced:
+        for anchor in anchors:
+            room = _room(anchor, explained, settings.reach)
+            if room and (match := passage_around(anchor, own, texts[source_id], *rules, room)):
+                passages.append((source_id, *match))
                 explained[match.start : match.end] = True
 
     for start, end in stretches:
@@ -327,6 +349,14 @@ def _findings(
     return (doc_id, passages, windows) if passages or windows else None
 
 
+def _room(anchor: Match, explained: np.ndarray, reach: int) -> tuple[int, int] | None:
+    """How many unexplained words lie right before and after an anchor, if it is unexplained too."""
+    if explained[anchor.start : anchor.end].any():
+        return None
+    sides = explained[: anchor.start][::-1][:reach], explained[anchor.end :][:reach]
+    return tuple(int(side.argmax()) if side.any() else reach for side in sides)
+
+
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text without the words in some ranges, which are sorted by start, and their number."""
     results = []

@@ -1,6 +1,7 @@
 """Chaining and alignment against quadratic programs, and passages against all windows."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,47 @@ def test_passages_have_exact_bounds_and_count_their_edits(spark):
     assert_rows(repeated_passages(documents(spark, rows)), expected)
 
 
+def garbled(words, places, kinds, chance):
+    """A made-up corruption: at each place a word is replaced, dropped or has another put before."""
+    changes = {"replace": lambda word: [f"not{word}"], "drop": lambda word: []}
+    changes["insert"] = lambda word: [f"not{word}", word]
+    parts = (
+        changes[chance.choice(kinds)](word) if at in places else [word]
+        for at, word in enumerate(words)
+    )
+    return sum(parts, [])
+
+
+def edited_pairs(repeats):
+    """Made-up passages of 50 to 100 words, each after a version with 5, 10 or 20% of edits."""
+    chance, mixes = random.Random(1), (["replace"], ["replace", "drop", "insert"])
+    cases = product((50, 60, 75, 100), (5, 10, 20), mixes, range(repeats))
+    for number, (size, percent, kinds, repeat) in enumerate(cases):
+        passage, edits = prose(f"pair{number}", size), size * percent // 100
+        evenly = range(3, size - 1, 100 // percent)[:edits]
+        places = chance.sample(range(1, size - 1), edits) if repeat else evenly
+        yield garbled(passage, places, kinds, chance), passage
+
+
+def framed(doc_id, words):
+    """A row with some words between 20 on either side that no other row has."""
+    own = [f"own{doc_id}x{n}" for n in range(40)]
+    return doc_id, own[:20] + words + own[20:]
+
+
+def test_passages_are_found_wherever_their_edits_lie(spark):
+    versions = [words for pair in edited_pairs(25) for words in pair]
+    texts = dict(framed(*version) for version in enumerate(versions))
+    found = repeated_passages(documents(spark, texts.items())).collect()
+    pairs = {(doc_id + 1, doc_id) for doc_id in range(0, len(texts), 2)}
+    assert {(row.doc_id, row.source_id) for row in found} == pairs
+    for row in found:
+        own = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert len(own) >= max(50, 5 * row.edits) and not any(word[:3] == "own" for word in own)
+        assert chaining.edit_distance(own, source, row.edits) is not None
+
+
 def test_earlier_fragments_do_not_hide_a_passage(spark):
     fragments = [(start, PASSAGE[start : start + 45]) for start in (0, 18, 35)]
     rows = [*fragments, (50, prose(1, 9) + PASSAGE), (51, PASSAGE + prose(2, 9))]
