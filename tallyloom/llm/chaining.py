@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, compress, count, pairwise, product
 from operator import ne
@@ -146,6 +147,8 @@ def longest_joins(
     Each match comes with the edits in the gap before it. Only a whole passage has to keep to the
     rate of edits, so later words can make up for a bad beginning.
     """
+    if parts[-1][1].end - parts[0][1].start < min_words:
+        return
     totals = list(accumulate(gap + part.edits for gap, part in parts))
     ends = [part._replace(edits=total) for (_, part), total in zip(parts, totals, strict=True)]
     credits = list(accumulate((last.end - words_per_edit * last.edits for last in ends[::-1]), max))
@@ -216,7 +219,7 @@ def passage_around(
     lefts, rights = (_furthest_possible(*side) for side in sides)
     spare = size + max(far - words_per_edit * edits for edits, far in enumerate(rights))
     affordable = [
-        edits + more
+        (size + left + rights[more]) // words_per_edit
         for edits, left in enumerate(lefts)
         if spare + left >= words_per_edit * edits
         for more in range(bisect_left(rights, min_words - size - left), len(rights))
@@ -226,13 +229,13 @@ def passage_around(
     if not affordable or words != source[anchor.source_start : anchor.source_end]:
         return None
     ends = (_equal_ends(*side, max(affordable)) for side in sides)
-    found = (_extended(anchor, left, right) for left, right in product(*ends))
     scored = [
-        (length - words_per_edit * match.edits, length, match)
-        for match in found
-        if (length := match.end - match.start) >= max(min_words, words_per_edit * match.edits)
+        (score, length, left, right)
+        for left, right in product(*ends)
+        if (length := size + left.end + right.end) >= min_words
+        and (score := length - words_per_edit * (left.edits + right.edits)) >= 0
     ]
-    return max(scored)[-1] if scored else None
+    return _extended(anchor, *max(scored)[2:]) if scored else None
 
 
 def _furthest_possible(own: Sequence[int], source: Sequence[int]) -> list[int]:
@@ -242,19 +245,30 @@ def _furthest_possible(own: Sequence[int], source: Sequence[int]) -> list[int]:
 
 
 def _equal_ends(own: Sequence[int], source: Sequence[int], most_edits: int) -> list[Match]:
-    """The longest prefixes that end in equal words, for each number of edits that gets further."""
-    ends, seen = [NOTHING], {}
-    for edits, front in zip(range(most_edits + 1), _wavefronts(own, source), strict=False):
-        best = ends[-1]
-        for diagonal, done in front.items():
-            for end in range(done, max(best.end, -diagonal, seen.get(diagonal, 0)), -1):
-                if own[end - 1] == source[end - 1 + diagonal]:
-                    best = Match(0, end, 0, end + diagonal, edits)
-                    break
-        seen = front
-        if best.end > ends[-1].end:
-            ends.append(best)
-    return ends
+    """The longest prefixes that end in equal words, for each number of edits up to ``most_edits``.
+
+    A row of the table of edit distances is kept as two bit sets, of the places where it rises and
+    where it falls (Myers, 1999). It is read only at equal words, of which unrelated text has few.
+    """
+    places, everywhere = defaultdict(int), (1 << len(source)) - 1
+    for at, word in enumerate(source):
+        places[word] |= 1 << at
+    rises, falls, ends, horizon = everywhere, 0, {0: (0, 0)}, most_edits + 1
+    for end, word in enumerate(own, start=1):
+        if end > horizon:
+            break
+        equal = places[word]
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (down | ~(level | up)) & everywhere, up & level & everywhere
+        while equal:
+            prefix = equal ^ (equal - 1)
+            equal &= ~prefix
+            edits = end + (rises & prefix).bit_count() - (falls & prefix).bit_count()
+            if edits <= most_edits:
+                ends[edits] = end, prefix.bit_length()
+                horizon = max(horizon, end + most_edits - edits + 1)
+    return [Match(0, end, 0, source_end, edits) for edits, (end, source_end) in ends.items()]
 
 
 def _before(match: Match, own: Sequence[int], source: Sequence[int], reach: int) -> Sides:

@@ -7,8 +7,11 @@
 3. A document's matches with each source are chained, and the chains are aligned on the words.
    Words travel in pages, so a task sees only the parts of a source that it needs.
 4. A seed's first occurrence may lie in a mere fragment of a passage, which would hide the full
-   copies from each other. So wherever a long stretch of known seeds is left unexplained, all its
-   windows are compared exactly. In the end no run of ``min_words`` words survives in two documents.
+   copies from each other. So the unexplained stretches that are dense in known seeds are seeded
+   again among themselves, and chained and aligned, with more partners in each pass, until none is
+   left. Copies are explained by their first partner and take no further part.
+5. Wherever a long unbroken run of known seeds is not wholly explained, all its windows are also
+   compared exactly. In the end no run of ``min_words`` words survives in two documents.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +34,32 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyloom.llm import arrays
-from tallyloom.llm.chaining import Match, align, collinear_chains, passage_around
+from tallyloom.llm.chaining import Match, align, collinear_chains, longest_joins, passage_around
 from tallyloom.llm.tables import attach, discard, for_python, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
-from tallyloom.operators.skew import hot_keys, lookup_join, with_key_figures
-from tallyloom.workspace import Stored, frees_scratch
+from tallyloom.operators.relational import stack
+from tallyloom.operators.skew import hot_keys, lookup_join, salted_join, with_key_figures
+from tallyloom.workspace import Stored, frees_scratch, is_small
 
 SLICE_BYTES = 2**20
 PAGE_WORDS = 128
+# All seeds together take several times the room of the texts, so they are matched share by share.
+SEED_SHARES = 4
+# Each pass pairs a seed with this many times the partners of the pass before.
+PARTNER_GROWTH = 4
 
 MATCH = "start int, end int, source_start int, source_end int, edits int"
 PLAN = f"""
     doc_id long,
     chains array<struct<source_id long, anchors array<struct<{MATCH}>>>>,
     stretches array<array<int>>,
+    unsettled array<array<int>>,
     pages array<struct<doc_id long, number int>>"""
 FINDINGS = f"""
     doc_id long,
     passages array<struct<source_id long, {MATCH}>>,
-    windows array<struct<seed long, start int>>"""
+    windows array<struct<seed long, start int>>,
+    seeds array<struct<seed long, start int, stretch int>>"""
 
 
 @dataclass(frozen=True)
@@ -83,6 +94,14 @@ class Chaining:
         """The most words of a source that a shortest passage can stand for."""
         return self.min_words + self.min_words // self.words_per_edit
 
+    def least_stretch(self, step: int) -> int:
+        """The words that known seeds must span to be seeded again after pass ``step``, from 0.
+
+        Edits near its ends leave a passage's seeds a shorter span. That is allowed for at first.
+        Allowing it for good would compare all the holders of a common line with each other.
+        """
+        return self.min_words - max(0, 2 - step) * (self.min_words // self.words_per_edit)
+
     @property
     def _hardest(self) -> list[tuple[int, int]]:
         """Words and edits of the shortest passage, and of the shortest with one more edit."""
@@ -103,22 +122,28 @@ def repeated_passages(docs: DataFrame, settings: Chaining = Chaining()) -> DataF
     read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    seeds = store(
-        for_python(texts).mapInArrow(partial(_seeds, settings), "seed long, doc_id long, start int")
-    )
-    matches = (
-        _later_occurrences(seeds.rows)
-        .groupBy("doc_id")
-        .agg(F.expr("collect_set(array(start, source_id, source_start)) AS matches"))
-        .where(F.size("matches") >= settings.chain_seeds)
-    )
-    plans = store(_per_document(matches, partial(_plan, settings), PLAN))
-    discard(seeds)
-
-    findings = _align_plans(plans.rows, texts, settings)
+    shares = 1 if is_small(texts) else SEED_SHARES
+    matches = [_first_matches(texts, settings, share, shares) for share in range(shares)]
+    plans = _plans(stack([part.rows for part in matches]), settings, 0)
+    discard(*matches)
+    findings = _align_plans(plans, texts, settings, 0)
     windows = findings.rows.select("doc_id", F.inline("windows"))
     exact = _runs_of_windows(_later_occurrences(windows), settings)
-    return store(findings.rows.select("doc_id", F.inline("passages")).unionByName(exact)).rows
+    passages = findings.rows.select("doc_id", F.inline("passages"))
+
+    for step in count(1):
+        again = findings.rows.select("doc_id", F.inline("seeds"))
+        if again.isEmpty():
+            break
+        plans = _plans(_earlier_stretches(again, PARTNER_GROWTH**step), settings, step)
+        if plans.rows.isEmpty():
+            break
+        findings = _align_plans(plans, texts, settings, step, passages)
+        passages = passages.union(findings.rows.select("doc_id", F.inline("passages")))
+
+    aligned = passages.selectExpr("doc_id AS owner", "start AS first", "end AS last")
+    inside = F.expr("doc_id = owner AND first <= start AND end <= last")
+    return store(passages.unionByName(exact.join(aligned, inside, "left_anti"))).rows
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -153,6 +178,15 @@ def deduplicate_passages(docs: DataFrame, settings: Chaining = Chaining()) -> Da
     return remove_passages(docs, repeated_passages(docs, settings))
 
 
+def _first_matches(texts: DataFrame, settings: Chaining, share: int, shares: int) -> Stored:
+    """The later occurrences of the seeds that fall into one of so many ``shares``."""
+    chosen = partial(_seeds, settings, share, shares)
+    seeds = store(for_python(texts).mapInArrow(chosen, "seed long, doc_id long, start int"))
+    matches = store(_later_occurrences(seeds.rows))
+    discard(seeds)
+    return matches
+
+
 def _later_occurrences(seeds: DataFrame) -> DataFrame:
     """Every occurrence of a seed but its first, beside that first one."""
     return (
@@ -162,9 +196,38 @@ def _later_occurrences(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _align_plans(plans: DataFrame, texts: DataFrame, settings: Chaining) -> Stored:
-    """Bring each plan the pages that it names, and align its chains on them."""
-    requests = plans.select("doc_id", F.explode("pages").alias("page"))
+def _earlier_stretches(seeds: DataFrame, partners: int) -> DataFrame:
+    """Every occurrence of a seed, beside those in the first ``partners`` stretches before it."""
+    place = F.row_number().over(Window.partitionBy("seed").orderBy("doc_id", "stretch"))
+    firsts = (
+        seeds.groupBy("seed", "doc_id", "stretch")
+        .agg(F.min("start").alias("source_start"))
+        .withColumn("place", place)
+        .where(F.col("place") <= partners)
+        .selectExpr("seed", "doc_id AS source_id", "stretch AS source_stretch", "source_start")
+    )
+    return (
+        salted_join(seeds, firsts, "seed")
+        .where("array(source_id, source_stretch) < array(doc_id, stretch)")
+        .select("doc_id", "start", "source_id", "source_start")
+    )
+
+
+def _plans(matches: DataFrame, settings: Chaining, step: int) -> Stored:
+    """Gather the matches of each document, and chain them."""
+    gathered = (
+        matches.groupBy("doc_id")
+        .agg(F.expr("collect_set(array(start, source_id, source_start)) AS matches"))
+        .where(F.size("matches") >= settings.chain_seeds)
+    )
+    return store(_per_document(gathered, partial(_plan, settings, step), PLAN))
+
+
+def _align_plans(
+    plans: Stored, texts: DataFrame, settings: Chaining, step: int, earlier: DataFrame | None = None
+) -> Stored:
+    """Bring each plan its pages and ``earlier`` passages, align its chains, and discard it."""
+    requests = plans.rows.select("doc_id", F.explode("pages").alias("page"))
     wanted = store(
         requests.groupBy("page.doc_id").agg(F.collect_set("page.number").alias("numbers")),
         total=F.sum(F.size("numbers")),
@@ -179,9 +242,12 @@ def _align_plans(plans: DataFrame, texts: DataFrame, settings: Chaining) -> Stor
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("page.doc_id", "page.number", "words")).alias("pages"))
     )
-    ready = plans.drop("pages").join(delivered, "doc_id")
-    findings = store(_per_document(ready, partial(_findings, settings), FINDINGS))
-    discard(wanted)
+    ready = plans.rows.drop("pages").join(delivered, "doc_id")
+    if earlier is not None:
+        ranges = earlier.groupBy("doc_id").agg(F.expr("collect_set(array(start, end)) AS earlier"))
+        ready = ready.join(ranges, "doc_id", "left")
+    findings = store(_per_document(ready, partial(_findings, settings, step), FINDINGS))
+    discard(wanted, plans)
     return findings
 
 
@@ -220,14 +286,17 @@ def _per_document(rows: DataFrame, step: Callable[..., tuple | None], schema: st
     return rows.select(F.to_json(F.struct("*")).alias("row")).mapInArrow(run, schema)
 
 
-def _seeds(settings: Chaining, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every k-mer of every text."""
+def _seeds(
+    settings: Chaining, share: int, shares: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every k-mer of every text whose hash falls into one of so many ``shares``."""
     for batch in arrays.in_slices(batches, "text", SLICE_BYTES):
         words = split_words(batch["text"])
         counts = np.maximum(np.diff(words.offsets) - settings.seed_words + 1, 0)
         grams = gram_hashes(words.hashes, settings.seed_words).view(np.int64)
         chosen = arrays.ragged_range(words.offsets[:-1], counts)
-        rows = np.repeat(np.arange(len(batch)), counts)
+        wanted = grams[chosen] % shares == share
+        chosen, rows = chosen[wanted], np.repeat(np.arange(len(batch)), counts)[wanted]
         starts = (chosen - words.offsets[rows]).astype(np.int32)
         yield pa.record_batch(
             {"seed": grams[chosen], "doc_id": batch["doc_id"].take(rows), "start": starts}
@@ -260,11 +329,36 @@ def _runs(starts: Sequence[int], settings: Chaining) -> list[list[int]]:
     return runs
 
 
-def _plan(settings: Chaining, doc_id: int, matches: list[list[int]]) -> tuple | None:
-    """The chains of one document that are worth aligning, and the pages needed for it."""
+def _dense_stretches(runs: Sequence[Sequence[int]], least: int) -> list[tuple[int, int, int]]:
+    """The ascending word ranges that fill half of some span of ``least`` words or more.
+
+    Overlapping spans make one stretch. Each range is given with the start of its stretch.
+    """
+    if not runs or runs[-1][1] - runs[0][0] < least:
+        return []
+    gaps = [0, *(later[0] - earlier[1] for earlier, later in pairwise(runs))]
+    parts = [(gap, Match(*run, *run)) for gap, run in zip(gaps, runs, strict=True)]
+    spans = {span.start: span.end for span in longest_joins(parts, 2, least)}
+    dense, stretch, stretch_end = [], 0, 0
+    for start, end in runs:
+        stretch = start if start >= stretch_end else stretch
+        stretch_end = max(stretch_end, spans.get(start, 0))
+        if end <= stretch_end:
+            dense.append((start, end, stretch))
+    return dense
+
+
+def _plan(settings: Chaining, step: int, doc_id: int, matches: list[list[int]]) -> tuple | None:
+    """The chains of one document that are worth aligning, and the pages needed for it.
+
+    A seed that got as many partners as this pass gives is unsettled: it may have more.
+    """
     matches.sort()
     reach, known = settings.reach, _runs([start for start, _, _ in matches], settings)
     stretches = [(start, end) for start, end in known if end - start >= settings.min_words]
+    partners = Counter(start for start, _, _ in matches)
+    crowded = [start for start, number in partners.items() if number >= PARTNER_GROWTH**step]
+    unsettled = _dense_stretches(_runs(crowded, settings), settings.least_stretch(step))
 
     def in_stretch(start: int) -> bool:
         passed = bisect_right(stretches, start, key=lambda stretch: stretch[0])
@@ -289,12 +383,12 @@ def _plan(settings: Chaining, doc_id: int, matches: list[list[int]]) -> tuple |
     ]
     chains.sort(key=lambda entry: (entry[1][0].start - entry[1][-1].end, entry))
 
-    ranges = [(doc_id, start, end) for start, end in stretches]
+    ranges = [(doc_id, start, end) for start, end, *_ in stretches + unsettled]
     for source_id, chain in chains:
         ranges.append((doc_id, chain[0].start - reach, chain[-1].end + reach))
         ranges.append((source_id, chain[0].source_start - reach, chain[-1].source_end + reach))
     pages = {(owner, page) for owner, start, end in ranges for page in _page_numbers(start, end)}
-    return (doc_id, chains, stretches, sorted(pages)) if pages else None
+    return (doc_id, chains, stretches, unsettled, sorted(pages)) if pages else None
 
 
 def _page_numbers(start: int, end: int) -> range:
@@ -316,15 +410,24 @@ class _PagedWords:
 
 
 def _findings(
-    settings: Chaining, doc_id: int, chains: list[dict], stretches: list, pages: list[dict]
+    settings: Chaining,
+    step: int,
+    doc_id: int,
+    chains: list[dict],
+    stretches: list,
+    unsettled: list,
+    pages: list[dict],
+    earlier: Sequence[list[int]] = (),
 ) -> tuple | None:
-    """The passages of one document, and the windows in its stretches that they don't cover."""
+    """The passages of one document, and the windows and unsettled seeds that they don't cover."""
     texts: dict[int, _PagedWords] = defaultdict(_PagedWords)
     # Of different texts under one id, the fuller page counts.
     for page in sorted(pages, key=lambda page: (len(page["words"]), page["words"])):
         texts[page["doc_id"]].pages[page["number"]] = array("I", b64decode(page["words"])).tolist()
     own, least = texts[doc_id], settings.min_words
     explained, passages, windows = np.zeros(PAGE_WORDS * (max(own.pages) + 1), bool), [], []
+    for start, end in earlier:
+        explained[start:end] = True
 
     rules = settings.words_per_edit, least, settings.reach
     sourced = [(chain["source_id"], [Match(**at) for at in chain["anchors"]]) for chain in chains]
@@ -346,7 +449,15 @@ def _findings(
         before = arrays.offsets_of(explained[start:end])
         free = np.flatnonzero((before[least:] - before[:-least] < least)[: len(grams)])
         windows.extend(zip(grams[free].tolist(), (start + free).tolist(), strict=True))
-    return (doc_id, passages, windows) if passages or windows else None
+
+    size, left, seeds = settings.seed_words, [], []
+    for start, end, _ in unsettled:
+        edges = start + np.flatnonzero(np.diff(explained[start:end], prepend=True, append=True))
+        left.extend(run for run in edges.reshape(-1, 2).tolist() if run[1] - run[0] >= size)
+    for start, end, stretch in _dense_stretches(left, settings.least_stretch(step)):
+        grams = gram_hashes(np.array(own[start:end], np.uint64), size).view(np.int64)
+        seeds.extend((seed, at, stretch) for at, seed in enumerate(grams.tolist(), start))
+    return (doc_id, passages, windows, seeds) if passages or windows or seeds else None
 
 
 def _room(anchor: Match, explained: np.ndarray, reach: int) -> tuple[int, int] | None:

@@ -46,6 +46,19 @@ def test_edit_distances_equal_the_full_table(own, source, at_most):
     assert chaining.edit_distance(own, source, at_most) == (row[-1] if row[-1] <= at_most else None)
 
 
+@given(WORDS, WORDS)
+@settings(deadline=None, database=None)
+def test_the_passage_around_an_anchor_is_the_best_of_all(own, source):
+    own, source = [7, 8, 9, *own], [7, 8, 9, *source]
+    scores = [
+        end - 3 * chaining.edit_distance(own[:end], source[:source_end], 12)
+        for end, source_end in product(range(6, len(own) + 1), range(4, len(source) + 1))
+        if own[end - 1] == source[source_end - 1]
+    ]
+    found = chaining.passage_around(Match(0, 3, 0, 3), own, source, 3, 6, 9, (9, 9))
+    assert (found.end - 3 * found.edits if found else -1) == max([-1, *scores])
+
+
 def test_passages_have_exact_bounds_and_count_their_edits(spark):
     fuzzy = [*edited(PASSAGE, 20)[:40], "inserted", *PASSAGE[40:60], *PASSAGE[61:]]
     rows = [
@@ -109,6 +122,22 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert_rows(cleaned.select("doc_id", "text"), [(51, " ".join(prose(2, 9)))])
 
 
+def test_earlier_fragments_do_not_hide_an_edited_passage(spark):
+    fragments = [(start, PASSAGE[start : start + 45]) for start in (0, 18, 35)]
+    # The edit is made up for the test. Every window of 50 words holds it.
+    rows = [*fragments, (50, prose(1, 9) + PASSAGE), (51, edited(PASSAGE, 40) + prose(2, 9))]
+    assert_rows(repeated_passages(documents(spark, rows)), [(51, 50, 0, 80, 9, 89, 1)])
+
+
+def test_passes_that_explain_nothing_do_not_end_the_search(spark):
+    quotes = [PASSAGE[start : start + 45] for start in (0, 18, 35)] * 20
+    # The edits are made up for the test.
+    texts = [*quotes, PASSAGE, edited(PASSAGE, *range(5, 75, 10)), PASSAGE]
+    rows = [framed(*text) for text in enumerate(texts)]
+    expected = [(61, 60, 20, 100, 20, 100, 7), (62, 60, 20, 100, 20, 100, 0)]
+    assert_rows(repeated_passages(documents(spark, rows)), expected)
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_no_window_survives_twice_and_unique_words_stay(spark, configure):
     configure({BROADCAST_VALUES.setting: 0})
