@@ -13,6 +13,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return is_edge.nonzero()[0]
+
+
 def ragged_range(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + length)``, one after the other."""
     offsets = offsets_of(lengths)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, compress, count, pairwise, product
 from operator import ne
@@ -59,6 +59,8 @@ def chain_scores(anchors: Sequence[Match]) -> list[tuple[float, int]]:
     Fenwick tree along the source, finds every best predecessor in logarithmic time.
     """
     source_ends = sorted({anchor.source_end for anchor in anchors})
+    if all(anchor.source_start < source_ends[0] for anchor in anchors):
+        return [(anchor.end - anchor.start, -1) for anchor in anchors]
     tree = PrefixMaxima(len(source_ends), (0.0, -1))
     waiting = sorted(range(len(anchors)), key=lambda number: -anchors[number].end)
     scores: list[tuple[float, int]] = []
@@ -210,12 +212,14 @@ def passage_around(
     Unlike ``align``, this also takes words whose edits don't make up for themselves, without which
     a passage near the least length or the highest rate of edits would be lost.
     """
+    size = anchor.end - anchor.start
+    if size + sum(room) < min_words:
+        return None
     (before, source_before), (after, source_after) = (
         side(anchor, own, source, reach) for side in (_before, _after)
     )
     sides = (before[: room[0]], source_before), (after[: room[1]], source_after)
-    size = anchor.end - anchor.start
-    # A word that the source lacks is surely an edit, which rules out most anchors at little cost.
+    # A word that the source has run out of is surely an edit, which cheaply rules out most anchors.
     lefts, rights = (_furthest_possible(*side) for side in sides)
     spare = size + max(far - words_per_edit * edits for edits, far in enumerate(rights))
     affordable = [
@@ -240,8 +244,13 @@ def passage_around(
 
 def _furthest_possible(own: Sequence[int], source: Sequence[int]) -> list[int]:
     """For 0, 1, 2, ... edits: a bound on how many of ``own`` words they can align."""
-    known = set(source)
-    return [*(at for at, word in enumerate(own) if word not in known), len(own)]
+    unused, bounds = dict(Counter(source)), []
+    for at, word in enumerate(own):
+        if unused.get(word):
+            unused[word] -= 1
+        else:
+            bounds.append(at)
+    return [*bounds, len(own)]
 
 
 def _equal_ends(own: Sequence[int], source: Sequence[int], most_edits: int) -> list[Match]:
@@ -261,6 +270,8 @@ def _equal_ends(own: Sequence[int], source: Sequence[int], most_edits: int) -> l
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
         rises, falls = (down | ~(level | up)) & everywhere, up & level & everywhere
+        # Prefixes are at least as many edits apart as their lengths differ.
+        equal &= (1 << (end + most_edits)) - (1 << max(0, end - most_edits - 1))
         while equal:
             prefix = equal ^ (equal - 1)
             equal &= ~prefix

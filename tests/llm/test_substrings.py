@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm import chaining
+from tallyloom.llm import chaining, substrings
 from tallyloom.llm.chaining import Match
+from tallyloom.llm.seeds import TEXT_BYTES_PER_BUCKET, first_matches
 from tallyloom.llm.substrings import deduplicate_passages, repeated_passages
 from tallyloom.llm.tables import BROADCAST_VALUES
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashing_columns, words_of
@@ -174,3 +175,47 @@ def test_odd_rows(spark):
     )
     untouched = cleaned.where("removed_words = 0").select("doc_id", *(f"`{c}`" for c in CLASHING))
     assert_rows(untouched, [(doc_id, *["mine"] * len(CLASHING)) for doc_id in (None, 1, 2, 3)])
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_packed_seeds_meet_their_first_occurrence(spark, configure):
+    configure({TEXT_BYTES_PER_BUCKET.setting: 100})
+    chance = random.Random(3)
+    rows = [(chance.randint(-9, 9) << 59, chance.choices("abc", k=size)) for size in range(40)]
+    rows += rows[-3:]
+    places = [(id_, at, tuple(words[at : at + 4])) for id_, words in rows for at in range(37)]
+    firsts, expected = {}, set()
+    for doc_id, at, seed in sorted(places):
+        if len(seed) == 4 and firsts.setdefault(seed, (doc_id, at)) != (doc_id, at):
+            expected.add((doc_id, at, *firsts[seed]))
+    tables = first_matches(documents(spark, rows).select("doc_id", "text").repartition(5), 4)
+    found = [row for table in tables for row in table.rows.collect()]
+    triples = {(id_, *flat[at : at + 3]) for id_, flat in found for at in range(0, len(flat), 3)}
+    assert triples == expected
+
+
+def test_a_word_that_the_source_repeats_too_seldom_is_not_aligned(monkeypatch):
+    own, anchor, rules = [1] * 200, Match(70, 74, 0, 4), (5, 50, 60, (60, 60))
+    found = chaining.passage_around(anchor, own, [1] * 40 + [2] * 30, *rules)
+    assert found == Match(70, 120, 0, 40, 10)
+    monkeypatch.setattr(chaining, "_equal_ends", lambda *_: pytest.fail("aligned in vain"))
+    assert chaining.passage_around(anchor, own, [1] * 39 + [2] * 30, *rules) is None
+
+
+def test_lists_of_chains_and_passages_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], substrings.store
+
+    def plan_of(rows):
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+    def recording_store(rows, **figures):
+        plans.append(plan_of(rows))
+        return store(rows, **figures)
+
+    monkeypatch.setattr(substrings, "store", recording_store)
+    cleaned = deduplicate_passages(documents(spark, [(1, PASSAGE), (2, PASSAGE)]))
+    joins = [line for plan in [*plans, plan_of(cleaned)] for line in plan.splitlines()]
+    by_document = [line for line in joins if "BroadcastHashJoin [doc_id" in line]
+    # The one that is left carries page numbers, which are counted beforehand.
+    assert len(by_document) == 1
+    assert_rows(cleaned.select("doc_id", "removed_words"), [(1, 0), (2, 80)])
