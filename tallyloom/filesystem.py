@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a disk that is mounted on this machine."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arithmetic import count_sum
+from tallyloom import limits
 from tallyloom.functions.parsing import date_text, field
 from tallyloom.operators import csv_lines
 from tallyloom.operators.relational import latest_versions, stack
+from tallyloom.sources.positions import FILE_NAME, with_line_order
 from tallyloom.sources.readers import in_partitions, partition_count, read_line_texts, read_lines
 from tallyloom.sources.schemas import POST_EXPORT, POST_LINES
 from tallyloom.sources.sinks import Outputs, publish
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.replay import export_name
-from tallyloom.streaming.runner import FILE_BY_FILE, Pace, run_stream
+from tallyloom.streaming.runner import FILE_BY_FILE, Pace, growing_state, run_stream
 from tallyloom.streaming.sources import export_lines, numbered
 from tallyloom.streaming.tables import StreamTable
-from tallyloom.workspace import concurrently, frees_scratch, materialize
+from tallyloom.workspace import concurrently, estimated_bytes, frees_scratch
 
 ORIGIN = ["file_name", "line_no"]
 LEDGER_COUNTS = ["data_lines", "valid_lines", "new_posts", "known_posts"]
+LEDGER_SUMS = [f"coalesce(sum({name}), 0) AS {name}" for name in LEDGER_COUNTS]
 
 
 def is_link_line() -> Column:
@@ -94,7 +96,11 @@ def count_posts_per_date(
         lines = csv_lines.data_lines(numbered(batch))
         arrived = lines.select(post_date, F.lit(1).alias("post_count"))
         if output_mode == "complete":
-            table.replace(summed_counts(arrived.union(table.read())), batch_id)
+            counts = arrived.union(stored := table.read())
+            # Shuffling a small file and a short table would take longer than adding them up.
+            is_short = estimated_bytes(stored) <= limits.SMALL_INPUT_BYTES.of(stored)
+            is_little = is_short and partition_count(batch) == 1
+            table.replace(summed_counts(counts.coalesce(1) if is_little else counts), batch_id)
         else:
             table.add(summed_counts(arrived), batch_id)
         if shown_rows:
@@ -105,8 +111,7 @@ def count_posts_per_date(
 
 
 def _identified(lines: DataFrame) -> DataFrame:
-    lacks_id = F.col("line_text").startswith(",")
-    reason = F.coalesce("reject_reason", F.when(lacks_id, "missing_id"))
+    reason = F.expr("coalesce(reject_reason, if(startswith(line_text, ','), 'missing_id', NULL))")
     return csv_lines.check_lines(lines, POST_EXPORT).withColumn("reject_reason", reason)
 
 
@@ -147,45 +152,44 @@ def keep_export_ledger(
 
     Delivers ``ledger``, with one row for each export in the order of arrival. Each batch takes one
     file. A large export may land as ``NAME.part1``, ``NAME.part2`` and so on, and counts once.
+
+    The ids seen so far are the stream's state, so a batch looks up its own and reads no others.
     """
-    sightings = StreamTable(spark, f"{output_dir}/posts", "id string, file_name string, batch long")
     numbers = ", ".join(f"{name} long" for name in ["batch_no", *LEDGER_COUNTS, "total_posts"])
     ledger = StreamTable(spark, f"{output_dir}/ledger", f"file_name string, {numbers}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered(batch).withColumn("file_name", export_name("file_name"))
-        post = F.when(F.isnull("reject_reason"), field(F.col("line_text"), 0)).alias("id")
-        data = _identified(lines).select("file_name", post, F.lit(1).alias("lines"))
-        headers = lines.where("line_no = 1").select("file_name")
-        by_post = stack([data, headers]).groupBy("id", "file_name")
-        tallies = materialize(by_post.agg(F.count("lines").alias("data_lines")))
-
-        earlier = sightings.read(tallies.select("id")).where(F.col("batch") < batch_id)
-        fresh = tallies.dropna().join(earlier, ["id", "file_name"], "left_anti")
-        known = earlier.selectExpr("id", "1 AS known_posts").distinct()
-        fresh = materialize(fresh.join(known, "id", "left").fillna(0))
-        sightings.add(fresh.selectExpr("id", "file_name", f"{batch_id}L AS batch"), batch_id)
-        entries = [
-            ledger.read(),
-            tallies.selectExpr("file_name", "data_lines", "nvl2(id, data_lines, 0) AS valid_lines"),
-            fresh.selectExpr("file_name", "known_posts", "1 - known_posts AS new_posts"),
-        ]
-        ledger.replace(_balanced(stack(entries)), batch_id)
+        entry = batch.selectExpr("max(file_name) AS file_name", *LEDGER_SUMS)
+        ledger.replace(_balanced(stack([ledger.read(), entry.dropna()])), batch_id)
 
     pace = Pace(files_per_batch=1, interval=interval)
-    run_stream(export_lines(spark, source, pace), output_dir, on_batch, pace)
-    sightings.finish()
+    entries = _ledger_entries(export_lines(spark, source, pace))
+    run_stream(entries, output_dir, on_batch, pace, settings=growing_state(spark))
     return {"ledger": ledger.finish()}
 
 
+def _ledger_entries(lines: DataFrame) -> DataFrame:
+    """A stream of what each line, and each first sight of a post, adds to its export's counts."""
+    export = export_name("file_name").alias("file_name")
+    post = F.when(F.isnull("reject_reason"), field(F.col("line_text"), 0)).alias("id")
+    data = _identified(with_line_order(lines)).select(export, post)
+    sightings = data.dropna().selectExpr("*", "explode(array(file_name, NULL)) AS within")
+    # A post counts as known once in each export, which its first sight anywhere turns into new.
+    posts = sightings.dropDuplicates(["id", "within"]).selectExpr(
+        "file_name", "nvl2(within, 0, 1) AS new_posts", "nvl2(within, 1, -1) AS known_posts"
+    )
+    tallies = data.selectExpr("file_name", "1 AS data_lines", "nvl2(id, 1, 0) AS valid_lines")
+    return stack([tallies, posts, lines.selectExpr(FILE_NAME).select(export)])
+
+
 def _balanced(entries: DataFrame) -> DataFrame:
     """One ledger row for each export. One that has no ``batch_no`` yet comes last."""
-    sums = (count_sum(name).alias(name) for name in LEDGER_COUNTS)
-    exports = entries.groupBy("file_name").agg(F.min("batch_no").alias("place"), *sums)
-    arrival = Window.orderBy(F.asc_nulls_last("place"))
-    return exports.select(
+    sums = map(F.expr, ["min(batch_no) AS place", *LEDGER_SUMS])
+    exports = entries.coalesce(1).groupBy("file_name").agg(*sums)
+    so_far = "OVER (ORDER BY place NULLS LAST)"
+    return exports.selectExpr(
         "file_name",
-        F.count("*").over(arrival).alias("batch_no"),
+        f"count(*) {so_far} AS batch_no",
         *LEDGER_COUNTS,
-        F.sum("new_posts").over(arrival).alias("total_posts"),
+        f"sum(new_posts) {so_far} AS total_posts",
     )

@@ -20,14 +20,17 @@ SESSION_SETTINGS = {
 }
 
 # On a local disk, Hadoop starts a process for every checksum file and every atomic rename.
-ONE_MACHINE_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
 }
+ONE_MACHINE_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    **LOCAL_CHECKPOINT_SETTINGS,
+}
 
 
 def build_session(

@@ -7,8 +7,11 @@ row per split shifts those counts into place, so no file ever has to fit into on
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tallyloom.sources.memory import from_rows
 from tallyloom.workspace import materialize
 
 SPLIT = ["_file", "_split_start"]
+FILE_NAME = "url_decode(replace(substring_index(_file, '/', -1), '+', '%2B')) AS file_name"
 
 
 def with_split(scan: DataFrame) -> DataFrame:
@@ -52,6 +56,28 @@ def with_line_numbers(records: DataFrame, fixed_splits: bool = False) -> DataFra
     return numbered.drop("_split_start", "_count", "_shift")
 
 
+def with_line_order(records: DataFrame) -> DataFrame:
+    """Like ``with_line_numbers``, but ``line_no`` may skip numbers between the splits of a file.
+
+    Each split counts on from the bytes before it. That takes one pass, so it works on a stream.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = Counter()
+        for batch in batches:
+            numbers = np.arange(len(batch))
+            rows = pa.table(batch.select(SPLIT)).append_column("row", pa.array(numbers))
+            spans = rows.group_by(SPLIT, False).aggregate([("row", "min"), ("row", "count")])
+            for span in spans.to_pylist():
+                split, first = (span["_file"], span["_split_start"]), span["row_min"]
+                numbers[first : first + span["row_count"]] += split[1] + counted[split] + 1 - first
+                counted[split] += span["row_count"]
+            yield batch.append_column("line_no", pa.array(numbers))
+
+    schema = records.selectExpr("*", "0L AS line_no").schema
+    return records.mapInArrow(count, schema).selectExpr("*", FILE_NAME)
+
+
 def with_positions(records: DataFrame) -> DataFrame:
     """Add ``line_no`` and also ``file_no`` and ``row_no``, which count through files by path."""
     numbered = with_line_numbers(records)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.workspace import frees_scratch
+from tallyloom.filesystem import is_local
+from tallyloom.session import LOCAL_CHECKPOINT_SETTINGS
+from tallyloom.workspace import frees_scratch, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -27,27 +31,63 @@ FILE_BY_FILE = Pace()
 ALL_AT_ONCE = Pace(files_per_batch=0)
 
 
+def growing_state(spark: SparkSession) -> dict[str, Any]:
+    """Settings under which a batch reads and writes only the part of a state that it touches."""
+    store = "spark.sql.streaming.stateStore"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    # Each partition of the state costs a task and a file in every batch.
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {
+        f"{store}.providerClass": provider,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{store}.rocksdb.trackTotalNumberOfRows": False,
+        "spark.sql.shuffle.partitions": partitions,
+    }
+
+
 def run_stream(
     rows: DataFrame,
     output_dir: str,
     on_batch: Callable[[DataFrame, int], None],
     pace: Pace,
     output_mode: str = "append",
+    settings: Mapping[str, Any] | None = None,
 ) -> None:
     """Hand each micro-batch to ``on_batch``, going on from the checkpoint in ``output_dir``.
 
     After a failure Spark hands over the same batch under the same id again, so ``on_batch`` must
-    do no harm when it is repeated.
+    do no harm when it is repeated. The Spark ``settings`` hold for this stream only.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .foreachBatch(frees_scratch(on_batch))
         .trigger(**trigger)
-        .start()
     )
+    spark = rows.sparkSession
+    local = LOCAL_CHECKPOINT_SETTINGS if is_local(spark, output_dir) else {}
+    unchosen = {name: value for name, value in local.items() if not spark.conf.get(name, None)}
+    with _configured(spark, unchosen):
+        # A stream takes a copy of its session's settings when it starts.
+        with _configured(spark, settings or {}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -16,10 +16,11 @@ from tallyloom import limits
 from tallyloom.jobs import chat, exports, groceries, reviews, routes
 from tallyloom.plans.chat import stream_clock_window_word_count
 from tallyloom.plans.exports import stream_export_ledger
+from tallyloom.sources.positions import with_line_order, with_split
 from tallyloom.sources.schemas import AIRLINE_ROUTES, CHAT_LINES
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace
-from tallyloom.streaming.sources import chat_lines
+from tallyloom.streaming.sources import chat_lines, numbered
 from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_lines
 
@@ -278,3 +279,42 @@ def test_a_stream_table_merges_its_parts_and_ignores_replays(spark, tmp_path):
     # The folders of batches 0 and 1 stay because other runs made them.
     spans = sorted(tuple(map(int, folder.name.split("-")[1:])) for folder in tmp_path.iterdir())
     assert spans == [(0, 0), (0, 7), (1, 1), (8, 8)]
+
+
+def test_a_ledger_batch_reads_no_table_of_earlier_posts(spark, tmp_path, monkeypatch):
+    sizes, scan = [], StreamTable._scan
+
+    def measured_scan(table, parts):
+        sizes.append(scan(table, parts).count())
+        return scan(table, parts)
+
+    monkeypatch.setattr(StreamTable, "_scan", measured_scan)
+    paths, settings = (str(tmp_path / "drop"), str(tmp_path / "out")), spark.conf.getAll
+    for name, ids in (("a +%.csv", range(100)), ("b.csv", range(97, 102))):
+        # The first line is the header, although it looks like a post.
+        write_lines(tmp_path / "drop" / name, *(f"{id_}" + "," * 11 for id_ in ids))
+        ledger = exports.keep_export_ledger(spark, *paths)["ledger"]
+    assert_rows(ledger, [("a +%.csv", 1, 99, 99, 99, 0, 99), ("b.csv", 2, 4, 4, 2, 2, 101)])
+    assert max(sizes) == 2 and spark.conf.getAll == settings
+
+
+def test_lines_keep_their_order_across_splits_and_batches(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    texts = [str(number) for number in range(200)]
+    scan = with_split(spark.read.text(write_lines(tmp_path / "a.csv", *texts)))
+    lines = dict(with_line_order(scan).select("line_no", "value").collect())
+    assert lines[1] == "0" and [lines[line_no] for line_no in sorted(lines)] == texts
+
+
+def test_a_small_batch_is_numbered_without_a_further_pass(spark, tmp_path):
+    batch = with_split(spark.read.text(write_lines(tmp_path / "a +%.csv", "head", "", "last")))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "numbering")
+    try:
+        lines = numbered(batch.withColumnRenamed("value", "line_text")).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert lines == [("a +%.csv", 1, "head"), ("a +%.csv", 2, ""), ("a +%.csv", 3, "last")]
+    assert len(tracker.getJobIdsForGroup("numbering")) == 1
