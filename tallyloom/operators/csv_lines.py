@@ -5,6 +5,8 @@ Working on lines instead of parsed CSV keeps broken lines visible, with their te
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,13 @@ def field_frequencies(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a file's first line nor blank."""
-    return lines.where((F.col("line_no") != 1) & ~parsing.is_blank(F.col("line_text")))
+    return lines.where(_is_data_line())
+
+
+# Streams need the same columns for every batch, and building them takes many calls to the JVM.
+@cache
+def _is_data_line() -> Column:
+    return (F.col("line_no") != 1) & ~parsing.is_blank(F.col("line_text"))
 
 
 def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -50,6 +58,11 @@ def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     The reason is ``field_count``, ``bad_number``, or null for a sound line.
     """
+    return data_lines(lines).withColumn("reject_reason", _reject_reason(schema))
+
+
+@cache
+def _reject_reason(schema: T.StructType) -> Column:
     if not {column.dataType for column in schema} <= set(SURELY_SOUND):
         raise ValueError(f"{schema.simpleString()} has columns other than string and int")
     line, is_number = F.col("line_text"), [column.dataType == T.IntegerType() for column in schema]
@@ -59,22 +72,25 @@ def check_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     # One pattern clears nearly all lines, so that only the rest is taken apart field by field.
     usual_line = "^" + ",".join(SURELY_SOUND[column.dataType] for column in schema) + r"\z"
-    reason = (
+    return (
         F.when(line.rlike(usual_line), None)
         .when(F.size(parsing.fields(line)) != len(schema), "field_count")
         .when(F.size(F.filter(parsing.fields(line), is_misfit)) > 0, "bad_number")
     )
-    return data_lines(lines).withColumn("reject_reason", reason)
 
 
 def with_typed_fields(sound_lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the schema's columns to lines that passed ``check_lines``. Empty fields are null."""
     split = sound_lines.withColumn("_fields", parsing.fields(F.col("line_text")))
-    values = {
+    return split.withColumns(_typed_fields(schema)).drop("_fields")
+
+
+@cache
+def _typed_fields(schema: T.StructType) -> dict[str, Column]:
+    return {
         column.name: F.nullif(F.get("_fields", index), F.lit("")).try_cast(column.dataType)
         for index, column in enumerate(schema)
     }
-    return split.withColumns(values).drop("_fields")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.filesystem import is_file
 from tallyloom.functions.clock import as_utc_time
-from tallyloom.sources.positions import with_line_numbers, with_split
-from tallyloom.sources.readers import CSV_DIALECT
+from tallyloom.sources.positions import FILE_NAME, with_line_numbers, with_split
+from tallyloom.sources.readers import CSV_DIALECT, partition_count
 from tallyloom.sources.schemas import CHAT_LINES, POST_LINES, Table
 from tallyloom.streaming.runner import Pace
 
@@ -52,7 +52,14 @@ def export_lines(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 
 def numbered(batch: DataFrame) -> DataFrame:
-    """A micro-batch of ``export_lines`` as ``file_name``, ``line_no`` and ``line_text``."""
+    """A micro-batch of ``export_lines`` as ``file_name``, ``line_no`` and ``line_text``.
+
+    A batch that is so small that one task reads it is numbered there, without a pass to count it.
+    """
+    if partition_count(batch) == 1:
+        line_no = "row_number() OVER (PARTITION BY _file ORDER BY _split_start, _count)"
+        counted = batch.selectExpr("*", "monotonically_increasing_id() AS _count").coalesce(1)
+        return counted.selectExpr(FILE_NAME, f"bigint({line_no}) AS line_no", "line_text")
     return with_line_numbers(batch, fixed_splits=True).select(*POST_LINES.schema.names)
 
 

@@ -44,6 +44,7 @@ class StreamTable:
     ):
         self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
         self._made: dict[Part, OwnFolder] = {}
+        self._complete: set[Part] = set()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of its latest complete batch, or just its rows with some distinct ``keys``.
@@ -110,10 +111,14 @@ class StreamTable:
         listed = [Part(*map(int, match.groups())) for match in found]
         for part in sorted(listed, key=lambda part: -part.last):
             is_current = not parts or part.last < parts[-1].first
-            if is_current and exists(self._spark, f"{self._folder(part)}/{DONE}"):
+            if is_current and self._is_complete(part):
                 parts.append(part)
+        self._complete = set(parts)
         return parts
 
+    def _is_complete(self, part: Part) -> bool:
+        return part in self._complete or exists(self._spark, f"{self._folder(part)}/{DONE}")
+
     def _folder(self, part: Part) -> str:
         return f"{self._path}/{part.name}"
 
