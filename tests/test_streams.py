@@ -318,3 +318,18 @@ def test_a_small_batch_is_numbered_without_a_further_pass(spark, tmp_path):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert lines == [("a +%.csv", 1, "head"), ("a +%.csv", 2, ""), ("a +%.csv", 3, "last")]
     assert len(tracker.getJobIdsForGroup("numbering")) == 1
+
+
+def test_a_small_export_is_counted_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, replace = [], StreamTable.replace
+
+    def recording_replace(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(table, rows, batch_id)
+
+    monkeypatch.setattr(StreamTable, "replace", recording_replace)
+    for name in ("a.csv", "b.csv"):
+        write_lines(tmp_path / "drop" / name, "header", "1,x,1/2/2020 3:04")
+    outputs = exports.count_posts_per_date(spark, str(tmp_path / "drop"), str(tmp_path / "out"))
+    assert_rows(outputs["counts"], [("1/2/2020", 2)])
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
