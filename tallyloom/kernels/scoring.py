@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # The targets that are scored at once.
 TILE = 256
+# The seekers that they are scored for at once, which bounds the memory of a search.
+SEEKERS_AT_ONCE = 2_000
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -52,12 +54,17 @@ class Shard:
         self._ids = _column(targets, "target").take(order)
         self._vectors, self._lengths = vectors[order], lengths[order]
 
-    def best(self, seekers: Rows, count: int) -> pa.RecordBatch:
+    def best(self, seekers: Rows, count: int) -> pa.Table:
         """Each ``seeker``'s best targets that score above its ``floor`` and aren't ``excluded``.
 
         A product can't exceed the product of the two lengths, so a seeker stops at the first
         tile of targets that is too short to improve its list.
         """
+        starts = range(0, len(seekers), SEEKERS_AT_ONCE)
+        found = (self._best(seekers[start : start + SEEKERS_AT_ONCE], count) for start in starts)
+        return pa.Table.from_batches(found)
+
+    def _best(self, seekers: Rows, count: int) -> pa.RecordBatch:
         vectors, excluded = _matrix(seekers), _column(seekers, "excluded")
         lengths, floors = np.linalg.norm(vectors, axis=1), _column(seekers, "floor").to_numpy()
         barred_rows = np.repeat(np.arange(len(seekers)), excluded.value_lengths().fill_null(0))

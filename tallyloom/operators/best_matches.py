@@ -79,7 +79,8 @@ def _match_first_shard(
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = Shard(shared.value)
-        return (shard.best(batch, count) for batch in batches if len(batch))
+        for batch in filter(len, batches):
+            yield from shard.best(batch, count).to_batches()
 
     visits = seekers.withColumns({"shard": F.lit(0), "floor": F.lit(-math.inf)})
     return _with_exclusions(visits, barred).mapInArrow(match, MATCHES)
@@ -123,7 +124,7 @@ def _match_visited_shards(
     )
 
     def match(party: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([Shard(shard).best(party, count)])
+        return Shard(shard).best(party, count)
 
     # Few bytes mean much work here, so the partitions must not be coalesced by size.
     tasks = shuffle_partitions(visits.sparkSession)

@@ -1,10 +1,14 @@
 """The recommender's vectors, its held-out error, and its top lists against a full comparison."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyloom.jobs import books as jobs
+from tallyloom.kernels.scoring import Shard
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.recommend import Factorization, FactorModel
 from tallyloom.plans import books as plans
@@ -153,3 +157,22 @@ def test_best_matches_are_exact(spark, target_count):
     excluded_table = spark.createDataFrame([*excluded, (2, None)], "seeker bigint, target bigint")
     found = best_matches(seeker_table, target_table, 3, excluded_table)
     assert_top_lists(found, seekers, targets, 3, excluded)
+
+
+def test_a_search_holds_the_scores_of_only_a_few_seekers_at_once():
+    vectors, ids = np.random.default_rng(1).normal(size=(20_000, 4)), np.arange(20_000)
+    shard = Shard(pa.table({"target": ids[:256], "factors": vectors[:256].tolist()}))
+    seekers = pa.table(
+        {
+            "seeker": ids,
+            "factors": vectors.tolist(),
+            "floor": np.full(len(ids), -np.inf),
+            "excluded": pa.nulls(len(ids), pa.list_(pa.int64())),
+        }
+    )
+    tracemalloc.start()
+    found = shard.best(seekers, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["target"].to_pylist() == (vectors @ vectors[:256].T).argmax(axis=1).tolist()
+    assert peak < 20 * 2**20
