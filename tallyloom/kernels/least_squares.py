@@ -7,11 +7,31 @@ side. Rows from different parts of a problem's data simply add up.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# About as many ratings as a task works on at once.
+RATINGS_AT_ONCE = 30_000
+
+
+class Ratings(NamedTuple):
+    """For each rated pair: the positions of its two ids, and the number and sum of its ratings."""
+
+    own: np.ndarray
+    other: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+
+def sum_count(rank: int) -> int:
+    """The number of sums in the equations of one problem with ``rank`` unknowns."""
+    return rank * (rank + 3) // 2
+
 
 def solve_ridge(sums: pa.Array, penalties: pa.Array) -> pa.Array:
     """The solution of each list of sums, with its penalty added to the diagonal."""
@@ -31,13 +51,9 @@ def solve_block(ratings: pa.Table, known: pa.Table, penalty: float) -> pa.Table:
     ratings lie on the other side.
     """
     ids, firsts, own = np.unique(ratings["id"].to_numpy(), return_index=True, return_inverse=True)
-    vectors = known["factors"].combine_chunks().flatten().to_numpy().reshape(len(known), -1)
-    given = vectors.T.take(pc.index_in(ratings["other"], known["id"]).to_numpy(), axis=1)
+    given = _axes(known).take(pc.index_in(ratings["other"], known["id"]).to_numpy(), axis=1)
     counts, totals = ratings["count"].to_numpy(), ratings["total"].to_numpy()
-
-    weighted, upper = given * counts, zip(*np.triu_indices(len(given)), strict=True)
-    columns = [np.bincount(own, weighted[i] * given[j]) for i, j in upper]
-    sums = _lists(np.column_stack(columns + [np.bincount(own, totals * axis) for axis in given]))
+    sums = _sums(own, given, counts, totals)
     rating_counts = np.bincount(own, counts)
     owners, blocks = np.divmod(np.unique(own << 32 | ratings["other_block"].to_numpy()), 1 << 32)
     return pa.table(
@@ -51,5 +67,71 @@ def solve_block(ratings: pa.Table, known: pa.Table, penalty: float) -> pa.Table:
     )
 
 
+def solve_lists(
+    batches: Iterable[pa.RecordBatch], known: pa.Table, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    """The ``factors`` of each ``id`` from its list of ``ratings``. ``known`` is sorted by id."""
+    return (solved for solved, _ in _solved_lists(batches, known, penalty))
+
+
+def opposite_sums(
+    batches: Iterable[pa.RecordBatch], known: pa.Table, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    """What the results of ``solve_lists`` add to the ``sums`` of each ``known`` id in turn."""
+    sums, counts = np.zeros((sum_count(len(known["factors"][0])), len(known))), np.zeros(len(known))
+    for solved, ratings in _solved_lists(batches, known, penalty):
+        given = _axes(solved).take(ratings.own, axis=1)
+        for row, term in zip(sums, _terms(given, ratings.counts, ratings.totals), strict=True):
+            np.add.at(row, ratings.other, term)
+        np.add.at(counts, ratings.other, ratings.counts)
+    rated = np.flatnonzero(counts)
+    for some in np.array_split(rated, 1 + len(rated) // RATINGS_AT_ONCE):
+        columns = known["id"].to_numpy()[some], counts[some].astype(np.int64), _lists(sums.T[some])
+        yield pa.record_batch(list(columns), names=["id", "rating_count", "sums"])
+
+
+def _solved_lists(
+    batches: Iterable[pa.RecordBatch], known: pa.Table, penalty: float
+) -> Iterator[tuple[pa.RecordBatch, Ratings]]:
+    """A few solved ids at a time, with their ratings. Those that have ``factors`` keep them."""
+    ids, axes = known["id"].to_numpy(), _axes(known)
+    for lists in _few_at_a_time(batches):
+        other, counts, totals = (part.to_numpy() for part in lists["ratings"].flatten().flatten())
+        own = np.repeat(np.arange(len(lists)), lists["ratings"].value_lengths())
+        ratings = Ratings(own, np.searchsorted(ids, other), counts.astype(float), totals)
+        rating_counts = np.bincount(own, counts)
+        if "factors" in lists.column_names:
+            factors = lists["factors"]
+        else:
+            sums = _sums(own, axes.take(ratings.other, axis=1), ratings.counts, totals)
+            factors = solve_ridge(sums, pa.array(penalty * rating_counts))
+        columns = [lists["id"], pa.array(rating_counts.astype(np.int64)), factors]
+        yield pa.record_batch(columns, names=["id", "rating_count", "factors"]), ratings
+
+
+def _few_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portions = batch["ratings"].offsets.to_numpy()[:-1] // RATINGS_AT_ONCE
+        for start, end in pairwise([*np.unique(portions, return_index=True)[1], len(batch)]):
+            yield batch[start:end]
+
+
+def _terms(given: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Iterator[np.ndarray]:
+    """What each rated pair adds to one sum after the other."""
+    weighted = given * counts
+    yield from (weighted[i] * given[j] for i, j in zip(*np.triu_indices(len(given)), strict=True))
+    yield from (totals * axis for axis in given)
+
+
+def _sums(own: np.ndarray, given: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> pa.Array:
+    terms = _terms(given, counts, totals)
+    return _lists(np.column_stack([np.bincount(own, term) for term in terms]))
+
+
+def _axes(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``factors`` as a matrix with one column for each row."""
+    return pc.list_flatten(vectors["factors"]).to_numpy().reshape(len(vectors), -1).T.copy()
+
+
 def _lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())

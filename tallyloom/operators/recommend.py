@@ -5,22 +5,34 @@ Ratings are tables of ``user``, ``item`` and ``rating``; ids may use all 64 bits
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import limits
 from tallyloom.functions.arithmetic import count_sum, dot_product
-from tallyloom.kernels.least_squares import solve_block, solve_ridge
+from tallyloom.kernels.least_squares import (
+    opposite_sums,
+    solve_block,
+    solve_lists,
+    solve_ridge,
+    sum_count,
+)
 from tallyloom.operators.best_matches import best_matches
 from tallyloom.operators.skew import SLICE, hot_keys, lookup_join
 from tallyloom.workspace import LOOP_SETTINGS, Stored, materialize, partitions_for, session_with
 
 SIDES = ("user", "item")
 FACTORS = "side string, id bigint, rating_count bigint, factors array<float>"
-SOLVED = "id long, rating_count long, factors array<double>, blocks array<long>, sums array<double>"
+VECTORS = "id long, rating_count long, factors array<double>"
+SOLVED = f"{VECTORS}, blocks array<long>, sums array<double>"
+SHARES = "id long, rating_count long, sums array<double>"
 FEWEST_RATINGS_PER_BLOCK = 40_000
+# A task that reads its ratings as a stream takes as many as fill so many blocks.
+BLOCKS_PER_STREAM = 40
 # Iterations that run in one plan before their result is written down.
 ITERATIONS_PER_PLAN = 4
 
@@ -76,21 +88,69 @@ class Factorization:
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls.
 
-        Ratings lie in blocks, once by user and once by item, and a half-step sends each vector to
-        the blocks that need it. The ratings of a hot id are split over blocks, whose shares of its
-        normal equations are added up and solved once. So the model is the same at every size.
+        If one side has few enough ids for a task to hold their normal equations, the vectors of
+        the other never travel. Otherwise both are sent from block to block. Either way solves the
+        same equations, so the model is the same at every size.
         """
         if self.iterations < 1:
             raise ValueError("a factorisation needs at least one iteration")
         pairs = Stored(
             ratings.groupBy(*(F.col(side).cast("bigint") for side in SIDES))
             .agg(F.count("*"), F.sum("rating").cast("double"))
-            .toDF(*SIDES, "count", "total")
+            .toDF(*SIDES, "count", "total"),
+            **{side: F.approx_count_distinct(side) for side in SIDES},
         )
-        most = limits.RATINGS_PER_BLOCK.of(ratings)
-        blocks = partitions_for(ratings.sparkSession, pairs.count, FEWEST_RATINGS_PER_BLOCK, most)
+        many, few = sorted(SIDES, key=pairs.figures.get, reverse=True)
+        if 0 < pairs.figures[few] * sum_count(self.rank) <= limits.SUMS_PER_TASK.of(ratings):
+            vectors = self._fit_in_place(pairs, many, few)
+        else:
+            vectors = self._fit_in_blocks(pairs)
+        return FactorModel(vectors.read_by(ratings.sparkSession).rows, self.rank)
+
+    def _fit_in_place(self, pairs: Stored, many: str, few: str) -> Stored:
+        """Keep the ratings with the side that has ``many`` ids, and broadcast the other's vectors.
+
+        A task solves its ids and at once adds them to its share of the other side's equations.
+        Only those shares are shuffled, and they don't grow with the task's ratings.
+        """
+        spark = session_with(pairs.rows.sparkSession, LOOP_SETTINGS)
+        most = BLOCKS_PER_STREAM * limits.RATINGS_PER_BLOCK.of(pairs.rows)
+        tasks = partitions_for(spark, pairs.count, FEWEST_RATINGS_PER_BLOCK, most)
+        # Pairs are distinct, so even a hot id's list is no longer than the small side.
+        by_id = pairs.read_by(spark).rows.repartition(tasks, many).groupBy(many)
+        lists = by_id.agg(F.collect_list(F.struct(few, "count", "total"))).toDF("id", "ratings")
+        lists = materialize(lists).coalesce(tasks)
+
+        known = pairs.rows.select(F.col(few).alias("id")).distinct()
+        known, shared = known.withColumn("factors", self._guess()), None
+        for iteration in range(self.iterations):
+            shared = _shared(known, shared)
+            guessing = iteration == 0 and many == "user"
+            own = lists.withColumn("factors", self._guess()) if guessing else lists
+            shares = own.mapInArrow(self._given(opposite_sums, shared), SHARES)
+            known = self._solved(shares.repartition(tasks, "id"))
+        if many == "user":
+            known = materialize(known)
+            shared = _shared(known, shared)
+        solved = lists.mapInArrow(self._given(solve_lists, shared), VECTORS)
+        vectors = Stored(_as_side(solved, many).union(_as_side(known, few)))
+        shared.destroy()
+        return vectors
+
+    def _given(self, kernel: Callable, known: Broadcast) -> Callable:
+        penalty = self.penalty
+        return lambda batches: kernel(batches, known.value, penalty)
+
+    def _fit_in_blocks(self, pairs: Stored) -> Stored:
+        """Lay the ratings out by user and by item, and send each vector to the blocks that need it.
+
+        The ratings of a hot id are split over blocks, whose shares of its normal equations are
+        added up and solved once.
+        """
+        spark, most = pairs.rows.sparkSession, limits.RATINGS_PER_BLOCK.of(pairs.rows)
+        blocks = partitions_for(spark, pairs.count, FEWEST_RATINGS_PER_BLOCK, most)
         hot = hot_keys(pairs.rows, *SIDES)
-        placed = pairs.read_by(session_with(ratings.sparkSession, LOOP_SETTINGS)).rows
+        placed = pairs.read_by(session_with(spark, LOOP_SETTINGS)).rows
         for side in SIDES:
             block = F.pmod(F.xxhash64(side, SLICE), F.lit(blocks)).cast("int")
             placed = hot.deal(placed, side, f"{side}_slices").withColumn(f"{side}_block", block)
@@ -109,17 +169,21 @@ class Factorization:
         vectors = Stored(_as_side(users, "user").union(_as_side(items, "item")))
         by_user.unpersist()
         by_item.unpersist()
-        return FactorModel(vectors.read_by(ratings.sparkSession).rows, self.rank)
+        return vectors
 
-    def _first_guess(self, by_item: DataFrame) -> DataFrame:
-        """A vector of about length 1 for each user, which follows from the seed and the id."""
+    def _guess(self) -> Column:
+        """A vector of about length 1, which follows from the seed and the ``id``."""
         parts = [
             F.xxhash64(F.lit(self.seed), F.lit(axis), "id") / 2.0**63 * (3 / self.rank) ** 0.5
             for axis in range(self.rank)
         ]
+        return F.array(parts)
+
+    def _first_guess(self, by_item: DataFrame) -> DataFrame:
+        """Each user's guessed ``factors``, for the ``blocks`` that need them."""
         needed = by_item.select("block", "other").distinct()
         routed = needed.selectExpr("other AS id", "array(block) AS blocks")
-        return routed.withColumn("factors", F.array(parts))
+        return routed.withColumn("factors", self._guess())
 
     def _half_step(self, layout: DataFrame, known: DataFrame, blocks: int, hot: bool) -> DataFrame:
         """One side's best ``factors``, with the ``blocks`` of the other side that need them."""
@@ -131,14 +195,25 @@ class Factorization:
         if not hot:
             return solved.drop("sums")
 
-        solved, count = materialize(solved), F.sum("rating_count")
-        sums = ", ".join(f"sum(sums[{place}])" for place in range(self.rank * (self.rank + 3) // 2))
-        solve = F.arrow_udf(solve_ridge, "array<double>")
-        factors = solve(F.expr(f"array({sums})"), penalty * count)
-        everywhere = F.expr(f"sequence(0L, {blocks - 1})")
-        joined = solved.where("sums IS NOT NULL").groupBy("id").agg(count, factors, everywhere)
+        solved, everywhere = materialize(solved), F.expr(f"sequence(0L, {blocks - 1})")
+        joined = self._solved(solved.where("sums IS NOT NULL")).withColumn("blocks", everywhere)
         return solved.where("sums IS NULL").drop("sums").union(joined)
 
+    def _solved(self, shares: DataFrame) -> DataFrame:
+        """The ``VECTORS`` of ids whose normal equations come in ``SHARES``."""
+        sums = ", ".join(f"sum(sums[{place}])" for place in range(sum_count(self.rank)))
+        solve, count = F.arrow_udf(solve_ridge, "array<double>"), F.sum("rating_count")
+        factors = solve(F.expr(f"array({sums})"), self.penalty * count)
+        return shares.groupBy("id").agg(count.alias("rating_count"), factors.alias("factors"))
+
+
+def _shared(vectors: DataFrame, superseded: Broadcast | None) -> Broadcast:
+    """Broadcast vectors by rising id, and free the broadcast that they were computed from."""
+    table = vectors.select("id", "factors").toArrow().sort_by("id")
+    if superseded:
+        superseded.destroy()
+    return vectors.sparkSession.sparkContext.broadcast(table)
+
 
 def _layout(placed: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
     """The ratings in the blocks of one side. Blocks lost from the cache are read again."""

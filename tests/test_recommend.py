@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tallyloom import limits
 from tallyloom.jobs import books as jobs
 from tallyloom.kernels.scoring import Shard
 from tallyloom.operators.best_matches import best_matches
@@ -176,3 +177,27 @@ def test_a_search_holds_the_scores_of_only_a_few_seekers_at_once():
     tracemalloc.stop()
     assert found["target"].to_pylist() == (vectors @ vectors[:256].T).argmax(axis=1).tolist()
     assert peak < 20 * 2**20
+
+
+@pytest.mark.parametrize("sides", [("user", "item"), ("item", "user")])
+def test_the_vectors_of_the_larger_side_are_not_shuffled(spark, configure, sides):
+    pairs = spark.range(40_000).selectExpr("id div 20", "pmod(hash(id), 60)").toDF(*sides)
+    ratings = pairs.selectExpr("*", "1 + (user + item) % 5 AS rating")
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def fit():
+        before = shuffled_bytes()
+        vectors = Factorization(iterations=4).fit(ratings).vectors.collect()
+        return sorted(vectors), shuffled_bytes() - before
+
+    in_place, little = fit()
+    configure({limits.SUMS_PER_TASK.setting: 0})
+    in_blocks, much = fit()
+    assert little < much / 2
+    assert [row[:3] for row in in_place] == [row[:3] for row in in_blocks]
+    factors = [np.array([row.factors for row in rows]) for rows in (in_place, in_blocks)]
+    assert factors[0] == pytest.approx(factors[1], abs=1e-6)
