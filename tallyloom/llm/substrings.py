@@ -38,10 +38,13 @@ from tallyloom.llm.seeds import SLICE_BYTES, first_matches
 from tallyloom.llm.tables import attach, discard, store, unpack_row, whole_row
 from tallyloom.llm.words import gram_hashes, split_words
 from tallyloom.operators.relational import stack
-from tallyloom.operators.skew import hot_keys, lookup_join, salted_join, with_key_figures
+from tallyloom.operators.skew import hot_keys, lookup_join, sliced_join, with_key_figures
 from tallyloom.workspace import Stored, frees_scratch
 
 PAGE_WORDS = 128
+PAGE_BITS = 64
+# What an id and its page bits take in a broadcast, with the row's header and its index entry.
+VALUES_PER_WANTED_TEXT = 6
 # The most word ranges of one document and its sources whose word counts are remembered.
 REMEMBERED_RANGES = 1024
 # Each pass pairs a seed with this many times the partners of the pass before.
@@ -207,7 +210,7 @@ def _earlier_stretches(seeds: DataFrame, partners: int) -> DataFrame:
         .selectExpr("seed", "doc_id AS source_id", "stretch AS source_stretch", "source_start")
     )
     return (
-        salted_join(seeds, firsts, "seed")
+        sliced_join(seeds, _shuffled(firsts), "seed")
         .where("array(source_id, source_stretch) < array(doc_id, stretch)")
         .selectExpr("doc_id", "array(start, source_id, source_start) AS matches")
     )
@@ -228,17 +231,16 @@ def _align_plans(
 ) -> Stored:
     """Bring each plan its pages and ``earlier`` passages, align its chains, and discard it."""
     requests = plans.rows.select("doc_id", F.explode("pages").alias("page"))
-    wanted = store(
-        requests.groupBy("page.doc_id").agg(F.collect_set("page.number").alias("numbers")),
-        total=F.sum(F.size("numbers")),
-    )
+    # One number names a document's pages. In a long text it names some more, which find no request.
+    bit = F.expr(f"shiftleft(1L, page.number % {PAGE_BITS})")
+    wanted = store(requests.groupBy("page.doc_id").agg(F.bit_or(bit).alias("wanted")))
     pages = (
-        attach(texts, wanted.rows, wanted.count + (wanted.figures["total"] or 0))
-        .mapInArrow(_pages, "doc_id long, number int, words binary")
+        attach(texts, wanted.rows, VALUES_PER_WANTED_TEXT * wanted.count)
+        .mapInArrow(partial(_pages, settings.reach), "doc_id long, number int, words binary")
         .selectExpr("struct(doc_id, number) AS page", "words")
     )
     delivered = (
-        lookup_join(requests, pages, "page")
+        lookup_join(requests, _shuffled(pages), "page", hot=hot_keys(requests, "page"))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("page.doc_id", "page.number", "words")).alias("pages"))
     )
@@ -286,11 +288,14 @@ def _per_document(rows: DataFrame, step: Callable[..., tuple | None], schema: st
     return rows.select(F.to_json(F.struct("*")).alias("row")).mapInArrow(run, schema)
 
 
-def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted pages of each text, with 32 bits for a word."""
+def _pages(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted pages of each text, with 32 bits for a word, up to ``reach`` past its end."""
     for batch in arrays.in_slices(batches, "text", SLICE_BYTES):
-        words, numbers = split_words(batch["text"]), batch["numbers"].flatten().to_numpy()
-        rows = np.repeat(np.arange(len(batch)), batch["numbers"].value_lengths())
+        words = split_words(batch["text"])
+        counts = (np.diff(words.offsets) + reach) // PAGE_WORDS + 1
+        rows, numbers = np.repeat(np.arange(len(batch)), counts), arrays.ragged_range(0, counts)
+        is_wanted = (batch["wanted"].to_numpy()[rows] >> (numbers % PAGE_BITS)) & 1 == 1
+        rows, numbers = rows[is_wanted], numbers[is_wanted].astype(np.int32)
         starts = words.offsets[rows] + PAGE_WORDS * numbers
         lengths = np.clip(words.offsets[rows + 1] - starts, 0, PAGE_WORDS)
         codes = words.hashes[arrays.ragged_range(starts, lengths)].astype(np.uint32)

@@ -111,10 +111,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
         return spread(left, fewest_bytes=1).join(F.broadcast(right), key, how)
     if how in ("inner", "right") and is_small(left):
         return F.broadcast(left).join(spread(right, fewest_bytes=1), key, how)
-    return _sliced_join(left, right, key, how)
+    return sliced_join(left, right, key, how)
 
 
-def _sliced_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+def sliced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A ``salted_join`` that doesn't look for a small side to broadcast."""
     keys = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
     frequent = _frequent_rows(keys.toDF("key", "is_left"), limits.JOIN_ROWS_PER_SLICE.of(left))
     if frequent is None:

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom.llm import chaining, substrings
 from tallyloom.llm.chaining import Match
@@ -219,3 +220,19 @@ def test_lists_of_chains_and_passages_are_never_broadcast(spark, monkeypatch):
     # The one that is left carries page numbers, which are counted beforehand.
     assert len(by_document) == 1
     assert_rows(cleaned.select("doc_id", "removed_words"), [(1, 0), (2, 80)])
+
+
+def test_only_an_id_and_a_number_for_each_text_pass_through_a_broadcast(spark, monkeypatch):
+    kinds, broadcast = set(), F.broadcast
+
+    def recording_broadcast(rows):
+        kinds.add(tuple(kind for _, kind in rows.dtypes))
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", recording_broadcast)
+    fragments = [(start, PASSAGE[start : start + 45]) for start in (0, 18, 35)]
+    # The edit is made up for the test. The source lies on both sides of the last page bit.
+    at = substrings.PAGE_WORDS * 64 - 30
+    rows = [*fragments, (50, prose(1, at) + PASSAGE), (51, edited(PASSAGE, 40))]
+    assert_rows(repeated_passages(documents(spark, rows)), [(51, 50, 0, 80, at, at + 80, 1)])
+    assert kinds == {("bigint", "bigint")}
