@@ -6,9 +6,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Named in one piece, because each step through its packages would be a search in the JVM.
+PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import limits
-from tallyloom.functions.parsing import date_text, field
+from tallyloom.functions.parsing import date_text, field, is_blank
 from tallyloom.operators import csv_lines
 from tallyloom.operators.relational import latest_versions, stack
 from tallyloom.sources.positions import FILE_NAME, with_line_order
@@ -16,7 +16,7 @@ from tallyloom.sources.sinks import Outputs, publish
 from tallyloom.streaming.counts import summed_counts
 from tallyloom.streaming.replay import export_name
 from tallyloom.streaming.runner import FILE_BY_FILE, Pace, growing_state, run_stream
-from tallyloom.streaming.sources import export_lines, numbered
+from tallyloom.streaming.sources import export_lines, numbered, without_headers
 from tallyloom.streaming.tables import StreamTable
 from tallyloom.workspace import concurrently, estimated_bytes, frees_scratch
 
@@ -91,15 +91,17 @@ def count_posts_per_date(
     table = StreamTable(spark, f"{output_dir}/counts", schema, summed_counts)
     published = field(F.col("line_text"), POST_EXPORT.names.index("status_published"))
     post_date = date_text(F.nullif(published, F.lit(""))).alias("post_date")
+    arrival = post_date, F.lit(1).cast("long").alias("post_count")
+    has_text = ~is_blank(F.col("line_text"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_lines.data_lines(numbered(batch))
-        arrived = lines.select(post_date, F.lit(1).alias("post_count"))
+        arrived = without_headers(batch, pace).where(has_text).select(*arrival)
         if output_mode == "complete":
-            counts = arrived.union(stored := table.read())
+            counts = arrived.union(table.read())
             # Shuffling a small file and a short table would take longer than adding them up.
-            is_short = estimated_bytes(stored) <= limits.SMALL_INPUT_BYTES.of(stored)
-            is_little = is_short and partition_count(batch) == 1
+            is_little = estimated_bytes(counts) <= limits.SMALL_INPUT_BYTES.of(counts)
+            # Only shuffles gain from re-planning. The session is the stream's own copy.
+            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", not is_little)
             table.replace(summed_counts(counts.coalesce(1) if is_little else counts), batch_id)
         else:
             table.add(summed_counts(arrived), batch_id)

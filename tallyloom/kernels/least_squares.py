@@ -75,18 +75,31 @@ def solve_lists(
 
 
 def opposite_sums(
-    batches: Iterable[pa.RecordBatch], known: pa.Table, penalty: float
+    batches: Iterable[pa.RecordBatch],
+    known: pa.Table,
+    penalty: float,
+    part: int = 0,
+    parts: int = 1,
 ) -> Iterator[pa.RecordBatch]:
-    """What the results of ``solve_lists`` add to the ``sums`` of each ``known`` id in turn."""
-    sums, counts = np.zeros((sum_count(len(known["factors"][0])), len(known))), np.zeros(len(known))
+    """What the results of ``solve_lists`` add to the ``sums`` of each ``known`` id in turn.
+
+    The ids are cut into so many ``parts``, and only the sums of one are held and returned.
+    """
+    first, end = (len(known) * edge // parts for edge in (part, part + 1))
+    ids = known["id"].to_numpy()[first:end]
+    sums, counts = np.zeros((sum_count(len(known["factors"][0])), len(ids))), np.zeros(len(ids))
     for solved, ratings in _solved_lists(batches, known, penalty):
+        if parts > 1:
+            inside = np.flatnonzero((first <= ratings.other) & (ratings.other < end))
+            ratings = Ratings(*(column[inside] for column in ratings))
+            ratings = ratings._replace(other=ratings.other - first)
         given = _axes(solved).take(ratings.own, axis=1)
         for row, term in zip(sums, _terms(given, ratings.counts, ratings.totals), strict=True):
             np.add.at(row, ratings.other, term)
         np.add.at(counts, ratings.other, ratings.counts)
     rated = np.flatnonzero(counts)
     for some in np.array_split(rated, 1 + len(rated) // RATINGS_AT_ONCE):
-        columns = known["id"].to_numpy()[some], counts[some].astype(np.int64), _lists(sums.T[some])
+        columns = ids[some], counts[some].astype(np.int64), _lists(sums.T[some])
         yield pa.record_batch(list(columns), names=["id", "rating_count", "sums"])
 
 

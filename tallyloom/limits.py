@@ -47,8 +47,10 @@ BROADCAST_RULES = Limit("spark.tallyloom.broadcastRules", 100_000)
 CLUSTERS_PER_PASS = Limit("spark.tallyloom.clustersPerPass", 2_000)
 # The most ratings in one block of a matrix factorisation, on average.
 RATINGS_PER_BLOCK = Limit("spark.tallyloom.ratingsPerBlock", 500_000)
-# The most numbers of normal equations that one task of a factorisation adds up for a whole side.
+# The most numbers of normal equations that one task of a factorisation adds up for one side.
 SUMS_PER_TASK = Limit("spark.tallyloom.sumsPerTask", 32_000_000)
+# The most tasks that those numbers are divided among, which also bounds that side's broadcast.
+SUM_PARTS = Limit("spark.tallyloom.sumParts", 3)
 # The most factor vectors that are broadcast, or searched by one task, for a top list.
 TARGETS_PER_SHARD = Limit("spark.tallyloom.targetsPerShard", 200_000)
 # The most consecutive points of a time series that one task works on together.

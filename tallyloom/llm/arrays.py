@@ -20,6 +20,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return is_edge.nonzero()[0]
 
 
+def order_by(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by one 64-bit key after the other. Narrowed keys sort much faster."""
+    lowered = [(key - key.min(initial=0)).view(np.uint64) for key in reversed(keys)]
+    return np.lexsort([key.astype(np.min_scalar_type(key.max(initial=0))) for key in lowered])
+
+
 def ragged_range(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + length)``, one after the other."""
     offsets = offsets_of(lengths)

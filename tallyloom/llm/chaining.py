@@ -9,10 +9,15 @@ from itertools import accumulate, compress, count, pairwise, product
 from operator import ne
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
 # What each word skipped between two anchors takes from a chain's score, in either document.
 GAP_COST = 0.1
 # An alignment ends where more edits than this come without making up for themselves.
 EDITS_IN_A_ROW = 4
+# So many anchors are tested together that their tables still fit the processor's cache.
+ANCHORS_AT_ONCE = 2048
 
 
 class Match(NamedTuple):
@@ -242,6 +247,77 @@ def passage_around(
     return _extended(anchor, *max(scored)[2:]) if scored else None
 
 
+def may_grow(
+    words: np.ndarray,
+    is_word: np.ndarray,
+    own: tuple[np.ndarray, np.ndarray],
+    source: tuple[np.ndarray, np.ndarray],
+    sizes: np.ndarray,
+    words_per_edit: int,
+    min_words: int,
+    reach: int,
+) -> np.ndarray:
+    """Which anchors may become a passage by up to ``reach`` more words on either side.
+
+    ``own`` and ``source`` say where the anchors begin in ``words``, and how many words of their
+    text come before. A text is followed by padding as far as its anchors reach. Words are compared
+    by one byte, which can let a hopeless anchor pass but never rules out a good one.
+    """
+    codes = np.pad(np.maximum(words.astype(np.uint8), 2) * is_word, reach)
+    windows = sliding_window_view(codes, reach)
+    steps = np.arange(reach + 1, dtype=np.int32)[:, None]
+
+    def outwards(at: np.ndarray, before: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        sides = np.empty((reach, 2, len(chosen)), np.uint8)
+        sides[:, 0] = windows[at[chosen]].T[::-1]
+        sides[:, 0] *= steps[:-1] < before[chosen].astype(np.int32)
+        sides[:, 1] = windows[at[chosen] + sizes[chosen] + reach].T
+        return sides.reshape(reach, -1)
+
+    hopeful = sizes >= min_words
+    short = np.argsort(sizes)[: np.count_nonzero(~hopeful)]
+    for first in range(0, len(short), ANCHORS_AT_ONCE):
+        size = sizes[chosen := short[first : first + ANCHORS_AT_ONCE]]
+        # The padding of the source is 1, so that it equals no word and no other padding.
+        sides = outwards(*own, chosen), np.maximum(outwards(*source, chosen), 1)
+        edits = _fewest_edits(*sides, int(size[-1]) + reach, words_per_edit)
+        lefts, rights = np.hsplit(steps - words_per_edit * edits.astype(np.int32), 2)
+        for words_after in reversed(range(reach)):
+            np.maximum(rights[words_after], rights[words_after + 1], out=rights[words_after])
+        for start, end in pairwise([*np.unique(size, return_index=True)[1], len(size)]):
+            missing = np.maximum(min_words - size[start] - steps[:, 0], 0)
+            gains = lefts[:, start:end] + rights[missing, start:end]
+            hopeful[chosen[start:end]] = size[start] + gains.max(axis=0) >= 0
+    return hopeful
+
+
+def _fewest_edits(
+    own: np.ndarray, source: np.ndarray, other_words: int, words_per_edit: int
+) -> np.ndarray:
+    """For each prefix of each column of ``own``: the fewest edits that end it in an equal word.
+
+    The tables of edit distances of all columns are filled together, by their antidiagonals. Cells
+    are left out that cost more edits than the prefix and so many ``other_words`` could pay for.
+    """
+    reach, columns = own.shape
+    kind = np.min_scalar_type(2 * reach + 1)
+    older, last, fewest = np.zeros((3, reach + 2, columns), kind)
+    last[:2], fewest[1:], backwards = 1, np.iinfo(kind).max, source[::-1].copy()
+    for total in range(2, 2 * reach + 1):
+        band = (2 * other_words + total) // (2 * words_per_edit - 1)
+        low = max(1, total - reach, (total - band) // 2)
+        high = min(reach, total - 1, (total + band + 1) // 2)
+        above, cells = slice(low - 1, high), slice(low, high + 1)
+        facing = backwards[reach - total + low : reach - total + high + 1]
+        differs = (own[above] != facing).view(np.uint8).astype(kind, copy=False)
+        straight = older[above] + differs
+        np.minimum(fewest[cells], straight | -differs, out=fewest[cells])
+        np.minimum(straight, np.minimum(last[above], last[cells]) + 1, out=older[cells])
+        older[low - 1] = older[high + 1] = total
+        older, last = last, older
+    return fewest[:-1]
+
+
 def _furthest_possible(own: Sequence[int], source: Sequence[int]) -> list[int]:
     """For 0, 1, 2, ... edits: a bound on how many of ``own`` words they can align."""
     unused, bounds = dict(Counter(source)), []

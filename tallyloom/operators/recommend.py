@@ -5,6 +5,7 @@ Ratings are tables of ``user``, ``item`` and ``rating``; ids may use all 64 bits
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from tallyloom.kernels.least_squares import (
     sum_count,
 )
 from tallyloom.operators.best_matches import best_matches
+from tallyloom.operators.relational import stack
 from tallyloom.operators.skew import SLICE, hot_keys, lookup_join
 from tallyloom.workspace import LOOP_SETTINGS, Stored, materialize, partitions_for, session_with
 
@@ -33,6 +35,8 @@ SHARES = "id long, rating_count long, sums array<double>"
 FEWEST_RATINGS_PER_BLOCK = 40_000
 # A task that reads its ratings as a stream takes as many as fill so many blocks.
 BLOCKS_PER_STREAM = 40
+# Such a task sends sums for every id of the smaller side, so it takes this many ratings for each.
+FEWEST_RATINGS_PER_SHARE = 32
 # Iterations that run in one plan before their result is written down.
 ITERATIONS_PER_PLAN = 4
 
@@ -88,9 +92,9 @@ class Factorization:
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Learn a vector for every user and item of ratings without nulls.
 
-        If one side has few enough ids for a task to hold their normal equations, the vectors of
-        the other never travel. Otherwise both are sent from block to block. Either way solves the
-        same equations, so the model is the same at every size.
+        If one side has few enough ids for a few tasks to hold their normal equations, the vectors
+        of the other never travel. Otherwise both are sent from block to block. Either way solves
+        the same equations, so the model is the same at every size.
         """
         if self.iterations < 1:
             raise ValueError("a factorisation needs at least one iteration")
@@ -101,21 +105,24 @@ class Factorization:
             **{side: F.approx_count_distinct(side) for side in SIDES},
         )
         many, few = sorted(SIDES, key=pairs.figures.get, reverse=True)
-        if 0 < pairs.figures[few] * sum_count(self.rank) <= limits.SUMS_PER_TASK.of(ratings):
-            vectors = self._fit_in_place(pairs, many, few)
+        sums, per_task = pairs.figures[few] * sum_count(self.rank), limits.SUMS_PER_TASK.of(ratings)
+        if 0 < sums <= limits.SUM_PARTS.of(ratings) * per_task:
+            vectors = self._fit_in_place(pairs, many, few, math.ceil(sums / per_task))
         else:
             vectors = self._fit_in_blocks(pairs)
         return FactorModel(vectors.read_by(ratings.sparkSession).rows, self.rank)
 
-    def _fit_in_place(self, pairs: Stored, many: str, few: str) -> Stored:
+    def _fit_in_place(self, pairs: Stored, many: str, few: str, parts: int) -> Stored:
         """Keep the ratings with the side that has ``many`` ids, and broadcast the other's vectors.
 
         A task solves its ids and at once adds them to its share of the other side's equations.
-        Only those shares are shuffled, and they don't grow with the task's ratings.
+        Only those shares are shuffled, and they don't grow with the task's ratings. With several
+        ``parts``, as many tasks read the same ratings, and each adds up one part of the equations.
         """
         spark = session_with(pairs.rows.sparkSession, LOOP_SETTINGS)
-        most = BLOCKS_PER_STREAM * limits.RATINGS_PER_BLOCK.of(pairs.rows)
-        tasks = partitions_for(spark, pairs.count, FEWEST_RATINGS_PER_BLOCK, most)
+        fewest = FEWEST_RATINGS_PER_SHARE * pairs.figures[few]
+        most = max(BLOCKS_PER_STREAM * limits.RATINGS_PER_BLOCK.of(pairs.rows), 2 * fewest)
+        tasks = partitions_for(spark, pairs.count, max(FEWEST_RATINGS_PER_BLOCK, fewest), most)
         # Pairs are distinct, so even a hot id's list is no longer than the small side.
         by_id = pairs.read_by(spark).rows.repartition(tasks, many).groupBy(many)
         lists = by_id.agg(F.collect_list(F.struct(few, "count", "total"))).toDF("id", "ratings")
@@ -127,7 +134,8 @@ class Factorization:
             shared = _shared(known, shared)
             guessing = iteration == 0 and many == "user"
             own = lists.withColumn("factors", self._guess()) if guessing else lists
-            shares = own.mapInArrow(self._given(opposite_sums, shared), SHARES)
+            adders = (self._given(opposite_sums, shared, part, parts) for part in range(parts))
+            shares = stack([own.mapInArrow(adder, SHARES) for adder in adders])
             known = self._solved(shares.repartition(tasks, "id"))
         if many == "user":
             known = materialize(known)
@@ -137,9 +145,9 @@ class Factorization:
         shared.destroy()
         return vectors
 
-    def _given(self, kernel: Callable, known: Broadcast) -> Callable:
+    def _given(self, kernel: Callable, known: Broadcast, *options: int) -> Callable:
         penalty = self.penalty
-        return lambda batches: kernel(batches, known.value, penalty)
+        return lambda batches: kernel(batches, known.value, penalty, *options)
 
     def _fit_in_blocks(self, pairs: Stored) -> Stored:
         """Lay the ratings out by user and by item, and send each vector to the blocks that need it.

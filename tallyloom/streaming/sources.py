@@ -63,6 +63,16 @@ def numbered(batch: DataFrame) -> DataFrame:
     return with_line_numbers(batch, fixed_splits=True).select(*POST_LINES.schema.names)
 
 
+def without_headers(batch: DataFrame, pace: Pace) -> DataFrame:
+    """The rows of a micro-batch of ``export_lines`` but for the first line of each file.
+
+    The header of a single file is the first row of its scan, so its lines need no numbers.
+    """
+    if pace.files_per_batch == 1:
+        return batch.where("monotonically_increasing_id() > 0")
+    return numbered(batch).where("line_no > 1")
+
+
 def chat_lines(spark: SparkSession, source: str, source_format: str, pace: Pace) -> DataFrame:
     """``line_text`` with ``received_at`` and ``sent_at``, from any source of ``table_stream``.
 

@@ -31,6 +31,7 @@ TIGHT_LIMITS = {
     limits.CLUSTERS_PER_PASS.setting: 4,
     limits.RATINGS_PER_BLOCK.setting: 1_500,
     limits.SUMS_PER_TASK.setting: 100,
+    limits.SUM_PARTS.setting: 1,
     limits.TARGETS_PER_SHARD.setting: 16,
     limits.POINTS_PER_BLOCK.setting: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -236,3 +237,28 @@ def test_only_an_id_and_a_number_for_each_text_pass_through_a_broadcast(spark, m
     rows = [*fragments, (50, prose(1, at) + PASSAGE), (51, edited(PASSAGE, 40))]
     assert_rows(repeated_passages(documents(spark, rows)), [(51, 50, 0, 80, at, at + 80, 1)])
     assert kinds == {("bigint", "bigint")}
+
+
+@pytest.mark.parametrize("rules", [(3, 6, 8), (2, 9, 13), (5, 50, 60), (5, 120, 144)])
+def test_anchors_tested_together_pass_if_they_grow_into_a_passage(rules, monkeypatch):
+    monkeypatch.setattr(chaining, "ANCHORS_AT_ONCE", 64)
+    chance, (_, least, reach) = random.Random(2), rules
+    words, columns, expected = [], [], []
+    for _ in range(300):
+        # The words and their edits are made up for the test. 0 is padding.
+        run = chance.choices(range(2, 9), k=chance.randint(1, least))
+        sides = [chance.choices(range(2, 9), k=chance.randrange(reach + 9)) for _ in range(2)]
+        weights = chance.uniform(0, 9), 1, 1
+        changed = [
+            sum((chance.choices(([word], [], [9, word]), weights)[0] for word in side), [])
+            for side in sides
+        ]
+        own, source = (before + run + after for before, after in (sides, changed))
+        at, to, size = len(sides[0]), len(changed[0]), len(run)
+        columns.append((len(words) + at, at, len(words) + len(own) + reach + to, to, size))
+        words += own + [0] * reach + source + [0] * reach
+        anchor = Match(at, at + size, to, to + size)
+        expected.append(bool(chaining.passage_around(anchor, own, source, *rules, (reach, reach))))
+    words, table = np.array(words, np.uint32), np.array(columns).T
+    hopeful = chaining.may_grow(words, words > 0, table[:2], table[2:4], table[4], *rules)
+    assert hopeful.tolist() == expected and 0 < sum(expected) < len(expected)

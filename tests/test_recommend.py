@@ -201,3 +201,34 @@ def test_the_vectors_of_the_larger_side_are_not_shuffled(spark, configure, sides
     assert [row[:3] for row in in_place] == [row[:3] for row in in_blocks]
     factors = [np.array([row.factors for row in rows]) for rows in (in_place, in_blocks)]
     assert factors[0] == pytest.approx(factors[1], abs=1e-6)
+
+
+def fit_with_traffic(ratings):
+    """The ids and counts of a model, its factors, and the bytes that were shuffled to learn it."""
+    context = ratings.sparkSession.sparkContext._jsc.sc()
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled_bytes()
+    rows = sorted(Factorization(iterations=4).fit(ratings).vectors.collect())
+    factors = np.array([row.factors for row in rows])
+    return [row[:3] for row in rows], factors, shuffled_bytes() - before
+
+
+def test_equations_too_large_for_one_task_cost_no_more_traffic(spark, configure):
+    pairs = spark.range(40_000).selectExpr("id div 20 AS user", "pmod(hash(id), 61) AS item")
+    ratings = pairs.selectExpr("*", "1 + (user + item) % 5 AS rating")
+    ids, factors, traffic = fit_with_traffic(ratings)
+    configure({limits.SUMS_PER_TASK.setting: 1_600})
+    parted_ids, parted_factors, parted_traffic = fit_with_traffic(ratings)
+    assert parted_ids == ids and parted_factors == pytest.approx(factors, abs=1e-6)
+    assert parted_traffic < 1.2 * traffic
+
+
+def test_the_sums_of_seldom_rated_books_are_not_sent_by_every_core(spark):
+    pairs = spark.range(330_000).selectExpr("id div 20 AS user", "pmod(hash(id), 8000) AS item")
+    *_, traffic = fit_with_traffic(pairs.selectExpr("*", "1 + (user + item) % 5 AS rating"))
+    once_in_each_iteration = 4 * 8_000 * 65 * 8
+    assert traffic < 3 * once_in_each_iteration

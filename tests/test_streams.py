@@ -333,3 +333,20 @@ def test_a_small_export_is_counted_without_a_shuffle(spark, tmp_path, monkeypatc
     outputs = exports.count_posts_per_date(spark, str(tmp_path / "drop"), str(tmp_path / "out"))
     assert_rows(outputs["counts"], [("1/2/2020", 2)])
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 0])
+def test_only_a_batch_of_several_exports_is_numbered_to_find_its_headers(
+    spark, configure, tmp_path, monkeypatch, files_per_batch
+):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    if files_per_batch == 1:
+        for module in ("jobs.exports", "streaming.sources"):
+            monkeypatch.delattr(f"tallyloom.{module}.numbered")
+    # The first line is the header, whether it is blank or looks like a post.
+    write_lines(tmp_path / "drop" / "a.csv", *["1,x,1/2/2020 3:04"] * 30)
+    write_lines(tmp_path / "drop" / "b.csv", "", "1,x,1/3/2020 3:04", " ")
+    paths = str(tmp_path / "drop"), str(tmp_path / "out")
+    outputs = exports.count_posts_per_date(spark, *paths, pace=Pace(files_per_batch))
+    assert_rows(outputs["counts"], [("1/2/2020", 29), ("1/3/2020", 1)])
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
