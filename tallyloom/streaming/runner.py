@@ -13,6 +13,9 @@ from tallyloom.filesystem import is_local
 from tallyloom.session import LOCAL_CHECKPOINT_SETTINGS
 from tallyloom.workspace import frees_scratch, shuffle_partitions
 
+# Spark rewrites the list of all files that a stream has ever read once in so many batches.
+FILE_LOG_SETTINGS = {"spark.sql.streaming.fileSource.log.compactInterval": 500}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,8 +69,8 @@ def run_stream(
         .trigger(**trigger)
     )
     spark = rows.sparkSession
-    local = LOCAL_CHECKPOINT_SETTINGS if is_local(spark, output_dir) else {}
-    unchosen = {name: value for name, value in local.items() if not spark.conf.get(name, None)}
+    usual = FILE_LOG_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local(spark, output_dir) else {})
+    unchosen = {name: value for name, value in usual.items() if not spark.conf.get(name, None)}
     with _configured(spark, unchosen):
         # A stream takes a copy of its session's settings when it starts.
         with _configured(spark, settings or {}):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ class StreamTable:
     """A table that gains one folder per batch. Readers see a folder only once it is complete.
 
     ``merge`` reduces the rows of several batches to what the table should show, for example the
-    sum or the latest row of each key.
+    sum or the latest row of each key. A table has one writer at a time, which therefore knows its
+    folders without listing them again.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class StreamTable:
     ):
         self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
         self._made: dict[Part, OwnFolder] = {}
-        self._complete: set[Part] = set()
+        self._after_write: list[Part] = []
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of its latest complete batch, or just its rows with some distinct ``keys``.
@@ -94,10 +96,11 @@ class StreamTable:
         # Folders go one batch after they were superseded, which lets running reads finish.
         self._remove_all_but([part, *current])
         folder = self._folder(part)
-        if not exists(self._spark, folder):
+        with suppress(FileExistsError):
             self._made[part] = OwnFolder(self._spark, folder)
         rows.write.parquet(folder, "overwrite")
         touch(self._spark, f"{folder}/{DONE}")
+        self._after_write = [part, *(older for older in current if older.last < part.first)]
 
     def _remove_all_but(self, needed: list[Part]) -> None:
         for stale in self._made.keys() - set(needed):
@@ -105,20 +108,18 @@ class StreamTable:
 
     def _current_parts(self) -> list[Part]:
         """The complete parts that no later one has taken in, newest first."""
+        if self._after_write:
+            return self._after_write
         parts: list[Part] = []
         names = list_names(self._spark, self._path)
         found = filter(None, (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in names))
         listed = [Part(*map(int, match.groups())) for match in found]
         for part in sorted(listed, key=lambda part: -part.last):
             is_current = not parts or part.last < parts[-1].first
-            if is_current and self._is_complete(part):
+            if is_current and exists(self._spark, f"{self._folder(part)}/{DONE}"):
                 parts.append(part)
-        self._complete = set(parts)
         return parts
 
-    def _is_complete(self, part: Part) -> bool:
-        return part in self._complete or exists(self._spark, f"{self._folder(part)}/{DONE}")
-
     def _folder(self, part: Part) -> str:
         return f"{self._path}/{part.name}"
 

@@ -13,13 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom import limits
+from tallyloom.filesystem import list_names
 from tallyloom.jobs import chat, exports, groceries, reviews, routes
 from tallyloom.plans.chat import stream_clock_window_word_count
 from tallyloom.plans.exports import stream_export_ledger
 from tallyloom.sources.positions import with_line_order, with_split
 from tallyloom.sources.schemas import AIRLINE_ROUTES, CHAT_LINES
 from tallyloom.streaming.counts import summed_counts
-from tallyloom.streaming.runner import FILE_BY_FILE, Pace
+from tallyloom.streaming.runner import FILE_BY_FILE, FILE_LOG_SETTINGS, Pace
 from tallyloom.streaming.sources import chat_lines, numbered
 from tallyloom.streaming.tables import StreamTable
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_lines
@@ -350,3 +351,35 @@ def test_only_a_batch_of_several_exports_is_numbered_to_find_its_headers(
     outputs = exports.count_posts_per_date(spark, *paths, pace=Pace(files_per_batch))
     assert_rows(outputs["counts"], [("1/2/2020", 29), ("1/3/2020", 1)])
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_batch_does_not_go_over_the_files_of_earlier_batches(spark, tmp_path, monkeypatch):
+    listed = []
+    monkeypatch.setattr(
+        "tallyloom.streaming.tables.list_names", lambda *at: listed.append(at) or list_names(*at)
+    )
+    paths = str(tmp_path / "drop"), str(tmp_path / "out")
+    for number in range(11):
+        write_lines(tmp_path / "drop" / f"{number}.csv", "header", "1,x,1/2/2020 3:04")
+    assert_rows(exports.count_posts_per_date(spark, *paths)["counts"], [("1/2/2020", 11)])
+    file_log = (tmp_path / "out/checkpoint/sources/0").glob("[0-9]*")
+    assert sum(entry.read_text().count(".csv") for entry in file_log) == 11
+    assert len(listed) <= 2
+
+    write_lines(tmp_path / "drop" / "late.csv", "header", "1,x,1/2/2020 3:04")
+    assert_rows(exports.count_posts_per_date(spark, *paths)["counts"], [("1/2/2020", 12)])
+
+
+def test_a_stream_resumes_from_a_file_log_that_was_rewritten_more_often(
+    spark, tmp_path, monkeypatch
+):
+    def count_after(*names):
+        for name in names:
+            write_lines(tmp_path / "drop" / f"{name}.csv", "header", "1,x,1/2/2020 3:04")
+        return exports.count_posts_per_date(spark, str(tmp_path / "drop"), str(tmp_path / "out"))
+
+    with monkeypatch.context() as earlier:
+        earlier.setitem(FILE_LOG_SETTINGS, *FILE_LOG_SETTINGS, 2)
+        count_after("a", "b", "c")
+    assert (tmp_path / "out/checkpoint/sources/0/1.compact").exists()
+    assert_rows(count_after("d", "e")["counts"], [("1/2/2020", 5)])
