@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 TILE = 256
 # The seekers that they are scored for at once, which bounds the memory of a search.
 SEEKERS_AT_ONCE = 2_000
+FOUND = pa.schema({"seeker": "int64", "place": "int32", "target": "int64", "score": "double"})
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -62,7 +63,7 @@ class Shard:
         """
         starts = range(0, len(seekers), SEEKERS_AT_ONCE)
         found = (self._best(seekers[start : start + SEEKERS_AT_ONCE], count) for start in starts)
-        return pa.Table.from_batches(found)
+        return pa.Table.from_batches(found, FOUND)
 
     def _best(self, seekers: Rows, count: int) -> pa.RecordBatch:
         vectors, excluded = _matrix(seekers), _column(seekers, "excluded")

@@ -20,9 +20,11 @@ from tallyloom.functions.arithmetic import constant, quotient
 from tallyloom.kernels.scoring import Shard
 from tallyloom.operators.ranking import top_per_group, with_position
 from tallyloom.operators.skew import lookup_join
-from tallyloom.workspace import materialize, shuffle_partitions
+from tallyloom.workspace import Stored, materialize, shuffle_partitions
 
 SEEKERS_PER_PARTY = 20_000
+# Parties grow beyond that size once there are so many of them for each core.
+PARTIES_PER_CORE = 4
 MATCHES = "seeker bigint, place int, target bigint, score double"
 
 
@@ -112,10 +114,15 @@ def _worthwhile_visits(seekers: DataFrame, floors: DataFrame, sharded: DataFrame
 def _match_visited_shards(
     visits: DataFrame, sharded: DataFrame, barred: DataFrame | None, count: int
 ) -> DataFrame:
-    """Split the visitors of each shard into bounded parties, and give each a copy of the shard."""
-    parties = materialize(
-        visits.groupBy("shard").agg(F.ceil(F.count("*") / SEEKERS_PER_PARTY).alias("parties"))
-    )
+    """Split the visitors of each shard into bounded parties, and give each a copy of the shard.
+
+    More visitors make larger parties, not more copies, until a party is as large as a shard.
+    """
+    crowds = Stored(visits.groupBy("shard").count(), visits=F.sum("count"))
+    enough = PARTIES_PER_CORE * visits.sparkSession.sparkContext.defaultParallelism
+    grown = min((crowds.figures["visits"] or 0) // enough, limits.TARGETS_PER_SHARD.of(visits))
+    needed = F.ceil(F.col("count") / max(SEEKERS_PER_PARTY, grown))
+    parties = crowds.rows.select("shard", needed.alias("parties"))
     visitors = lookup_join(_with_exclusions(visits, barred), parties, "shard").withColumn(
         "party", F.pmod(F.xxhash64("seeker"), "parties")
     )

@@ -232,3 +232,29 @@ def test_the_sums_of_seldom_rated_books_are_not_sent_by_every_core(spark):
     *_, traffic = fit_with_traffic(pairs.selectExpr("*", "1 + (user + item) % 5 AS rating"))
     once_in_each_iteration = 4 * 8_000 * 65 * 8
     assert traffic < 3 * once_in_each_iteration
+
+
+def test_more_seekers_do_not_make_more_copies_of_a_shard(spark, configure, monkeypatch):
+    context = spark.sparkContext
+    visitors, copied = 12 * context.defaultParallelism, context.accumulator(0)
+    configure({limits.TARGETS_PER_SHARD.setting: 50})
+    monkeypatch.setattr("tallyloom.operators.best_matches.SEEKERS_PER_PARTY", 3)
+    monkeypatch.setattr(
+        "tallyloom.operators.best_matches.Shard", lambda rows: copied.add(len(rows)) or Shard(rows)
+    )
+
+    def directions(count, name):
+        """Vectors of one length, so that no shard can be ruled out."""
+        vectors = np.random.default_rng(count).normal(size=(count, 6))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        rows = list(enumerate(vectors.tolist()))
+        return vectors, spark.createDataFrame(rows, f"{name} long, factors array<double>")
+
+    def copies_for(count):
+        (own, seekers), (other, targets) = directions(count, "seeker"), directions(100, "target")
+        before = copied.value
+        found = best_matches(seekers, targets, 1).select("seeker", "target")
+        assert_rows(found, list(enumerate((own @ other.T).argmax(axis=1).tolist())))
+        return copied.value - before
+
+    assert copies_for(10 * visitors) < 1.5 * copies_for(visitors)
